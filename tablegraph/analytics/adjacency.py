@@ -17,17 +17,6 @@ STEPS_PER_SAVE = 5
 _OWN_LANE = -1
 
 
-def directed_edges(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """The distinct pairs of two different, non-null ends."""
-    return rows.selectExpr(f"{start} AS src", f"{end} AS dst").where("src != dst").distinct()
-
-
-def undirected_edges(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """Like :func:`directed_edges`, with every pair present in both directions."""
-    both = f"stack(2, {start}, {end}, {end}, {start}) AS (src, dst)"
-    return rows.where(f"{start} != {end}").selectExpr(both).distinct()
-
-
 def degrees(edges: DataFrame) -> DataFrame:
     """``id`` and ``degree`` of every node with an outgoing edge."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))

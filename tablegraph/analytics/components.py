@@ -12,10 +12,10 @@ from tablegraph.analytics.adjacency import (
     Adjacency,
     converge,
     repeat,
-    undirected_edges,
     with_group_totals,
     with_node_values,
 )
+from tablegraph.operators.edges import undirected_edges
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
 from tablegraph.scratch import materialize

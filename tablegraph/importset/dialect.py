@@ -48,6 +48,9 @@ LOSSLESS = Dialect(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "lineSep": "\n",
+        # The writer quotes a first field that starts with this character. Left bare at the start
+        # of a file, it would be taken for a byte order mark and dropped.
+        "comment": "\ufeff",
         **_TIME_FORMATS,
     },
     escape='"',

@@ -87,23 +87,20 @@ def check_lines(lines: DataFrame, headers: Headers) -> DataFrame:
         .when(~F.col("folder").isin(*headers), "no_header")
         .otherwise(by_folder(headers, fault))
     )
-    # Filters are not pushed through a generator, so this keeps the optimizer from repeating
-    # the parse inside every later condition.
-    parsed = F.struct(
-        F.regexp_extract("path", DATA_FILE, 1).alias("folder"),
-        split_fields(F.col("line")).alias("fields"),
-    )
+    # Filters on a generator's output are not pushed through it, which keeps the optimizer from
+    # repeating the parse inside every later condition.
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
     return (
-        lines.select("*", F.inline(F.array(parsed)))
-        .where("folder != ''")
+        lines.where(F.col("path").rlike(DATA_FILE))
+        .select("*", F.substring_index("path", "/", 1).alias("folder"), fields)
         .withColumn("reason", reason)
     )
 
 
 def good_lines(lines: DataFrame, headers: Headers) -> DataFrame:
     """The good lines of the folders in ``headers``, with ``folder`` and ``fields``."""
-    wanted = lines.where(F.substring_index("path", "/", 1).isin(*headers))
-    return check_lines(wanted, headers).where("reason IS NULL").drop("reason")
+    checked = check_lines(lines, headers).where(F.col("folder").isin(*headers))
+    return checked.where("reason IS NULL").drop("reason")
 
 
 def bad_lines(lines: DataFrame, headers: Headers) -> DataFrame:

@@ -53,7 +53,8 @@ def cluster_by_mix(rows: DataFrame, k: int, min_rows: int, restarts: int = 3) ->
     points = vectors.rows.select("id", "n_rows", array_to_vector(dense).alias("features"))
 
     if vectors.count:
-        kmeans = KMeans(k=k, maxIter=30, tol=1e-3, predictionCol="cluster")
+        # The block solver fails where there are fewer distinct points than clusters.
+        kmeans = KMeans(k=k, maxIter=30, tol=1e-3, solver="row", predictionCol="cluster")
         models = run_concurrently(
             rows.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), range(restarts)
         )

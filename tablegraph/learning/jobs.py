@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import Adjacency, undirected_edges
-from tablegraph.analytics.jobs import neighbours
+from tablegraph.analytics.adjacency import Adjacency
 from tablegraph.importset import ImportSetWriter
 from tablegraph.importset.writer import export_table
 from tablegraph.learning.classification import classify_by_words, most_frequent_label, spread_labels
@@ -17,6 +16,7 @@ from tablegraph.learning.embeddings import embed_nodes
 from tablegraph.learning.evaluation import is_held_out, report_accuracy, report_share
 from tablegraph.learning.links import propose_links
 from tablegraph.operators.dedup import largest_per_key
+from tablegraph.operators.edges import undirected_edges
 from tablegraph.operators.endpoints import resolved_edges
 from tablegraph.plans import crime, people
 from tablegraph.scratch import materialize, output_folder, write_table
@@ -63,7 +63,7 @@ def job_name_classification(
         .withColumn("known", F.col("label").isNotNull() & ~is_held_out("id"))
     )
     known = persons.where("known")
-    inferred = spread_labels(materialize(neighbours(spark, data_dir)), known).toDF("id", "inferred")
+    inferred = spread_labels(materialize(people.read_neighbours(spark, data_dir)), known).toDF("id", "inferred")
     predicted = F.coalesce("inferred", F.lit(most_frequent_label(known)))
     predictions = (
         persons.where("NOT known")
@@ -109,7 +109,7 @@ def case_type_imputation(spark: SparkSession, data_dir: str, output: str | None
 
 def node_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each linked person with a 32-value vector that is close to those of their contacts."""
-    with Adjacency(neighbours(spark, data_dir)) as graph:
+    with Adjacency(people.read_neighbours(spark, data_dir)) as graph:
         vectors = embed_nodes(graph).withColumnRenamed("id", people.PERSON.key)
     export_table(EMBEDDED_PERSON, vectors, output)
     return vectors

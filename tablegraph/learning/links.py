@@ -14,7 +14,7 @@ from tablegraph.scratch import materialize
 HUB_DEGREE = 256
 
 # How much a candidate's own degree adds to the evidence of common neighbours.
-_POPULARITY_WEIGHT = 0.01
+POPULARITY_WEIGHT = 0.01
 
 
 def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
@@ -47,7 +47,7 @@ def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
         .agg(F.sum("evidence").alias("evidence"))
         .join(edges.toDF("id", "candidate"), ["id", "candidate"], "left_anti")
     )
-    score = F.col("evidence") + _POPULARITY_WEIGHT * F.log("candidate_degree")
+    score = F.col("evidence") + POPULARITY_WEIGHT * F.log("candidate_degree")
     # With the filter below, Spark keeps the best of each node in every partition before shuffling.
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate")
     return (

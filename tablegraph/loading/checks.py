@@ -1,7 +1,7 @@
 """Checks of an import set's content that tell its producer what to fix before a load.
 
-All take the set's lines (``path``, ``line_no``, ``line``) and its headers, and read all tables in
-one scan.
+The single checks take the good ``records`` of all tables together (``folder``, ``fields``, and for
+locating them ``path`` and ``line_no``) and the set's headers.
 """
 
 from __future__ import annotations
@@ -9,17 +9,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import NUMBER_PATTERNS, parse_field
-from tablegraph.importset import layout
+from tablegraph.importset import ImportSet, TableFolder, layout
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
-from tablegraph.importset.lines import Headers, by_folder, field_at, good_lines
+from tablegraph.importset.lines import Headers, by_folder, check_lines, field_at
 from tablegraph.operators.endpoints import dangling_edges
-from tablegraph.operators.frames import literal_table
+from tablegraph.operators.frames import literal_table, union_all
+from tablegraph.plans.specs import REL_PREFIX
+from tablegraph.scratch import materialize
 
 _FIELD_COLUMNS = "folder string, position int, field string, field_type string"
 
 
-def edge_list(lines: DataFrame, headers: Headers) -> DataFrame:
+def content_faults(import_set: ImportSet) -> dict[str, DataFrame]:
+    """Run every check on a set's files, parsing them once. A clean set gives empty tables.
+
+    A faulty layout raises an error instead.
+    """
+    tables = import_set.tables()
+    headers = {table.folder: table.header for table in tables}
+    checked = materialize(union_all(map(_checked_records, tables)))
+    records = checked.where("reason IS NULL")
+    return {
+        "bad_lines": checked.where("reason IS NOT NULL").drop("fields"),
+        "invalid_values": property_faults(records, headers).where("n_invalid > 0"),
+        "duplicate_ids": duplicate_ids(records, headers),
+        "dangling_edges": dangling_lines(records, headers),
+    }
+
+
+def edge_list(records: DataFrame, headers: Headers) -> DataFrame:
     """The good lines of all relationship tables in one shape, properties as ``name=value``."""
     rels = _of_kind(headers, layout.REL)
 
@@ -31,8 +51,8 @@ def edge_list(lines: DataFrame, headers: Headers) -> DataFrame:
         ]
         return F.array_compact(F.array(*pairs).cast("array<string>"))
 
-    return good_lines(lines, rels).select(
-        F.substring(F.col("folder"), F.lit(len(layout.REL) + 2), F.length("folder")).alias("rel_type"),
+    return _in_tables(records, rels).select(
+        F.regexp_replace("folder", rf"\A{REL_PREFIX}", "").alias("rel_type"),
         _space(rels, START_ID).alias("start_label"),
         _id(rels, START_ID).alias("start_id"),
         _space(rels, END_ID).alias("end_label"),
@@ -41,7 +61,7 @@ def edge_list(lines: DataFrame, headers: Headers) -> DataFrame:
     )
 
 
-def property_faults(lines: DataFrame, headers: Headers) -> DataFrame:
+def property_faults(records: DataFrame, headers: Headers) -> DataFrame:
     """For every header field, how many good lines leave it empty or break its declared type."""
 
     def types(header: Header) -> Column:
@@ -52,9 +72,9 @@ def property_faults(lines: DataFrame, headers: Headers) -> DataFrame:
     for name in NUMBER_PATTERNS:
         invalid |= (F.col("type") == name) & parse_field(value, name).isNull()
     declared = by_folder(headers, types).cast("array<string>")
+    cells = F.posexplode("fields").alias("index", "value")
     counts = (
-        good_lines(lines, headers)
-        .select("folder", declared.alias("types"), F.posexplode("fields").alias("index", "value"))
+        records.select("folder", declared.alias("types"), cells)
         .withColumn("type", F.get("types", "index"))
         .groupBy("folder", (F.col("index") + 1).alias("position"))
         .agg(
@@ -67,15 +87,15 @@ def property_faults(lines: DataFrame, headers: Headers) -> DataFrame:
         for folder, header in headers.items()
         for position, field in enumerate(header.fields, start=1)
     ]
-    described = literal_table(lines.sparkSession, fields, _FIELD_COLUMNS)
+    described = literal_table(records.sparkSession, fields, _FIELD_COLUMNS)
     return described.join(counts, ["folder", "position"], "left").fillna(0)
 
 
-def duplicate_ids(lines: DataFrame, headers: Headers) -> DataFrame:
+def duplicate_ids(records: DataFrame, headers: Headers) -> DataFrame:
     """Node ids on several lines of one ID space; ``conflicting`` if those lines differ."""
     nodes = _of_kind(headers, layout.NODE)
     return (
-        good_lines(lines, nodes)
+        _in_tables(records, nodes)
         .groupBy(_space(nodes, ID).alias("id_space"), _id(nodes, ID).alias("id"), "path")
         .agg(F.count("*").alias("n"), F.min("fields").alias("low"), F.max("fields").alias("high"))
         .groupBy("id_space", "id")
@@ -88,15 +108,15 @@ def duplicate_ids(lines: DataFrame, headers: Headers) -> DataFrame:
     )
 
 
-def dangling_lines(lines: DataFrame, headers: Headers) -> DataFrame:
+def dangling_lines(records: DataFrame, headers: Headers) -> DataFrame:
     """The file and line of every edge with an end that no node of its ID space has."""
     nodes, rels = _of_kind(headers, layout.NODE), _of_kind(headers, layout.REL)
 
     def qualified(tables: Headers, token: str) -> Column:
         return F.struct(_space(tables, token).alias("space"), _id(tables, token).alias("id"))
 
-    ids = good_lines(lines, nodes).select(qualified(nodes, ID).alias("node"))
-    edges = good_lines(lines, rels).select(
+    ids = _in_tables(records, nodes).select(qualified(nodes, ID).alias("node"))
+    edges = _in_tables(records, rels).select(
         "path",
         "line_no",
         qualified(rels, START_ID).alias("start"),
@@ -107,6 +127,26 @@ def dangling_lines(lines: DataFrame, headers: Headers) -> DataFrame:
     )
 
 
+def _checked_records(table: TableFolder) -> DataFrame:
+    if table.metadata is None:
+        checked = check_lines(table.lines(numbered=True), {table.folder: table.header})
+        return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    # The records of a table that this library wrote may span lines, so they are not numbered.
+    texts = [F.coalesce(column(name).cast("string"), F.lit("")) for name in table.header.columns]
+    return table.read(decoded=False).select(
+        F.concat(F.lit(f"{table.folder}/"), F.substring_index(F.input_file_name(), "/", -1)).alias("path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("line"),
+        F.lit(table.folder).alias("folder"),
+        F.array(*texts).alias("fields"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+
+
+def _in_tables(records: DataFrame, headers: Headers) -> DataFrame:
+    return records.where(F.col("folder").isin(*headers))
+
+
 def _of_kind(headers: Headers, kind: str) -> Headers:
     return {name: header for name, header in headers.items() if layout.folder_kind(name) == kind}
 

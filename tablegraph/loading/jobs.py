@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.errors import LayoutError
 from tablegraph.importset import ImportSet, ImportSetWriter, layout
-from tablegraph.importset.lines import Headers, bad_lines, parse_headers
+from tablegraph.importset.lines import Headers, bad_lines, good_lines, parse_headers
 from tablegraph.loading import catalog, checks
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.operators.frames import union_all
@@ -51,17 +51,17 @@ def import_bad_lines(spark: SparkSession, data_dir: str, output: str | None = No
 
 def import_property_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of each header field that are empty or break the declared type."""
-    return checks.property_faults(*_delivered_set(spark, data_dir))
+    return checks.property_faults(*_delivered_records(spark, data_dir))
 
 
 def import_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find node ids that occur twice in an ID space, which a bulk loader would refuse."""
-    return checks.duplicate_ids(*_delivered_set(spark, data_dir))
+    return checks.duplicate_ids(*_delivered_records(spark, data_dir))
 
 
 def import_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges whose start or end matches no node, with the file and line to fix."""
-    return checks.dangling_lines(*_delivered_set(spark, data_dir))
+    return checks.dangling_lines(*_delivered_records(spark, data_dir))
 
 
 def read_nodes(import_set: ImportSet, label: str) -> DataFrame:
@@ -76,7 +76,8 @@ def read_edge_list(import_set: ImportSet) -> DataFrame:
         raise LayoutError(f"{import_set.path} has no relationship table")
     tables = [import_set.table(folder) for folder in folders]
     lines = union_all(table.lines() for table in tables)
-    return checks.edge_list(lines, {table.folder: table.header for table in tables})
+    headers = {table.folder: table.header for table in tables}
+    return checks.edge_list(good_lines(lines, headers), headers)
 
 
 def export_and_load(graph: Graph, writer: ImportSetWriter, store: GraphStore) -> LoadReport:
@@ -123,3 +124,8 @@ def case_type_reach(graph: Snapshot) -> DataFrame:
 def _delivered_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Headers]:
     headers = parse_headers(read_table(spark, data_dir, "import_headers"))
     return read_table(spark, data_dir, "import_lines"), headers
+
+
+def _delivered_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Headers]:
+    lines, headers = _delivered_set(spark, data_dir)
+    return good_lines(lines, headers), headers

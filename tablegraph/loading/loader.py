@@ -1,7 +1,7 @@
 """Loading an import set into a stored graph.
 
-The store gets one table per table folder, under the folder's name. What cannot be loaded is kept
-beside them: ``bad_lines``, and ``dangling_<folder>`` for edges with an unknown end.
+The store gets one table per table folder, under the folder's name. A load with quarantine keeps
+the rest beside them: ``bad_lines``, and ``dangling_<folder>`` for edges with an unknown end.
 """
 
 from __future__ import annotations
@@ -94,6 +94,8 @@ def load_import_set(
             raise DataError(f"{table.folder} has {n_dropped} dangling edges")
         name = layout.folder_name(table.folder)
         counts.append(TableCounts(table.kind, name, n_lines, n_bad[table.folder], n_dropped, n_loaded))
+    if not quarantine:
+        draft.tables = {table.folder: draft.tables[table.folder] for table in tables}
     graph = draft.commit()
     log.info("loaded %s as version %d of %s", import_set.path, graph.version, store.path)
     return LoadReport(graph, counts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablegraph.operators.edges import undirected_edges
 from tablegraph.plans.plan import GraphPlan
 from tablegraph.plans.specs import NodeSpec, RelSpec
 from tablegraph.sources import read_table
@@ -27,3 +28,8 @@ def read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``person_links``, one row per delivered record of a directed contact."""
     return read_table(spark, data_dir, "person_links")
+
+
+def read_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two different persons that some link joins, once in each direction."""
+    return undirected_edges(read_links(spark, data_dir), *LINKED.source_keys)

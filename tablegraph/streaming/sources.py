@@ -9,7 +9,7 @@ from tablegraph.operators.dedup import smallest_per_key
 from tablegraph.storage import StoragePath
 
 # A backlog is worked off in batches of about this size.
-DEFAULT_BATCH_BYTES = "64g"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 _CASE_FIELDS = (
     "unique_key bigint, case_number string, date timestamp_ntz, description string, year bigint, "
