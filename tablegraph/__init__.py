@@ -1,10 +1,13 @@
 """Turn tables into property graphs with Spark: export, check, load, maintain and analyse them."""
 
 from tablegraph.errors import DataError, LayoutError, PlanError, StoreError, TableGraphError
+from tablegraph.exporting.reconcile import reconcile
+from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.functions.keys import framed_key, hash_key
 from tablegraph.importset import LOSSLESS, SPARK_DEFAULTS, ImportSet, ImportSetWriter
 from tablegraph.loading.loader import load_import_set, store_graph
 from tablegraph.plans import Graph, GraphPlan, NodeSpec, RelSpec, decompose
+from tablegraph.plans.relational import EntityTable, JoinTable, relational_graph
 from tablegraph.session import build_session
 from tablegraph.sources import Database, extract_sql, read_source
 from tablegraph.store import GraphStore
@@ -14,11 +17,13 @@ __all__ = [
     "SPARK_DEFAULTS",
     "DataError",
     "Database",
+    "EntityTable",
     "Graph",
     "GraphPlan",
     "GraphStore",
     "ImportSet",
     "ImportSetWriter",
+    "JoinTable",
     "LayoutError",
     "NodeSpec",
     "PlanError",
@@ -27,10 +32,13 @@ __all__ = [
     "TableGraphError",
     "build_session",
     "decompose",
+    "export_stored_graph",
     "extract_sql",
     "framed_key",
     "hash_key",
     "load_import_set",
     "read_source",
+    "reconcile",
+    "relational_graph",
     "store_graph",
 ]

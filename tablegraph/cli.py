@@ -11,8 +11,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegraph.errors import PlanError, TableGraphError
-from tablegraph.importset import ImportSet, ImportSetWriter
+from tablegraph.errors import DataError, PlanError, TableGraphError
+from tablegraph.exporting.reconcile import reconcile
+from tablegraph.exporting.stored import export_stored_graph
+from tablegraph.importset import ExportReport, ImportSet, ImportSetWriter
 from tablegraph.importset.dialect import DIALECTS, LOSSLESS
 from tablegraph.importset.layout import DEFAULT_DATASET
 from tablegraph.importset.lines import parse_headers
@@ -46,18 +48,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _export(args: argparse.Namespace) -> None:
     spark = build_session()
-    writer = ImportSetWriter(
-        spark, args.root, args.dataset, dialect=DIALECTS[args.dialect], typed_edges=args.typed_edges
-    )
+    writer = _writer(spark, args)
     plan = _plan(spark, args.plan)
     source = read_source(spark, args.source, args.format, dict(args.option))
     if args.sql:
         source = extract_sql(spark, args.sql, {"source": source})
     if args.read_once:
         source = materialize(source)
-    report = writer.write_graph(plan.apply(source), resume=args.resume)
-    for table in report.tables:
-        print(json.dumps({"path": table.path, "header": table.header, "n_rows": table.n_rows}))
+    graph = plan.apply(source)
+    _print_tables(writer.write_graph(graph, resume=args.resume))
+    if args.verify:
+        differing = reconcile(graph, writer).where("n_missing + n_unexpected > 0").collect()
+        if differing:
+            raise DataError(f"the files differ from the source: {differing}")
     if args.load_into:
         _print_counts(load_import_set(writer.import_set, GraphStore(spark, args.load_into)))
 
@@ -68,6 +71,12 @@ def _load(args: argparse.Namespace) -> None:
     _print_counts(load_import_set(import_set, store, quarantine=args.quarantine))
 
 
+def _unload(args: argparse.Namespace) -> None:
+    spark = build_session()
+    graph = GraphStore(spark, args.store).current()
+    _print_tables(export_stored_graph(graph, _writer(spark, args)))
+
+
 def _check(args: argparse.Namespace) -> int:
     spark = build_session()
     n_faults = 0
@@ -153,6 +162,17 @@ def _plan(spark: SparkSession, name: str) -> GraphPlan:
     return GraphPlan.from_dict(document.read_json())
 
 
+def _writer(spark: SparkSession, args: argparse.Namespace) -> ImportSetWriter:
+    return ImportSetWriter(
+        spark, args.root, args.dataset, dialect=DIALECTS[args.dialect], typed_edges=args.typed_edges
+    )
+
+
+def _print_tables(report: ExportReport) -> None:
+    for table in report.tables:
+        print(json.dumps({"path": table.path, "header": table.header, "n_rows": table.n_rows}))
+
+
 def _print_counts(report: LoadReport) -> None:
     for counts in report.counts:
         print(json.dumps(asdict(counts)))
@@ -175,6 +195,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=handler)
         return subparser.add_argument
 
+    def add_writer_options(add) -> None:
+        add("--root", required=True, help="the folder or bucket that holds import sets")
+        add("--dataset", default=DEFAULT_DATASET, help="the import set's folder under the root")
+        add("--dialect", choices=DIALECTS, default=LOSSLESS.name)
+        add("--typed-edges", action="store_true", help="give edge properties type tokens too")
+
     add = command("export", _export, "split a source table into an import set")
     add("--source", help="path or catalog name of the source table")
     add("--format", default="parquet", help="a Spark data source, or 'table' for the catalog")
@@ -182,10 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--sql", help="a query that reshapes the table, which it names 'source'")
     add("--read-once", action="store_true", help="copy a slow or changing source first")
     add("--plan", required=True, help=f"one of {', '.join(PLANS)}, or a JSON file")
-    add("--root", required=True, help="the folder or bucket that holds import sets")
-    add("--dataset", default=DEFAULT_DATASET, help="the import set's folder under the root")
-    add("--dialect", choices=DIALECTS, default=LOSSLESS.name)
-    add("--typed-edges", action="store_true", help="give edge properties type tokens too")
+    add_writer_options(add)
+    add("--verify", action="store_true", help="compare the written files with the source")
     add("--resume", action="store_true", help="keep the tables that a stopped export completed")
     add("--load-into", metavar="STORE", help="load the written set into this stored graph")
 
@@ -201,6 +225,10 @@ def _parser() -> argparse.ArgumentParser:
     add("store")
     add("--quarantine", action="store_true", help="set bad lines and dangling edges aside")
 
+    add = command("unload", _unload, "write a stored graph out as an import set")
+    add("store")
+    add_writer_options(add)
+
     add = command("stream", _stream, "keep a target current from arriving Parquet files")
     add("stream", choices=_STREAMS)
     add("--inbox", required=True, help="the folder in which files arrive")

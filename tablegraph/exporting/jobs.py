@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.exporting.by_type import export_by_type
+from tablegraph.exporting.reconcile import reconcile
 from tablegraph.functions.columns import column
 from tablegraph.importset import ImportSet, ImportSetWriter
 from tablegraph.importset.headers import FALLBACK_TOKEN
 from tablegraph.importset.layout import DEFAULT_DATASET
 from tablegraph.importset.writer import export_graph, export_table, job_writer
 from tablegraph.operators.frames import empty_table, union_all
-from tablegraph.plans import NodeSpec, RelSpec, TableSpec, commerce, crime, decompose, events, people
-from tablegraph.plans.specs import END, START
+from tablegraph.plans import commerce, crime, decompose, events, people, relational_graph
+from tablegraph.plans.specs import END, START, NodeSpec, RelSpec, TableSpec
 from tablegraph.scratch import materialize, output_folder
 from tablegraph.session import run_concurrently
 from tablegraph.sources import Database, extract_sql, read_table
@@ -50,6 +51,16 @@ def crime_graph_export(
     return writer.import_set.inventory().select("folder", "header", "n_rows")
 
 
+def export_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the crime graph, and prove record by record that its files agree with the reports."""
+    graph = crime.CRIME_PLAN.apply(read_table(spark, data_dir, "crime_reports"))
+    writer = job_writer(spark, output)
+    writer.write_graph(graph)
+    return reconcile(graph, writer)
+
+
 def case_node_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export one Case node per report key, its properties all from one report."""
     return export_table(crime.CASE, read_table(spark, data_dir, "crime_reports"), output)
@@ -97,6 +108,19 @@ def sql_extract_graph_export(
     return export_graph(graph, output).read(list(graph)[-1].folder)
 
 
+def warehouse_graph_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export all seven order tables as one graph, with an edge for every foreign key.
+
+    Returns each table's folder and number of records.
+    """
+    schema = commerce.WAREHOUSE_SCHEMA
+    sources = {table.name: read_table(spark, data_dir, table.name) for table in schema}
+    exported = export_graph(relational_graph(schema, sources), output)
+    return exported.inventory().select("folder", "n_rows")
+
+
 def export_orders_from_database(
     spark: SparkSession,
     database: Database,

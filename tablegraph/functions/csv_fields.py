@@ -6,28 +6,34 @@ teams are judged line by line with these expressions instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "float": _DECIMAL, "double": _DECIMAL}
-
+# Text that no line holds.
+_SEPARATOR = f"<{uuid.uuid4().hex}>"
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "float": _DECIMAL, "double": _DECIMAL}
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of ``line`` as an array, or null if its quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_LINE), F.transform(raw_fields, _unquote)
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
+    # A lambda over the array would take the whole stage out of code generation.
+    undoubled = F.replace(F.array_join(contents, _SEPARATOR), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~line.contains('"'), F.split(line, ",", -1))
+        .when(~line.rlike(_LINE), None)
+        .when(~line.contains('""'), contents)
+        .otherwise(F.split(undoubled, _SEPARATOR, -1))
     )
 
 

@@ -34,6 +34,11 @@ def framed_key(*parts: str | Column) -> Column:
     return F.sha2(F.concat_ws(",", *frames), 256)
 
 
+def fingerprint(*values: Column) -> Column:
+    """A 64-bit hash for telling rows apart. Unlike a plain hash, it sees which values are null."""
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def in_hash_sample(key: str | Column, sixteenths: int) -> Column:
     """Whether ``key`` is in a repeatable sample of about ``sixteenths`` / 16 of all keys.
 

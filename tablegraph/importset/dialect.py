@@ -31,6 +31,8 @@ class Dialect:
     def read_options(self) -> dict[str, object]:
         return {
             "escape": self.escape,
+            # Left unset, this is NUL, which the parser then drops from fields that hold a quote.
+            "charToEscapeQuoteEscaping": self.escape,
             "multiLine": True,
             "lineSep": "\n",
             "mode": "FAILFAST",

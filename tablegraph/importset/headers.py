@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tablegraph.errors import LayoutError, PlanError
 from tablegraph.importset.layout import NODE, folder_kind
-from tablegraph.plans.specs import END, START, NodeSpec, TableSpec
+from tablegraph.plans.specs import END, START
 
 # The header tokens that bulk loaders know, by Spark type. Any other type is declared as text.
 TYPE_TOKENS = {
@@ -85,16 +85,18 @@ class Header:
         return header
 
     @classmethod
-    def describe(cls, spec: TableSpec, schema: StructType, typed_edges: bool = False) -> Header:
-        """The header for a table of ``spec`` whose columns are ``schema``.
-
-        Node properties carry a type token. Edge properties carry one only with ``typed_edges``.
-        """
-        if isinstance(spec, NodeSpec):
-            ids = {spec.key: f"{spec.key}:{ID}({spec.label})"}
-        else:
-            ids = {START: f":{START_ID}({spec.start_label})", END: f":{END_ID}({spec.end_label})"}
-        typed = typed_edges or isinstance(spec, NodeSpec)
+    def for_nodes(cls, schema: StructType, key: str, id_space: str) -> Header:
+        """The header of a node table whose columns are ``schema``."""
+        return cls._describe(schema, {key: _id_field(key, ID, id_space)}, typed=True)
+
+    @classmethod
+    def for_edges(cls, schema: StructType, start_space: str, end_space: str, typed: bool) -> Header:
+        """The header of a relationship table, whose properties carry a token only if ``typed``."""
+        ids = {START: _id_field("", START_ID, start_space), END: _id_field("", END_ID, end_space)}
+        return cls._describe(schema, ids, typed)
+
+    @classmethod
+    def _describe(cls, schema: StructType, ids: dict[str, str], typed: bool) -> Header:
         texts = []
         for field in schema:
             if not field.name or set(field.name) & set(":\r\n"):
@@ -113,6 +115,10 @@ class Header:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def id_positions(self) -> list[int]:
+        return [position for position, field in enumerate(self.fields) if field.is_id]
+
     def position(self, token: str) -> int:
         """The index, from 0, of the id field with ``token``."""
         return [field.token for field in self.fields].index(token)
@@ -123,3 +129,7 @@ class Header:
 
 def type_token(data_type: DataType) -> str:
     return TYPE_TOKENS.get(data_type.simpleString(), FALLBACK_TOKEN)
+
+
+def _id_field(name: str, token: str, id_space: str) -> str:
+    return f"{name}:{token}({id_space})" if id_space else f"{name}:{token}"

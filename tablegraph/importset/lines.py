@@ -6,7 +6,8 @@ each is judged alone, a cut line spoils nothing after it and a file can be split
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def read_lines(folder: StoragePath, files: list[StoragePath], numbered: bool = F
     """The lines of ``files`` in a table ``folder``; with ``line_no`` from 1 if ``numbered``."""
     text = folder.spark.read.text([file.escaped for file in files], lineSep="\n")
     # File names are reported in URI form, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
     path = F.concat(F.lit(f"{folder.name}/"), name).alias("path")
     value = F.col("value")
     without_return = value.substr(F.lit(1), F.length(value) - 1)
@@ -57,15 +60,14 @@ def parse_headers(header_files: DataFrame) -> dict[str, Header]:
     return headers
 
 
-def by_folder(headers: Headers, value: Callable[[Header], Column]) -> Column:
+def by_folder(headers: Headers, value: Callable[[Header], object], value_type: str) -> Column:
     """``value`` of the header of the row's ``folder``; null if that is not one of ``headers``."""
-    cases = None
-    for folder, header in headers.items():
-        cases = (F if cases is None else cases).when(F.col("folder") == folder, value(header))
-    return F.lit(None) if cases is None else cases
+    values = json.dumps({folder: value(header) for folder, header in headers.items()})
+    table = F.from_json(F.lit(values), f"map<string, {value_type}>")
+    return F.try_element_at(table, F.col("folder"))
 
 
-def field_at(position: int) -> Column:
+def field_at(position: int | Column) -> Column:
     return F.get("fields", position)
 
 
@@ -76,42 +78,56 @@ def check_lines(lines: DataFrame, headers: Headers) -> DataFrame:
     ``no_header``, ``field_count`` and ``empty_id``.
     """
 
-    def fault(header: Header) -> Column:
-        ids = [field_at(i) for i, field in enumerate(header.fields) if field.is_id]
-        return F.when(F.size("fields") != len(header.fields), "field_count").when(
-            F.array_contains(F.array(*ids), ""), "empty_id"
-        )
+    def shape(header: Header) -> list[int]:
+        return [len(header.fields), header.id_positions[0], header.id_positions[-1]]
 
-    reason = (
-        F.when(F.col("fields").isNull(), "quoting")
-        .when(~F.col("folder").isin(*headers), "no_header")
-        .otherwise(by_folder(headers, fault))
-    )
-    # Filters on a generator's output are not pushed through it, which keeps the optimizer from
-    # repeating the parse inside every later condition.
-    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    return (
+    data_lines = (
         lines.where(F.col("path").rlike(DATA_FILE))
-        .select("*", F.substring_index("path", "/", 1).alias("folder"), fields)
-        .withColumn("reason", reason)
+        .withColumn("folder", F.substring_index("path", "/", 1))
+        .withColumn("_shape", by_folder(headers, shape, "array<int>"))
     )
+    n_fields, *id_positions = (F.get("_shape", index) for index in range(3))
+    return _judge(data_lines, n_fields, id_positions).drop("_shape")
+
+
+def check_table_lines(lines: DataFrame, folder: str, header: Header) -> DataFrame:
+    """Like :func:`check_lines`, for lines that are all known to be data of one table."""
+    own_lines = lines.withColumn("folder", F.lit(folder))
+    return _judge(own_lines, F.lit(len(header.fields)), header.id_positions)
+
 
+def lines_of_table(lines: DataFrame, folder: str) -> DataFrame:
+    """Those of a whole set's lines that lie in the data files of ``folder``."""
+    return lines.where(F.col("path").startswith(f"{folder}/") & F.col("path").rlike(DATA_FILE))
 
-def good_lines(lines: DataFrame, headers: Headers) -> DataFrame:
-    """The good lines of the folders in ``headers``, with ``folder`` and ``fields``."""
-    checked = check_lines(lines, headers).where(F.col("folder").isin(*headers))
+
+def good_lines(checked: DataFrame) -> DataFrame:
+    """The ``checked`` lines that can be loaded, with their ``folder`` and ``fields``."""
     return checked.where("reason IS NULL").drop("reason")
 
 
-def bad_lines(lines: DataFrame, headers: Headers) -> DataFrame:
-    """The lines that cannot be loaded, with their ``folder`` and ``reason``."""
-    return check_lines(lines, headers).where("reason IS NOT NULL").drop("fields")
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """The ``checked`` lines that cannot be loaded, with their ``folder`` and ``reason``."""
+    return checked.where("reason IS NOT NULL").drop("fields")
 
 
 def typed_rows(lines: DataFrame, folder: str, header: Header) -> DataFrame:
-    """A folder's good lines as the header's columns; empty and unparsable values become null."""
+    """One table's good lines as the header's columns; empty and unparsable values become null."""
     values = [
         parse_field(field_at(position), field.spark_type).alias(field.column)
         for position, field in enumerate(header.fields)
     ]
-    return good_lines(lines, {folder: header}).select(*values)
+    return good_lines(check_table_lines(lines, folder, header)).select(*values)
+
+
+def _judge(lines: DataFrame, n_fields: Column, id_positions: Sequence[int | Column]) -> DataFrame:
+    reason = (
+        F.when(F.col("fields").isNull(), "quoting")
+        .when(n_fields.isNull(), "no_header")
+        .when(F.size("fields") != n_fields, "field_count")
+        .when(F.array_contains(F.array(*map(field_at, id_positions)), ""), "empty_id")
+    )
+    # Filters on a generator's output are not pushed through it, which keeps the optimizer from
+    # repeating the parse inside every later condition.
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    return lines.select("*", fields).withColumn("reason", reason)

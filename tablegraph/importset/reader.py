@@ -15,7 +15,7 @@ from tablegraph.functions.columns import column
 from tablegraph.importset import layout
 from tablegraph.importset.dialect import DIALECTS, decode, field_type
 from tablegraph.importset.headers import Header
-from tablegraph.importset.lines import read_lines, typed_rows
+from tablegraph.importset.lines import check_table_lines, read_lines, typed_rows
 from tablegraph.operators.frames import empty_table, literal_table, union_all
 from tablegraph.storage import StoragePath
 
@@ -82,6 +82,10 @@ class TableFolder:
         lines = empty_table(self.path.spark, schema)
         return lines if numbered else lines.drop("line_no")
 
+    def checked_lines(self, numbered: bool = False) -> DataFrame:
+        """The raw lines with their ``folder``, their ``fields`` and the ``reason`` of any fault."""
+        return check_table_lines(self.lines(numbered), self.folder, self.header)
+
 
 class ImportSet:
     """The import set in one folder. Anything but table folders and their CSV files is ignored."""
@@ -143,8 +147,9 @@ class ImportSet:
             table.read().select(F.lit(table.folder).alias("folder")) for table in tables
         )
         counts = records.groupBy("folder").agg(F.count("*").alias("n_rows"))
+        schema = "folder string, header string, n_header_files bigint"
         return (
-            literal_table(self.spark, described, "folder string, header string, n_header_files bigint")
+            literal_table(self.spark, described, schema)
             .join(counts, "folder", "left")
             .fillna(0, "n_rows")
         )

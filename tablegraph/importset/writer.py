@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,11 +57,17 @@ class ExportReport:
 class PreparedTable:
     """A checked table whose ``records`` are ready for CSV; ``schema`` has the original types."""
 
-    spec: TableSpec
+    folder: str
+    name: str
     header: Header
     schema: StructType
     records: DataFrame
 
+    @classmethod
+    def of(cls, folder: str, name: str, header: Header, rows: DataFrame) -> PreparedTable:
+        values = (encode(column(f.name), f.dataType).alias(f.name) for f in rows.schema)
+        return cls(folder, name, header, rows.schema.toNullable(), rows.select(*values))
+
 
 class ImportSetWriter:
     """Writes tables into ``<root>/<dataset>``, each in place of its earlier files.
@@ -124,9 +130,12 @@ class ImportSetWriter:
         With ``resume``, an export of the same tables that stopped part-way is continued: what it
         completed is kept and the rest is written anew. The source must not have changed since.
         """
-        tables = [self.prepare(spec, source) for spec, source in graph.items()]
-        headers = {table.spec.folder: table.header.line for table in tables}
-        counts = Counter(table.spec.folder for table in tables)
+        return self.write_prepared([self.prepare(*table) for table in graph.items()], resume)
+
+    def write_prepared(self, tables: list[PreparedTable], resume: bool = False) -> ExportReport:
+        """Export several tables whose records need no further cleaning."""
+        headers = {table.folder: table.header.line for table in tables}
+        counts = Counter(table.folder for table in tables)
         if clashes := sorted(folder for folder, count in counts.items() if count > 1):
             raise PlanError(f"several tables would be written to {clashes}")
 
@@ -136,7 +145,7 @@ class ImportSetWriter:
         kept = self._completed(tables, state["run"]) if continuing else {}
 
         def export(table: PreparedTable) -> ExportedTable:
-            return kept.get(table.spec.folder) or self._write(table, state["run"])
+            return kept.get(table.folder) or self._write(table, state["run"])
 
         state_file = self.import_set.path / layout.EXPORT_STATE
         state_file.write_json({**state, "finished": False})
@@ -159,11 +168,13 @@ class ImportSetWriter:
         rows = spec.project(source)
         if order:
             rows = rows.select(*map(column, order))
-        header = Header.describe(spec, rows.schema, self.typed_edges)
-        records = rows.select(*(encode(column(f.name), f.dataType).alias(f.name) for f in rows.schema))
-        if isinstance(spec, NodeSpec):
-            records = smallest_per_key(records, spec.key)
-        return PreparedTable(spec, header, rows.schema.toNullable(), records)
+        if isinstance(spec, RelSpec):
+            spaces = (spec.start_label, spec.end_label)
+            header = Header.for_edges(rows.schema, *spaces, self.typed_edges)
+            return PreparedTable.of(spec.folder, spec.name, header, rows)
+        header = Header.for_nodes(rows.schema, spec.key, spec.label)
+        table = PreparedTable.of(spec.folder, spec.name, header, rows)
+        return replace(table, records=smallest_per_key(table.records, spec.key))
 
     def write_records(self, records: DataFrame, folder: StoragePath) -> int:
         """Write headerless CSV files in place of the folder's content; returns the row count."""
@@ -176,9 +187,9 @@ class ImportSetWriter:
         self, table: PreparedTable, n_rows: int | None = None, run: str | None = None
     ) -> None:
         """Complete a table. ``n_rows`` lets a load notice lost files; a growing table has none."""
-        folder = self.import_set.path / table.spec.folder
+        folder = self.import_set.path / table.folder
         metadata = {
-            "name": table.spec.name,
+            "name": table.name,
             "header": table.header.line,
             "schema": table.schema.jsonValue(),
             "dialect": self.dialect.name,
@@ -190,7 +201,7 @@ class ImportSetWriter:
         (folder / layout.HEADERS_FOLDER / layout.SUCCESS_FILE).write_text("")
 
     def _write(self, table: PreparedTable, run: str | None = None) -> ExportedTable:
-        folder = table.spec.folder
+        folder = table.folder
         for field, described in zip(table.schema, table.header.fields):
             if described.token == FALLBACK_TOKEN:
                 kind = field.dataType.simpleString()
@@ -206,16 +217,16 @@ class ImportSetWriter:
         completed = {}
         for table in tables:
             try:
-                metadata = self.import_set.table(table.spec.folder).metadata
+                metadata = self.import_set.table(table.folder).metadata
             except LayoutError as error:
                 log.info("incomplete, so written again: %s", error)
                 continue
             if metadata and (metadata["run"], metadata["dialect"]) == (run, self.dialect.name):
-                completed[table.spec.folder] = self._describe(table, metadata["rows"])
+                completed[table.folder] = self._describe(table, metadata["rows"])
         return completed
 
     def _describe(self, table: PreparedTable, n_rows: int) -> ExportedTable:
-        folder = table.spec.folder
+        folder = table.folder
         columns = {field.column: field.text for field in table.header.fields}
         path = str(self.import_set.path / folder)
         return ExportedTable(folder, path, table.header.line, columns, n_rows)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.derived.nodes import latest_versions
+from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.importset import ImportSetWriter
 from tablegraph.incremental.delta import ADDED, REMOVED, graph_delta
 from tablegraph.incremental.feed import ChangeFeed
@@ -51,7 +52,23 @@ def case_edge_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     return merge_changes(store, CASE_FEED, changes, specs).read(crime.AT.folder)
 
 
-def deleted_case_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merged_graph_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the feed into the whole stored crime graph, and export that for a fresh bulk load.
+
+    The graph is kept in ``graph``. Returns each exported table's number of records.
+    """
+    root = output_folder(spark, output)
+    initial = crime.CRIME_PLAN.apply(read_table(spark, data_dir, "crime_reports"))
+    store = _open_store(spark, str(root / "graph"), initial)
+    merged = merge_changes(store, CASE_FEED, crime.read_changes(spark, data_dir), list(initial))
+    writer = ImportSetWriter(spark, root)
+    export_stored_graph(merged, writer)
+    return writer.import_set.inventory().select("folder", "n_rows")
+
+
+def deleted_case_cascade(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Remove deleted cases from the stored graph with their edges and the places left empty.
 
     Returns the removed nodes with the number of edges each had.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablegraph.analytics.adjacency import degrees, with_node_values
 from tablegraph.operators.joins import lookup, tiled_join
-from tablegraph.operators.ordering import with_position
+from tablegraph.operators.ordering import with_rank
 from tablegraph.scratch import materialize
+from tablegraph.settings import HOT_KEY_ROWS
 
-# Sharing a neighbour who knows more people than this is no sign that two nodes will meet.
+# A node with more neighbours than this is a hub: knowing it is weak evidence that two nodes meet.
 HUB_DEGREE = 256
 
 # How much a candidate's own degree adds to the evidence of common neighbours.
@@ -20,31 +21,34 @@ POPULARITY_WEIGHT = 0.01
 def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
     """Each ``id``'s best non-neighbours: ``position`` from 1, ``candidate`` and ``score``.
 
-    A pair scores ``1 / degree`` for each common neighbour that is not a hub (Zhou, Lü and Zhang,
-    "Predicting missing links via local information", 2009), plus a little for the candidate's
-    popularity. The ranking is exact over all nodes without scoring every pair: where there is no
-    such common neighbour only popularity counts, so the best of those candidates are found among
-    the ``per_node + degree + 1`` most popular nodes of the graph.
+    A pair's evidence is ``1 / degree`` summed over its ordinary common neighbours (Zhou, Lü and
+    Zhang, "Predicting missing links via local information", 2009). A pair that has only hubs in
+    common gets that of the smallest hub. The score adds a little for the candidate's popularity.
+    The ranking is exact over all nodes, although the pairs around a hub are never listed.
     """
     nodes = materialize(degrees(edges))
-    via = materialize(
-        with_node_values(edges, nodes, "src")
-        .where(F.col("src_degree").between(2, HUB_DEGREE))
-        .selectExpr("src", "dst AS id", "1 / src_degree AS evidence")
+    contacts = materialize(
+        with_node_values(edges, nodes, "src", "dst").selectExpr(
+            "src AS via", "src_degree AS size", "dst AS id", "dst_degree AS degree"
+        )
+    )
+    ordinary = contacts.where(F.col("size").between(2, HUB_DEGREE))
+    nearby = tiled_join(
+        ordinary.selectExpr("via", "id", "1 / size AS close"),
+        ordinary.selectExpr("via", "id AS candidate"),
+        "via",
+    )
+    circles = (
+        contacts.where(F.col("size") > HUB_DEGREE)
+        .selectExpr("string(via) AS circle", "id", "degree", "1 / size AS distant")
+        .union(nodes.selectExpr("'everyone'", "id", "degree", "0D"))
     )
-    nearby = tiled_join(via, via.selectExpr("src", "id AS candidate"), "src")
-
-    ranking = with_position(nodes, [F.desc("degree"), "id"], "rank").selectExpr("rank", "id AS candidate")
-    # One rank for each of a node's edges and a fixed number more, so that a hub's are spread out.
-    wanted = nodes.selectExpr("id", f"explode(sequence(0L, degree + {per_node})) AS rank")
-    popular = lookup(wanted, ranking, "rank").withColumn("evidence", F.lit(0.0))
-
     pairs = materialize(
-        nearby.select("id", "candidate", "evidence")
-        .union(popular.select("id", "candidate", "evidence"))
+        nearby.drop("via")
+        .unionByName(_most_popular(circles, per_node), allowMissingColumns=True)
         .where("id != candidate")
         .groupBy("id", "candidate")
-        .agg(F.sum("evidence").alias("evidence"))
+        .agg(F.coalesce(F.sum("close"), F.max("distant")).alias("evidence"))
         .join(edges.toDF("id", "candidate"), ["id", "candidate"], "left_anti")
     )
     score = F.col("evidence") + POPULARITY_WEIGHT * F.log("candidate_degree")
@@ -56,3 +60,22 @@ def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
         .select("id", F.row_number().over(best_first).alias("position"), "candidate", "score")
         .where(F.col("position") <= per_node)
     )
+
+
+def _most_popular(circles: DataFrame, per_node: int) -> DataFrame:
+    """Pair each member of a circle with as many of its most popular members as could matter.
+
+    Within a circle the evidence is the same for all, so only popularity decides. Of its first
+    ``degree + per_node + 1`` members, at least ``per_node`` are new to a node.
+    """
+    ranked = with_rank(circles, "circle", [F.desc("degree"), "id"], "rank")
+    # The ranks that a hub needs are dealt out in blocks, so that no task lists all of them.
+    block = HOT_KEY_ROWS.get(circles.sparkSession)
+    last = f"degree + {per_node + 1}"
+    wanted = (
+        circles.selectExpr("*", f"explode(sequence(1L, {last}, {block})) AS first")
+        .repartition("id", "first")
+        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {block - 1}, {last})))"))
+    )
+    candidates = ranked.selectExpr("circle", "rank", "id AS candidate")
+    return lookup(wanted, candidates, ["circle", "rank"]).select("id", "candidate", "distant")

@@ -7,12 +7,13 @@ reduced to one row per table folder, so a folder with most of the files is no bu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.importset import ImportSet, layout
 from tablegraph.operators.frames import literal_table
 from tablegraph.operators.joins import lookup
+from tablegraph.operators.ordering import with_rank
 
 # The folder under which a fault of a whole set is reported.
 WHOLE_SET = "."
@@ -78,33 +79,23 @@ def load_manifest(listing: DataFrame) -> DataFrame:
     Nodes come before relationships, and a table's header before its sorted data files. An
     argument names all of a table's files, so each is as long as its own result row has to be.
     """
-    files = _table_files(listing)
-    in_set = Window.partitionBy("dataset")
-    positions = (
-        discover_tables(listing)
-        .select(
-            "dataset",
-            "folder",
-            # "node_" sorts before "rel_", so the order of names is the order of loading.
-            F.row_number().over(in_set.orderBy("folder")).alias("position"),
-            F.bool_and(F.col("n_header_files") == 1).over(in_set).alias("headers_valid"),
-            F.bool_or(F.col("kind") == layout.NODE).over(in_set).alias("has_nodes"),
-        )
-        .where("headers_valid AND has_nodes")
-    )
     option = F.when(_kind() == layout.NODE, LOADER_OPTIONS[layout.NODE]).otherwise(
         LOADER_OPTIONS[layout.REL]
     )
     header = F.min(F.when(F.col("is_header"), F.col("path")))
     data = F.sort_array(F.collect_list(F.when(F.col("is_data"), F.col("path"))))
     arguments = (
-        files.where("is_header OR is_data")
+        _table_files(listing)
+        .where("is_header OR is_data")
         .groupBy("dataset", "folder")
         .agg(F.concat_ws(",", header, data).alias("files"))
         .select("dataset", "folder", F.concat_ws("=", option, _name(), "files").alias("argument"))
     )
-    return positions.join(arguments, ["dataset", "folder"]).select(
-        "dataset", "position", "folder", "argument"
+    faulty = layout_faults(listing).select("dataset").distinct()
+    valid = lookup(arguments, faulty, "dataset", "left_anti", like=listing.select(_dataset()))
+    # "node_" sorts before "rel_", so the order of names is the order of loading.
+    return with_rank(valid, "dataset", ["folder"], "position").select(
+        "dataset", F.col("position").cast("int"), "folder", "argument"
     )
 
 

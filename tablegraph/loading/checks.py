@@ -1,7 +1,7 @@
 """Checks of an import set's content that tell its producer what to fix before a load.
 
-The single checks take the good ``records`` of all tables together (``folder``, ``fields``, and for
-locating them ``path`` and ``line_no``) and the set's headers.
+The single checks take the good ``records`` of all tables together (``path``, ``folder``, ``fields``
+and, for locating them, ``line_no``) and the set's headers.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import NUMBER_PATTERNS, parse_field
-from tablegraph.importset import ImportSet, TableFolder, layout
+from tablegraph.importset import ImportSet, TableFolder
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
-from tablegraph.importset.lines import Headers, by_folder, check_lines, field_at
+from tablegraph.importset.lines import Headers, bad_lines, by_folder, field_at, good_lines
 from tablegraph.operators.endpoints import dangling_edges
 from tablegraph.operators.frames import literal_table, union_all
-from tablegraph.plans.specs import REL_PREFIX
+from tablegraph.operators.skew import is_small
+from tablegraph.plans.specs import NODE_PREFIX, REL_PREFIX
 from tablegraph.scratch import materialize
 
 _FIELD_COLUMNS = "folder string, position int, field string, field_type string"
@@ -30,9 +31,9 @@ def content_faults(import_set: ImportSet) -> dict[str, DataFrame]:
     tables = import_set.tables()
     headers = {table.folder: table.header for table in tables}
     checked = materialize(union_all(map(_checked_records, tables)))
-    records = checked.where("reason IS NULL")
+    records = good_lines(checked)
     return {
-        "bad_lines": checked.where("reason IS NOT NULL").drop("fields"),
+        "bad_lines": bad_lines(checked),
         "invalid_values": property_faults(records, headers).where("n_invalid > 0"),
         "duplicate_ids": duplicate_ids(records, headers),
         "dangling_edges": dangling_lines(records, headers),
@@ -41,46 +42,40 @@ def content_faults(import_set: ImportSet) -> dict[str, DataFrame]:
 
 def edge_list(records: DataFrame, headers: Headers) -> DataFrame:
     """The good lines of all relationship tables in one shape, properties as ``name=value``."""
-    rels = _of_kind(headers, layout.REL)
-
-    def properties(header: Header) -> Column:
-        pairs = [
-            F.when(field_at(i) != "", F.concat(F.lit(f"{field.name}="), field_at(i)))
-            for i, field in enumerate(header.fields)
-            if not field.is_id
-        ]
-        return F.array_compact(F.array(*pairs).cast("array<string>"))
-
-    return _in_tables(records, rels).select(
-        F.regexp_replace("folder", rf"\A{REL_PREFIX}", "").alias("rel_type"),
+    rels = _headers_under(headers, REL_PREFIX)
+
+    def property_names(header: Header) -> list[str | None]:
+        return [None if field.is_id else field.name for field in header.fields]
+
+    def pair(name: Column, value: Column) -> Column:
+        return F.when(value != "", F.concat(name, F.lit("="), value))
+
+    pairs = F.zip_with(by_folder(rels, property_names, "array<string>"), "fields", pair)
+    return _records_under(records, REL_PREFIX).select(
+        F.expr(f"substring(folder, {len(REL_PREFIX) + 1})").alias("rel_type"),
         _space(rels, START_ID).alias("start_label"),
         _id(rels, START_ID).alias("start_id"),
         _space(rels, END_ID).alias("end_label"),
         _id(rels, END_ID).alias("end_id"),
-        by_folder(rels, properties).cast("array<string>").alias("properties"),
+        F.array_compact(pairs).alias("properties"),
     )
 
 
 def property_faults(records: DataFrame, headers: Headers) -> DataFrame:
     """For every header field, how many good lines leave it empty or break its declared type."""
-
-    def types(header: Header) -> Column:
-        return F.array(*(F.lit(field.spark_type) for field in header.fields))
-
     value = F.col("value")
     invalid = F.lit(False)
     for name in NUMBER_PATTERNS:
         invalid |= (F.col("type") == name) & parse_field(value, name).isNull()
-    declared = by_folder(headers, types).cast("array<string>")
+    declared = by_folder(headers, lambda h: [f.spark_type for f in h.fields], "array<string>")
     cells = F.posexplode("fields").alias("index", "value")
     counts = (
-        records.select("folder", declared.alias("types"), cells)
+        records.select("folder", "fields", declared.alias("types"))
+        .select("folder", "types", cells)
         .withColumn("type", F.get("types", "index"))
+        .where((value == "") | invalid)
         .groupBy("folder", (F.col("index") + 1).alias("position"))
-        .agg(
-            F.count_if(value == "").alias("n_empty"),
-            F.count_if((value != "") & invalid).alias("n_invalid"),
-        )
+        .agg(F.count_if(value == "").alias("n_empty"), F.count_if(value != "").alias("n_invalid"))
     )
     fields = [
         (folder, position, field.text, field.token)
@@ -92,17 +87,19 @@ def property_faults(records: DataFrame, headers: Headers) -> DataFrame:
 
 
 def duplicate_ids(records: DataFrame, headers: Headers) -> DataFrame:
-    """Node ids on several lines of one ID space; ``conflicting`` if those lines differ."""
-    nodes = _of_kind(headers, layout.NODE)
+    """Node ids on several lines of one ID space; ``conflicting`` if those lines differ.
+
+    Lines are compared by a 64-bit fingerprint, so their properties are not shuffled.
+    """
+    nodes = _headers_under(headers, NODE_PREFIX)
+    fingerprint = F.xxhash64("fields")
     return (
-        _in_tables(records, nodes)
-        .groupBy(_space(nodes, ID).alias("id_space"), _id(nodes, ID).alias("id"), "path")
-        .agg(F.count("*").alias("n"), F.min("fields").alias("low"), F.max("fields").alias("high"))
-        .groupBy("id_space", "id")
+        _records_under(records, NODE_PREFIX)
+        .groupBy(_space(nodes, ID).alias("id_space"), _id(nodes, ID).alias("id"))
         .agg(
-            F.sum("n").alias("n_lines"),
-            F.count("*").alias("n_files"),
-            (F.min("low") != F.max("high")).alias("conflicting"),
+            F.count("*").alias("n_lines"),
+            F.count_distinct("path").alias("n_files"),
+            (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
         )
         .where("n_lines > 1")
     )
@@ -110,31 +107,42 @@ def duplicate_ids(records: DataFrame, headers: Headers) -> DataFrame:
 
 def dangling_lines(records: DataFrame, headers: Headers) -> DataFrame:
     """The file and line of every edge with an end that no node of its ID space has."""
-    nodes, rels = _of_kind(headers, layout.NODE), _of_kind(headers, layout.REL)
+    nodes, rels = _headers_under(headers, NODE_PREFIX), _headers_under(headers, REL_PREFIX)
+    spaces = sorted({field.id_space for header in headers.values() for field in header.fields})
 
     def qualified(tables: Headers, token: str) -> Column:
-        return F.struct(_space(tables, token).alias("space"), _id(tables, token).alias("id"))
+        """The id after the number of its space, as one text that is cheap to join on."""
+        space = by_folder(tables, lambda h: f"{spaces.index(h.field(token).id_space)}:", "string")
+        return F.concat(space, _id(tables, token))
 
-    ids = _in_tables(records, nodes).select(qualified(nodes, ID).alias("node"))
-    edges = _in_tables(records, rels).select(
+    ids = _records_under(records, NODE_PREFIX).select(qualified(nodes, ID).alias("node"))
+    edges = _records_under(records, REL_PREFIX).select(
         "path",
         "line_no",
         qualified(rels, START_ID).alias("start"),
         qualified(rels, END_ID).alias("end"),
     )
+    if not is_small(records):
+        # Large edge tables are read twice, which should not mean parsing their text twice.
+        edges = materialize(edges)
     return dangling_edges(edges, "start", ids, "end", ids).selectExpr(
-        "path", "line_no", "start.id AS start_id", "end.id AS end_id", "start_missing", "end_missing"
+        "path",
+        "line_no",
+        *(f"substring({end}, instr({end}, ':') + 1) AS {end}_id" for end in ("start", "end")),
+        "start_missing",
+        "end_missing",
     )
 
 
 def _checked_records(table: TableFolder) -> DataFrame:
     if table.metadata is None:
-        checked = check_lines(table.lines(numbered=True), {table.folder: table.header})
+        checked = table.checked_lines(numbered=True)
         return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     # The records of a table that this library wrote may span lines, so they are not numbered.
     texts = [F.coalesce(column(name).cast("string"), F.lit("")) for name in table.header.columns]
+    file_name = F.substring_index(F.input_file_name(), "/", -1)
     return table.read(decoded=False).select(
-        F.concat(F.lit(f"{table.folder}/"), F.substring_index(F.input_file_name(), "/", -1)).alias("path"),
+        F.concat(F.lit(f"{table.folder}/"), file_name).alias("path"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("string").alias("line"),
         F.lit(table.folder).alias("folder"),
@@ -143,17 +151,18 @@ def _checked_records(table: TableFolder) -> DataFrame:
     )
 
 
-def _in_tables(records: DataFrame, headers: Headers) -> DataFrame:
-    return records.where(F.col("folder").isin(*headers))
+def _records_under(records: DataFrame, prefix: str) -> DataFrame:
+    """A filter on ``path`` reaches the scan, so the other tables' lines are not even parsed."""
+    return records.where(F.col("path").startswith(prefix))
 
 
-def _of_kind(headers: Headers, kind: str) -> Headers:
-    return {name: header for name, header in headers.items() if layout.folder_kind(name) == kind}
+def _headers_under(headers: Headers, prefix: str) -> Headers:
+    return {folder: header for folder, header in headers.items() if folder.startswith(prefix)}
 
 
 def _space(headers: Headers, token: str) -> Column:
-    return by_folder(headers, lambda header: F.lit(header.field(token).id_space)).cast("string")
+    return by_folder(headers, lambda header: header.field(token).id_space, "string")
 
 
 def _id(headers: Headers, token: str) -> Column:
-    return by_folder(headers, lambda header: field_at(header.position(token))).cast("string")
+    return field_at(by_folder(headers, lambda header: header.position(token), "int"))

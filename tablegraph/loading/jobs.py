@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.errors import LayoutError
+from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.importset import ImportSet, ImportSetWriter, layout
-from tablegraph.importset.lines import Headers, bad_lines, good_lines, parse_headers
+from tablegraph.importset.lines import Headers, bad_lines, check_lines, good_lines, parse_headers
 from tablegraph.loading import catalog, checks
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.operators.frames import union_all
-from tablegraph.operators.joins import tiled_join
+from tablegraph.operators.reach import count_reached
 from tablegraph.plans import Graph, crime
 from tablegraph.plans.specs import END, NODE_PREFIX, START
 from tablegraph.scratch import output_folder, write_table
@@ -45,7 +46,8 @@ def import_suspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lines that cannot be loaded, with their reasons, to the table ``bad_lines``."""
-    bad = bad_lines(*_delivered_set(spark, data_dir)).select("path", "line_no", "reason", "line")
+    checked, _ = _delivered_set(spark, data_dir)
+    bad = bad_lines(checked).select("path", "line_no", "reason", "line")
     return write_table(bad, output_folder(spark, output) / "bad_lines")
 
 
@@ -75,9 +77,18 @@ def read_edge_list(import_set: ImportSet) -> DataFrame:
     if not folders:
         raise LayoutError(f"{import_set.path} has no relationship table")
     tables = [import_set.table(folder) for folder in folders]
-    lines = union_all(table.lines() for table in tables)
-    headers = {table.folder: table.header for table in tables}
-    return checks.edge_list(good_lines(lines, headers), headers)
+    records = good_lines(union_all(table.checked_lines() for table in tables))
+    return checks.edge_list(records, {table.folder: table.header for table in tables})
+
+
+def repair_import_set(faulty: ImportSet, writer: ImportSetWriter, store: GraphStore) -> DataFrame:
+    """Write a copy of a set that a strict loader accepts; returns each table's number of records.
+
+    Repeated ids are written once and unparsable numbers as null. Bad lines and dangling edges are
+    left in the quarantine tables of ``store``.
+    """
+    export_stored_graph(load_import_set(faulty, store, quarantine=True).graph, writer)
+    return writer.import_set.inventory().select("folder", "n_rows")
 
 
 def export_and_load(graph: Graph, writer: ImportSetWriter, store: GraphStore) -> LoadReport:
@@ -101,31 +112,27 @@ def crime_graph_export_and_load(
 
 def case_type_reach(graph: Snapshot) -> DataFrame:
     """Follow TYPE edges back to cases and AT edges on to locations, counting each step per type."""
-    typed = (
-        graph.read(crime.TYPE.folder)
-        .groupBy(START, F.col(END).alias("primary_type"))
-        .agg(F.count("*").alias("n_edges"))
-    )
-    placed = graph.read(crime.AT.folder).select(START, F.col(END).alias("location_id")).distinct()
-    cases = typed.groupBy("primary_type").agg(
-        F.sum("n_edges").alias("n_edges"), F.count("*").alias("n_cases")
-    )
-    locations = (
-        tiled_join(typed.drop("n_edges"), placed, START)
-        .groupBy("primary_type")
-        .agg(F.count_distinct("location_id").alias("n_locations"))
-    )
-    types = graph.read(crime.CASE_TYPE.folder)
+    types = graph.read(crime.CASE_TYPE.folder).toDF("category")
+    typed = graph.read(crime.TYPE.folder).selectExpr(f"{END} AS category", f"{START} AS member")
+    placed = graph.read(crime.AT.folder).selectExpr(f"{START} AS member", f"{END} AS target")
     return (
-        types.join(cases, "primary_type", "left").join(locations, "primary_type", "left").fillna(0)
+        count_reached(types, typed, placed)
+        .join(typed.groupBy("category").count(), "category", "left")
+        .selectExpr(
+            "category AS primary_type",
+            "coalesce(count, 0) AS n_edges",
+            "n_members AS n_cases",
+            "n_targets AS n_locations",
+        )
     )
 
 
 def _delivered_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Headers]:
+    """The set's checked lines and its headers."""
     headers = parse_headers(read_table(spark, data_dir, "import_headers"))
-    return read_table(spark, data_dir, "import_lines"), headers
+    return check_lines(read_table(spark, data_dir, "import_lines"), headers), headers
 
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Headers]:
-    lines, headers = _delivered_set(spark, data_dir)
-    return good_lines(lines, headers), headers
+    checked, headers = _delivered_set(spark, data_dir)
+    return good_lines(checked), headers

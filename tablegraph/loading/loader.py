@@ -21,12 +21,12 @@ from tablegraph.importset import LOSSLESS, ImportSet, TableFolder, layout
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
 from tablegraph.importset.lines import bad_lines
 from tablegraph.operators.dedup import smallest_per_key
-from tablegraph.operators.endpoints import flag_missing_ends, has_missing_end
+from tablegraph.operators.endpoints import count_dangling_edges, flag_missing_ends, has_missing_end
 from tablegraph.operators.frames import empty_table, literal_table, union_all
 from tablegraph.operators.joins import narrow_to
 from tablegraph.operators.skew import is_small
 from tablegraph.plans.specs import END, START, Graph, NodeSpec, TableSpec
-from tablegraph.scratch import save
+from tablegraph.scratch import materialize, scratch_scope
 from tablegraph.session import run_concurrently, run_steps
 from tablegraph.store import Draft, GraphStore, Snapshot, edge_role, node_role
 
@@ -69,40 +69,18 @@ def load_import_set(
     complete, so after any failure the last good graph is still the current one. A repeated node
     id is stored once. A bad line or a dangling edge fails the load, unless ``quarantine`` is set.
     """
-    spark = import_set.spark
     tables = import_set.tables()
-    nodes = [table for table in tables if table.kind == layout.NODE]
-    rels = [table for table in tables if table.kind == layout.REL]
     draft = store.replace_all()
-
-    n_bad, *outcomes = run_steps(
-        spark,
-        partial(_set_bad_lines_aside, draft, tables),
-        *(partial(_load_nodes, draft, table) for table in nodes),
-    )
-    if n_bad and not quarantine:
-        raise DataError(f"{import_set.path} has bad lines: {dict(n_bad)}")
-    outcomes += run_concurrently(spark, partial(_load_edges, draft), rels)
-
-    counts = []
-    for table, (n_loaded, n_dropped) in zip(nodes + rels, outcomes):
-        n_lines = n_loaded + n_dropped + n_bad[table.folder]
-        exported = (table.metadata or {}).get("rows")
-        if exported not in (None, n_lines):
-            raise DataError(f"{table.folder} has {n_lines} records, but {exported} were exported")
-        if table.kind == layout.REL and n_dropped and not quarantine:
-            raise DataError(f"{table.folder} has {n_dropped} dangling edges")
-        name = layout.folder_name(table.folder)
-        counts.append(TableCounts(table.kind, name, n_lines, n_bad[table.folder], n_dropped, n_loaded))
-    if not quarantine:
-        draft.tables = {table.folder: draft.tables[table.folder] for table in tables}
+    load = _load_with_quarantine if quarantine else _load_strictly
+    with scratch_scope():
+        counts = load(draft, tables)
     graph = draft.commit()
     log.info("loaded %s as version %d of %s", import_set.path, graph.version, store.path)
     return LoadReport(graph, counts)
 
 
 def store_graph(graph: Graph, store: GraphStore) -> Snapshot:
-    """Replace the stored graph by ``graph`` without the detour through CSV. Ends are not checked."""
+    """Replace the stored graph by ``graph`` without a detour through CSV or a check of ends."""
     draft = store.replace_all()
 
     def put(spec: TableSpec) -> None:
@@ -134,9 +112,7 @@ def resolve_edges(draft: Draft, folder: str, edges: DataFrame) -> tuple[int, int
 
     Returns how many went each way.
     """
-    role = draft.tables[folder].role
-    start_ids = _ids_for(draft, role["start_space"], edges, START)
-    end_ids = _ids_for(draft, role["end_space"], edges, END)
+    start_ids, end_ids = _ids_at_ends(draft, folder, edges)
     flagged = flag_missing_ends(edges, START, start_ids, END, end_ids)
     draft.declare(dangling_table(folder), edges.schema)
     return draft.append_either(flagged, ~has_missing_end(), folder, dangling_table(folder))
@@ -151,54 +127,98 @@ def stored_row_counts(graph: Snapshot) -> DataFrame:
     )
 
 
+def _load_strictly(draft: Draft, tables: list[TableFolder]) -> list[TableCounts]:
+    """Write all tables at once, the edges without a shuffle, and then check the edges' ends."""
+    spark = draft.path.spark
+    loads = (partial(_load_table, draft, table) for table in tables)
+    n_bad, *outcomes = run_steps(spark, partial(_set_bad_lines_aside, draft, tables), *loads)
+    if n_bad:
+        raise DataError(f"the set has bad lines: {dict(n_bad)}")
+    draft.tables.pop(BAD_LINES, None)
+    counts = [_count(table, 0, *outcome) for table, outcome in zip(tables, outcomes)]
+
+    def require_resolved(folder: str) -> None:
+        edges = draft.read(folder).select(START, END)
+        start_ids, end_ids = _ids_at_ends(draft, folder, edges)
+        if n_dangling := count_dangling_edges(edges, START, start_ids, END, end_ids):
+            raise DataError(f"{folder} has {n_dangling} dangling edges")
+
+    run_concurrently(spark, require_resolved, (t.folder for t in tables if t.kind == layout.REL))
+    return counts
+
+
+def _load_with_quarantine(draft: Draft, tables: list[TableFolder]) -> list[TableCounts]:
+    """Write the nodes, and then divide the edges by whether their ends are among them."""
+    spark = draft.path.spark
+    nodes = [table for table in tables if table.kind == layout.NODE]
+    rels = [table for table in tables if table.kind == layout.REL]
+
+    def load_edges(table: TableFolder) -> tuple[int, int]:
+        edges = _declare(draft, table)
+        # Large edge tables are read twice, which should not mean parsing their text twice.
+        return resolve_edges(draft, table.folder, edges if is_small(edges) else materialize(edges))
+
+    loads = (partial(_load_table, draft, table) for table in nodes)
+    n_bad, *outcomes = run_steps(spark, partial(_set_bad_lines_aside, draft, tables), *loads)
+    outcomes += run_concurrently(spark, load_edges, rels)
+    return [_count(t, n_bad[t.folder], *outcome) for t, outcome in zip(nodes + rels, outcomes)]
+
+
 def _set_bad_lines_aside(draft: Draft, tables: list[TableFolder]) -> Counter[str]:
     # Tables with metadata are read as records, and one that cannot be read fails the load.
-    line_tables = [table for table in tables if table.metadata is None]
-    if not line_tables:
-        return Counter()
-    lines = union_all(table.lines() for table in line_tables)
-    headers = {table.folder: table.header for table in line_tables}
-    if not draft.put(BAD_LINES, bad_lines(lines, headers)):
+    checked = [table.checked_lines() for table in tables if table.metadata is None]
+    if not checked or not draft.put(BAD_LINES, bad_lines(union_all(checked))):
         return Counter()
     return Counter(dict(draft.read(BAD_LINES).groupBy("folder").count().collect()))
 
 
-def _load_nodes(draft: Draft, table: TableFolder) -> tuple[int, int]:
+def _declare(draft: Draft, table: TableFolder) -> DataFrame:
+    """Create the table's stored counterpart, still empty, and return the records meant for it."""
+    records = table.read()
     role = table_role(table.folder, table.name, table.header)
-    rows = table.read()
-    draft.declare(table.folder, rows.schema, **role)
-    if table.metadata and table.metadata["dialect"] == LOSSLESS.name:
-        # The export made these ids distinct, and the count check shows that no file was added.
-        return draft.append(table.folder, rows), 0
-    nodes = smallest_per_key(rows, role["key"], _copies=F.count("*"))
+    draft.declare(table.folder, records.schema, **role)
+    return records
+
+
+def _load_table(draft: Draft, table: TableFolder) -> tuple[int, int]:
+    """Store a table's records, each node id once; returns how many were kept and dropped."""
+    records = _declare(draft, table)
+    # A lossless export made the ids distinct, and its row count shows that no file was added.
+    exported = table.metadata and table.metadata["dialect"] == LOSSLESS.name
+    if exported or table.kind == layout.REL:
+        return draft.append(table.folder, records), 0
+    nodes = smallest_per_key(records, table.header.field(ID).column, _copies=F.count("*"))
     figures = draft.append_measured(table.folder, nodes, lines=F.sum("_copies"))
     return figures["rows"], (figures["lines"] or 0) - figures["rows"]
 
 
-def _load_edges(draft: Draft, table: TableFolder) -> tuple[int, int]:
-    edges = table.read()
-    draft.declare(table.folder, edges.schema, **table_role(table.folder, table.name, table.header))
-    if is_small(edges):
-        return resolve_edges(draft, table.folder, edges)
-    # Resolution samples the two id columns first, which should not mean parsing the text again.
-    parsed = save(edges)
-    try:
-        return resolve_edges(draft, table.folder, parsed.rows)
-    finally:
-        parsed.discard()
-
-
-def _ids_for(graph: Snapshot, id_space: str, edges: DataFrame, end: str) -> DataFrame:
-    """The stored ids of a space, which several labels may share, in a column named ``end``."""
-    ids = [
-        graph.read(name).select(column(table.role["key"]).alias(end))
-        for name, table in list(graph.tables.items())
-        if table.role.get("id_space") == id_space
-    ]
-    if not ids:
-        return empty_table(edges.sparkSession, StructType([edges.schema[end]]))
-    if len({table.dtypes[0] for table in ids}) > 1:
-        ids = [table.select(F.col(end).cast("string")) for table in ids]
-    known = union_all(ids)
-    comparable = known.schema[end].dataType == edges.schema[end].dataType
-    return narrow_to(known, edges, end) if comparable else known
+def _count(table: TableFolder, n_bad: int, n_loaded: int, n_dropped: int) -> TableCounts:
+    """A table's counts, which must add up to what its export recorded."""
+    n_lines = n_bad + n_loaded + n_dropped
+    exported = (table.metadata or {}).get("rows")
+    if exported not in (None, n_lines):
+        raise DataError(f"{table.folder} has {n_lines} records, but {exported} were exported")
+    name = layout.folder_name(table.folder)
+    return TableCounts(table.kind, name, n_lines, n_bad, n_dropped, n_loaded)
+
+
+def _ids_at_ends(graph: Snapshot, folder: str, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ids that the starts and the ends of a relationship table's ``edges`` may name."""
+    role = graph.tables[folder].role
+
+    def ids_for(id_space: str, end: str) -> DataFrame:
+        # Several labels may share one space.
+        ids = [
+            graph.read(name).select(column(table.role["key"]).alias(end))
+            for name, table in list(graph.tables.items())
+            if table.role.get("id_space") == id_space
+        ]
+        if not ids:
+            return empty_table(edges.sparkSession, StructType([edges.schema[end]]))
+        if len({table.dtypes[0] for table in ids}) > 1:
+            ids = [table.select(F.col(end).cast("string")) for table in ids]
+        known = union_all(ids)
+        comparable = known.schema[end].dataType == edges.schema[end].dataType
+        return narrow_to(known, edges, end) if comparable else known
+
+    return ids_for(role["start_space"], START), ids_for(role["end_space"], END)

@@ -1,4 +1,8 @@
-"""Matching the ends of edges to the ids of nodes."""
+"""Matching the ends of edges to the ids of nodes.
+
+Tables of ids have one column, in which ids may repeat. Ids of different types compare as text, as
+in a loader: ``'17'`` matches 17 and ``'017'`` matches nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, StringType
 
 from tablegraph.functions.columns import any_null, column
+from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
+from tablegraph.operators.skew import fits_broadcast, is_small
+from tablegraph.scratch import materialize
+from tablegraph.session import run_concurrently
+
+
+def unknown_ids(edges: DataFrame, ends: list[str], ids: DataFrame) -> DataFrame:
+    """Each distinct ``id`` that one of the ``ends`` names and that is not among ``ids``.
+
+    It takes a single aggregation over the ids alone, so a hub is one row per input partition.
+    """
+    key_type = _common_type(edges, ends, ids)
+    named = F.explode(F.array(*(column(end).cast(key_type) for end in ends)))
+    known = column(ids.columns[0]).cast(key_type)
+    return (
+        edges.select(named.alias("id"), F.lit(False).alias("known"))
+        .union(ids.select(known, F.lit(True)))
+        .groupBy("id")
+        .agg(F.bool_or("known").alias("known"))
+        .where("id IS NOT NULL AND NOT known")
+        .select("id")
+    )
 
 
 def flag_missing_ends(
@@ -15,26 +41,35 @@ def flag_missing_ends(
 ) -> DataFrame:
     """Add ``start_missing`` and ``end_missing`` to every edge; a null end is missing.
 
-    ``start_ids`` and ``end_ids`` have one column, in which ids may repeat. Ids of different
-    types compare as text, as in a loader: ``'17'`` matches 17 and ``'017'`` matches nothing.
+    Where both the edges and the nodes are large, the edges are not joined to the nodes but to the
+    unknown ids. Those are usually few enough to broadcast, and then no edge is shuffled.
     """
-    ends = {"start": (start, start_ids), "end": (end, end_ids)}
-    types = {
-        side: _common_type(edges.schema[name].dataType, ids.schema[0].dataType)
-        for side, (name, ids) in ends.items()
-    }
-    keyed = edges.withColumns(
-        {f"_{side}": column(name).cast(types[side]) for side, (name, _) in ends.items()}
-    )
-    flagged = keyed
-    for side, (_, ids) in ends.items():
-        known = ids.select(column(ids.columns[0]).cast(types[side]).alias(f"_{side}")).distinct()
-        found = known.withColumn(f"_{side}_found", F.lit(True))
-        flagged = lookup(flagged, found, f"_{side}", "left", like=keyed)
-    return flagged.select(
-        *map(column, edges.columns),
-        *(F.col(f"_{side}_found").isNull().alias(f"{side}_missing") for side in ends),
-    )
+    shared = start_ids is end_ids and edges.schema[start].dataType == edges.schema[end].dataType
+    searches = [([start, end], start_ids)] if shared else [([start], start_ids), ([end], end_ids)]
+
+    def verdicts(search: tuple[list[str], DataFrame]) -> tuple[DataFrame, bool]:
+        """Distinct ids, and whether they are the missing ones or the known ones."""
+        ends, ids = search
+        if is_small(edges) or fits_broadcast(ids):
+            known = column(ids.columns[0]).cast(_common_type(edges, ends, ids))
+            return ids.select(known).distinct(), False
+        return materialize(unknown_ids(edges, ends, ids)), True
+
+    found = run_concurrently(edges.sparkSession, verdicts, searches)
+    flagged = edges
+    for flag, name, (listed, missing) in (
+        ("start_missing", start, found[0]),
+        ("end_missing", end, found[-1]),
+    ):
+        key = column(name).cast(listed.schema[0].dataType).alias("_id")
+        table = listed.toDF("_id").withColumn(flag, F.lit(missing))
+        unlisted = column(name).isNull() if missing else F.lit(True)
+        flagged = (
+            lookup(flagged.select("*", key), table, "_id", "left", like=edges.select(key))
+            .withColumn(flag, F.coalesce(flag, unlisted))
+            .drop("_id")
+        )
+    return flagged
 
 
 def has_missing_end() -> Column:
@@ -58,8 +93,18 @@ def dangling_edges(
     return flag_missing_ends(complete, start, start_ids, end, end_ids).where(has_missing_end())
 
 
-def _common_type(first: DataType, second: DataType) -> DataType:
-    if first == second:
-        return first
-    both_integers = isinstance(first, IntegralType) and isinstance(second, IntegralType)
-    return LongType() if both_integers else StringType()
+def count_dangling_edges(
+    edges: DataFrame, start: str, start_ids: DataFrame, end: str, end_ids: DataFrame
+) -> int:
+    """The number of :func:`dangling_edges`. Where there is none, only the ids are looked at."""
+    unknown = (unknown_ids(edges, [start], start_ids), unknown_ids(edges, [end], end_ids))
+    if not union_all(ids.select() for ids in unknown).count():
+        return 0
+    return dangling_edges(edges, start, start_ids, end, end_ids).count()
+
+
+def _common_type(edges: DataFrame, ends: list[str], ids: DataFrame) -> DataType:
+    types = {ids.schema[0].dataType, *(edges.schema[end].dataType for end in ends)}
+    if len(types) == 1:
+        return types.pop()
+    return LongType() if all(isinstance(kind, IntegralType) for kind in types) else StringType()

@@ -52,10 +52,13 @@ def lookup(
 def narrow_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
     """Drop the rows of a large ``table`` that a small ``batch`` cannot match, without a shuffle.
 
-    This only prepares a join: if the batch is too large to broadcast, all rows stay.
+    This only prepares a join: all rows stay if the batch is too large to broadcast, or if the
+    table is small enough to be broadcast itself.
     """
     keys = batch.select(quoted(on))
-    return table.join(keys, on, "left_semi") if fits_broadcast(keys) else table
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(keys, on, "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegraph.operators.frames import literal_table
+from tablegraph.operators.joins import lookup
 from tablegraph.operators.skew import find_hot_keys, is_small
 from tablegraph.scratch import materialize
 from tablegraph.settings import HOT_KEY_ROWS
@@ -42,6 +43,20 @@ def with_position(
     )
 
 
+def with_rank(rows: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number the rows of each group from 1, as ``row_number`` does, however large a group is.
+
+    ``group`` must not be null and ``order`` must have no ties within a group.
+    """
+    if is_small(rows):
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.withColumn(name, rank.cast("bigint"))
+    numbered = with_position(rows, [group, *order], "_position")
+    firsts = numbered.groupBy(group).agg(F.min("_position").alias("_first"))
+    rank = F.col("_position") - F.col("_first") + 1
+    return lookup(numbered, firsts, group).select(*rows.columns, rank.alias(name))
+
+
 def with_previous(
     rows: DataFrame, group: str, order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:
@@ -81,5 +96,7 @@ def _with_adjacent(
     runs = numbered.withColumn(
         "_run", F.explode(F.sequence(home, F.expr(f"(_position + 1) DIV {run_rows}")))
     )
+    # Rows of one group compress so well that adaptive execution would merge too many runs.
+    runs = runs.repartition(hot.lanes, group, "_run")
     hot_rows = lagged(runs, group, "_run").where(F.col("_run") == home).drop("_position", "_run")
     return lagged(rows.where(~hot.contains([group])), group).unionByName(hot_rows)

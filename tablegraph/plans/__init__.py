@@ -1,6 +1,17 @@
 """Graph plans: declarations of how source tables map to node and relationship tables."""
 
 from tablegraph.plans.plan import GraphPlan
+from tablegraph.plans.relational import EntityTable, JoinTable, relational_graph
 from tablegraph.plans.specs import Graph, NodeSpec, RelSpec, TableSpec, decompose
 
-__all__ = ["Graph", "GraphPlan", "NodeSpec", "RelSpec", "TableSpec", "decompose"]
+__all__ = [
+    "EntityTable",
+    "Graph",
+    "GraphPlan",
+    "JoinTable",
+    "NodeSpec",
+    "RelSpec",
+    "TableSpec",
+    "decompose",
+    "relational_graph",
+]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.errors import PlanError
 from tablegraph.functions.columns import column, quoted
+from tablegraph.functions.keys import fingerprint
 from tablegraph.importset.dialect import encode
 from tablegraph.operators.frames import literal_table, union_all
 from tablegraph.operators.joins import lookup
@@ -48,10 +49,10 @@ def property_conflicts(spec: NodeSpec, source: DataFrame) -> DataFrame:
     """
     rows = spec.project(source)
     values = [encode(column(name), rows.schema[name].dataType) for name in spec.properties]
-    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
+    content = fingerprint(*values)
     suspects = (
         rows.groupBy(quoted(spec.key))
-        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("_differs"))
+        .agg((F.min(content) != F.max(content)).alias("_differs"))
         .where("_differs")
         .drop("_differs")
     )

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,6 +22,8 @@ from tablegraph.errors import PlanError
 from tablegraph.functions.columns import quoted
 from tablegraph.storage import StoragePath, TemporaryFolder
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The library's corner of ``spark.checkpoint.dir``.
@@ -78,9 +82,14 @@ class Saved:
 
 
 def save(rows: DataFrame, **aggregates: Column) -> Saved:
-    """Compute ``rows`` now into the shared folder, measuring ``aggregates`` in the same pass."""
+    """Compute ``rows`` now into the shared folder, measuring ``aggregates`` in the same pass.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     write = MeasuredWrite(rows, **aggregates)
     write.writer.parquet(str(folder))
     folder.remove_at_exit()
@@ -89,6 +98,19 @@ def save(rows: DataFrame, **aggregates: Column) -> Saved:
     return Saved(stored, figures["rows"], figures, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables saved inside the block when it ends, as a long-running stream must."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once, for a result that several later steps read."""
     return save(rows).rows

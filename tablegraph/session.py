@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,8 +69,14 @@ def run_concurrently(
     workers = min(CONCURRENT_WRITES.get(spark), len(items))
     if workers <= 1:
         return [work(item) for item in items]
+    context = copy_context()
+
+    @inheritable_thread_target(spark)
+    def run(item: Item) -> Result:
+        return context.copy().run(work, item)
+
     with ThreadPoolExecutor(workers) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        return list(pool.map(run, items))
 
 
 def run_steps(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -141,6 +141,7 @@ class TemporaryFolder(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends; until then DataFrames may read it."""

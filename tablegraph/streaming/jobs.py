@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegraph.importset import ImportSetWriter, layout
-from tablegraph.importset.lines import Headers, bad_lines, typed_rows
+from tablegraph.importset.lines import Headers, bad_lines, check_lines, lines_of_table, typed_rows
 from tablegraph.incremental.jobs import CASE_FEED
 from tablegraph.loading.loader import BAD_LINES, dangling_table, resolve_edges, table_role
 from tablegraph.operators.dedup import smallest_per_key
@@ -131,7 +131,10 @@ def load_arriving_set(
     rels = [folder for folder in headers if layout.folder_kind(folder) == layout.REL]
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        arrived = {folder: typed_rows(batch, folder, header) for folder, header in headers.items()}
+        arrived = {
+            folder: typed_rows(lines_of_table(batch, folder), folder, header)
+            for folder, header in headers.items()
+        }
         for folder, rows in arrived.items():
             if folder not in draft.tables:
                 role = table_role(folder, layout.folder_name(folder), headers[folder])
@@ -147,7 +150,7 @@ def load_arriving_set(
             waiting = draft.read(dangling_table(folder))
             resolve_edges(draft, folder, arrived[folder].unionByName(waiting))
 
-        set_aside = partial(draft.append, BAD_LINES, bad_lines(batch, headers))
+        set_aside = partial(draft.append, BAD_LINES, bad_lines(check_lines(batch, headers)))
         run_steps(store.spark, set_aside, *(partial(add_nodes, folder) for folder in nodes))
         run_concurrently(store.spark, add_edges, rels)
 

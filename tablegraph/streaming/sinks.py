@@ -11,7 +11,7 @@ from tablegraph.errors import LayoutError
 from tablegraph.importset import ImportSetWriter, layout
 from tablegraph.operators.frames import empty_table
 from tablegraph.plans import RelSpec
-from tablegraph.scratch import save
+from tablegraph.scratch import save, scratch_scope
 from tablegraph.session import session_settings
 from tablegraph.storage import StoragePath
 from tablegraph.store import Draft, GraphStore
@@ -47,13 +47,11 @@ def write_to_store(
         if draft.progress.get(name, -1) >= batch_id:
             _consume(batch)
             return
-        # Saving runs the stream's stateful part once, and frees later steps from the stream's
-        # own session, in which adaptive execution is off.
-        saved = save(batch)
-        try:
+        with scratch_scope():
+            # Saving runs the stream's stateful part once, and frees later steps from the stream's
+            # own session, in which adaptive execution is off.
+            saved = save(batch)
             apply(draft, store.spark.read.schema(batch.schema).parquet(saved.folder.escaped))
-        finally:
-            saved.discard()
         draft.progress[name] = batch_id
         draft.commit()
 

@@ -28,7 +28,8 @@ def printed(capsys) -> list[dict]:
 
 def test_export_check_and_load(spark, tmp_path, capsys):
     source = f"{data_folder('sf0.001')}/crime_reports.parquet"
-    assert main(["export", "--source", source, "--plan", "crime", "--root", str(tmp_path)]) == 0
+    export = ["export", "--source", source, "--plan", "crime", "--root", str(tmp_path), "--verify"]
+    assert main(export) == 0
     exported = {Path(table["path"]).name: table["n_rows"] for table in printed(capsys)}
     import_set = str(tmp_path / "mydataset")
 
@@ -39,6 +40,8 @@ def test_export_check_and_load(spark, tmp_path, capsys):
     assert main(["load", import_set, str(tmp_path / "store")]) == 0
     graph = GraphStore(spark, str(tmp_path / "store")).current()
     assert {name: graph.read(name).count() for name in graph.tables} == exported
+    # Spark's own CSV defaults drop microseconds, which the comparison has to notice.
+    assert main([*export, "--dialect", "spark"]) == 1
 
 
 def test_export_with_the_example_plan_and_sql(spark, tmp_path):
@@ -60,6 +63,9 @@ def test_faults_show_in_the_exit_status(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "report" / "bad_lines")).count() == 5
     assert main(["load", shop, store]) == 1
     assert main(["load", shop, store, "--quarantine"]) == 0
+    assert main(["unload", store, "--root", str(tmp_path), "--dataset", "repaired"]) == 0
+    assert main(["check", str(tmp_path / "repaired")]) == 0
+    assert main(["unload", str(tmp_path / "nothing"), "--root", str(tmp_path)]) == 1
     assert main(["export", "--plan", "crime", "--root", ""]) == 1
 
 

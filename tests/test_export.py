@@ -17,8 +17,10 @@ from pyspark.errors import PySparkException
 
 from tablegraph import (
     SPARK_DEFAULTS,
+    EntityTable,
     GraphPlan,
     ImportSetWriter,
+    JoinTable,
     LayoutError,
     NodeSpec,
     PlanError,
@@ -26,6 +28,8 @@ from tablegraph import (
     decompose,
     framed_key,
     hash_key,
+    reconcile,
+    relational_graph,
 )
 from tablegraph.exporting.by_type import export_by_type
 from tablegraph.plans import crime, people
@@ -57,6 +61,7 @@ AWKWARD_TEXTS = [
     *("", " ", "  pad  ", "\t", "a,b", ",", '"', '""', 'say "hi"', '"a","b"', "end,\\", '\\"'),
     *("\n", "\r", "\r\n", "l1\r\nl2\nl3\rl4", "\n\n", "x\r", "#note", "NULL", "null", "\\N"),
     *("\x00", "a\x00b", "\x01", "\x1a", "\ufeffmark", "\u2028", "é日😀", "e\u0301", "x" * 70_000),
+    *('"\x00', '\x00"', 'a,"\x00"b'),
 ]
 
 
@@ -264,7 +269,7 @@ def test_stopped_export_resumes_without_rewriting_complete_tables(spark, staff,
     write_header = writer.write_header
 
     def stop_at_jobs(table, *args):
-        if table.spec == people.JOB:
+        if table.folder == people.JOB.folder:
             raise InterruptedError
         write_header(table, *args)
 
@@ -312,3 +317,32 @@ def test_plan_from_a_document(staff, writer):
 def test_malformed_plan_documents_are_refused(document):
     with pytest.raises(PlanError):
         GraphPlan.from_dict(document)
+
+
+def test_reconciliation_counts_lost_changed_and_repeated_records(spark, table, tmp_path):
+    def graph(rows):
+        edges = table(rows, "a int, b int, x string, y string")
+        return {RelSpec("N", "a", "R", "N", "b", ["x", "y"]): edges}
+
+    source = [(1, 2, "v", None), (1, 2, "v", None), (3, 4, "", None), (5, 6, None, None)]
+    written = [(1, 2, "v", None), (3, 4, None, ""), *[(5, 6, None, None)] * 3]
+    writer = ImportSetWriter(spark, str(tmp_path))
+    writer.write_graph(graph(written))
+    assert_rows(reconcile(graph(written), writer), [("rel_N_R_N", 5, 5, 0, 0)])
+    assert_rows(reconcile(graph(source), writer), [("rel_N_R_N", 4, 5, 2, 3)])
+
+
+def test_foreign_keys_become_edges(spark, table, tmp_path):
+    sources = {
+        "staff": table([(1, "Ann", None), (2, "Bo", 1)], "id int, name string, boss int"),
+        "calls": table([(9, 2, 1), (9, 2, 1), (3, None, 1)], "minutes int, a int, b int"),
+    }
+    staff = EntityTable("staff", "Person", "id", {"boss": ("UNDER", "Person")})
+    calls = JoinTable("calls", ("a", "Person"), "CALLED", ("b", "Person"))
+    writer = ImportSetWriter(spark, str(tmp_path))
+    writer.write_graph(relational_graph([staff, calls], sources))
+    assert_rows(writer.import_set.read("node_Person"), [(1, "Ann"), (2, "Bo")])
+    assert_rows(writer.import_set.read("rel_Person_UNDER_Person"), [(2, 1)])
+    assert_rows(writer.import_set.read("rel_Person_CALLED_Person"), [(2, 1, 9)] * 2)
+    with pytest.raises(PlanError, match="no table provides"):
+        relational_graph([calls], sources)

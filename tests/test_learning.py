@@ -88,6 +88,8 @@ def test_link_ranking_is_exact_over_all_nodes(table, either_size, monkeypatch):
     def score(node: int, candidate: int) -> float:
         common = [len(graph[other]) for other in graph[node] & graph[candidate]]
         evidence = sum(1 / degree for degree in common if degree <= 12)
+        if common and not evidence:
+            evidence = 1 / min(common)
         return evidence + links.POPULARITY_WEIGHT * math.log(len(graph[candidate]))
 
     edges = table([(a, b) for a in graph for b in graph[a]], "src bigint, dst bigint")

@@ -77,6 +77,8 @@ def test_lines_are_split_strictly(table):
         ",": ["", ""],
         " a , b": [" a ", " b"],
         '"a,b","","""",c': ["a,b", "", '"', "c"],
+        '"""a""",""""""': ['"a"', '""'],
+        '"a,b",,"c"': ["a,b", "", "c"],
         '"a\\",b': ["a\\", "b"],
         f'"{long_field}",x': ['ab"' * 100_000, "x"],
         '"x",' * 50_000: ["x"] * 50_000 + [""],
@@ -176,6 +178,20 @@ def test_load_sets_aside_what_it_cannot_store(shop, store, either_size):
     assert store.read("bad_lines").count() == 5
 
 
+def test_a_repaired_set_has_no_faults_and_loads_strictly(spark, shop, store, tmp_path):
+    writer = ImportSetWriter(spark, str(tmp_path), "repaired")
+    sizes = jobs.repair_import_set(shop, writer, store)
+
+    nodes = [("node_Customer", 3), ("node_Voucher", 0), ("node_inode_x", 1)]
+    assert_rows(sizes, [*nodes, ("rel_Barrel_PAID_Party", 3), ("rel_USES", 0)])
+    repaired = writer.import_set
+    for folder in ("node_Customer", "rel_Barrel_PAID_Party"):
+        assert repaired.table(folder).header == shop.table(folder).header
+    assert not any(rows.count() for rows in checks.content_faults(repaired).values())
+    customers = store.read("node_Customer").collect()
+    assert_rows(load_import_set(repaired, store).graph.read("node_Customer"), customers)
+
+
 def test_a_load_replaces_the_whole_graph(shop, exported, store):
     load_import_set(shop, store, quarantine=True)
     graph = load_import_set(exported.import_set, store).graph

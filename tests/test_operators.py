@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tablegraph import PlanError
 from tablegraph.operators.dedup import largest_per_key, most_frequent, smallest_per_key
+from tablegraph.operators.endpoints import count_dangling_edges, flag_missing_ends
 from tablegraph.operators.joins import lookup, tiled_join
-from tablegraph.operators.ordering import with_next, with_position, with_previous
+from tablegraph.operators.ordering import with_next, with_position, with_previous, with_rank
 from tablegraph.operators.pairs import pairs_within_distance, project_memberships
+from tablegraph.operators.reach import count_reached
 from tablegraph.operators.skew import find_hot_keys
 from tablegraph.plans import crime
-from tablegraph.scratch import save, shared_folder
-from tablegraph.session import session_settings
+from tablegraph.scratch import save, scratch_scope, shared_folder
+from tablegraph.session import run_concurrently, session_settings
 from tablegraph.sources import read_table
 from tests.comparison import assert_rows, data_folder
 
@@ -78,6 +80,49 @@ def test_positions_have_no_gaps_across_partitions(spark, table, n_rows):
     assert_rows(numbered, [(v, n) for n, v in enumerate(sorted(values), start=10)])
 
 
+def test_ranks_start_again_in_every_group(table, either_size):
+    sizes = {"hot": 40, "cold": 3, "": 1}
+    rows = table([(g, -n) for g, size in sizes.items() for n in range(size)], "g string, v int")
+    expected = [(g, -n, n + 1) for g, size in sizes.items() for n in range(size)]
+    assert_rows(with_rank(rows, "g", [F.desc("v")], "rank"), expected)
+
+
+@pytest.mark.parametrize("same_ids", [True, False])
+def test_missing_ends_are_flagged_on_every_edge(table, either_size, same_ids):
+    known = [1, 1, 2, 3, None, 0]
+    pairs = [*SKEWED, *[(99, 1)] * 20, (2, None)]
+    edges, ids = table(pairs, "a int, b int"), table([(k,) for k in known], "id bigint")
+    end_ids = ids if same_ids else ids.select(ids.id.cast("string"))
+    flags = [(a, b, a is None or a not in known, b is None or b not in known) for a, b in pairs]
+    assert_rows(flag_missing_ends(edges, "a", ids, "b", end_ids), flags)
+    dangling = [row for row in flags if None not in row and (row[2] or row[3])]
+    assert count_dangling_edges(edges, "a", ids, "b", end_ids) == len(dangling)
+
+
+def test_large_edge_tables_are_not_shuffled_for_a_few_unknown_ids(spark):
+    edges = spark.range(5_000_000).selectExpr("id AS a", "id + 3 AS b")
+    ids = spark.range(5_000_000)
+    flagged = flag_missing_ends(edges, "a", ids, "b", ids)
+    assert "Exchange hashpartitioning" not in plan_of(flagged)
+    assert_rows(flagged.where("end_missing").select("b"), [(5_000_000 + n,) for n in range(3)])
+
+
+def test_reach_of_more_categories_than_a_word_has_bits(table, either_size):
+    rng = random.Random(2)
+    members = [(c, 0) for c in range(130)] + [(rng.randrange(140), m % 25) for m in range(150)]
+    onward = [(0, t) for t in range(30)] + [(rng.randrange(30), t) for t in range(15, 75)]
+    expected = []
+    for category in range(135):
+        own = {m for c, m in members if c == category}
+        expected.append((category, len(own), len({t for m, t in onward if m in own})))
+    counts = count_reached(
+        table([(c,) for c in range(135)], "category int"),
+        table([*members, (1, None), (None, 1)], "category int, member int"),
+        table(onward * 2, "member int, target int"),
+    )
+    assert_rows(counts, expected)
+
+
 def test_adjacent_rows_across_the_runs_of_hot_groups(table, either_size):
     groups = {"hot": range(0, 100, 2), "warm": range(14), "cold": range(3), "single": range(1)}
     rows = table([(g, t) for g, times in groups.items() for t in times], "g string, t int")
@@ -130,6 +175,15 @@ def test_saved_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).exists()
 
 
+def test_a_scope_frees_the_tables_of_all_its_threads(spark):
+    kept = save(spark.range(1))
+    with scratch_scope():
+        inner = run_concurrently(spark, lambda n: save(spark.range(n)), [1, 2])
+        assert all(saved.folder.exists() for saved in inner)
+    assert not any(saved.folder.exists() for saved in inner)
+    assert kept.folder.exists()
+
+
 def test_export_plans_prune_push_down_and_shuffle_at_most_once(spark):
     graph = crime.CRIME_PLAN.apply(read_table(spark, data_folder("sf0.001"), "crime_reports"))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
