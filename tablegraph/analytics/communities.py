@@ -14,16 +14,15 @@ from tablegraph.scratch import Saved, materialize, save
 
 log = logging.getLogger(__name__)
 
-# A level ends once at most this share of its nodes would still move, or after this many sweeps.
-_SETTLED_SHARE = 0.02
+# Further sweeps and further levels have to promise this much more modularity.
+_MIN_GAIN = 0.002
+
+# After this many sweeps, the next level gains more for the same work.
 _MAX_SWEEPS = 10
 
 # The share of nodes that may move in one sweep. If all could, neighbours would swap for ever.
 _MOVING_PERCENT = 70
 
-# A further level is added only if it raises modularity by this much.
-_MIN_GAIN = 0.002
-
 
 def label_propagation(graph: Adjacency, iterations: int = 10) -> DataFrame:
     """``id``, ``community_id`` and ``community_size`` after exactly ``iterations`` votes.
@@ -36,7 +35,8 @@ def label_propagation(graph: Adjacency, iterations: int = 10) -> DataFrame:
         votes = graph.spread(state).groupBy("id", "label").count()
         return votes.groupBy("id").agg(F.expr("min(struct(-count, label)).label AS label"))
 
-    labels = repeat(graph.edges.selectExpr("src AS id", "src AS label").distinct(), step, iterations)
+    start = graph.edges.selectExpr("src AS id", "src AS label").distinct()
+    labels = repeat(start, step, iterations)
     return with_group_totals(labels, "label").selectExpr(
         "id", "label AS community_id", "size AS community_size"
     )
@@ -106,23 +106,24 @@ def _modularity(level: Saved, resolution: float) -> float:
 def _move_nodes(level: Saved, resolution: float, seed: int) -> DataFrame:
     """``id`` and ``community`` after sweeps of local moves, from one community per node."""
     strengths = _strengths(level)
-    price = resolution / (level.figures["total"] or 1.0)
+    total = level.figures["total"] or 1.0
     state = strengths.selectExpr("id", "strength", "id AS community", "0 AS sweep")
     with Adjacency(with_node_values(level.rows, strengths, "dst").where("src != dst")) as graph:
         previous = None
         for _ in range(0, _MAX_SWEEPS, 2):
             for _ in range(2):
-                state = _sweep(graph, state, price, seed)
-            saved = save(state, restless=F.count_if("restless"))
+                state = _sweep(graph, state, resolution / total, seed)
+            saved = save(state, gain=F.expr("coalesce(sum(gain), 0D)"))
             if previous:
                 previous.discard()
             previous, state = saved, saved.rows
-            if saved.figures["restless"] <= _SETTLED_SHARE * saved.count:
+            if 2 * saved.figures["gain"] / total < _MIN_GAIN:
                 break
     return state.select("id", "community")
 
 
 def _sweep(graph: Adjacency, state: DataFrame, price: float, seed: int) -> DataFrame:
+    """Move most nodes to their best community; ``gain`` is how much better that is than home."""
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     options = (
         graph.spread(lookup(state, volumes, "community"))
@@ -135,12 +136,13 @@ def _sweep(graph: Adjacency, state: DataFrame, price: float, seed: int) -> DataF
             F.expr("max(sweep) AS sweep"),
         )
     )
-    gain = f"links - {price}D * strength * (volume - if(home, strength, 0))"
+    worth = f"links - {price}D * strength * (volume - if(home, strength, 0))"
     may_move = f"pmod(xxhash64({seed}, sweep, id), 100) < {_MOVING_PERCENT}"
     return (
         options.groupBy("id")
         .agg(
-            F.expr(f"max(struct({gain} AS gain, home, community)).community AS best"),
+            F.expr(f"max(struct({worth} AS worth, home, community)).community AS best"),
+            F.expr(f"max({worth}) - max(if(home, {worth}, NULL)) AS gain"),
             F.expr("max(if(home, community, NULL)) AS community"),
             F.expr("max(strength) AS strength"),
             F.expr("max(sweep) AS sweep"),
@@ -150,6 +152,6 @@ def _sweep(graph: Adjacency, state: DataFrame, price: float, seed: int) -> DataF
             "strength",
             f"if({may_move}, best, community) AS community",
             "sweep + 1 AS sweep",
-            "best != community AS restless",
+            "gain",
         )
     )

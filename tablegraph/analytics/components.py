@@ -64,11 +64,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
     node's component. An edge between nodes that differ in either lies on no cycle and is dropped.
     """
     found: list[DataFrame] = []
+    both_ways = "stack(2, src, dst, true, dst, src, false) AS (src, dst, along)"
     nodes = None
     remaining = edges
     while True:
-        both_ways = remaining.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
-        with Adjacency(both_ways) as graph:
+        with Adjacency(remaining.selectExpr(both_ways)) as graph:
             present = graph.edges.selectExpr("src AS id").distinct()
             nodes = present if nodes is None else nodes
             if not graph.n_edges:

@@ -108,7 +108,8 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     hands that to its neighbours, so the cost is one sketch per edge even around a hub.
     """
     ends = edges.selectExpr("src AS id", "explode(array(src, dst)) AS member")
-    sketches = ends.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("member"), _HLL_BITS).alias("near"))
+    near = F.hll_sketch_agg(F.xxhash64("member"), _HLL_BITS)
+    sketches = ends.groupBy("id").agg(near.alias("near"))
     others = F.hll_sketch_estimate(F.hll_union_agg("dst_near")) - 1
     return (
         with_node_values(edges, sketches, "dst")

@@ -29,7 +29,7 @@ class Search:
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
-    """The ``id`` of the node with the most outgoing edges, ties to the smallest, if there is one."""
+    """The ``id`` of the node with the most outgoing edges, if any; ties go to the smallest."""
     return degrees(edges).orderBy(F.desc("degree"), "id").limit(1).select("id")
 
 
@@ -52,8 +52,9 @@ def breadth_first(graph: Adjacency, origins: DataFrame) -> Search:
             )
         )
 
+    no_parent = f"CAST(NULL AS {dict(origins.dtypes)['id']}) AS parent"
     starts = origins.selectExpr(
-        "id AS origin", "id", "0 AS hops", "if(false, id, NULL) AS parent", "1D AS paths", "0 AS age"
+        "id AS origin", "id", "0 AS hops", no_parent, "1D AS paths", "0 AS age"
     )
     state, blocks = starts, []
     while not blocks or blocks[-1].figures["frontier"]:
@@ -69,21 +70,25 @@ def hop_distances(graph: Adjacency, start: DataFrame) -> DataFrame:
 
 
 def cheapest_paths(graph: Adjacency, start: DataFrame) -> DataFrame:
-    """``id``, least ``cost`` and fewest ``hops`` at that cost, for all nodes that ``start`` reaches.
+    """``id``, least ``cost`` and fewest ``hops`` at that cost, of all that ``start`` reaches.
 
     Edges have a positive integer ``weight``. Only nodes that have just improved send again.
     """
+    offer = F.struct(
+        F.expr("cost + coalesce(weight, 0) AS cost"),
+        F.expr("hops + int(NOT own) AS hops"),
+        F.expr("NOT own AS changed"),
+    )
 
     def step(state: DataFrame) -> DataFrame:
-        offer = "struct(cost + coalesce(weight, 0) AS cost, hops + int(NOT own) AS hops, NOT own AS changed)"
-        best = graph.spread(state, active="changed").groupBy("id").agg(F.expr(f"min({offer}) AS best"))
-        return best.select("id", "best.*")
+        offers = graph.spread(state, active="changed")
+        return offers.groupBy("id").agg(F.min(offer).alias("best")).select("id", "best.*")
 
     return converge(start.selectExpr("id", "0L AS cost", "0 AS hops", "true AS changed"), step)
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
-    """Follow ``parent`` from each ``id`` to the end of its chain: ``status``, ``top`` and ``depth``.
+    """Follow ``parent`` from each ``id`` to its chain's end: ``status``, ``top`` and ``depth``.
 
     The status is ``rooted`` where the chain ends at a null parent, ``broken`` where it reaches an
     unknown id, and ``cycle`` where it never ends. Every pass doubles the distance that a node can

@@ -11,7 +11,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegraph.errors import DataError, PlanError, TableGraphError
+from tablegraph.errors import DataError, PlanError, StoreError, TableGraphError
 from tablegraph.exporting.reconcile import reconcile
 from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.importset import ExportReport, ImportSet, ImportSetWriter
@@ -23,7 +23,7 @@ from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.plans import GraphPlan, people
 from tablegraph.registry import PLANS, batch_jobs
 from tablegraph.scratch import materialize, write_table
-from tablegraph.session import build_session
+from tablegraph.session import build_session, run_concurrently
 from tablegraph.sources import extract_sql, read_source
 from tablegraph.storage import StoragePath
 from tablegraph.store import GraphStore
@@ -77,6 +77,18 @@ def _unload(args: argparse.Namespace) -> None:
     _print_tables(export_stored_graph(graph, _writer(spark, args)))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    spark = build_session()
+    store = GraphStore(spark, args.store)
+    draft = store.edit()
+    if not draft.tables:
+        raise StoreError(f"{store.path} holds no stored graph")
+    run_concurrently(spark, draft.compact, list(draft.tables))
+    draft.commit()
+    for file in store.unused_files():
+        print(store.path / file)
+
+
 def _check(args: argparse.Namespace) -> int:
     spark = build_session()
     n_faults = 0
@@ -229,6 +241,9 @@ def _parser() -> argparse.ArgumentParser:
     add("store")
     add_writer_options(add)
 
+    add = command("compact", _compact, "even out a stored graph's files and list the unused ones")
+    add("store")
+
     add = command("stream", _stream, "keep a target current from arriving Parquet files")
     add("stream", choices=_STREAMS)
     add("--inbox", required=True, help="the folder in which files arrive")

@@ -163,7 +163,9 @@ def nearby_location_edges(
     return export_table(NEAR, pairs_within_distance(points, metres), output)
 
 
-def co_involvement_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def co_involvement_edges(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a weighted SHARES_CASE edge for every two persons with a case in common."""
     involvements = read_table(spark, data_dir, "case_persons")
     pairs = project_memberships(involvements, "unique_key", "person_id")

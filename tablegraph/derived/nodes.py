@@ -100,7 +100,8 @@ def merged_person_nodes(spark: SparkSession, data_dir: str, output: str | None =
         for name, ids in PERSON_MENTIONS.items()
     )
     named_in = [F.when(F.bool_or(F.col("table") == name), name) for name in sorted(tables)]
-    sources = mentions.groupBy("person_id").agg(F.array_compact(F.array(*named_in)).alias("sources"))
+    listed = F.array_compact(F.array(*named_in))
+    sources = mentions.groupBy("person_id").agg(listed.alias("sources"))
     staff = tables["person_jobs"].groupBy("person_id").agg(
         F.min("name").alias("name"), F.lit(False).alias("placeholder")
     )
@@ -125,7 +126,7 @@ def renumber_edges(spec: RelSpec, source: DataFrame, id_map: DataFrame) -> DataF
     """The edges of ``spec`` with each end replaced by its ``node_id`` from :func:`number_nodes`."""
     edges = renumbered = spec.project(source)
     for end, label in ((START, spec.start_label), (END, spec.end_label)):
-        ids = id_map.where(F.col("label") == label).selectExpr(f"node_key AS {end}", "node_id AS _id")
+        ids = id_map.where(F.col("label") == label).select("node_key", "node_id").toDF(end, "_id")
         joined = lookup(renumbered, ids, end, like=edges)
         renumbered = joined.withColumn(end, F.col("_id")).drop("_id")
     return renumbered.select(START, END, *map(column, spec.properties))

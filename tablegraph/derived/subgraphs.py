@@ -35,8 +35,8 @@ def period_subgraph_export(
     in_period = (F.col("date") >= first) & (F.col("date") < last)
     chosen = materialize(reports.where(in_period).select("unique_key").dropna().distinct())
 
-    case_tables = (crime.CASE, crime.LOCATION, crime.AT)
-    columns = dict.fromkeys(c for spec in case_tables for c in (*spec.source_keys, *spec.properties))
+    case_nodes = (crime.CASE, crime.LOCATION)
+    columns = [name for spec in case_nodes for name in (spec.key, *spec.properties)]
     involvements = resolved_edges(
         read_table(spark, data_dir, "case_persons"),
         "person_id",
@@ -51,7 +51,7 @@ def period_subgraph_export(
     )
     involved = involvements.select("person_id").distinct()
     graph = {
-        **decompose(kept_reports, case_tables),
+        **decompose(kept_reports, [*case_nodes, crime.AT]),
         people.PERSON: lookup(staff, involved, "person_id", "left_semi"),
         crime.INVOLVED_IN: involvements,
     }

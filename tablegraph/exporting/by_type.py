@@ -41,8 +41,9 @@ def export_by_type(
     staging = TemporaryFolder(shared_folder(spark))
     try:
         edges.withColumn("_route", route).write.partitionBy("_route").parquet(str(staging))
+        reader = spark.read.schema(edges.schema)
         parts = {
-            name.partition("=")[2]: spark.read.schema(edges.schema).parquet((staging / name).escaped)
+            name.partition("=")[2]: reader.parquet((staging / name).escaped)
             for name in staging.folders()
         }
         rejected = parts.pop(_REJECTED, empty_table(spark, edges.schema))

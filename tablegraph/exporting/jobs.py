@@ -66,7 +66,9 @@ def case_node_export(spark: SparkSession, data_dir: str, output: str | None = No
     return export_table(crime.CASE, read_table(spark, data_dir, "crime_reports"), output)
 
 
-def location_node_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def location_node_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export Location nodes, which have no key of their own and go by a hash of the place."""
     return export_table(crime.LOCATION, crime.read_reports(spark, data_dir), output)
 

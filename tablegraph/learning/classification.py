@@ -70,7 +70,8 @@ def classify_by_words(training: DataFrame, targets: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
     numbered = training.withColumn("label", F.array_position(names, F.col("label")) - 1)
     model = NaiveBayes(smoothing=0.05).fit(hashing.transform(numbered))
-    scored = model.setRawPredictionCol("").setPredictionCol("").transform(hashing.transform(targets))
+    model.setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(hashing.transform(targets))
     # The generator keeps the optimizer from running the model once for each use of its result.
     chances = scored.select(
         *targets.columns, F.explode(F.array(vector_to_array("probability"))).alias("chances")

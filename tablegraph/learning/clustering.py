@@ -37,7 +37,7 @@ def cluster_by_mix(rows: DataFrame, k: int, min_rows: int, restarts: int = 3) ->
     """
     counts = materialize(rows.groupBy("id", "category").count())
     sizes = counts.groupBy("id").agg(F.sum("count").alias("n_rows")).where(f"n_rows >= {min_rows}")
-    shares = lookup(counts, sizes, "id").selectExpr("id", "n_rows", "category", "count / n_rows AS share")
+    shares = lookup(counts, sizes, "id").withColumn("share", F.expr("count / n_rows"))
     totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
     ranks = with_position(totals, [F.desc("total"), "category"], "rank")
     n_dimensions = min(max(ranks.count(), 1), MAX_DIMENSIONS)

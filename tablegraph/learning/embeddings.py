@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tablegraph.analytics.adjacency import Adjacency, degrees, repeat
 
 
-def embed_nodes(graph: Adjacency, dimensions: int = 32, n_steps: int = 3, seed: int = 0) -> DataFrame:
+def embed_nodes(
+    graph: Adjacency, dimensions: int = 32, n_steps: int = 3, seed: int = 0
+) -> DataFrame:
     """``id``, ``degree`` and an ``embedding`` of length 1 that is close to its neighbours'.
 
     Every node starts with a random vector and repeatedly takes the sum of its own and its

@@ -37,11 +37,13 @@ def link_prediction(
     links = people.read_links(spark, data_dir)
     earlier = F.col("linked_at") < F.lit(cutoff).cast("timestamp_ntz")
     known = materialize(undirected_edges(links.where(earlier), *people.LINKED.source_keys))
-    proposals = materialize(propose_links(known).toDF("person_id", "position", "candidate_id", "score"))
+    ranked = propose_links(known).toDF("person_id", "position", "candidate_id", "score")
+    proposals = materialize(ranked)
 
     persons = known.select("src").distinct()
     later = undirected_edges(links.where(~earlier), *people.LINKED.source_keys)
-    new_pairs = resolved_edges(later.join(known, ["src", "dst"], "left_anti"), "src", persons, "dst", persons)
+    first_met = later.join(known, ["src", "dst"], "left_anti")
+    new_pairs = resolved_edges(first_met, "src", persons, "dst", persons)
     proposed = proposals.selectExpr("person_id AS src", "candidate_id AS dst", "true AS proposed")
     outcomes = new_pairs.join(proposed, ["src", "dst"], "left")
     report_share(outcomes, F.col("proposed"), "recall", output_folder(spark, output))
@@ -63,18 +65,22 @@ def job_name_classification(
         .withColumn("known", F.col("label").isNotNull() & ~is_held_out("id"))
     )
     known = persons.where("known")
-    inferred = spread_labels(materialize(people.read_neighbours(spark, data_dir)), known).toDF("id", "inferred")
+    edges = materialize(people.read_neighbours(spark, data_dir))
+    inferred = spread_labels(edges, known).toDF("id", "inferred")
     predicted = F.coalesce("inferred", F.lit(most_frequent_label(known)))
     predictions = (
         persons.where("NOT known")
         .join(inferred, "id", "left")
-        .select(F.col("id").alias("person_id"), F.col("label").alias("actual"), predicted.alias("predicted"))
+        .select("id", "label", predicted)
+        .toDF("person_id", "actual", "predicted")
     )
     report_accuracy(predictions, output_folder(spark, output))
     return predictions
 
 
-def case_type_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def case_type_imputation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Predict the type of held-out and untyped cases from their description and circumstances.
 
     The untyped ones get TYPE edges, marked as ``predicted``, in the import set ``predicted``.
@@ -82,7 +88,9 @@ def case_type_imputation(spark: SparkSession, data_dir: str, output: str | None
     """
     root = output_folder(spark, output)
     reports = read_table(spark, data_dir, "crime_reports").dropna(subset="unique_key")
-    described = reports.select("unique_key", "description", "premises", "arrest", "date", "primary_type")
+    described = reports.select(
+        "unique_key", "description", "premises", "arrest", "date", "primary_type"
+    )
     cases = materialize(
         largest_per_key(described, "unique_key", label=F.min("primary_type")).select(
             "unique_key",
@@ -122,7 +130,8 @@ def location_clusters(
 
     Each cluster's mean profile is written to the table ``cluster_profiles``.
     """
-    rows = crime.read_reports(spark, data_dir).selectExpr("location_id AS id", "primary_type AS category")
+    reports = crime.read_reports(spark, data_dir)
+    rows = reports.selectExpr("location_id AS id", "primary_type AS category")
     clustering = cluster_by_mix(rows.dropna(), k, min_rows)
     profiles = clustering.profiles.withColumnRenamed("category", "primary_type")
     write_table(profiles, output_folder(spark, output) / "cluster_profiles")

@@ -59,7 +59,8 @@ def pairs_within_distance(points: DataFrame, metres: float) -> DataFrame:
     for axis in axes:
         lower = F.floor(F.col(axis) - 0.5)
         probes = probes.withColumn(axis, F.explode(F.array(lower, lower + 1)))
-    distance = great_circle_m(*map(F.col, ("latitude", "longitude", "end_latitude", "end_longitude")))
+    coordinates = ("latitude", "longitude", "end_latitude", "end_longitude")
+    distance = great_circle_m(*map(F.col, coordinates))
     return (
         tiled_join(probes, homes, list(axes))
         .where(F.col("id") < F.col("end_id"))

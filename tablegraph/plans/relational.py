@@ -13,19 +13,19 @@ from tablegraph.plans.specs import NodeSpec, RelSpec, TableSpec, decompose
 
 @dataclass(frozen=True)
 class EntityTable:
-    """A table whose rows are nodes. ``references`` maps a foreign key to a type and a label."""
+    """A table whose rows are nodes. ``foreign_keys`` maps columns to a type and a label."""
 
     name: str
     label: str
     key: str
-    references: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
     def specs(self, columns: Sequence[str]) -> list[TableSpec]:
         """One node table with all plain columns, and one relationship table per foreign key."""
-        properties = [name for name in columns if name != self.key and name not in self.references]
+        properties = [name for name in columns if name not in (self.key, *self.foreign_keys)]
         rels = [
             RelSpec(self.label, self.key, rel_type, label, foreign_key)
-            for foreign_key, (rel_type, label) in self.references.items()
+            for foreign_key, (rel_type, label) in self.foreign_keys.items()
         ]
         return [NodeSpec(self.label, self.key, properties), *rels]
 

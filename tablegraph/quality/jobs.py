@@ -97,8 +97,9 @@ def export_row_accounting(
 
 def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the involvements that name an unknown person or case, and which of the two."""
+    involvements = read_table(spark, data_dir, "case_persons")
     return endpoints.dangling_edges(
-        read_table(spark, data_dir, "case_persons").select("person_id", "unique_key", "involvement"),
+        involvements.select("person_id", "unique_key", "involvement"),
         "person_id",
         people.read_staff(spark, data_dir).select("person_id"),
         "unique_key",
@@ -117,7 +118,8 @@ def text_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("unique_key").isNull(), "dangling")
         .otherwise("resolved")
     )
-    matched = lookup(exhibits, cases.selectExpr("*", "unique_key AS typed_key"), "typed_key", "left")
+    keyed = cases.selectExpr("*", "unique_key AS typed_key")
+    matched = lookup(exhibits, keyed, "typed_key", "left")
     return matched.select("exhibit_id", "case_ref", status.alias("status"), "unique_key")
 
 
@@ -143,7 +145,8 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each label's number of nodes, per year and in all, to size the target database."""
     labels = (crime.CASE, crime.LOCATION, crime.CASE_TYPE)
-    return estimates.estimate_node_counts(crime.read_reports(spark, data_dir), labels, F.col("year"))
+    reports = crime.read_reports(spark, data_dir)
+    return estimates.estimate_node_counts(reports, labels, F.col("year"))
 
 
 def approx_supernodes(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

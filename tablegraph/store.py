@@ -169,8 +169,13 @@ class Draft(Snapshot):
         return self.append(name, rows.join(stored, key, "left_anti"))
 
     def compact(self, name: str) -> None:
-        """Write a table again in files of even size, after many small appends."""
-        self.put(name, self.read(name).hint("rebalance"), **self.tables[name].role)
+        """Write a table again in files of even size, after many small appends.
+
+        Nodes are sorted by key, so that a later merge of neighbouring keys rewrites few files.
+        """
+        rows, role = self.read(name), self.tables[name].role
+        even = rows.orderBy(column(role["key"])) if "key" in role else rows.hint("rebalance")
+        self.put(name, even, **role)
 
     def commit(self) -> Snapshot:
         """Make this the store's current version."""

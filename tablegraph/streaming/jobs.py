@@ -33,10 +33,13 @@ def export_links(
 ) -> StreamingQuery:
     """Append each link with two ends to the LINKED table once, however late it comes again."""
     complete = links.select(*_ENDS, *people.LINKED.properties).dropna(subset=_ENDS)
-    return append_to_import_set(first_sightings(complete, "link_id"), writer, people.LINKED, interval)
+    new = first_sightings(complete, "link_id")
+    return append_to_import_set(new, writer, people.LINKED, interval)
 
 
-def upsert_cases(changes: DataFrame, store: GraphStore, interval: str | None = None) -> StreamingQuery:
+def upsert_cases(
+    changes: DataFrame, store: GraphStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep the Case table at each key's last change, in whatever order the changes arrive.
 
     A deleted case stays as a row with ``deleted`` set, so that a late update cannot revive it.
@@ -68,7 +71,9 @@ def add_new_locations(
     return write_to_store(new, store, "locations", append, interval)
 
 
-def count_degrees(links: DataFrame, store: GraphStore, interval: str | None = None) -> StreamingQuery:
+def count_degrees(
+    links: DataFrame, store: GraphStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep every person's degrees and latest link time current, to spot growing hubs."""
 
     def totals(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def write_parquet(path: Path, rows: Sequence[Sequence], schema: str) -> None:
 
 
 @pytest.fixture
-def table(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+def table(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., DataFrame]:
     """Builds a DataFrame from rows and a schema, stored as three Parquet files."""
 
     def build(rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -36,7 +36,8 @@ def test_export_check_and_load(spark, tmp_path, capsys):
     assert main(["check", import_set]) == 0
     assert [check["n_faults"] for check in printed(capsys)] == [0, 0, 0, 0]
     assert main(["manifest", import_set]) == 0
-    assert capsys.readouterr().out.startswith("--nodes=Case=mydataset/node_Case/headers/header.csv,")
+    manifest = capsys.readouterr().out
+    assert manifest.startswith("--nodes=Case=mydataset/node_Case/headers/header.csv,")
     assert main(["load", import_set, str(tmp_path / "store")]) == 0
     graph = GraphStore(spark, str(tmp_path / "store")).current()
     assert {name: graph.read(name).count() for name in graph.tables} == exported
@@ -77,7 +78,8 @@ def test_a_failed_load_fails_the_process(tmp_path):
 
 
 def test_run_a_job_with_a_parameter(spark, tmp_path):
-    common = ["run", "graph_sample", "--data-dir", data_folder("sf0.001"), "--output", str(tmp_path)]
+    data_dir = data_folder("sf0.001")
+    common = ["run", "graph_sample", "--data-dir", data_dir, "--output", str(tmp_path)]
     assert main([*common, "--set", "sixteenths=0"]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 0
     assert main([*common, "--set", "size=1"]) == 1
@@ -90,9 +92,17 @@ def test_every_job_is_listed_and_documented(capsys):
     assert [name for name in batch_jobs() if f"`{name}`" not in readme] == []
 
 
-def test_stream_catches_up_and_ends(spark, tmp_path):
+def test_stream_catches_up_and_its_store_can_be_compacted(spark, tmp_path, capsys):
     write_parquet(tmp_path / "in" / "1.parquet", [(1, 7, 8, "KNOWS", 1, None)], LINK_SCHEMA)
     places = ["--inbox", str(tmp_path / "in"), "--target", str(tmp_path / "store")]
     assert main(["stream", "degrees", *places]) == 0
     assert GraphStore(spark, str(tmp_path / "store")).read("person_degrees").count() == 2
     assert main(["stream", "daily-links", *places]) == 1
+
+    store = GraphStore(spark, str(tmp_path / "store"))
+    before = store.current()
+    assert main(["compact", str(store.path)]) == 0
+    unused = [str(store.path / file) for file in before.tables["person_degrees"].files]
+    assert capsys.readouterr().out.split() == unused
+    assert_rows(store.read("person_degrees"), before.read("person_degrees").collect())
+    assert store.current().progress == before.progress

@@ -60,8 +60,8 @@ STAFF_SCHEMA = "person_id int, name string, job_id int, job_name string"
 AWKWARD_TEXTS = [
     *("", " ", "  pad  ", "\t", "a,b", ",", '"', '""', 'say "hi"', '"a","b"', "end,\\", '\\"'),
     *("\n", "\r", "\r\n", "l1\r\nl2\nl3\rl4", "\n\n", "x\r", "#note", "NULL", "null", "\\N"),
-    *("\x00", "a\x00b", "\x01", "\x1a", "\ufeffmark", "\u2028", "é日😀", "e\u0301", "x" * 70_000),
-    *('"\x00', '\x00"', 'a,"\x00"b'),
+    *("\x00", "a\x00b", "\x01", "\x1a", "\ufeffmark", "\u2028", "é日😀", "e\u0301"),
+    *("x" * 70_000, '"\x00', '\x00"', 'a,"\x00"b'),
 ]
 
 
@@ -216,7 +216,7 @@ def test_an_unreadable_record_fails_the_read(staff, writer, line):
 
 @pytest.mark.parametrize(
     "root, dataset",
-    [(None, "d"), (" ", "d"), ("r", ""), ("r", "/abs"), ("r", "../up"), ("r", "a/./b"), ("r", "s3://b")],
+    [(None, "d"), (" ", "d"), *(("r", name) for name in ("", "/abs", "../up", "a/./b", "s3://b"))],
 )
 def test_unsafe_targets_are_refused(spark, root, dataset):
     with pytest.raises(PlanError):
@@ -231,7 +231,7 @@ def test_unsafe_targets_are_refused(spark, root, dataset):
         lambda w, rows: w.write_nodes(rows, "Person\n", "person_id"),
         lambda w, rows: w.write_nodes(rows.withColumnRenamed("name", "a:b"), "P", "person_id"),
         lambda w, rows: w.write_rels(rows, "P", "person_id", "HAS A", "J", "job_id"),
-        lambda w, rows: w.write_graph({people.JOB: rows, NodeSpec("P", "person_id", ["age"]): rows}),
+        lambda w, rows: w.write_graph({people.JOB: rows, NodeSpec("P", "name", ["age"]): rows}),
         lambda w, rows: w.write_graph(
             decompose(
                 rows,
@@ -257,13 +257,14 @@ def test_paths_with_pattern_characters(spark, staff, tmp_path):
 
 def test_second_export_replaces_its_tables_and_reports_the_rest(staff, writer):
     writer.write_graph(people.STAFF_PLAN.apply(staff))
-    report = writer.write_graph(decompose(staff.where("person_id = 2"), [people.PERSON, people.HAS]))
+    second = decompose(staff.where("person_id = 2"), [people.PERSON, people.HAS])
+    report = writer.write_graph(second)
     assert report.leftovers == ["node_Job"]
     counts = writer.import_set.inventory().select("folder", "n_header_files", "n_rows")
     assert_rows(counts, [("node_Job", 1, 2), ("node_Person", 1, 1), ("rel_Person_HAS_Job", 1, 1)])
 
 
-def test_stopped_export_resumes_without_rewriting_complete_tables(spark, staff, writer, monkeypatch):
+def test_stopped_export_resumes_and_keeps_complete_tables(spark, staff, writer, monkeypatch):
     graph = people.STAFF_PLAN.apply(staff)
     writer.write_graph(people.STAFF_PLAN.apply(staff.limit(1)))
     write_header = writer.write_header
@@ -289,7 +290,8 @@ def test_stopped_export_resumes_without_rewriting_complete_tables(spark, staff,
 
 def test_split_by_type_accounts_for_every_row(spark, table, writer, tmp_path):
     good = [(1, 2, "KNOWS"), (1, 2, "KNOWS"), (1, 1, "knows"), (3, 4, "NaN"), (3, 4, "true")]
-    bad = [(1, 2, t) for t in (None, "", "0", "A B", "KNOWS\n", "../x", "É")] + [(None, 2, "KNOWS")]
+    unusable = (None, "", "0", "A B", "KNOWS\n", "../x", "É")
+    bad = [(1, 2, name) for name in unusable] + [(None, 2, "KNOWS")]
     links = table(good + bad, "a int, b int, kind string")
     quarantine = StoragePath(spark, tmp_path / "rejected")
 

@@ -87,8 +87,16 @@ def test_merge_matches_nulls_in_a_compound_key(table, store, either_size):
 
 
 def test_late_and_repeated_changes_do_no_harm(table, items, either_size):
-    first = [(2, day(5), "delete", 1, None), (3, day(5), "update", 2, "new"), (4, day(5), "update", None, "x")]
-    late = [(9, day(4), "update", 1, "zombie"), (1, day(5), "update", 2, "old"), (10, day(1), "insert", 7, "b")]
+    first = [
+        (2, day(5), "delete", 1, None),
+        (3, day(5), "update", 2, "new"),
+        (4, day(5), "update", None, "x"),
+    ]
+    late = [
+        (9, day(4), "update", 1, "zombie"),
+        (1, day(5), "update", 2, "old"),
+        (10, day(1), "insert", 7, "b"),
+    ]
     for changes in (first, late):
         merge_changes(items, FEED, table(changes, FEED_SCHEMA), SPECS)
     version = items.current().version
@@ -116,7 +124,8 @@ def test_a_stopped_merge_can_be_run_again(table, items, monkeypatch):
 
 
 def test_deleting_nodes_takes_their_edges_and_orphans(table, store, either_size):
-    rows = table([(1, "a", 2), (1, "a", 1), (2, "a", 3), (3, "b", 2), (None, "c", None)], "k int, place string, next int")
+    chain = [(1, "a", 2), (1, "a", 1), (2, "a", 3), (3, "b", 2), (None, "c", None)]
+    rows = table(chain, "k int, place string, next int")
     follows = RelSpec("Item", "k", "NEXT", "Item", "next")
     store_graph(decompose(rows, [*SPECS, follows]), store)
 
@@ -135,7 +144,8 @@ def test_ids_are_never_renumbered(table, store, either_size):
         for origin, keys in (("one", "mxm"), ("two", ["z", "a", "m", None]), ("three", "az"))
     ]
     assert added == [2, 2, 0]
-    assert_rows(store.read("ids"), [("m", 0, "one"), ("x", 1, "one"), ("a", 2, "two"), ("z", 3, "two")])
+    expected = [("m", 0, "one"), ("x", 1, "one"), ("a", 2, "two"), ("z", 3, "two")]
+    assert_rows(store.read("ids"), expected)
 
 
 def test_history_of_a_key_with_most_of_the_changes(table, either_size):
@@ -148,7 +158,9 @@ def test_history_of_a_key_with_most_of_the_changes(table, either_size):
     assert_rows(history, [(1, place, day(start), day(end)) for place, start, end in expected])
 
 
-@pytest.mark.parametrize("job", [jobs.case_node_upsert, jobs.case_edge_upsert, jobs.stable_node_ids])
+@pytest.mark.parametrize(
+    "job", [jobs.case_node_upsert, jobs.case_edge_upsert, jobs.stable_node_ids]
+)
 def test_running_a_job_again_changes_nothing(spark, store, job):
     data_dir = data_folder("sf0.001")
     job(spark, data_dir, str(store.path))
@@ -161,7 +173,11 @@ def test_running_a_job_again_changes_nothing(spark, store, job):
 def test_no_stored_edge_dangles_afterwards(spark, store, job):
     job(spark, data_folder("odd"), str(store.path))
     graph = store.current()
-    ids = {t.role["id_space"]: graph.read(n).select(t.role["key"]) for n, t in graph.tables.items() if "key" in t.role}
+    ids = {
+        stored.role["id_space"]: graph.read(name).select(stored.role["key"])
+        for name, stored in graph.tables.items()
+        if "key" in stored.role
+    }
     for name, stored in graph.tables.items():
         for end in ("start", "end"):
             if (known := ids.get(stored.role.get(f"{end}_space"))) is not None:

@@ -48,7 +48,8 @@ def test_job_names_are_predicted_from_links(spark, data_dir, tmp_path):
 
 def test_case_types_are_imputed_and_exported(spark, data_dir, tmp_path):
     rows = jobs.case_type_imputation(spark, data_dir, str(tmp_path)).collect()
-    labels = "SELECT unique_key, min(primary_type) FROM crime_reports WHERE unique_key NOT NULL GROUP BY 1"
+    keyed = "FROM crime_reports WHERE unique_key NOT NULL"
+    labels = f"SELECT unique_key, min(primary_type) {keyed} GROUP BY 1"
     check_classifier(rows, dict(sql_rows(data_dir, labels)), 0.2, tmp_path / "accuracy.json")
     assert all(0 <= row.confidence <= 1 for row in rows)
     edges = ImportSet(spark, str(tmp_path / "predicted")).read("rel_Case_TYPE_CaseType")
@@ -69,7 +70,8 @@ def test_link_proposals_beat_popularity(spark, data_dir, tmp_path):
     later = brute_force.successors(sql_rows(data_dir, pairs.format(">=")))
     new = {(a, b) for a in later.keys() & known for b in later[a] & known.keys() - known[a]}
     popular = sorted(known, key=lambda node: (-len(known[node]), node))
-    baseline = {(a, b) for a in known for b in [n for n in popular if n != a and n not in known[a]][:10]}
+    strangers = {a: [n for n in popular if n != a and n not in known[a]] for a in known}
+    baseline = {(a, b) for a in known for b in strangers[a][:10]}
 
     rows = jobs.link_prediction(spark, data_dir, str(tmp_path)).collect()
 
@@ -94,13 +96,10 @@ def test_link_ranking_is_exact_over_all_nodes(table, either_size, monkeypatch):
 
     edges = table([(a, b) for a in graph for b in graph[a]], "src bigint, dst bigint")
     rows = links.propose_links(edges, per_node=4).collect()
-    expected = [
-        (node, position, value)
-        for node in graph
-        for position, value in enumerate(
-            sorted((score(node, c) for c in graph.keys() - graph[node] - {node}), reverse=True)[:4], 1
-        )
-    ]
+    expected = []
+    for node in graph:
+        scores = sorted((score(node, c) for c in graph.keys() - graph[node] - {node}), reverse=True)
+        expected += [(node, position, value) for position, value in enumerate(scores[:4], 1)]
     assert_rows([(row.id, row.position, row.score) for row in rows], expected)
     assert all(row.score == pytest.approx(score(row.id, row.candidate)) for row in rows)
 
@@ -123,14 +122,16 @@ def test_embeddings_put_neighbours_close_together(spark, name, tmp_path):
 
 def test_location_clusters_explain_the_mix_of_types(spark, data_dir, tmp_path):
     counts = defaultdict(Counter)
-    typed = "SELECT sha256(concat_ws(',', block, latitude, longitude)), primary_type FROM crime_reports"
+    location_id = "sha256(concat_ws(',', block, latitude, longitude))"
+    typed = f"SELECT {location_id}, primary_type FROM crime_reports"
     for location, kind in sql_rows(data_dir, f"{typed} WHERE primary_type NOT NULL"):
         counts[location][kind] += 1
     kinds = sorted({kind for mix in counts.values() for kind in mix})
 
     rows = jobs.location_clusters(spark, data_dir, str(tmp_path)).collect()
 
-    assert_rows([r[:2] for r in rows], [(k, m.total()) for k, m in counts.items() if m.total() >= 10])
+    busy = [(key, mix.total()) for key, mix in counts.items() if mix.total() >= 10]
+    assert_rows([row[:2] for row in rows], busy)
     profiles = np.array([[counts[r.location_id][kind] / r.n_rows for kind in kinds] for r in rows])
     clusters = np.array([row.cluster for row in rows])
     assert set(clusters) <= set(range(6))

@@ -172,7 +172,8 @@ def test_load_sets_aside_what_it_cannot_store(shop, store, either_size):
             ("rel", "USES", 1, 0, 1, 0),
         ],
     )
-    assert store.read("node_Customer").dtypes == [("name", "string"), ("id", "string"), ("age", "int")]
+    types = [("name", "string"), ("id", "string"), ("age", "int")]
+    assert store.read("node_Customer").dtypes == types
     assert_rows(store.read("rel_Barrel_PAID_Party"), [("x", "firm", "7")] * 2 + [(None, "8", "07")])
     assert_rows(store.read("dangling_rel_Barrel_PAID_Party"), [("a=b", "9", "007")])
     assert store.read("bad_lines").count() == 5
@@ -213,7 +214,9 @@ def test_a_load_replaces_the_whole_graph(shop, exported, store):
         ({}, LayoutError, "no node table"),
     ],
 )
-def test_a_failed_load_keeps_the_last_good_graph(spark, exported, store, tmp_path, files, error, message):
+def test_a_failed_load_keeps_the_last_good_graph(
+    spark, exported, store, tmp_path, files, error, message
+):
     load_import_set(exported.import_set, store)
     with pytest.raises(error, match=message):
         load_import_set(lay_out(spark, tmp_path / "faulty", files), store)

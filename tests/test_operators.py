@@ -24,7 +24,12 @@ from tablegraph.session import run_concurrently, session_settings
 from tablegraph.sources import read_table
 from tests.comparison import assert_rows, data_folder
 
-SKEWED = [(1, n) for n in range(60)] + [(1, 0)] * 30 + [(None, 0)] * 20 + [(k, 0) for k in range(2, 30)]
+SKEWED = [
+    *((1, n) for n in range(60)),
+    *[(1, 0)] * 30,
+    *[(None, 0)] * 20,
+    *((k, 0) for k in range(2, 30)),
+]
 
 
 def plan_of(rows) -> str:
@@ -150,17 +155,20 @@ def test_close_points_at_the_poles_the_date_line_and_one_spot(table, either_size
     points = [(12.0, 34.0)] * 12 + [(90.0, 0.0), (90.0, 180.0), (0.0, 180.0), (0.0, -180.0)]
     for _ in range(40):
         points.append((90 - rng.random() * 0.002, rng.uniform(-180, 180)))
-        points.append((rng.uniform(-0.001, 0.001), rng.choice([-1, 1]) * (180 - rng.random() * 0.001)))
+        latitude = rng.uniform(-0.001, 0.001)
+        points.append((latitude, rng.choice([-1, 1]) * (180 - rng.random() * 0.001)))
         points.append((45 + rng.random() * 0.003, 45 + rng.random() * 0.003))
 
     def metres(a, b):
         def on_sphere(latitude, longitude):
             north, east = math.radians(latitude), math.radians(longitude)
-            return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+            from_axis = math.cos(north)
+            return from_axis * math.cos(east), from_axis * math.sin(east), math.sin(north)
 
         return 2 * 6_371_000 * math.asin(math.dist(on_sphere(*a), on_sphere(*b)) / 2)
 
-    rows = table([(i, *p) for i, p in enumerate(points)], "id int, latitude double, longitude double")
+    numbered = [(i, *point) for i, point in enumerate(points)]
+    rows = table(numbered, "id int, latitude double, longitude double")
     found = {row[:2]: row.distance_m for row in pairs_within_distance(rows, 100).collect()}
     exact = {(i, j): metres(a, b) for (i, a), (j, b) in combinations(enumerate(points), 2)}
     assert found == pytest.approx({pair: m for pair, m in exact.items() if m <= 100}, abs=1e-6)

@@ -22,7 +22,7 @@ def database(spark, tmp_path) -> Database:
 
 
 def test_extraction_binds_names_for_one_query_only(spark, table):
-    query = "WITH t AS (SELECT * FROM staff) SELECT name, '{x}' AS x FROM t WHERE job_id = 5 -- note"
+    query = "WITH t AS (SELECT * FROM staff) SELECT name, '{x}' AS x FROM t WHERE job_id = 5 -- c"
     assert_rows(extract_sql(spark, query, {"staff": table(STAFF, STAFF_SCHEMA)}), [("Ada", "{x}")])
     assert not spark.catalog.tableExists("staff")
 

@@ -91,7 +91,9 @@ def test_degrees_survive_a_repeated_batch(deliver, crash_after, store):
 
 def test_late_links_count_towards_their_own_day(table, deliver, crash_after, store, either_size):
     ids = table([(1,), (1,), (2,), (None,)], "person_id bigint")
-    deliver_links(deliver, crash_after, "write_text", lambda s: jobs.count_daily_links(s, ids, store))
+    deliver_links(
+        deliver, crash_after, "write_text", lambda s: jobs.count_daily_links(s, ids, store)
+    )
     assert_rows(
         store.read(jobs.DAILY_LINKS),
         [
@@ -110,7 +112,11 @@ def test_a_late_update_does_not_revive_a_deleted_case(deliver, crash_after, stor
         return jobs.upsert_cases(changes, store)
 
     first = [change(1, "delete", FEB, 1), change(3, "insert", JAN, 2)]
-    later = [change(9, "update", JAN, 1), change(4, "update", JAN, 2), change(5, "insert", JAN, None)]
+    later = [
+        change(9, "update", JAN, 1),
+        change(4, "update", JAN, 2),
+        change(5, "insert", JAN, None),
+    ]
     deliver(start, sources.CHANGE_SCHEMA, first)
     crash_after("publish_text", start, sources.CHANGE_SCHEMA, later + first)
     cases = store.read("node_Case").select("unique_key", "change_id", "deleted", "case_number")
@@ -125,7 +131,8 @@ def test_a_location_is_written_only_when_first_seen(deliver, crash_after, store)
         return jobs.add_new_locations(reports, store)
 
     deliver(start, sources.REPORT_SCHEMA, [report("A", 1.5, None)] * 3)
-    crash_after("publish_text", start, sources.REPORT_SCHEMA, [report("A", None, 1.5), report(*[None] * 3)])
+    later = [report("A", None, 1.5), report(None, None, None)]
+    crash_after("publish_text", start, sources.REPORT_SCHEMA, later)
     deliver(start, sources.REPORT_SCHEMA, [report(*[None] * 3)])
     assert_rows(store.read("node_Location").drop("location_id"), [("A", 1.5, None), (None,) * 3])
 
@@ -137,11 +144,12 @@ def test_edges_wait_for_their_nodes(deliver, crash_after, store):
     def start(stream):
         return jobs.load_arriving_set(stream, headers, store)
 
-    edges = [("rel_R/1.csv", n, line) for n, line in enumerate(["1,2", "1,2", "1,03", "1"], start=1)]
-    deliver(start, sources.LINE_SCHEMA, [*edges, ("node_A/1.csv", 1, "1,5"), ("rel_X/1.csv", 1, "1,1")])
+    edges = [("rel_R/1.csv", n, line) for n, line in enumerate(["1,2", "1,2", "1,03", "1"], 1)]
+    others = [("node_A/1.csv", 1, "1,5"), ("rel_X/1.csv", 1, "1,1")]
+    deliver(start, sources.LINE_SCHEMA, edges + others)
     assert_rows(jobs.edge_progress(store.current()), [("rel_R", 0, 3)])
 
-    nodes = [("node_A/2.csv", n, line) for n, line in enumerate(["1,4", "2,", "2,", "3,x"], start=1)]
+    nodes = [("node_A/2.csv", n, line) for n, line in enumerate(["1,4", "2,", "2,", "3,x"], 1)]
     crash_after("publish_text", start, sources.LINE_SCHEMA, nodes)
 
     assert_rows(store.read("node_A"), [("1", 5), ("2", None), ("3", None)])
