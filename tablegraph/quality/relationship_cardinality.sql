@@ -12,7 +12,9 @@ WITH reports AS (
            count(*) OVER (PARTITION BY rel_type, b) AS fan_in
     FROM edges WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY rel_type, a, b
 )
-SELECT rel_type, sum(n)::BIGINT AS n_edges, count(*) AS n_pairs, count(DISTINCT a) AS n_starts,
-       count(DISTINCT b) AS n_ends, max(fan_out) AS max_out, max(fan_in) AS max_in,
+SELECT rel_type, coalesce(sum(n), 0)::BIGINT AS n_edges, count(n) AS n_pairs,
+       count(DISTINCT a) AS n_starts, count(DISTINCT b) AS n_ends,
+       coalesce(max(fan_out), 0) AS max_out, coalesce(max(fan_in), 0) AS max_in,
        if(max_in > 1, 'N', '1') || ':' || if(max_out > 1, 'N', '1') AS cardinality
-FROM pairs GROUP BY rel_type
+FROM unnest(['AT', 'TYPE', 'HAS', 'INVOLVED_IN']) types(rel_type) LEFT JOIN pairs USING (rel_type)
+GROUP BY rel_type

@@ -8,4 +8,5 @@ WITH counts AS (
 SELECT column_name, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_null,
        count(value) AS n_distinct, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS max_repeat,
        n_null = 0 AND max_repeat <= 1 AS is_key
-FROM counts GROUP BY column_name
+FROM (SELECT column_name FROM (DESCRIBE crime_reports)) LEFT JOIN counts USING (column_name)
+GROUP BY column_name
