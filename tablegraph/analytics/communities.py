@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import Adjacency, repeat, with_group_totals, with_node_values
+from tablegraph.analytics.adjacency import (
+    Adjacency,
+    advance,
+    repeat,
+    with_group_totals,
+    with_node_values,
+)
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
 from tablegraph.scratch import Saved, materialize, save
@@ -53,16 +61,16 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
     merged into single nodes and the same is done again (Blondel et al., "Fast unfolding of
     communities in large networks", 2008), here with many nodes moving at once.
     """
-    current = _save_level(edges)
+    current = _Level.of(edges)
     levels: list[DataFrame] = []
     members, best = None, None
     while True:
         communities = _move_nodes(current, resolution, seed=len(levels))
-        merged = with_node_values(current.rows, communities, "src", "dst").groupBy(
+        merged = with_node_values(current.edges.rows, communities, "src", "dst").groupBy(
             F.col("src_community").alias("src"), F.col("dst_community").alias("dst")
         )
-        current = _save_level(merged.agg(F.sum("weight").alias("weight")))
-        quality = _modularity(current, resolution)
+        current = _Level.of(merged.agg(F.sum("weight").alias("weight")))
+        quality = current.modularity(resolution)
         if best is not None and quality < best + _MIN_GAIN:
             break
         if members is not None:
@@ -84,36 +92,43 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
     return union_all(levels)
 
 
-def _save_level(edges: DataFrame) -> Saved:
-    """A level's edges, where a loop holds the weight inside a merged community."""
-    weighted = edges.select("src", "dst", F.col("weight").cast("double"))
-    return save(weighted, total=F.sum("weight"), inside=F.expr("sum(if(src = dst, weight, 0))"))
+@dataclass(frozen=True)
+class _Level:
+    """A graph of merged communities, in which a loop holds the weight inside one of them."""
 
+    edges: Saved
+    strengths: Saved
 
-def _strengths(level: Saved) -> DataFrame:
-    return level.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-
+    @classmethod
+    def of(cls, edges: DataFrame) -> _Level:
+        weighted = edges.select("src", "dst", F.col("weight").cast("double"))
+        inside = F.expr("sum(if(src = dst, weight, 0))")
+        saved = save(weighted, total=F.sum("weight"), inside=inside)
+        strengths = saved.rows.groupBy(F.col("src").alias("id")).agg(
+            F.sum("weight").alias("strength")
+        )
+        return cls(saved, save(strengths, squares=F.expr("sum(strength * strength)")))
 
-def _modularity(level: Saved, resolution: float) -> float:
-    """The modularity of the division in which each node of ``level`` is a community."""
-    total = level.figures["total"]
-    if not total:
-        return 0.0
-    (expected,) = _strengths(level).agg(F.sum((F.col("strength") / total) ** 2)).first()
-    return level.figures["inside"] / total - resolution * expected
+    def modularity(self, resolution: float) -> float:
+        """The modularity of the division in which each node is a community."""
+        total = self.edges.figures["total"]
+        if not total:
+            return 0.0
+        expected = self.strengths.figures["squares"] / total**2
+        return self.edges.figures["inside"] / total - resolution * expected
 
 
-def _move_nodes(level: Saved, resolution: float, seed: int) -> DataFrame:
+def _move_nodes(level: _Level, resolution: float, seed: int) -> DataFrame:
     """``id`` and ``community`` after sweeps of local moves, from one community per node."""
-    strengths = _strengths(level)
-    total = level.figures["total"] or 1.0
+    edges, strengths = level.edges.rows, level.strengths.rows
+    total = level.edges.figures["total"] or 1.0
     state = strengths.selectExpr("id", "strength", "id AS community", "0 AS sweep")
-    with Adjacency(with_node_values(level.rows, strengths, "dst").where("src != dst")) as graph:
+    with Adjacency(with_node_values(edges, strengths, "dst").where("src != dst")) as graph:
         previous = None
         for _ in range(0, _MAX_SWEEPS, 2):
-            for _ in range(2):
-                state = _sweep(graph, state, resolution / total, seed)
-            saved = save(state, gain=F.expr("coalesce(sum(gain), 0D)"))
+            # Hot communities are sought in the saved state, which does not repeat a sweep.
+            sweep = partial(_sweep, graph, resolution / total, seed, state)
+            saved = advance(state, sweep, 2, gain=F.expr("coalesce(sum(gain), 0D)"))
             if previous:
                 previous.discard()
             previous, state = saved, saved.rows
@@ -122,11 +137,13 @@ def _move_nodes(level: Saved, resolution: float, seed: int) -> DataFrame:
     return state.select("id", "community")
 
 
-def _sweep(graph: Adjacency, state: DataFrame, price: float, seed: int) -> DataFrame:
+def _sweep(
+    graph: Adjacency, price: float, seed: int, last_saved: DataFrame, state: DataFrame
+) -> DataFrame:
     """Move most nodes to their best community; ``gain`` is how much better that is than home."""
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     options = (
-        graph.spread(lookup(state, volumes, "community"))
+        graph.spread(lookup(state, volumes, "community", like=last_saved))
         .groupBy("id", "community")
         .agg(
             F.expr("coalesce(sum(weight), 0) AS links"),
