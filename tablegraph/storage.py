@@ -93,13 +93,16 @@ class StoragePath:
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def write_json(self, value: Any) -> None:
         self.write_text(json.dumps(value))
 
