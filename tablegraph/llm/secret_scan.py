@@ -40,7 +40,7 @@ PLACEHOLDERS = {"live": "<SECRET>", "example": "<EXAMPLE_SECRET>"}
 
 _OPAQUE_PATTERN = r"[A-Za-z0-9+/_-]{20,}"
 _MIN_BITS_PER_CHARACTER = 3.5
-_MIN_CLASS_CHANGES = 0.3
+_MIN_CLASS_CHANGES = 0.4
 _WORTH_A_LOOK = rf"(?i:{_KEYWORDS})[\"']?\x20*[:=]|AKIA|{_OPAQUE_PATTERN}"
 
 _SPAN = "kind: string, start: bigint, end: bigint"
