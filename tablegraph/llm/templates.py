@@ -34,6 +34,9 @@ _ARTICLE_SHARE = 0.8
 # Elements that are a part of an article's text and never the whole of it.
 _PARTS = frozenset("blockquote dd dl h1 h2 h3 h4 h5 h6 li ol p pre tbody tr ul".split())
 
+# Shorter blocks, such as dates and counters, do not make two pages different.
+_PARAGRAPH_CHARS = 60
+
 _TEXT = "#text"
 _TOKENS = "array<struct<token: bigint, parent: bigint, tag: string, count: int, prose: bigint>>"
 
@@ -71,7 +74,7 @@ def deduce_templates(
     """``host`` and its ``template`` as JSON, for the hosts that have ``min_pages`` distinct pages.
 
     A class is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. Pages
-    with the same longest block count once, so a much-copied article is not taken for a template.
+    with the same paragraphs count once, so a much-copied article is not taken for a template.
     """
     spark = pages.sparkSession
     tokenize = batch_function(spark, _tokenize, f"page bigint, tokens {_TOKENS}")
@@ -157,7 +160,8 @@ def _tokenize(sources: pa.Array) -> Columns:
                 tokens.append((role, parent, tag, page.counts[role], prose[role]))
             if role in texts:
                 tokens.append((texts[role], role, _TEXT, page.counts[role], own[role]))
-        keys.append(signed_hash(max((block.text for block in page.blocks), key=len, default="")))
+        paragraphs = [block for block in page.blocks if block.prose_chars >= _PARAGRAPH_CHARS]
+        keys.append(signed_hash("\n".join(block.text for block in paragraphs or page.blocks)))
         lists.append(tokens)
     return {"page": keys, "tokens": lists}
 
