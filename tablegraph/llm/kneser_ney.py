@@ -1,8 +1,8 @@
 """Interpolated modified Kneser-Ney models of byte n-grams, one per language, counted by Spark.
 
 The smoothing is that of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling", 1998. Every n-gram of every text is counted and none is pruned. Bytes need no vocabulary
-or tokenizer, and a model of them cannot learn a much-copied document by heart.
+modeling", 1998. Every n-gram of every text is counted and none is pruned, and bytes need no
+vocabulary or tokenizer.
 
 The model is stored so that a text's log-probability is a plain sum: each known context adds the
 log of its back-off mass, and each known n-gram adds the log of the factor by which it beats
@@ -34,6 +34,9 @@ _SYMBOLS = 256
 _CHUNK_BYTES = 4 << 20
 _BLOCK_ENTRIES = 4096
 
+# A text that makes up one in so many rows could sway the model. There are at most this many such.
+_SWAYING_ONE_IN = 100_000
+
 # An entry is a packed gram with its order above it; the order of a context is raised by a flag.
 _TAG_SHIFT = 56
 _CONTEXT_FLAG = 8
@@ -98,14 +101,14 @@ def train_ngram_model(
 ) -> NgramModel:
     """Count all texts and smooth the counts.
 
-    A null language is a language of its own, null texts are empty, and repeated rows count as
-    often as they occur. No rows give a model without entries.
+    A null language is a language of its own, and null texts are empty. A text that is repeated
+    often enough to be learnt by heart counts once. No rows give a model without entries.
     """
     if not 1 <= order <= 7:
         raise PlanError("the order of a byte n-gram model must be from 1 to 7")
     texts = docs.select(column(text).alias("text"), _language_key(language).alias("language"))
     schema = "language bigint, gram bigint, count bigint"
-    partial_counts = map_chunks(texts, partial(_count_grams, order), schema, _CHUNK_BYTES)
+    partial_counts = map_chunks(_without_crowds(texts), partial(_count_grams, order), schema, _CHUNK_BYTES)
     highest = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     counts = save(_with_continuation_counts(highest, order))
     terms = save(_discounted(counts.rows))
@@ -130,6 +133,15 @@ def _language_key(language: ColumnOrName) -> Column:
     return F.xxhash64(column(language).cast("string"))
 
 
+def _without_crowds(texts: DataFrame) -> DataFrame:
+    """The texts, with a single copy of each that is much repeated. No other text is shuffled."""
+    keyed = texts.withColumn("key", F.xxhash64("language", "text"))
+    repeated = save(keyed.groupBy("key").count().where("count > 1"))
+    crowds = F.broadcast(repeated.rows.where(F.col("count") * _SWAYING_ONE_IN >= texts.count()))
+    single = keyed.join(crowds, "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(crowds, "key", "left_anti").union(single).select(*texts.columns)
+
+
 def _with_continuation_counts(highest: DataFrame, order: int) -> DataFrame:
     """The counts of all orders. Below the highest, a gram counts the bytes seen before it."""
     counts = highest.withColumn("order", F.lit(order))
