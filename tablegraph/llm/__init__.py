@@ -1 +1,6 @@
-"""Operators that prepare training data for language models. Nothing else in the library needs them."""
+"""Operators that prepare training data for language models.
+
+Each takes a DataFrame and handles nulls, repeats and empty tables as its docstring says. Its
+outputs replace input columns of the same names, and other columns are left alone. Nothing else in
+the library depends on this package.
+"""

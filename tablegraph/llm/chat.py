@@ -47,7 +47,7 @@ _TURNS = "turns array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log-probabilities per state. State ``3 * r + kind`` is a line of that kind of ``roles[r]``."""
+    """Log-probabilities by state, where state ``3 * r + kind`` is a line of ``roles[r]``."""
 
     roles: tuple[str, ...]
     start: np.ndarray
@@ -141,7 +141,7 @@ def render(turns: Column) -> Column:
 
 
 def loss_spans(turns: Column, role: str = "assistant") -> Column:
-    """``start`` and ``end`` in :func:`render`, in code points, of that role's texts and end tokens."""
+    """Where :func:`render` puts that role's texts with their end tokens, in code points."""
 
     def add(done: Column, turn: Column) -> Column:
         end = done["at"] + F.length(_rendered_turn(turn))
@@ -169,7 +169,9 @@ def viterbi(start: np.ndarray, steps: np.ndarray, emissions: np.ndarray) -> list
 
 
 def _rendered_turn(turn: Column) -> Column:
-    text = F.regexp_replace(F.coalesce(turn["text"], F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+    text = F.regexp_replace(
+        F.coalesce(turn["text"], F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >"
+    )
     return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
 
 
@@ -186,13 +188,17 @@ def _observe(lines: list[str]) -> list[_Line]:
         if match := _MARKER.match(line):
             name = next(group for group in (3, 6, 9) if match[group])
             speaker, body = match[name].lower(), line[match.end() :]
-            form = re.sub(r"\d+", "0", line[: match.start(name)] + "_" + line[match.end(name) : match.end()]).strip()
+            form = re.sub(
+                r"\d+", "0", line[: match.start(name)] + "_" + line[match.end(name) : match.end()]
+            ).strip()
         found.append((number, body, speaker, form, "code" if in_code else gap))
         in_code ^= body.count("```") % 2 == 1
         gap = "close"
 
     # Whatever the speakers are called, real markers share a form, recur, and take turns.
-    markers = [(speaker, form) for _, _, speaker, form, setting in found if speaker and setting != "code"]
+    markers = [
+        (speaker, form) for _, _, speaker, form, setting in found if speaker and setting != "code"
+    ]
     usual = max(Counter(form for _, form in markers).items(), key=lambda f: f[1], default=("",))[0]
     uses = Counter(markers)
     spaced = sum(setting == "blank" for *_, setting in found) > 0

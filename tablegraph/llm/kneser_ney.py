@@ -47,7 +47,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``blocks`` has rows of ``block``, ``hashes`` and ``weights``, sorted within and across rows."""
+    """``blocks`` has ``block``, ``hashes`` and ``weights``, sorted within and across rows."""
 
     order: int
     blocks: DataFrame
@@ -87,7 +87,9 @@ class NgramModel:
 
     def _broadcast(self, number: int, n_passes: int) -> Broadcast:
         part = self.blocks.where(F.col("block") % n_passes == number).toArrow().sort_by("block")
-        arrays = [part[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights")]
+        arrays = [
+            part[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights")
+        ]
         return self.blocks.sparkSession.sparkContext.broadcast(arrays)
 
     def _with_sum(self, rows: DataFrame, arrays: Broadcast) -> DataFrame:
@@ -108,7 +110,9 @@ def train_ngram_model(
         raise PlanError("the order of a byte n-gram model must be from 1 to 7")
     texts = docs.select(column(text).alias("text"), _language_key(language).alias("language"))
     schema = "language bigint, gram bigint, count bigint"
-    partial_counts = map_chunks(_without_crowds(texts), partial(_count_grams, order), schema, _CHUNK_BYTES)
+    partial_counts = map_chunks(
+        _without_crowds(texts), partial(_count_grams, order), schema, _CHUNK_BYTES
+    )
     highest = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     counts = save(_with_continuation_counts(highest, order))
     terms = save(_discounted(counts.rows))
@@ -207,7 +211,9 @@ def _weights(terms: DataFrame, order: int) -> DataFrame:
     return union_all(parts)
 
 
-def _by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+def _by_language(
+    texts: pa.Array, languages: pa.Array
+) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     keys = languages.to_numpy()
     for key in np.unique(keys):
         members = np.flatnonzero(keys == key)

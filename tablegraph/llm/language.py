@@ -73,7 +73,8 @@ def train_language_model(
     counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     learnt = counts.any(axis=1)
     shares = counts[learnt] / counts[learnt].sum(axis=1, keepdims=True)
-    # Smoothing the shares rather than the counts keeps unseen n-grams from favouring small languages.
+    # Smoothing the shares rather than the counts keeps unseen n-grams from favouring small
+    # languages.
     smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / (1 << bits)
     known = tuple(name for name, has_text in zip(names, learnt) if has_text)
     return LanguageModel(known, np.log(smoothed).astype(np.float32))
@@ -193,7 +194,9 @@ def _select_languages(
         if not hopeful.any():
             break
         words = likelihoods.compress(np.repeat(hopeful, sizes), axis=1)
-        shares, scores = _fit_mixtures(words, sizes[hopeful], (overall * (ranks < count))[:, hopeful])
+        shares, scores = _fit_mixtures(
+            words, sizes[hopeful], (overall * (ranks < count))[:, hopeful]
+        )
         scores -= (count - 1) * cost[hopeful]
         better = scores > best[hopeful]
         winners = documents[hopeful][better]
@@ -216,7 +219,9 @@ def _identify(model: Broadcast, penalty: float, texts: pa.Array) -> Columns:
     rows, found = owners_of(n_found), np.nonzero(shares)[1]
     found = found[np.lexsort((-shares[rows, found], rows))]
     labels = pa.array([*names, UNDETERMINED])
-    members = pa.StructArray.from_arrays([labels.take(found), shares[rows, found]], ["lang", "share"])
+    members = pa.StructArray.from_arrays(
+        [labels.take(found), shares[rows, found]], ["lang", "share"]
+    )
     main = np.full(len(texts), len(names))
     main[n_found > 0] = found[starts_of(n_found)[n_found > 0]]
     bounds = np.append(0, np.cumsum(n_found)).astype(np.int32)

@@ -184,9 +184,13 @@ class _Reader:
         element = outer.element
         if is_block:
             role = signed_hash(f"{tag} {name}", element.role)
-            element = self.page.elements.setdefault(role, Element(role, element.role, tag, furniture))
+            element = self.page.elements.setdefault(
+                role, Element(role, element.role, tag, furniture)
+            )
             self.page.counts[role] += 1
-        self._stack.append(_Open(tag, element, furniture, outer.in_article or tag in ("article", "main")))
+        self._stack.append(
+            _Open(tag, element, furniture, outer.in_article or tag in ("article", "main"))
+        )
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -57,7 +57,7 @@ class MixPlan:
         return carried.restore(rows, size="size", copies=F.size("picks"), picks="picks")
 
     def take(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: a row per copy, with the ``mix_source`` that it serves and its ``epoch``."""
+        """The mix itself: a row per copy, with the ``mix_source`` and ``epoch`` it serves."""
         carried = Carried(docs, pattern=self._inputs["pattern"], key=self._inputs["key"])
         stretches = self._stretches.select("pattern", F.inline("stretches"))
         rows = lookup(carried.rows, stretches, "pattern").where("low <= key AND key < high")
@@ -90,7 +90,9 @@ def plan_mix(
     depends on ``seed`` and the rows, never on their order or partitioning.
     """
     if max_epochs < 1 or steps_per_epoch < 1 or budget_share < 0:
-        raise PlanError("max_epochs and steps_per_epoch must be positive, budget_share not negative")
+        raise PlanError(
+            "max_epochs and steps_per_epoch must be positive, budget_share not negative"
+        )
     spark = docs.sparkSession
     tokens = word_count("text") if size is None else column(size).cast("long")
     seeded = F.xxhash64(F.lit(seed), *map(column, identity))

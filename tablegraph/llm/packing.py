@@ -108,7 +108,9 @@ def pack_examples(
 def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int = 0) -> DataFrame:
     """A row per sequence: ``ids`` padded to ``tokens``, and its ``segments`` in order."""
     parts = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")
-    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(parts)).alias("parts"))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(parts)).alias("parts")
+    )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return sequences.select(
         "sequence_id",
@@ -177,7 +179,9 @@ def _pack_partition(
 ) -> Iterator[Columns]:
     encoder = load_encoder(definition.value)
     pieces = (piece for chunk in chunks for piece in _pieces(encoder, end_id, capacity, *chunk))
-    names = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset", "ids")
+    names = (
+        "doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset", "ids"
+    )
     first_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
     rows: list[tuple] = []
     for sequence_id, sequence in enumerate(_sequences(pieces, capacity), first_id):

@@ -75,7 +75,9 @@ def top_k_search(
     asked = save(usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
     n_groups = max(1, math.ceil(asked.count / query_rows))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_lanes = math.ceil(max(blocks.count / _BLOCKS_PER_LANE, min(blocks.count, cores / n_groups), 1))
+    n_lanes = math.ceil(
+        max(blocks.count / _BLOCKS_PER_LANE, min(blocks.count, cores / n_groups), 1)
+    )
 
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -91,7 +91,9 @@ def find_secrets(
         .withColumn("verdict", F.expr(f"if({copied}, 'example', 'live')"))
         .where(f"kind != '{OPAQUE}' OR verdict = 'live'")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", finding.alias("f"))))["f"].alias("secrets"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", finding.alias("f"))))["f"].alias("secrets")
+        )
     )
     nothing = F.array().cast(_FINDINGS)
     judged = suspects.join(findings, "row", "left")
@@ -107,7 +109,9 @@ def redacted(text: Column, secrets: Column) -> Column:
     """
 
     def mask(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (secret["start"] - done["at"]).cast("int"))
+        gap = F.substring(
+            text, (done["at"] + 1).cast("int"), (secret["start"] - done["at"]).cast("int")
+        )
         is_live = secret["verdict"] == "live"
         label = F.when(is_live, PLACEHOLDERS["live"]).otherwise(PLACEHOLDERS["example"])
         longer = F.when(secret["start"] >= done["at"], F.concat(done["text"], gap, label))

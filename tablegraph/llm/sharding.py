@@ -158,7 +158,7 @@ def rebalance(
 def _best_move(
     held: list[list[tuple[int, int]]], loads: list[int], allowed_gap: float
 ) -> tuple[int, int, int] | None:
-    """Giver, taker and the index of the slot. Each move lowers the variance, so they come to an end."""
+    """Giver, taker and index of the slot. Each move lowers the variance, so moves run out."""
     taker = loads.index(min(loads))
     mean = sum(loads) / len(loads)
     for giver in sorted(range(len(loads)), key=loads.__getitem__, reverse=True):

@@ -144,7 +144,7 @@ def _row_key(doc_id: str, text: str) -> Column:
 def _grouped(
     docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int
 ) -> DataFrame:
-    """Each row's ``fingerprint`` and ``row_key``, with the ``first`` row and ``size`` of its group."""
+    """Each row's ``fingerprint`` and ``row_key``, with its group's ``first`` row and ``size``."""
     named = docs.select(column(doc_id), _row_key(doc_id, text), column(text))
     named = named.toDF("doc_id", "row_key", "text")
     rows = materialize(with_fingerprint(named, "text", shingle_words).drop("text"))
@@ -215,7 +215,9 @@ def _whole_keys(chunks: Iterator[Chunk]) -> Iterator[tuple[np.ndarray, np.ndarra
 def _link(max_distance: int, key_bits: int, chunks: Iterator[Chunk]) -> Iterator[Columns]:
     masks = _ball(max_distance)
     masks = masks[np.argsort(_fold(masks, key_bits))]
-    shifts, firsts, counts = np.unique(_fold(masks, key_bits), return_index=True, return_counts=True)
+    shifts, firsts, counts = np.unique(
+        _fold(masks, key_bits), return_index=True, return_counts=True
+    )
     pairs = np.empty((0, 2), np.uint64)
     for keys, values in _whole_keys(chunks):
         fingerprints = values.view(np.uint64)

@@ -115,7 +115,9 @@ def deduce_templates(
     )
     nest = batch_function(spark, _nest_classes, "template string")
     hosts = frequent.join(unordered, "host", "left")
-    templates = materialize(hosts.select("host", nest("frequent", "unordered")["template"].alias("template")))
+    templates = materialize(
+        hosts.select("host", nest("frequent", "unordered")["template"].alias("template"))
+    )
     distinct.discard()
     return templates
 
@@ -182,7 +184,9 @@ def _template(tokens: list[dict], unordered: set[int]) -> dict:
         if parent is None or parent["class"] != token["class"]:
             anchors[token["class"]].add(parent and parent["class"])
     # A class nests if all of its outermost tokens lie in one enclosing class.
-    invalid = unordered | {name for name, outer in anchors.items() if len(outer) > 1 or None in outer}
+    invalid = unordered | {
+        name for name, outer in anchors.items() if len(outer) > 1 or None in outer
+    }
 
     elements: dict[int, Element] = {}
     fixed: dict[int, dict] = {}
@@ -231,7 +235,9 @@ def _read_template(template: str | None) -> tuple[frozenset[int], int]:
 def _main_text(source: str, template: str | None) -> str:
     page = parse_page(source)
     fixed, article = _read_template(template)
-    constant = {role for role, token in _text_tokens(page).items() if token in fixed} if fixed else ()
+    constant = (
+        {role for role, token in _text_tokens(page).items() if token in fixed} if fixed else ()
+    )
     page.blocks = [block for block in page.blocks if block.role not in constant]
     if article == ROOT or article not in page.elements:
         article = _article(_within(_prose(page), page.elements), page.elements)

@@ -39,7 +39,9 @@ class Encoder:
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
         whole, *words = self._encode_each([_PROBE, *_PROBE.split()]).to_pylist()
-        spanning = any(len(t.content.split()) != 1 for t in tokenizer.get_added_tokens_decoder().values())
+        spanning = any(
+            len(t.content.split()) != 1 for t in tokenizer.get_added_tokens_decoder().values()
+        )
         self._by_word = whole == list(chain(*words)) and not spanning
         self._words = pa.array([], pa.string())
         self._ids = self._encode_each([])
@@ -74,15 +76,19 @@ class Encoder:
         return recalled
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode the words as lines of text, which is cheaper, and part the ids by their offsets."""
+        """Encode the words in lines, which is cheaper, and part the ids by their offsets."""
         items = words.to_pylist()
         firsts = range(0, len(items), _WORDS_PER_LINE)
         lines = [" ".join(items[first : first + _WORDS_PER_LINE]) for first in firsts]
         starts = starts_of(pc.utf8_length(words).to_numpy() + 1)
         ids, positions = [], []
-        for first, line in zip(firsts, self._tokenizer.encode_batch(lines, add_special_tokens=False)):
+        for first, line in zip(
+            firsts, self._tokenizer.encode_batch(lines, add_special_tokens=False)
+        ):
             ids += line.ids
-            positions.append(np.fromiter((span[0] for span in line.offsets), np.int64) + starts[first])
+            positions.append(
+                np.fromiter((span[0] for span in line.offsets), np.int64) + starts[first]
+            )
         bounds = np.append(np.searchsorted(np.concatenate(positions), starts), len(ids))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.uint32()))
 

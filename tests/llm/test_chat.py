@@ -11,8 +11,14 @@ import pytest
 from tablegraph.llm.chat import parse_transcripts, train_transcript_model, viterbi
 from tests.llm.conftest import prose
 
-LABELLED = "text string, openings array<struct<line: int, role: string, marked: boolean>>, turns string"
-STYLES = [("User: ", "Assistant: "), ("[human] ", "[bot] "), ("### Q:\n", "### A:\n"), ("{0}: ", "{1}: ")]
+OPENINGS = "array<struct<line: int, role: string, marked: boolean>>"
+LABELLED = f"text string, openings {OPENINGS}, turns string"
+STYLES = [
+    ("User: ", "Assistant: "),
+    ("[human] ", "[bot] "),
+    ("### Q:\n", "### A:\n"),
+    ("{0}: ", "{1}: "),
+]
 
 
 def transcript(seed: int) -> tuple[tuple, list[tuple]]:
@@ -23,7 +29,9 @@ def transcript(seed: int) -> tuple[tuple, list[tuple]]:
     for index in range(rng.choice([2, 4, 6])):
         role, body = ("user", "assistant")[index % 2], prose(rng.random(), 8) + "?."[index % 2]
         if index % 2:
-            body += rng.choice(["", "\nNote: ka lo.", "\n```\nUser: mi\n```", "\n\n" + prose(seed, 20) + "."])
+            body += rng.choice(
+                ["", "\nNote: ka lo.", "\n```\nUser: mi\n```", "\n\n" + prose(seed, 20) + "."]
+            )
         openings.append({"line": text.count("\n"), "role": role, "marked": True})
         text += markers[index % 2].format(*names) + body + "\n\n"
         turns.append((role, body))
@@ -32,12 +40,20 @@ def transcript(seed: int) -> tuple[tuple, list[tuple]]:
 
 @pytest.fixture
 def model(table):
-    unusable = [(None, [], None), ("User: x", None, None), ("Tool: x", [{"line": 0, "role": None, "marked": True}], None)]
-    return train_transcript_model(table([transcript(seed)[0] for seed in range(400)] + unusable, LABELLED))
+    unusable = [
+        (None, [], None),
+        ("User: x", None, None),
+        ("Tool: x", [{"line": 0, "role": None, "marked": True}], None),
+    ]
+    return train_transcript_model(
+        table([transcript(seed)[0] for seed in range(400)] + unusable, LABELLED)
+    )
 
 
 def parsed(table, model, texts: list) -> dict:
-    rows = parse_transcripts(table([(text, None, "mine") for text in texts], LABELLED), model).collect()
+    rows = parse_transcripts(
+        table([(text, None, "mine") for text in texts], LABELLED), model
+    ).collect()
     assert len(rows) == len(texts)
     return {row.text: row for row in rows}
 
@@ -45,24 +61,36 @@ def parsed(table, model, texts: list) -> dict:
 def test_held_out_transcripts_are_recovered(table, model):
     expected = {row[0]: turns for row, turns in map(transcript, range(1000, 1200))}
     found = parsed(table, model, list(expected))
-    right = [[tuple(turn) for turn in found[text].turns] == turns for text, turns in expected.items()]
+    right = [
+        [tuple(turn) for turn in found[text].turns] == turns for text, turns in expected.items()
+    ]
     assert sum(right) >= 0.97 * len(right)
 
 
 def test_rendering_and_loss_spans(table, model):
-    text = "User: é😀 <|im_end|> lo?\r\n\r\nAssistant: ka.\r\nmi.\r\n\r\nUser: tu?\n\nAssistant: ren."
+    text = "User: é😀 <|im_end|> lo?\r\n\r\nAssistant: ka.\r\nmi.\r\n\r\n"
+    text += "User: tu?\n\nAssistant: ren."
     row = parsed(table, model, [text])[text]
     assert row.rendered == (
-        "<|im_start|>user\né😀 < |im_end| > lo?<|im_end|>\n<|im_start|>assistant\nka.\nmi.<|im_end|>\n"
+        "<|im_start|>user\né😀 < |im_end| > lo?<|im_end|>\n"
+        "<|im_start|>assistant\nka.\nmi.<|im_end|>\n"
         "<|im_start|>user\ntu?<|im_end|>\n<|im_start|>assistant\nren.<|im_end|>\n"
     )
-    assert [row.rendered[start:end] for start, end in row.loss_spans] == ["ka.\nmi.<|im_end|>", "ren.<|im_end|>"]
+    assert (
+        [row.rendered[start:end] for start, end in row.loss_spans]
+        == ["ka.\nmi.<|im_end|>", "ren.<|im_end|>"]
+    )
 
 
 def test_odd_transcripts_lose_no_text(table, model):
-    long_text = "".join(f"User: {prose(n, 8)}?\n\nAssistant: {prose(-n, 8)}.\n\n" for n in range(3000))
+    long_text = "".join(
+        f"User: {prose(n, 8)}?\n\nAssistant: {prose(-n, 8)}.\n\n" for n in range(3000)
+    )
     found = parsed(table, model, [None, None, "", " \n\n", "no marker at all", long_text])
-    assert [(found[text].turns, found[text].rendered) for text in (None, "", " \n\n")] == [([], "")] * 3
+    assert (
+        [(found[text].turns, found[text].rendered) for text in (None, "", " \n\n")]
+        == [([], "")] * 3
+    )
     assert [turn.text for turn in found["no marker at all"].turns] == ["no marker at all"]
     assert [turn.role for turn in found[long_text].turns] == ["user", "assistant"] * 3000
 
@@ -79,6 +107,10 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     start, steps, emissions = rng.normal(size=3), rng.normal(size=(3, 3)), rng.normal(size=(5, 3))
 
     def score(path: tuple[int, ...]) -> float:
-        return start[path[0]] + sum(steps[step] for step in pairwise(path)) + emissions[range(5), path].sum()
+        return (
+            start[path[0]]
+            + sum(steps[step] for step in pairwise(path))
+            + emissions[range(5), path].sum()
+        )
 
     assert tuple(viterbi(start, steps, emissions)) == max(product(range(3), repeat=5), key=score)

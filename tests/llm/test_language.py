@@ -21,26 +21,41 @@ def is_held_out(doc_id: int | None) -> bool:
 @pytest.fixture
 def model(table):
     rows = [(prose(n, 200, lang), lang) for n in range(5) for lang in ("xa", "xb")]
-    return train_language_model(table([*rows, ("123", "digits"), (None, "none"), ("kalo", None)], TEXTS))
+    return train_language_model(
+        table([*rows, ("123", "digits"), (None, "none"), ("kalo", None)], TEXTS)
+    )
 
 
 def test_held_out_documents_get_their_language(spark, corpus):
     docs = documents_of(corpus)
     rows = jobs.language_predictions(spark, corpus).collect()
-    expected = [(key, is_held_out(key), not any(map(str.isalpha, text or ""))) for key, text, *_ in docs]
+    expected = [
+        (key, is_held_out(key), not any(map(str.isalpha, text or ""))) for key, text, *_ in docs
+    ]
     assert_rows([(row.doc_id, row.held_out, row.lang_pred == "und") for row in rows], expected)
     assert all(0 <= row.score <= 1 for row in rows)
     predicted = {row.doc_id: row.lang_pred for row in rows}
-    tested = [predicted[key] == lang for key, text, lang, *_ in docs if is_held_out(key) and lang and len(text or "") > 99]
+    tested = [
+        predicted[key] == lang
+        for key, text, lang, *_ in docs
+        if is_held_out(key) and lang and len(text or "") > 99
+    ]
     assert sum(tested) >= 0.98 * len(tested)
 
 
 def test_proportions_of_a_mixture_are_recovered(table, model):
     shares = [0, 0.1, 0.3, 0.8, 1]
-    texts = [f"{prose(7, round(400 * share), 'xb')} {prose(8, round(400 * (1 - share)))}" for share in shares]
-    rows = identify_languages(table(list(zip(texts, shares)), "text string, share double"), model).collect()
+    texts = [
+        f"{prose(7, round(400 * share), 'xb')} {prose(8, round(400 * (1 - share)))}"
+        for share in shares
+    ]
+    rows = identify_languages(
+        table(list(zip(texts, shares)), "text string, share double"), model
+    ).collect()
     for row in rows:
-        wanted = {lang: share for lang, share in (("xb", row.share), ("xa", 1 - row.share)) if share}
+        wanted = {
+            lang: share for lang, share in (("xb", row.share), ("xa", 1 - row.share)) if share
+        }
         assert dict(row.languages) == pytest.approx(wanted, abs=0.02)
         assert row.lang_pred == row.languages[0].lang == max(wanted, key=wanted.get)
         assert row.score == pytest.approx(max(wanted.values()), abs=0.02)
@@ -48,13 +63,19 @@ def test_proportions_of_a_mixture_are_recovered(table, model):
 
 def test_the_penalty_keeps_a_stray_word_from_adding_a_language(table, model):
     docs = table([(prose(1, 300) + " schöpurz", None)], TEXTS)
-    assert [len(identify_languages(docs, model, penalty=p).first().languages) for p in (8, 0)] == [1, 2]
+    assert (
+        [len(identify_languages(docs, model, penalty=p).first().languages) for p in (8, 0)]
+        == [1, 2]
+    )
 
 
 def test_only_labelled_letters_teach_a_language(table, model):
     assert model.languages == ("xa", "xb")
     untrained = train_language_model(table([("kalo", None)], TEXTS))
-    assert_rows(identify_languages(table([("kalo", "xa")], TEXTS), untrained), [("kalo", "xa", "und", 0.0, [])])
+    assert_rows(
+        identify_languages(table([("kalo", "xa")], TEXTS), untrained),
+        [("kalo", "xa", "und", 0.0, [])],
+    )
 
 
 def test_ties_go_to_the_first_language(table):

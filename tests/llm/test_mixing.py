@@ -24,13 +24,17 @@ def reshared(budget: float, weights: dict, limits: dict) -> dict:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
         left = budget - sum(capped.values())
         shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        if not (over := {source: limits[source] for source in rest if shares[source] > limits[source]}):
+        if not (
+            over := {source: limits[source] for source in rest if shares[source] > limits[source]}
+        ):
             return shares | capped
         capped |= over
 
 
 def test_the_mix_meets_every_target(spark, corpus):
-    docs = [(doc_id, source, len(words_of(text))) for doc_id, text, _, source, _ in documents_of(corpus)]
+    docs = [
+        (doc_id, source, len(words_of(text))) for doc_id, text, _, source, _ in documents_of(corpus)
+    ]
     sizes, largest = Counter(), defaultdict(int)
     for (_, source, size), copies in Counter(docs).items():
         sizes[source] += size * copies
@@ -53,7 +57,12 @@ def test_overlapping_sources_share_documents_without_needless_repeats(table):
     memberships = [["a"]] * 100 + [["a", "b"], ["b", "a", "a"]] * 100 + [["c"], None, []] * 10
     schema = "doc_id int, sources array<string>, size int, key string"
     docs = table([(i, sources, 10, "mine") for i, sources in enumerate(memberships)], schema)
-    options = {"sources": "sources", "size": "size", "identity": ["doc_id"], "budget_share": 300 / 330}
+    options = {
+        "sources": "sources",
+        "size": "size",
+        "identity": ["doc_id"],
+        "budget_share": 300 / 330,
+    }
     plan = plan_mix(docs, {"a": 1, "b": 2}, **options)
 
     mix = plan.take(docs).collect()
@@ -65,7 +74,10 @@ def test_overlapping_sources_share_documents_without_needless_repeats(table):
 
 
 def test_the_choice_depends_on_the_seed_and_not_on_partitions(table):
-    docs = table([(i, "w " * (i % 7), "ab"[i % 2]) for i in range(300)], "doc_id int, text string, source string")
+    docs = table(
+        [(i, "w " * (i % 7), "ab"[i % 2]) for i in range(300)],
+        "doc_id int, text string, source string",
+    )
 
     def chosen(rows, seed):
         return sorted(plan_mix(rows, {"a": 1, "b": 4}, seed=seed).take(rows).collect())
@@ -74,11 +86,16 @@ def test_the_choice_depends_on_the_seed_and_not_on_partitions(table):
 
 
 def test_a_source_that_runs_out_passes_its_share_on():
-    targets = share_budget(100, {"a": 1, "b": 1, "c": 2, "d": 0}, {"a": 90, "b": 28, "c": 10, "d": 50})
+    targets = share_budget(
+        100, {"a": 1, "b": 1, "c": 2, "d": 0}, {"a": 90, "b": 28, "c": 10, "d": 50}
+    )
     assert targets == {"a": 62, "b": 28, "c": 10, "d": 0}
 
 
-@given(st.lists(st.integers(0, 2), min_size=3, max_size=3), st.lists(st.integers(0, 4), min_size=3, max_size=3))
+@given(
+    st.lists(st.integers(0, 2), min_size=3, max_size=3),
+    st.lists(st.integers(0, 4), min_size=3, max_size=3),
+)
 def test_routes_are_a_cheapest_maximum_flow(pattern_sizes, source_quotas):
     sizes, quotas = dict(zip(PATTERNS, pattern_sizes)), dict(zip("abc", source_quotas))
     arcs = [(pattern, source) for pattern in PATTERNS for source in pattern]

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablegraph.llm import jobs, tokenizing
-from tablegraph.llm.packing import PackingLimits, assemble_sequences, fill_bins, pack_examples, tokenizer_file
+from tablegraph.llm.packing import (
+    PackingLimits,
+    assemble_sequences,
+    fill_bins,
+    pack_examples,
+    tokenizer_file,
+)
 from tests.comparison import assert_rows
 from tests.llm.conftest import documents_of, prose
 

@@ -23,7 +23,9 @@ def statistics(text: str | None) -> tuple:
     seen = Counter(windows)
     repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    counts = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+    counts = (
+        len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    )
     return (*counts, len(words) < 50 or 2 * len(repeated) > len(words))
 
 
@@ -73,7 +75,11 @@ def test_perplexities_follow_the_definition(table, monkeypatch, order, entries):
     monkeypatch.setattr(kneser_ney, "_BLOCK_ENTRIES", 200)
     training = {"xa": [prose(1, 200), prose(2, 50), "", None], None: [prose(3, 90, "xb")] * 2}
     rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
-    unseen = [(0, text, lang) for text in ("kalo zzz é", prose(9, 20, "xb")) for lang in ("xa", None, "zz")]
+    unseen = [
+        (0, text, lang)
+        for text in ("kalo zzz é", prose(9, 20, "xb"))
+        for lang in ("xa", None, "zz")
+    ]
     model = train_ngram_model(table(rows, TEXTS), order=order)
 
     scored = model.score(table(rows + unseen, TEXTS), max_broadcast_entries=entries).collect()
@@ -111,6 +117,8 @@ def test_labelled_clean_documents_stay_and_junk_goes(spark):
 
 
 def test_an_output_replaces_a_column_of_its_name(table):
-    counted = with_text_statistics(table([("a b", "old", 1)], "text string, N_WORDS string, `a.b` int"))
+    counted = with_text_statistics(
+        table([("a b", "old", 1)], "text string, N_WORDS string, `a.b` int")
+    )
     assert counted.columns[:3] == ["text", "a.b", "n_words"]
     assert counted.first().n_words == 2

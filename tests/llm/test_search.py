@@ -18,7 +18,9 @@ def best_matches(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]
     expected = []
     for query_id, query in queries:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), key) for key, vector in rows if key != query_id
+            (-sum(a * b for a, b in zip(query, vector)), key)
+            for key, vector in rows
+            if key != query_id
         )
         expected += [(query_id, rank, key, -loss) for rank, (loss, key) in enumerate(scored[:k], 1)]
     return expected
@@ -37,12 +39,17 @@ def test_pruning_loses_nothing_at_any_magnitude(table, magnitude):
     def vector(length: int = 30) -> list[int]:
         return [rng.randint(-magnitude, magnitude) // (1 + at // 8) for at in range(length)]
 
-    rows = [(key, vector()) for key in range(900)] + [(key, vector(key % 40)) for key in range(900, 960)]
+    rows = (
+        [(key, vector()) for key in range(900)]
+        + [(key, vector(key % 40)) for key in range(900, 960)]
+    )
     rows += [(key, rows[0][1]) for key in range(1000, 1300)] + [rows[20], (2000, [0] * 30)]
     queries = list({key: values for key, values in rows if key % 20 == 0}.items())
     unusable = [(None, vector()), (3000, None), (3020, [1, None]), (3040, [2**62])]
     vectors = table([(*row, "mine", "mine") for row in rows + unusable], VECTORS)
-    found = top_k_search(vectors, vectors.where("vec_id % 20 = 0"), 5, block_rows=200, query_rows=30)
+    found = top_k_search(
+        vectors, vectors.where("vec_id % 20 = 0"), 5, block_rows=200, query_rows=30
+    )
     assert_rows(found, best_matches(rows, queries, 5))
 
 
@@ -53,7 +60,13 @@ def test_pruning_loses_nothing_at_any_magnitude(table, magnitude):
         ([(0, [1.0])], []),
         ([(1, [1.0]), (2, [1.0])], []),
         (
-            [(0, [0.5, -0.001]), (3, [1.0, 1.0]), (4, []), (5, [float("nan"), 1.0]), (20, [float("inf")])],
+            [
+                (0, [0.5, -0.001]),
+                (3, [1.0, 1.0]),
+                (4, []),
+                (5, [float("nan"), 1.0]),
+                (20, [float("inf")]),
+            ],
             [(0, 1, 3, 32 * 64 - 64), (0, 2, 4, 0)],
         ),
     ],

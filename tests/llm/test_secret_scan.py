@@ -13,7 +13,9 @@ from tests.comparison import assert_rows
 from tests.llm.conftest import documents_of, prose, write_documents
 
 # All credentials here are made up for the tests.
-ACCESS, HEX, OPAQUE, SAMPLE = "AKIA" + "Q7" * 8, "0a1b" * 10, "x9Kq2LmZ7pW4vB8nR1tY", "k3Jd8Hs2Lq9Zx7Vb5Nm1"
+ACCESS, HEX, OPAQUE, SAMPLE = (
+    "AKIA" + "Q7" * 8, "0a1b" * 10, "x9Kq2LmZ7pW4vB8nR1tY", "k3Jd8Hs2Lq9Zx7Vb5Nm1"
+)
 TRICKY = [
     f"é😀 Token: '{HEX}' and {ACCESS}, API_KEY={ACCESS}",
     'password = short passwd":"long-enough" ſecret=12345678 toKen  =  token=12345678',
@@ -26,7 +28,11 @@ OWNED = "doc_id int, text string, source string"
 
 
 def report(text: str | None) -> tuple:
-    kinds = [("assign", ASSIGN, re.I, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 0, 16), ("hex", "[0-9a-f]+", 0, 0, 32)]
+    kinds = [
+        ("assign", ASSIGN, re.I, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 0, 16),
+        ("hex", "[0-9a-f]+", 0, 0, 32),
+    ]
     spans = sorted(
         (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, flags, group, shortest) in enumerate(kinds)
@@ -40,7 +46,9 @@ def report(text: str | None) -> tuple:
 
 def check_report(spark, data_dir: str) -> None:
     rows = jobs.secret_report(spark, data_dir).collect()
-    assert_rows([row[:5] for row in rows], [(doc[0], *report(doc[1])) for doc in documents_of(data_dir)])
+    assert_rows(
+        [row[:5] for row in rows], [(doc[0], *report(doc[1])) for doc in documents_of(data_dir)]
+    )
     for row in rows:
         known = ",".join(span for span in row.spans.split(",") if not span.startswith("opaque"))
         assert sha256(known.encode()).hexdigest() == row.base_sha256
@@ -57,10 +65,15 @@ def test_known_forms_in_tricky_and_repeated_rows(spark, tmp_path, either_size):
 
 def test_ownership_separates_examples_from_live_keys(table):
     manuals = [(n, f"manual {n}: token={HEX} or {SAMPLE}", f"owner{n % 3}") for n in range(6)]
-    own = [(10 + n, f"file {n} uses {OPAQUE} in getUserAccountSettings2", "owner0") for n in range(6)]
+    own = [
+        (10 + n, f"file {n} uses {OPAQUE} in getUserAccountSettings2", "owner0") for n in range(6)
+    ]
     mirrors = [(20 + n, f"leaked {ACCESS}", f"owner{n}") for n in range(6)]
     rows = find_secrets(table(manuals + own + mirrors, OWNED)).collect()
-    found = {row.doc_id: [(s.kind, s.verdict, s.n_owners, s.n_repositories) for s in row.secrets] for row in rows}
+    found = {
+        row.doc_id: [(s.kind, s.verdict, s.n_owners, s.n_repositories) for s in row.secrets]
+        for row in rows
+    }
     assert found[0] == [("assign", "example", 3, 6), ("hex", "example", 3, 6)]
     assert found[10] == [("opaque", "live", 1, 6)]
     assert found[20] == [("access", "live", 6, 1)]

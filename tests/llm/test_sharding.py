@@ -25,7 +25,9 @@ def loads_of(rows) -> list[int]:
 def test_every_row_has_one_place(spark, corpus):
     rows = jobs.shard_assignment(spark, corpus).collect()
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in documents_of(corpus)]
-    assert_rows([row[:4] for row in rows], [(key, len(b) + 16, zlib.crc32(b), "bytes") for key, b in texts])
+    assert_rows(
+        [row[:4] for row in rows], [(key, len(b) + 16, zlib.crc32(b), "bytes") for key, b in texts]
+    )
     slots = defaultdict(list)
     for row in rows:
         slots[row.shard].append(row.slot)
@@ -61,15 +63,24 @@ def test_the_map_is_kept_and_then_edited(spark, tmp_path):
         assert len(loads_of(after)) == n_shards
         assert max(loads_of(after)) <= 1.02 * min(loads_of(after))
         moved = {row.doc_id for row in moved_records(records, old, new).collect()}
-        assert moved == {a.doc_id for a, b in zip(sorted(before), sorted(after)) if a.shard != b.shard}
+        assert moved == {
+            a.doc_id for a, b in zip(sorted(before), sorted(after)) if a.shard != b.shard
+        }
         share = abs(n_shards - old.n_shards) / max(n_shards, old.n_shards)
-        assert sum(row.size for row in after if row.doc_id in moved) <= 1.1 * share * sum(loads_of(after))
+        assert (
+            sum(row.size for row in after if row.doc_id in moved)
+            <= 1.1 * share * sum(loads_of(after))
+        )
     with pytest.raises(PlanError):
         assign_shards(records, 7, folder, size="size", n_slots=1024)
 
 
 def test_shards_are_written_whole(spark, table, tmp_path):
-    records = table([(n or None, n - 2 if n % 5 else None) for n in range(50)], "doc_id int, size int")
+    records = table(
+        [(n or None, n - 2 if n % 5 else None) for n in range(50)], "doc_id int, size int"
+    )
     assigned = assign_shards(records, 3, StoragePath(spark, str(tmp_path / "map")), size="size")
     write_shards(assigned, str(tmp_path / "shards"))
-    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns), assigned.collect())
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns), assigned.collect()
+    )

@@ -34,7 +34,9 @@ def groups_of(nodes, edges) -> dict:
 
 def near_groups(values, distance: int = 4) -> dict:
     values = set(values)
-    return groups_of(values, ((a, b) for a in values for b in values if (a ^ b).bit_count() <= distance))
+    return groups_of(
+        values, ((a, b) for a in values for b in values if (a ^ b).bit_count() <= distance)
+    )
 
 
 def smallest_ids(docs: list[tuple]) -> list[tuple]:
@@ -44,7 +46,10 @@ def smallest_ids(docs: list[tuple]) -> list[tuple]:
     for (doc_id, *_), value in zip(docs, prints):
         if doc_id is not None:
             smallest[groups[value]] = min(doc_id, smallest.get(groups[value], doc_id))
-    return [(doc[0], value, smallest.get(groups[value]), groups[value]) for doc, value in zip(docs, prints)]
+    return [
+        (doc[0], value, smallest.get(groups[value]), groups[value])
+        for doc, value in zip(docs, prints)
+    ]
 
 
 def test_components_are_those_of_all_pairs(spark, corpus):

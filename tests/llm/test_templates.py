@@ -27,7 +27,9 @@ def article_of(source: str | None) -> str:
 
 def unmarked_page(number: int) -> tuple[str, str]:
     """A made-up page whose class names say nothing, and its article."""
-    title, *paragraphs = prose(number, 4), *(prose(9 * number + n, 40) for n in range(1 + number % 3))
+    title, *paragraphs = prose(number, 4), *(
+        prose(9 * number + n, 40) for n in range(1 + number % 3)
+    )
     source = (
         f"<div class=a><ul><li><a href=/>Home</a><li><a href=/x>{prose(number, 2)}</a></ul></div>"
         f"<div class=b><p>{prose(0, 300, 'xb')}</div>"
@@ -40,21 +42,27 @@ def unmarked_page(number: int) -> tuple[str, str]:
 def texts_of(table, pages: list[tuple]) -> dict:
     rows = [(key, url, source, "mine", "mine", "old") for key, (url, source) in enumerate(pages)]
     extracted = extract_main_text(table(rows, PAGES)).collect()
-    assert len(extracted) == len(rows) and all(row.host == row.template == "mine" for row in extracted)
+    assert len(extracted) == len(rows) and all(
+        row.host == row.template == "mine" for row in extracted
+    )
     return {row.page_id: row.text for row in extracted}
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_articles_of_the_given_pages(spark, name):
     pages = sql_rows(data_folder(name), "SELECT page_id, url, html FROM pages")
-    expected = [(key, url, text, len(text)) for key, url, source in pages for text in [article_of(source)]]
+    expected = [
+        (key, url, text, len(text)) for key, url, source in pages for text in [article_of(source)]
+    ]
     assert_rows(jobs.page_texts(spark, data_folder(name)), expected)
 
 
 def test_the_template_tells_the_article_from_unmarked_surroundings(table, either_size):
     pages = [unmarked_page(number) for number in range(1, 13)]
     pages += [pages[0]] * 30
-    found = texts_of(table, [("https://Site.example/x", source) for source, _ in pages] + [(None, pages[0][0])])
+    found = texts_of(
+        table, [("https://Site.example/x", source) for source, _ in pages] + [(None, pages[0][0])]
+    )
     assert [found[key] for key in range(len(pages))] == [article for _, article in pages]
     assert "Tell a friend" in found[len(pages)] or "ö" in found[len(pages)]
 
@@ -62,8 +70,12 @@ def test_the_template_tells_the_article_from_unmarked_surroundings(table, either
 def test_a_class_whose_order_varies_is_not_template(table):
     def page(number: int, swapped: bool) -> tuple:
         parts = ["<div class=x>Always</div>", "<div class=y>Here</div>"]
-        source = "".join(parts[::-1] if swapped else parts) + f"<p>{prose(number, 30)}" * (1 + number)
-        return (number, f"//{'moving' if number >= 4 else 'still'}.example", source, None, None, None)
+        source = (
+            "".join(parts[::-1] if swapped else parts) + f"<p>{prose(number, 30)}" * (1 + number)
+        )
+        return (
+            number, f"//{'moving' if number >= 4 else 'still'}.example", source, None, None, None
+        )
 
     templates = deduce_templates(table([page(n, n == 7) for n in range(8)], PAGES)).collect()
     fixed = {row.host: len(json.loads(row.template)["fixed"]) for row in templates}
@@ -76,7 +88,8 @@ def test_single_and_awkward_pages(table):
         None: "",
         "": "",
         "just 1 < 2 &amp; text": "just 1 < 2 & text",
-        "<p>a<b>b</b>\n c<br>d<p title='x>y'>e&#233;&nbsp;f<!-- <p>no --><script>'</p>'</script>": "ab c\nd\neé f",
+        "<p>a<b>b</b>\n c<br>d<p title='x>y'>e&#233;&nbsp;f"
+        "<!-- <p>no --><script>'</p>'</script>": "ab c\nd\neé f",
         "<header>Site</header><main class='has-sidebar'><article><header><h1>Title</h1></header>"
         "<ul><li>one<li><a href=x>two</a></ul><div class='adSlot'>Buy</div><form>Name</form>"
         "<section id=comments><article>Nice</article></section></article><aside>More</aside></main>"
