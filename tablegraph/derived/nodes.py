@@ -84,7 +84,8 @@ def location_node_features(
         .join(types, "location_id", "left")
         .fillna(0, ["n_cases", "n_arrests", "n_types"])
     )
-    spec = replace(crime.LOCATION, properties=(*crime.LOCATION.properties, *LOCATION_FIGURES))
+    properties = (*crime.LOCATION.properties, *LOCATION_FIGURES)
+    spec = replace(crime.LOCATION, properties=properties, distinct=True)
     return export_table(spec, enriched, output).select("location_id", *LOCATION_FIGURES)
 
 
@@ -106,7 +107,7 @@ def merged_person_nodes(spark: SparkSession, data_dir: str, output: str | None =
         F.min("name").alias("name"), F.lit(False).alias("placeholder")
     )
     persons = sources.join(staff, "person_id", "left").fillna(True, "placeholder")
-    spec = replace(people.PERSON, properties=("name", "placeholder", "sources"))
+    spec = replace(people.PERSON, properties=("name", "placeholder", "sources"), distinct=True)
     return export_table(spec, persons, output)
 
 

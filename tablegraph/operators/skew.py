@@ -13,7 +13,9 @@ from tablegraph.functions.columns import quoted
 from tablegraph.session import shuffle_partitions
 from tablegraph.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES, TASK_ROWS
 
-MAX_HOT_KEYS = 1_000
+# With this many of the most frequent keys spread, any other has a sixteenth of a task's rows at
+# most.
+_KEYS_PER_PARTITION = 16
 
 # The sample is sized so that a key at the threshold shows up about this often.
 _SIGHTINGS = 500
@@ -67,8 +69,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns for values too frequent for one task.
 
-    At most ``MAX_HOT_KEYS`` hashes leave the cluster. Results never depend on what is found:
-    a key that is missed only takes the ordinary path.
+    A key is hot if it is frequent both in rows and as a share of a task, so the number of hashes
+    that leave the cluster follows the shuffle's width. Results never depend on what is found.
     """
     if is_small(rows):
         return HotKeys()
@@ -82,7 +84,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(_KEYS_PER_PARTITION * shuffle_partitions(spark))
     )
     heaviest = frequent[0]["count"] / fraction if frequent else 0
     return HotKeys(tuple(row["hash"] for row in frequent), partitions_for(spark, heaviest))

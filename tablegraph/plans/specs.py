@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +41,8 @@ class NodeSpec:
     label: str
     key: str
     properties: tuple[str, ...] = ()
+    # The caller vouches that the source has each key once, which spares a shuffle.
+    distinct: bool = field(default=False, compare=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "properties", tuple(self.properties))
@@ -67,7 +69,8 @@ class NodeSpec:
 
     def table(self, source: DataFrame) -> DataFrame:
         """The node table. Where rows share a key, the smallest whole row is kept."""
-        return smallest_per_key(self.project(source), self.key)
+        rows = self.project(source)
+        return rows if self.distinct else smallest_per_key(rows, self.key)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.errors import PlanError
 from tablegraph.functions.columns import column, quoted
 from tablegraph.functions.keys import fingerprint
 from tablegraph.importset.dialect import encode
@@ -16,7 +15,7 @@ from tablegraph.operators.joins import lookup
 from tablegraph.plans.specs import END, START, Graph, NodeSpec
 
 # Each compared column takes one bit of a bigint.
-MAX_COMPARED_COLUMNS = 63
+_WORD_BITS = 63
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -85,35 +84,36 @@ def containment(referring: Mapping[str, DataFrame], keys: Mapping[str, DataFrame
     counted.
     """
     columns = {**referring, **keys}
-    if len(columns) > MAX_COMPARED_COLUMNS:
-        raise PlanError(f"at most {MAX_COMPARED_COLUMNS} columns can be compared at a time")
-    bits = {name: 1 << index for index, name in enumerate(columns)}
+    places = {name: divmod(index, _WORD_BITS) for index, name in enumerate(columns)}
+    words = [f"bits{word}" for word in range(len(columns) // _WORD_BITS + 1)]
     types = {rows.dtypes[0][1] for rows in columns.values()}
     value_type = types.pop() if len(types) == 1 else "string"
+
+    def marked(name: str) -> DataFrame:
+        word, bit = places[name]
+        bits = (f"{(index == word) << bit}L AS {text}" for index, text in enumerate(words))
+        return columns[name].toDF("value").selectExpr(f"CAST(value AS {value_type})", *bits)
+
     patterns = (
-        union_all(
-            rows.toDF("value").select(
-                F.col("value").cast(value_type), F.lit(bits[name]).cast("bigint").alias("bits")
-            )
-            for name, rows in columns.items()
-        )
+        union_all(map(marked, columns))
         .where("value IS NOT NULL")
         .groupBy("value")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy("bits")
+        .agg(*(F.bit_or(word).alias(word) for word in words))
+        .groupBy(*words)
         .count()
     )
 
-    def values_in(mask: int) -> str:
-        return f"coalesce(sum(if((bits & {mask}L) = {mask}L, count, 0)), 0)"
+    def values_in(*names: str) -> str:
+        held = " AND ".join("bit_get(bits{}, {}) = 1".format(*places[name]) for name in names)
+        return f"coalesce(sum(if({held}, count, 0)), 0)"
 
     pairs = [
         F.struct(
             F.lit(source).alias("from_column"),
             F.lit(target).alias("to_column"),
-            F.expr(f"{values_in(bits[source])} AS n_values"),
-            F.expr(f"{values_in(bits[target])} AS n_keys"),
-            F.expr(f"{values_in(bits[source] | bits[target])} AS n_shared"),
+            F.expr(f"{values_in(source)} AS n_values"),
+            F.expr(f"{values_in(target)} AS n_keys"),
+            F.expr(f"{values_in(source, target)} AS n_shared"),
         )
         for source in referring
         for target in keys

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Any
+from functools import cached_property, wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ from tablegraph.errors import PlanError
 from tablegraph.functions.columns import quoted
 from tablegraph.storage import StoragePath, TemporaryFolder
 
+Arguments = ParamSpec("Arguments")
+
+# Given as a job's output, this asks for a new folder in the shared folder.
+SCRATCH = "scratch:"
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -43,13 +48,20 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 def output_folder(spark: SparkSession, output: str | None = None) -> StoragePath:
     """``output`` if it is given, otherwise a new folder in the shared folder that is kept."""
-    if output is None:
+    if output in (None, SCRATCH):
         return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
     if not str(output).strip():
         raise PlanError("the output folder must not be empty")
     return StoragePath(spark, output)
 
 
+def required_output(spark: SparkSession, output: str) -> StoragePath:
+    """Like :func:`output_folder`, for jobs whose files are the point: ``None`` is an error."""
+    if output is None:
+        raise PlanError("an output root is required")
+    return output_folder(spark, output)
+
+
 class MeasuredWrite:
     """A write of ``columns`` (by default all) that counts and aggregates rows as they pass."""
 
@@ -87,9 +99,7 @@ def save(rows: DataFrame, **aggregates: Column) -> Saved:
     The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
+    folder = _scoped_folder(spark)
     write = MeasuredWrite(rows, **aggregates)
     write.writer.parquet(str(folder))
     folder.remove_at_exit()
@@ -98,6 +108,14 @@ def save(rows: DataFrame, **aggregates: Column) -> Saved:
     return Saved(stored, figures["rows"], figures, folder)
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that lasts as long as a saved table would."""
+    folder = _scoped_folder(spark)
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the tables saved inside the block when it ends, as a long-running stream must."""
@@ -111,6 +129,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job save its result and free every other table that it saved on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, job(*args, **kwargs))
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once, for a result that several later steps read."""
     return save(rows).rows
@@ -127,3 +157,10 @@ def write_table(rows: DataFrame, folder: StoragePath) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of any earlier one, and return it as stored."""
     rows.write.mode("overwrite").parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.escaped)
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder

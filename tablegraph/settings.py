@@ -28,6 +28,9 @@ HOT_KEY_ROWS = Setting("spark.tablegraph.hotKeyRows", 50_000)
 # A many-to-many join matches at most about this many rows of each side in one piece.
 TILE_ROWS = Setting("spark.tablegraph.tileRows", 1_000)
 
+# The pairs among a node's neighbours are listed only if it has at most this many.
+HUB_DEGREE = Setting("spark.tablegraph.hubDegree", 256)
+
 # The number of rows to give a task where the library sizes a stage itself.
 TASK_ROWS = Setting("spark.tablegraph.taskRows", 4_000_000)
 

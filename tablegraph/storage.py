@@ -24,6 +24,8 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str | StoragePath):
         self.spark = spark
         self._location = str(location)
+        # The file system once it has been looked up, which is slow, shared with all paths below.
+        self._connections: list = getattr(location, "_connections", [])
 
     def __str__(self) -> str:
         return self._location
@@ -33,7 +35,9 @@ class StoragePath:
 
     def __truediv__(self, name: str) -> StoragePath:
         separator = "" if self._location.endswith("/") else "/"
-        return StoragePath(self.spark, f"{self._location}{separator}{name}")
+        child = StoragePath(self.spark, f"{self._location}{separator}{name}")
+        child._connections = self._connections
+        return child
 
     @property
     def name(self) -> str:
@@ -48,6 +52,12 @@ class StoragePath:
         """The location as Spark's readers need it, since they treat every path as a pattern."""
         return _GLOB_CHARACTERS.sub(r"\\\1", self._location)
 
+    @property
+    def absolute(self) -> StoragePath:
+        """The same place from any working directory: a full local path, or a URI."""
+        qualified = self._file_system.makeQualified(self._path).toString()
+        return StoragePath(self.spark, qualified.removeprefix("file:"))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -117,6 +127,11 @@ class StoragePath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def copy_to(self, target: StoragePath) -> None:
+        source, settings = self._file_system, self._file_system.getConf()
+        files = self._java("org.apache.hadoop.fs.FileUtil")
+        files.copy(source, self._path, target._file_system, target._path, False, settings)
+
     def move_to(self, target: StoragePath) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
@@ -125,9 +140,12 @@ class StoragePath:
     def _path(self):
         return self._hadoop_path(self._location)
 
-    @cached_property
+    @property
     def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not self._connections:
+            settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+            self._connections.append(self._path.getFileSystem(settings))
+        return self._connections[0]
 
     def _hadoop_path(self, location: str):
         return self._java("org.apache.hadoop.fs.Path")(location)

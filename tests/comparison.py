@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if not folder.is_dir():
         pytest.skip(f"{folder} does not exist")
