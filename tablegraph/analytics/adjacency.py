@@ -7,27 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.operators.joins import lookup
+from tablegraph.operators.joins import lookup, narrow_to
 from tablegraph.operators.skew import find_hot_keys, fits_broadcast, partitions_for
-from tablegraph.scratch import Saved, save
+from tablegraph.scratch import Saved, read_together, save
 
 # Steps are planned and run in blocks of this many, with the state saved after each block.
 STEPS_PER_SAVE = 5
 
 _OWN_LANE = -1
 
+# A search that is still going after this many steps drops settled edges, and again at twice that.
+_FIRST_PRUNING = 8
+
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``id`` and ``degree`` of every node with an outgoing edge."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
-def with_node_values(edges: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
+def with_node_values(
+    edges: DataFrame, nodes: DataFrame, *ends: str, how: str = "inner"
+) -> DataFrame:
     """Add the columns of ``nodes`` for the given ``ends`` of each edge, as ``<end>_<column>``."""
     joined = edges
     for end in ends:
         renamed = nodes.toDF(*(end if name == "id" else f"{end}_{name}" for name in nodes.columns))
-        joined = lookup(joined, renamed, end, like=edges)
+        joined = lookup(joined, renamed, end, how, like=edges)
     return joined
 
 
@@ -41,26 +46,36 @@ class Adjacency:
     """Edges that are computed, split and partitioned once, so that each step moves only values.
 
     A hub's edges are dealt out over lanes and its value is copied to each lane, so that no task
-    handles all of them. Use it in a ``with`` block, and save results before leaving that.
+    handles all of them. Use it in a ``with`` block, and save results before leaving that, since
+    the edges are then freed.
     """
 
-    def __init__(self, edges: DataFrame):
-        saved = save(edges)
-        self.edges = saved.rows
-        self.n_edges = saved.count
-        self._hubs = find_hot_keys(self.edges, ["src"])
-        lane = F.pmod(F.hash("dst"), self._hubs.last_lane(["src"]) + 1) if self._hubs else F.lit(0)
-        self._lanes = self.edges.withColumn("_lane", lane).withColumnRenamed("src", "id")
-        if not fits_broadcast(self._lanes):
-            width = partitions_for(edges.sparkSession, self.n_edges)
-            self._lanes = self._lanes.repartition(width, "id", "_lane")
-            self._lanes = self._lanes.sortWithinPartitions("id", "_lane").persist()
+    def __init__(self, edges: DataFrame | Saved):
+        self._prepare(edges if isinstance(edges, Saved) else save(edges))
 
     def __enter__(self) -> Adjacency:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._lanes.unpersist()
+        self._saved.discard()
+
+    def drop_edges_into(self, nodes: DataFrame) -> None:
+        """Take the edges that lead to these distinct ``id`` values out of all later steps."""
+        remaining = save(lookup(self.edges, nodes.toDF("dst"), "dst", "left_anti"))
+        self.__exit__()
+        self._prepare(remaining)
+
+    def send(self, frontier: DataFrame) -> DataFrame:
+        """Deliver each row of ``frontier`` to every successor, as ``id``, with the edge's columns.
+
+        This is an inner join, so a small frontier is broadcast and no other node is touched.
+        """
+        if self._hubs:
+            frontier = frontier.withColumn("_lane", F.explode(self._lanes_of(F.lit(0), "true")))
+        return (
+            frontier.join(self._lanes, self._keys).drop(*self._keys).withColumnRenamed("dst", "id")
+        )
 
     def spread(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Deliver each row of ``state`` to its own node and, if ``active``, to every successor.
@@ -69,13 +84,17 @@ class Adjacency:
         ``own`` marks the copy that stayed. Other copies also have their edge's columns. Since
         ``state`` is read only once, steps can be chained without the plan doubling each time.
         """
-        last_lane = self._hubs.last_lane(["id"]) if self._hubs else F.lit(0)
-        lanes = F.sequence(F.lit(_OWN_LANE), F.when(F.expr(active), last_lane).otherwise(_OWN_LANE))
+        copies = state.select(
+            "*", F.explode(self._lanes_of(F.lit(_OWN_LANE), active)).alias("_lane")
+        )
+        edges = self._lanes.withColumnsRenamed({"id": "_from", "_lane": "_from_lane"})
+        # Without hubs the key is the id alone, by which the last step has partitioned the state.
+        same_lane = "_lane = _from_lane" if self._hubs else f"_lane != {_OWN_LANE}"
         own = f"_lane = {_OWN_LANE}"
         return (
-            state.select("*", F.explode(lanes).alias("_lane"))
-            .join(self._lanes, ["id", "_lane"], "left")
+            copies.join(edges, F.expr(f"id = _from AND {same_lane}"), "left")
             .where(f"{own} OR dst IS NOT NULL")
+            .drop("_from", "_from_lane")
             .selectExpr(
                 "coalesce(dst, id) AS id",
                 "id AS sender",
@@ -84,6 +103,23 @@ class Adjacency:
             )
         )
 
+    def _prepare(self, saved: Saved) -> None:
+        self._saved, self.edges, self.n_edges = saved, saved.rows, saved.count
+        self._hubs = find_hot_keys(self.edges, ["src"])
+        self._keys = ["id", "_lane"] if self._hubs else ["id"]
+        self._lanes = self.edges.withColumnRenamed("src", "id")
+        if self._hubs:
+            lane = F.pmod(F.hash("dst"), self._hubs.last_lane(["id"]) + 1)
+            self._lanes = self._lanes.withColumn("_lane", lane)
+        if not fits_broadcast(self._lanes):
+            width = partitions_for(self.edges.sparkSession, self.n_edges)
+            self._lanes = self._lanes.repartition(width, *self._keys)
+            self._lanes = self._lanes.sortWithinPartitions(*self._keys).persist()
+
+    def _lanes_of(self, first: Column, active: str) -> Column:
+        last = self._hubs.last_lane(["id"]) if self._hubs else F.lit(0)
+        return F.sequence(first, F.when(F.expr(active), last).otherwise(first))
+
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -116,3 +152,32 @@ def converge(state: DataFrame, step: Step) -> DataFrame:
         if not saved.figures["changed"]:
             return saved.rows.drop("changed")
         previous, state = saved, saved.rows
+
+
+def settle(graph: Adjacency, start: DataFrame, offer: Column) -> DataFrame:
+    """``id`` and the least ``best`` value that reaches it from those of ``start``, at any depth.
+
+    ``offer`` is what a node's ``best`` becomes along an edge, and is never less. Only nodes that
+    have just improved send, and a step writes only its improvements. A node at or below all that
+    is still on its way cannot improve, so a long search drops the edges into such nodes.
+    """
+    found = [save(start, least=F.min("best"))]
+    next_pruning = _FIRST_PRUNING
+    while found[-1].count:
+        known = read_together(found)
+        if len(found) == next_pruning:
+            least = F.struct(
+                *(F.lit(v).alias(k) for k, v in found[-1].figures["least"].asDict().items())
+            )
+            graph.drop_edges_into(known.where(F.col("best") <= least).select("id").distinct())
+            next_pruning *= 2
+        offers = graph.send(found[-1].rows).groupBy("id").agg(F.min(offer).alias("best"))
+        held = None if fits_broadcast(known) else save(offers)
+        if held:
+            offers, known = held.rows, narrow_to(known, held.rows, "id")
+        no_better = F.expr("id = known_id AND known_best <= best")
+        improved = offers.join(known.toDF("known_id", "known_best"), no_better, "left_anti")
+        found.append(save(improved, least=F.min("best")))
+        if held:
+            held.discard()
+    return read_together(found).groupBy("id").agg(F.min("best").alias("best"))

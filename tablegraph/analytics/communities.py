@@ -22,12 +22,6 @@ from tablegraph.scratch import Saved, materialize, save
 
 log = logging.getLogger(__name__)
 
-# Further sweeps and further levels have to promise this much more modularity.
-_MIN_GAIN = 0.002
-
-# After this many sweeps, the next level gains more for the same work.
-_MAX_SWEEPS = 10
-
 # The share of nodes that may move in one sweep. If all could, neighbours would swap for ever.
 _MOVING_PERCENT = 70
 
@@ -50,7 +44,9 @@ def label_propagation(graph: Adjacency, iterations: int = 10) -> DataFrame:
     )
 
 
-def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.002
+) -> DataFrame:
     """A hierarchy of communities: one row per ``id`` and ``level``, from 1 for the finest.
 
     ``edges`` has every pair once in each direction, with a positive ``weight``. Rows give the
@@ -59,19 +55,21 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
 
     Nodes move to the neighbouring community that gains the most modularity, then communities are
     merged into single nodes and the same is done again (Blondel et al., "Fast unfolding of
-    communities in large networks", 2008), here with many nodes moving at once.
+    communities in large networks", 2008), here with many nodes moving at once. Sweeps and levels
+    go on for as long as they gain ``tolerance`` in modularity.
     """
     current = _Level.of(edges)
     levels: list[DataFrame] = []
     members, best = None, None
     while True:
-        communities = _move_nodes(current, resolution, seed=len(levels))
+        communities = _move_nodes(current, resolution, tolerance, seed=len(levels))
         merged = with_node_values(current.edges.rows, communities, "src", "dst").groupBy(
             F.col("src_community").alias("src"), F.col("dst_community").alias("dst")
         )
-        current = _Level.of(merged.agg(F.sum("weight").alias("weight")))
+        finer, current = current, _Level.of(merged.agg(F.sum("weight").alias("weight")))
+        finer.edges.discard()
         quality = current.modularity(resolution)
-        if best is not None and quality < best + _MIN_GAIN:
+        if best is not None and quality < best + tolerance:
             break
         if members is not None:
             parents = communities.toDF("community", "parent")
@@ -118,21 +116,27 @@ class _Level:
         return self.edges.figures["inside"] / total - resolution * expected
 
 
-def _move_nodes(level: _Level, resolution: float, seed: int) -> DataFrame:
+def _move_nodes(level: _Level, resolution: float, tolerance: float, seed: int) -> DataFrame:
     """``id`` and ``community`` after sweeps of local moves, from one community per node."""
     edges, strengths = level.edges.rows, level.strengths.rows
     total = level.edges.figures["total"] or 1.0
     state = strengths.selectExpr("id", "strength", "id AS community", "0 AS sweep")
     with Adjacency(with_node_values(edges, strengths, "dst").where("src != dst")) as graph:
         previous = None
-        for _ in range(0, _MAX_SWEEPS, 2):
+        while True:
             # Hot communities are sought in the saved state, which does not repeat a sweep.
             sweep = partial(_sweep, graph, resolution / total, seed, state)
-            saved = advance(state, sweep, 2, gain=F.expr("coalesce(sum(gain), 0D)"))
+            sums = {
+                name: F.expr(f"coalesce(sum({name}), 0D) / {total}D") for name in ("gain", "worth")
+            }
+            saved = advance(state, sweep, 2, **sums)
+            # Moves made at once can undo each other, so what they achieved counts as well as what
+            # is on offer. Modularity is the nodes' worth at home plus a constant.
+            achieved = saved.figures["worth"] - previous.figures["worth"] if previous else tolerance
             if previous:
                 previous.discard()
             previous, state = saved, saved.rows
-            if 2 * saved.figures["gain"] / total < _MIN_GAIN:
+            if min(2 * saved.figures["gain"], achieved) < tolerance:
                 break
     return state.select("id", "community")
 
@@ -160,6 +164,7 @@ def _sweep(
         .agg(
             F.expr(f"max(struct({worth} AS worth, home, community)).community AS best"),
             F.expr(f"max({worth}) - max(if(home, {worth}, NULL)) AS gain"),
+            F.expr(f"max(if(home, {worth}, NULL)) AS worth"),
             F.expr("max(if(home, community, NULL)) AS community"),
             F.expr("max(strength) AS strength"),
             F.expr("max(sweep) AS sweep"),
@@ -170,5 +175,6 @@ def _sweep(
             f"if({may_move}, best, community) AS community",
             "sweep + 1 AS sweep",
             "gain",
+            "worth",
         )
     )

@@ -15,10 +15,11 @@ from tablegraph.analytics.adjacency import (
     with_group_totals,
     with_node_values,
 )
+from tablegraph.analytics.chains import skip_chains
 from tablegraph.operators.edges import undirected_edges
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import materialize
+from tablegraph.scratch import materialize, save
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -32,17 +33,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     labellings: list[DataFrame] = []
-    remaining = undirected_edges(edges, "src", "dst")
-    while True:
+    remaining = save(undirected_edges(edges, "src", "dst"))
+    while remaining.count:
         with Adjacency(remaining) as graph:
-            if not graph.n_edges:
-                break
             start = graph.edges.selectExpr("src AS id", "src AS label").distinct()
             step = partial(_take_best_label, graph, len(labellings))
             labellings.append(repeat(start, step, STEPS_PER_SAVE))
-        merged = with_node_values(graph.edges, labellings[-1], "src", "dst")
-        remaining = merged.selectExpr("src_label AS src", "dst_label AS dst")
-        remaining = remaining.where("src != dst").distinct()
+            merged = with_node_values(graph.edges, labellings[-1], "src", "dst")
+            between = merged.selectExpr("src_label AS src", "dst_label AS dst").where("src != dst")
+            remaining = save(between.distinct())
+    remaining.discard()
 
     # Working back from the smallest graph means that the full list of nodes is joined only once.
     members = nodes.toDF("id").dropna().distinct().withColumn("label", F.col("id"))
@@ -59,32 +59,56 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """``id``, ``component_id`` and ``component_size`` of the groups that reach each other.
 
+    Chains are contracted to single edges first. A chain's nodes belong to a component if both of
+    its ends do, and a ring is a component of its own.
+    """
+    edges = materialize(edges)
+    ways = materialize(skip_chains(edges.withColumn("weight", F.lit(1))))
+    labels = _cycle_labels(ways.where("NOT inner AND src != dst").select("src", "dst").distinct())
+
+    # Shortcuts tell an inner node where its chain starts, and those of the reverse where it ends.
+    reverse = edges.selectExpr("dst AS src", "src AS dst", "1 AS weight")
+    ends = ways.union(skip_chains(reverse)).where("inner AND NOT ring")
+    inside = (
+        with_node_values(ends.select("src", "dst"), labels, "src", how="left")
+        .selectExpr("dst AS id", "coalesce(src_label, src) AS label")
+        .groupBy("id")
+        .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
+    )
+    rings = ways.where("ring").select("src", "dst")
+    around = connected_components(rings, rings.select("src")).selectExpr(
+        "id", "component_id AS label"
+    )
+    nodes = edges.selectExpr("stack(2, src, dst) AS id").distinct()
+    members = nodes.join(union_all([labels, inside, around]), "id", "left")
+    return _named_components(members.selectExpr("id", "coalesce(label, id) AS label"))
+
+
+def _cycle_labels(edges: DataFrame) -> DataFrame:
+    """``id`` and a ``label``, one of its members, for the nodes of components that have a cycle.
+
     In each pass, every node learns the best label that reaches it and the best that it reaches,
     while nodes without a way in or out are peeled off. Where the two labels agree, they name the
     node's component. An edge between nodes that differ in either lies on no cycle and is dropped.
     """
-    found: list[DataFrame] = []
     both_ways = "stack(2, src, dst, true, dst, src, false) AS (src, dst, along)"
-    nodes = None
-    remaining = edges
-    while True:
-        with Adjacency(remaining.selectExpr(both_ways)) as graph:
-            present = graph.edges.selectExpr("src AS id").distinct()
-            nodes = present if nodes is None else nodes
-            if not graph.n_edges:
-                break
-            start = present.selectExpr("id", "id AS reached_by", "id AS reaches", "true AS alive")
-            labels = converge(start, partial(_exchange_labels, graph, len(found)))
-        alive = labels.where("alive")
-        found.append(alive.where("reached_by = reaches").selectExpr("id", "reaches AS label"))
-        undecided = alive.where("reached_by != reaches").select("id", "reached_by", "reaches")
-        remaining = with_node_values(graph.edges.where("along"), undecided, "src", "dst").where(
-            "src_reached_by = dst_reached_by AND src_reaches = dst_reaches"
-        )
-    members = nodes.withColumn("label", F.col("id"))
-    if found:
-        members = nodes.join(union_all(found), "id", "left")
-    return _named_components(members.selectExpr("id", "coalesce(label, id) AS label"))
+    found = [edges.selectExpr("src AS id", "src AS label").limit(0)]
+    remaining = save(edges.selectExpr(both_ways))
+    while remaining.count:
+        with Adjacency(remaining) as graph:
+            start = (
+                graph.edges.groupBy(F.col("src").alias("id"))
+                .agg(F.count_if(~F.col("along")).alias("n_in"), F.count_if("along").alias("n_out"))
+                .selectExpr("*", "id AS reached_by", "id AS reaches", "true AS changed")
+            )
+            alive = converge(start, partial(_exchange_labels, graph, len(found)))
+            found.append(alive.where("reached_by = reaches").selectExpr("id", "reaches AS label"))
+            undecided = alive.where("reached_by != reaches").select("id", "reached_by", "reaches")
+            same = "src_reached_by = dst_reached_by AND src_reaches = dst_reaches"
+            remaining = with_node_values(graph.edges, undecided, "src", "dst").where(same)
+            remaining = save(remaining.select("src", "dst", "along"))
+    remaining.discard()
+    return materialize(union_all(found))
 
 
 def _take_best_label(graph: Adjacency, seed: int, state: DataFrame) -> DataFrame:
@@ -93,26 +117,31 @@ def _take_best_label(graph: Adjacency, seed: int, state: DataFrame) -> DataFrame
 
 
 def _exchange_labels(graph: Adjacency, seed: int, state: DataFrame) -> DataFrame:
+    """Only changed nodes send: their labels, or word that they have been peeled off."""
+    alive = "n_in > 0 AND n_out > 0"
+
     def best(label: str, heard: str) -> str:
-        return f"min_by({label}, if(own OR {heard}, xxhash64({seed}, {label}), NULL)) AS {label}"
+        rank = f"if(own OR {heard} AND {alive}, xxhash64({seed}, {label}), NULL)"
+        return f"min_by({label}, {rank}) AS {label}"
+
+    def own(name: str) -> str:
+        return f"max(if(own AND {alive}, {name}, NULL))"
 
     return (
-        graph.spread(state.where("alive"))
+        graph.spread(state, active="changed")
         .groupBy("id")
         .agg(
+            F.expr(f"{own('n_in')} - count_if(along AND NOT ({alive})) AS n_in"),
+            F.expr(f"{own('n_out')} - count_if(NOT along AND NOT ({alive})) AS n_out"),
             F.expr(best("reached_by", "along")),
             F.expr(best("reaches", "NOT along")),
-            F.expr("max(if(own, reached_by, NULL)) AS old_reached_by"),
-            F.expr("max(if(own, reaches, NULL)) AS old_reaches"),
-            F.expr("count_if(along) > 0 AND count_if(NOT along) > 0 AS alive"),
+            F.expr(f"{own('reached_by')} AS old_reached_by"),
+            F.expr(f"{own('reaches')} AS old_reaches"),
         )
         .where("old_reaches IS NOT NULL")
         .selectExpr(
-            "id",
-            "reached_by",
-            "reaches",
-            "alive",
-            "NOT alive OR reached_by != old_reached_by OR reaches != old_reaches AS changed",
+            *("id", "n_in", "n_out", "reached_by", "reaches"),
+            f"NOT ({alive}) OR reached_by != old_reached_by OR reaches != old_reaches AS changed",
         )
     )
 

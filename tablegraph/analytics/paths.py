@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import STEPS_PER_SAVE, Adjacency, advance, converge, degrees
+from tablegraph.analytics.adjacency import (
+    STEPS_PER_SAVE,
+    Adjacency,
+    advance,
+    degrees,
+    settle,
+    with_node_values,
+)
+from tablegraph.analytics.chains import skip_chains
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import Saved, read_together, save
-
-
-@dataclass(frozen=True)
-class Search:
-    """The outcome of breadth-first searches from several ``origin`` nodes at once.
-
-    Rows have ``origin``, ``id``, ``hops``, the smallest ``parent`` one hop nearer, and the number
-    of shortest ``paths``. Each of ``blocks`` holds ``STEPS_PER_SAVE`` further levels as its rows
-    of ``age`` below that number, where age 0 is the deepest.
-    """
-
-    starts: DataFrame
-    blocks: list[Saved]
-
-    def reached(self) -> DataFrame:
-        return self.starts.union(read_together(self.blocks).where(f"age < {STEPS_PER_SAVE}"))
+from tablegraph.scratch import Saved, materialize, save
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
@@ -33,11 +23,13 @@ def best_connected(edges: DataFrame) -> DataFrame:
     return degrees(edges).orderBy(F.desc("degree"), "id").limit(1).select("id")
 
 
-def breadth_first(graph: Adjacency, origins: DataFrame) -> Search:
+def breadth_first(graph: Adjacency, origins: DataFrame) -> list[Saved]:
     """Search an undirected graph level by level from each ``id`` of ``origins``, to any depth.
 
-    In an undirected graph a step can only lead back into the last two levels, so older ones are
-    set aside and the state stays as small as the frontier.
+    Rows have ``origin``, ``id``, ``hops`` and the number of shortest ``paths``. Each of the saved
+    blocks holds ``STEPS_PER_SAVE`` further levels as its rows of ``age`` below that number, where
+    age 0 is the deepest. In an undirected graph a step can only lead back into the last two
+    levels, so older ones are set aside and the state stays as small as the frontier.
     """
 
     def step(state: DataFrame) -> DataFrame:
@@ -46,45 +38,43 @@ def breadth_first(graph: Adjacency, origins: DataFrame) -> Search:
             .groupBy("origin", "id")
             .agg(
                 F.expr("min(if(own, hops, hops + 1)) AS hops"),
-                F.expr("if(bool_or(own), max(if(own, parent, NULL)), min(sender)) AS parent"),
                 F.expr("if(bool_or(own), max(if(own, paths, NULL)), sum(paths)) AS paths"),
                 F.expr("max(if(own, age + 1, 0)) AS age"),
             )
         )
 
-    no_parent = f"CAST(NULL AS {dict(origins.dtypes)['id']}) AS parent"
-    starts = origins.selectExpr(
-        "id AS origin", "id", "0 AS hops", no_parent, "1D AS paths", "0 AS age"
-    )
-    state, blocks = starts, []
+    state = origins.selectExpr("id AS origin", "id", "0 AS hops", "1D AS paths", "0 AS age")
+    blocks: list[Saved] = []
     while not blocks or blocks[-1].figures["frontier"]:
         blocks.append(advance(state, step, STEPS_PER_SAVE, frontier=F.count_if(F.col("age") == 0)))
         state = blocks[-1].rows.where("age <= 1")
-    return Search(starts, blocks)
+    return blocks
 
 
-def hop_distances(graph: Adjacency, start: DataFrame) -> DataFrame:
-    """``id``, ``hops`` and ``parent`` of every node, the last two null where unreachable."""
-    reached = breadth_first(graph, start).reached().select("id", "hops", "parent")
-    return degrees(graph.edges).select("id").join(reached, "id", "left")
+def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``id``, ``hops`` and smallest ``parent`` of every node; null where unreachable."""
+    reached = materialize(cheapest_paths(edges.withColumn("weight", F.lit(1)), start).drop("cost"))
+    parent = F.expr("min(if(src_hops = dst_hops - 1, src, NULL)) AS parent")
+    return (
+        with_node_values(edges, reached, "src", "dst", how="left")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.min("dst_hops").alias("hops"), parent)
+    )
 
 
-def cheapest_paths(graph: Adjacency, start: DataFrame) -> DataFrame:
+def cheapest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     """``id``, least ``cost`` and fewest ``hops`` at that cost, of all that ``start`` reaches.
 
-    Edges have a positive integer ``weight``. Only nodes that have just improved send again.
+    ``edges`` are distinct and have a positive integer ``weight``. A chain counts as one step.
     """
-    offer = F.struct(
-        F.expr("cost + coalesce(weight, 0) AS cost"),
-        F.expr("hops + int(NOT own) AS hops"),
-        F.expr("NOT own AS changed"),
-    )
-
-    def step(state: DataFrame) -> DataFrame:
-        offers = graph.spread(state, active="changed")
-        return offers.groupBy("id").agg(F.min(offer).alias("best")).select("id", "best.*")
-
-    return converge(start.selectExpr("id", "0L AS cost", "0 AS hops", "true AS changed"), step)
+    start = materialize(start)
+    shortcuts = skip_chains(edges, start).where("NOT ring").select("src", "dst", "weight", "hops")
+    origin = start.selectExpr("id", "struct(0L AS cost, 0L AS hops) AS best")
+    with Adjacency(shortcuts) as graph:
+        best = settle(
+            graph, origin, F.expr("struct(best.cost + weight AS cost, best.hops + hops AS hops)")
+        )
+    return best.selectExpr("id", "best.cost", "int(best.hops) AS hops")
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:

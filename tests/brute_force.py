@@ -5,7 +5,8 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+
+import numpy as np
 
 Successors = dict[int, set[int]]
 
@@ -115,11 +116,14 @@ def betweenness(graph: Successors) -> dict[int, float]:
         for node in list(reached)[1:]:
             nearer = [other for other in graph[node] if reached[other] == reached[node] - 1]
             paths[start][node] = sum(paths[start][other] for other in nearer)
-    totals = dict.fromkeys(graph, 0.0)
-    for a, b in combinations(graph, 2):
-        for node in hops[a].keys() - {a, b} if b in hops[a] else ():
-            if hops[a][node] + hops[node][b] == hops[a][b]:
-                totals[node] += paths[a][node] * paths[node][b] / paths[a][b]
+    far = len(graph) + 1
+    length = np.array([[hops[a].get(b, far) for b in graph] for a in graph], np.int16)
+    count = np.array([[paths[a].get(b, 0) for b in graph] for a in graph], float)
+    totals = {}
+    for via, node in enumerate(graph):
+        a, b = np.nonzero(length[via, :, None] + length[via] == length)
+        a, b = (ends[(a != via) & (b != via)] for ends in (a, b))
+        totals[node] = float(np.sum(count[a, via] * count[via, b] / count[a, b])) / 2
     return totals
 
 
