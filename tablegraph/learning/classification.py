@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import Adjacency, degrees, repeat, with_node_values
-from tablegraph.errors import DataError
+from tablegraph.analytics.adjacency import Adjacency, degrees, repeat, settle, with_node_values
 from tablegraph.operators.dedup import smallest_per_key
+from tablegraph.operators.joins import lookup
+from tablegraph.scratch import materialize, save
 
 # A predicted label votes with this share of its confidence, so that known labels dominate.
 _INFERRED_TRUST = 0.5
 
-# The model is a matrix of labels by hashed words, which these two bound to 64 MB.
-MAX_LABELS = 2_000
-_HASHED_WORDS = 4_096
+_SMOOTHING = 0.05
 
 
-def spread_labels(edges: DataFrame, known: DataFrame, n_steps: int = 3) -> DataFrame:
-    """``id`` and ``label`` for the nodes within ``n_steps`` of a node whose label is ``known``.
+def spread_labels(edges: DataFrame, known: DataFrame, n_votes: int = 3) -> DataFrame:
+    """``id`` and ``label`` for every node that is connected to one whose label is ``known``.
 
-    Known labels never change. Every other node takes the label with the most votes among its
-    neighbours, where a neighbour's vote weighs less the more neighbours it has.
+    Known labels never change. For ``n_votes`` steps every other node takes the label with the most
+    votes among its neighbours, where a neighbour's vote weighs less the more neighbours it has.
+    Nodes that lie further out then take the label of the nearest node that has one, however far.
     """
 
     def step(state: DataFrame) -> DataFrame:
@@ -45,7 +40,11 @@ def spread_labels(edges: DataFrame, known: DataFrame, n_steps: int = 3) -> DataF
 
     with Adjacency(with_node_values(edges, degrees(edges), "src")) as graph:
         start = known.selectExpr("id", "label", "1D AS trust", "true AS given")
-        return repeat(start, step, n_steps).select("id", "label")
+        voted = repeat(start, step, n_votes)
+        graph.drop_edges_into(voted.select("id"))
+        nearest = voted.selectExpr("id", "struct(0 AS hops, -trust AS doubt, label) AS best")
+        further = F.expr("struct(best.hops + 1 AS hops, best.doubt, best.label)")
+        return settle(graph, nearest, further).select("id", "best.label")
 
 
 def most_frequent_label(known: DataFrame) -> str | None:
@@ -56,29 +55,50 @@ def most_frequent_label(known: DataFrame) -> str | None:
 def classify_by_words(training: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``predicted`` and its ``confidence`` to ``targets``, by naive Bayes over ``words``.
 
-    ``training`` has ``label`` and ``words``, an array of text. Training is a single aggregation.
+    ``training`` has ``label`` and ``words``, an array of distinct texts. The model is a table of
+    counts per label and word, so there is no limit on either. The labels that have been seen with
+    one of a target's words compete for it; if there is none, it gets the most frequent label.
     """
-    distinct = training.select("label").distinct().orderBy("label").take(MAX_LABELS + 1)
-    labels = [row.label for row in distinct]
-    if len(labels) > MAX_LABELS:
-        raise DataError(f"more than {MAX_LABELS} labels; this column is not a category")
-    if len(labels) <= 1:
-        only = F.lit(labels[0] if labels else None).cast("string")
-        return targets.withColumns({"predicted": only, "confidence": F.lit(float(len(labels)))})
-
-    names = F.from_json(F.lit(json.dumps(labels)), "array<string>")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-    numbered = training.withColumn("label", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(numbered))
-    model.setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(hashing.transform(targets))
-    # The generator keeps the optimizer from running the model once for each use of its result.
-    chances = scored.select(
-        *targets.columns, F.explode(F.array(vector_to_array("probability"))).alias("chances")
+    counts = save(
+        training.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
+    )
+    labels = save(
+        training.groupBy("label").agg(
+            F.count("*").alias("n_rows"), F.sum(F.size("words")).alias("n_words")
+        ),
+        total=F.sum("n_rows"),
+        top=F.min(F.struct((-F.col("n_rows")).alias("rank"), "label")),
+    )
+    vocabulary = counts.rows.select("word").distinct().count()
+    top, total = labels.figures["top"], labels.figures["total"]
+    fallback, prior = (top.label, -top.rank / total) if top else (None, 0.0)
+
+    # Targets with the same words are scored once.
+    keyed = targets.withColumn("_words", F.xxhash64(F.sort_array("words")))
+    asked = keyed.groupBy("_words").agg(F.any_value("words").alias("words"))
+    asked = materialize(
+        asked.select("_words", F.size("words").alias("length"), F.explode("words").alias("word"))
+    )
+    evidence = (
+        lookup(asked, counts.rows, "word")
+        .groupBy("_words", "length", "label")
+        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
+    )
+    unseen = F.col("length") * F.log(F.col("n_words") + _SMOOTHING * vocabulary)
+    score = F.log("n_rows") - unseen + F.col("evidence")
+    chance = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("_words")))
+    best = materialize(
+        lookup(evidence, labels.rows, "label", like=counts.rows)
+        .withColumn("score", score)
+        .withColumn("chance", chance)
+        .groupBy("_words")
+        .agg(
+            F.expr("min(struct(-round(score, 9), label)).label AS predicted"),
+            (1 / F.sum("chance")).alias("confidence"),
+        )
     )
-    best = F.array_max("chances")
-    return chances.select(
+    return lookup(keyed, best, "_words", "left").select(
         *targets.columns,
-        F.get(names, (F.array_position("chances", best) - 1).cast("int")).alias("predicted"),
-        best.alias("confidence"),
+        F.coalesce("predicted", F.lit(fallback).cast("string")).alias("predicted"),
+        F.coalesce("confidence", F.lit(prior)).alias("confidence"),
     )

@@ -5,18 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tablegraph.operators.joins import lookup
 from tablegraph.operators.ordering import with_position
 from tablegraph.scratch import materialize, save
 from tablegraph.session import run_concurrently
 
-# Vectors are at most this long. With more categories, rare ones share a dimension with another.
-MAX_DIMENSIONS = 256
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -32,25 +30,28 @@ class Clustering:
 def cluster_by_mix(rows: DataFrame, k: int, min_rows: int, restarts: int = 3) -> Clustering:
     """Cluster each ``id`` with at least ``min_rows`` rows by its shares of each ``category``.
 
-    Every id weighs the same. k-means can settle in a poor optimum, so the best of several
-    ``restarts`` is kept.
+    Each category has a dimension of its own, and every id weighs the same. k-means can settle in a
+    poor optimum, so the best of several ``restarts`` is kept.
     """
     counts = materialize(rows.groupBy("id", "category").count())
     sizes = counts.groupBy("id").agg(F.sum("count").alias("n_rows")).where(f"n_rows >= {min_rows}")
     shares = lookup(counts, sizes, "id").withColumn("share", F.expr("count / n_rows"))
-    totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
-    ranks = with_position(totals, [F.desc("total"), "category"], "rank")
-    n_dimensions = min(max(ranks.count(), 1), MAX_DIMENSIONS)
-    dimensions = ranks.selectExpr("category", f"int(rank % {n_dimensions}) AS dimension")
+    dimensions = with_position(counts.select("category").distinct(), ["category"], "dimension")
+    sparse = (
+        f"struct(0Y AS type, {dimensions.count()} AS size,"
+        " cells.dimension AS indices, cells.share AS values) AS features"
+    )
     vectors = save(
         lookup(shares, dimensions, "category", like=counts)
-        .groupBy("id", "n_rows", "dimension")
-        .agg(F.sum("share").alias("share"))
         .groupBy("id", "n_rows")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(int(dimension) AS dimension, share))) AS cells")
+        )
+        .selectExpr("id", "n_rows", sparse)
     )
-    dense = F.expr(f"transform(sequence(0, {n_dimensions - 1}), i -> coalesce(shares[i], 0D))")
-    points = vectors.rows.select("id", "n_rows", array_to_vector(dense).alias("features"))
+    # That struct is how Spark stores a sparse vector, so the files can be read back as vectors.
+    schema = StructType([*vectors.rows.schema[:2], StructField("features", VectorUDT())])
+    points = rows.sparkSession.read.schema(schema).parquet(vectors.folder.escaped)
 
     if vectors.count:
         # The block solver fails where there are fewer distinct points than clusters.

@@ -15,7 +15,6 @@ from tablegraph.learning.clustering import cluster_by_mix
 from tablegraph.learning.embeddings import embed_nodes
 from tablegraph.learning.evaluation import is_held_out, report_accuracy, report_share
 from tablegraph.learning.links import propose_links
-from tablegraph.operators.dedup import largest_per_key
 from tablegraph.operators.edges import undirected_edges
 from tablegraph.operators.endpoints import resolved_edges
 from tablegraph.plans import crime, people
@@ -24,7 +23,7 @@ from tablegraph.session import run_steps
 from tablegraph.sources import read_table
 
 PREDICTED_TYPE = replace(crime.TYPE, properties=("predicted", "confidence"))
-EMBEDDED_PERSON = replace(people.PERSON, properties=("degree", "embedding"))
+EMBEDDED_PERSON = replace(people.PERSON, properties=("degree", "embedding"), distinct=True)
 
 
 def link_prediction(
@@ -81,23 +80,18 @@ def job_name_classification(
 def case_type_imputation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict the type of held-out and untyped cases from their description and circumstances.
+    """Predict the type of held-out and untyped cases from what all their reports say.
 
     The untyped ones get TYPE edges, marked as ``predicted``, in the import set ``predicted``.
     Writes ``accuracy.json``.
     """
     root = output_folder(spark, output)
     reports = read_table(spark, data_dir, "crime_reports").dropna(subset="unique_key")
-    described = reports.select(
-        "unique_key", "description", "premises", "arrest", "date", "primary_type"
-    )
     cases = materialize(
-        largest_per_key(described, "unique_key", label=F.min("primary_type")).select(
-            "unique_key",
-            "label",
-            _case_words().alias("words"),
-            (F.col("label").isNotNull() & ~is_held_out("unique_key")).alias("known"),
-        )
+        reports.select("unique_key", "primary_type", F.explode_outer(_case_words()).alias("word"))
+        .groupBy("unique_key")
+        .agg(F.min("primary_type").alias("label"), F.collect_set("word").alias("words"))
+        .withColumn("known", F.col("label").isNotNull() & ~is_held_out("unique_key"))
     )
     predictions = materialize(
         classify_by_words(cases.where("known"), cases.where("NOT known")).selectExpr(

@@ -9,10 +9,7 @@ from tablegraph.analytics.adjacency import degrees, with_node_values
 from tablegraph.operators.joins import lookup, tiled_join
 from tablegraph.operators.ordering import with_rank
 from tablegraph.scratch import materialize
-from tablegraph.settings import HOT_KEY_ROWS
-
-# A node with more neighbours than this is a hub: knowing it is weak evidence that two nodes meet.
-HUB_DEGREE = 256
+from tablegraph.settings import HOT_KEY_ROWS, HUB_DEGREE
 
 # How much a candidate's own degree adds to the evidence of common neighbours.
 POPULARITY_WEIGHT = 0.01
@@ -21,51 +18,74 @@ POPULARITY_WEIGHT = 0.01
 def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
     """Each ``id``'s best non-neighbours: ``position`` from 1, ``candidate`` and ``score``.
 
-    A pair's evidence is ``1 / degree`` summed over its ordinary common neighbours (Zhou, Lü and
-    Zhang, "Predicting missing links via local information", 2009). A pair that has only hubs in
-    common gets that of the smallest hub. The score adds a little for the candidate's popularity.
-    The ranking is exact over all nodes, although the pairs around a hub are never listed.
+    A pair's evidence is ``1 / degree`` summed over all of its common neighbours (Zhou, Lü and
+    Zhang, "Predicting missing links via local information", 2009), and the score adds a little for
+    the candidate's popularity. The ranking is exact over all nodes, although the pairs around a hub
+    are never listed: among those who share the same hubs, only the most popular can be the best.
     """
+    hub_degree = HUB_DEGREE.get(edges.sparkSession)
     nodes = materialize(degrees(edges))
     contacts = materialize(
-        with_node_values(edges, nodes, "src", "dst").selectExpr(
-            "src AS via", "src_degree AS size", "dst AS id", "dst_degree AS degree"
+        with_node_values(edges, nodes, "src").selectExpr(
+            "src AS via", "src_degree AS size", "dst AS id"
         )
     )
-    ordinary = contacts.where(F.col("size").between(2, HUB_DEGREE))
+    ordinary = contacts.where(F.col("size").between(2, hub_degree))
     nearby = tiled_join(
         ordinary.selectExpr("via", "id", "1 / size AS close"),
         ordinary.selectExpr("via", "id AS candidate"),
         "via",
     )
-    circles = (
-        contacts.where(F.col("size") > HUB_DEGREE)
-        .selectExpr("string(via) AS circle", "id", "degree", "1 / size AS distant")
-        .union(nodes.selectExpr("'everyone'", "id", "degree", "0D"))
+    hubs = (
+        contacts.where(F.col("size") > hub_degree)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("via", "size"))).alias("hubs"))
     )
+    none = F.array().cast(hubs.schema["hubs"].dataType)
+    nodes = materialize(nodes.join(hubs, "id", "left").withColumn("hubs", F.coalesce("hubs", none)))
     pairs = materialize(
         nearby.drop("via")
-        .unionByName(_most_popular(circles, per_node), allowMissingColumns=True)
+        .unionByName(_most_popular(_circles(nodes), per_node), allowMissingColumns=True)
         .where("id != candidate")
         .groupBy("id", "candidate")
-        .agg(F.coalesce(F.sum("close"), F.max("distant")).alias("evidence"))
+        .agg(F.expr("coalesce(sum(close), 0D) AS close"))
         .join(edges.toDF("id", "candidate"), ["id", "candidate"], "left_anti")
     )
-    score = F.col("evidence") + POPULARITY_WEIGHT * F.log("candidate_degree")
+    distant = "aggregate(array_intersect(own_hubs, candidate_hubs), 0D, (s, h) -> s + 1 / h.size)"
+    score = F.col("close") + F.expr(distant) + POPULARITY_WEIGHT * F.log("candidate_degree")
     # With the filter below, Spark keeps the best of each node in every partition before shuffling.
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate")
     return (
-        with_node_values(pairs, nodes, "candidate")
+        with_node_values(pairs.withColumn("own", F.col("id")), nodes, "candidate", "own")
         .withColumn("score", score)
         .select("id", F.row_number().over(best_first).alias("position"), "candidate", "score")
         .where(F.col("position") <= per_node)
     )
 
 
+def _circles(nodes: DataFrame) -> DataFrame:
+    """``id`` and ``degree`` in a ``circle`` for each set of hubs that it shares with another.
+
+    Sets of several hubs are found among the distinct sets that nodes have, not among the nodes.
+    """
+    sets = materialize(nodes.where("size(hubs) > 1").selectExpr("hubs.via AS vias").distinct())
+    two = "flatten(transform(vias, a -> transform(filter(vias, b -> a < b), b -> array(a, b))))"
+    by_two = materialize(sets.selectExpr("vias", f"explode({two}) AS two"))
+    shared = (
+        tiled_join(by_two, by_two.toDF("other", "two"), "two")
+        .selectExpr("vias", "to_json(sort_array(array_intersect(vias, other))) AS circle")
+        .distinct()
+    )
+    members = nodes.selectExpr("id", "degree", "hubs.via AS vias")
+    simple = "explode(array_append(transform(vias, via -> string(via)), 'everyone')) AS circle"
+    several = lookup(members.where("size(vias) > 1"), materialize(shared), "vias").drop("vias")
+    return members.selectExpr("id", "degree", simple).unionByName(several)
+
+
 def _most_popular(circles: DataFrame, per_node: int) -> DataFrame:
     """Pair each member of a circle with as many of its most popular members as could matter.
 
-    Within a circle the evidence is the same for all, so only popularity decides. Of its first
+    All of a circle have at least its hubs in common, so popularity decides among them. Of its first
     ``degree + per_node + 1`` members, at least ``per_node`` are new to a node.
     """
     ranked = with_rank(circles, "circle", [F.desc("degree"), "id"], "rank")
@@ -78,4 +98,4 @@ def _most_popular(circles: DataFrame, per_node: int) -> DataFrame:
         .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {block - 1}, {last})))"))
     )
     candidates = ranked.selectExpr("circle", "rank", "id AS candidate")
-    return lookup(wanted, candidates, ["circle", "rank"]).select("id", "candidate", "distant")
+    return lookup(wanted, candidates, ["circle", "rank"]).select("id", "candidate")

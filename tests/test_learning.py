@@ -6,16 +6,20 @@ import json
 import math
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tablegraph import ImportSet
 from tablegraph.learning import jobs, links
-from tablegraph.learning.classification import classify_by_words
+from tablegraph.learning.classification import classify_by_words, spread_labels
 from tablegraph.learning.clustering import cluster_by_mix
+from tablegraph.session import session_settings
+from tablegraph.settings import HUB_DEGREE
 from tests import brute_force
 from tests.comparison import assert_rows, data_folder, sql_rows
+from tests.conftest import write_parquet
 from tests.test_analytics import awkward_pairs, graph_of
 
 
@@ -83,23 +87,26 @@ def test_link_proposals_beat_popularity(spark, data_dir, tmp_path):
     assert recall == pytest.approx(len(proposed & new) / len(new))
 
 
-def test_link_ranking_is_exact_over_all_nodes(table, either_size, monkeypatch):
-    monkeypatch.setattr(links, "HUB_DEGREE", 12)
-    graph = brute_force.successors(awkward_pairs())
+@pytest.mark.parametrize("hub_degree", [2, 7, 256])
+def test_link_ranking_is_exact_whatever_counts_as_a_hub(spark, table, either_size, hub_degree):
+    # Two unpopular nodes have three hubs in common, and nothing else.
+    crowds = [(hub, hub * 100 + n) for hub in (71, 72, 73) for n in range(9)]
+    popular = [(hub * 100 + n, 900 + m) for hub in (71, 72, 73) for n in range(9) for m in range(3)]
+    pair = [(hub, node) for hub in (71, 72, 73) for node in (800, 801)]
+    graph = brute_force.successors([*awkward_pairs(), *crowds, *popular, *pair])
 
     def score(node: int, candidate: int) -> float:
-        common = [len(graph[other]) for other in graph[node] & graph[candidate]]
-        evidence = sum(1 / degree for degree in common if degree <= 12)
-        if common and not evidence:
-            evidence = 1 / min(common)
+        evidence = sum(1 / len(graph[other]) for other in graph[node] & graph[candidate])
         return evidence + links.POPULARITY_WEIGHT * math.log(len(graph[candidate]))
 
     edges = table([(a, b) for a in graph for b in graph[a]], "src bigint, dst bigint")
-    rows = links.propose_links(edges, per_node=4).collect()
+    with session_settings(spark, {HUB_DEGREE.name: hub_degree}):
+        rows = links.propose_links(edges, per_node=2).collect()
+    assert (800, 1, 801) in {row[:3] for row in rows}
     expected = []
     for node in graph:
         scores = sorted((score(node, c) for c in graph.keys() - graph[node] - {node}), reverse=True)
-        expected += [(node, position, value) for position, value in enumerate(scores[:4], 1)]
+        expected += [(node, position, value) for position, value in enumerate(scores[:2], 1)]
     assert_rows([(row.id, row.position, row.score) for row in rows], expected)
     assert all(row.score == pytest.approx(score(row.id, row.candidate)) for row in rows)
 
@@ -148,3 +155,43 @@ def test_clustering_with_fewer_profiles_than_clusters(table, n_ids):
     members = cluster_by_mix(rows, k=6, min_rows=3).members.collect()
     assert len(members) == n_ids
     assert len({row.cluster for row in members}) <= 1
+
+
+def test_hundreds_of_categories_stay_apart(table):
+    rows = [(i, f"type{i % 2 * 256}") for i in range(80) for _ in range(3)]
+    rows += [(100 + n, f"type{n}") for n in range(1, 300) if n != 256]
+    members = cluster_by_mix(table(rows, "id int, category string"), k=2, min_rows=3).members
+    assert len({(row.id % 2, row.cluster) for row in members.collect()}) == 2
+    assert members.select("cluster").distinct().count() == 2
+
+
+def test_thousands_of_labels_and_words_stay_apart(table, either_size):
+    rows = [(f"L{n}", [f"a{n}", f"b{n}", "common"]) for n in range(3_000)]
+    training = table([*rows, ("L7", ["c"])], "label string, words array<string>")
+    asked = (
+        [(f"L{n}", [f"b{n}", "common"]) for n in range(0, 3_000, 100)]
+        + [("L7", ["unseen"]), ("L7", [])]
+    )
+    predictions = classify_by_words(training, table(asked, "actual string, words array<string>"))
+    assert_rows(predictions.select("actual", "predicted"), [(label, label) for label, _ in asked])
+
+
+def test_labels_reach_any_distance(table):
+    graph = brute_force.successors([*pairwise(range(22)), (50, 51)])
+    edges = table([(a, b) for a in graph for b in graph[a]], "src bigint, dst bigint")
+    known = table([(0, "left"), (21, "right")], "id bigint, label string")
+    assert_rows(
+        spread_labels(edges, known), [(n, "left" if n <= 10 else "right") for n in range(22)]
+    )
+
+
+def test_all_reports_of_a_case_lend_their_words(spark, tmp_path):
+    typed = [(key, word, word) for key in range(1, 60) for word in ["FIRE" if key % 3 else "THEFT"]]
+    rows = [(*row, None, None, None) for row in [*typed, (99, "THEFT", None), (99, "ZZZ", None)]]
+    schema = "unique_key bigint, description string, primary_type string, premises string"
+    schema += ", arrest boolean, date timestamp_ntz"
+    write_parquet(tmp_path / "crime_reports.parquet", rows, schema)
+    assert (
+        jobs.case_type_imputation(spark, str(tmp_path)).where("unique_key = 99").first().predicted
+        == "THEFT"
+    )
