@@ -15,6 +15,7 @@ SUCCESS_FILE = "_SUCCESS"
 # Files that this library adds. Loaders pass over them, since they do not end in .csv.
 TABLE_METADATA = "_table.json"
 EXPORT_STATE = "_export.json"
+LOADER_ARGUMENTS = "loader_arguments.txt"
 
 # Regular expressions over paths relative to the set. Group 1 is the table folder.
 _TABLE_FOLDER = rf"((?:{NODE_PREFIX}|{REL_PREFIX})[^/]*)"

@@ -7,6 +7,7 @@ each is judged alone, a cut line spoils nothing after it and a file can be split
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,21 +18,41 @@ from tablegraph.functions.csv_fields import parse_field, split_fields
 from tablegraph.importset.headers import Header
 from tablegraph.importset.layout import DATA_FILE, HEADER_FILE
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import materialize
+from tablegraph.scratch import materialize, scratch_folder
 from tablegraph.storage import StoragePath
 
 # Each table folder's header.
 Headers = Mapping[str, Header]
 
+_COPY_PREFIX = f"copy-{uuid.uuid4().hex}-"
 
-def read_lines(folder: StoragePath, files: list[StoragePath], numbered: bool = False) -> DataFrame:
-    """The lines of ``files`` in a table ``folder``; with ``line_no`` from 1 if ``numbered``."""
-    text = folder.spark.read.text([file.escaped for file in files], lineSep="\n")
+
+def readable_paths(files: Sequence[StoragePath]) -> list[str]:
+    """The files as Spark's readers take them.
+
+    Spark passes over names that start with a dot or an underscore, which a loader does not. Such
+    a file is read from a copy in the shared folder, and :func:`file_path` gives its real name.
+    """
+    hidden = [file for file in files if file.name.startswith(("_", "."))]
+    copies = scratch_folder(hidden[0].spark) if hidden else None
+    for file in hidden:
+        file.copy_to(copies / f"{_COPY_PREFIX}{file.name}")
+    return [(copies / f"{_COPY_PREFIX}{f.name}" if f in hidden else f).escaped for f in files]
+
+
+def file_path(folder: str) -> Column:
+    """The ``path``, relative to the set, of the file in ``folder`` that a row comes from."""
     # File names are reported in URI form, where a plus sign stands for itself.
-    encoded = F.col("_metadata.file_name")
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit(_COPY_PREFIX))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    path = F.concat(F.lit(f"{folder.name}/"), name).alias("path")
+    return F.concat(F.lit(f"{folder}/"), name).alias("path")
+
+
+def read_lines(folder: StoragePath, paths: list[str], numbered: bool = False) -> DataFrame:
+    """The lines of files in a table ``folder``; with ``line_no`` from 1 if ``numbered``."""
+    text = folder.spark.read.text(paths, lineSep="\n")
+    path = file_path(folder.name)
     value = F.col("value")
     without_return = value.substr(F.lit(1), F.length(value) - 1)
     line = F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
@@ -48,6 +69,32 @@ def read_lines(folder: StoragePath, files: list[StoragePath], numbered: bool = F
     return lookup(lines, shifts, ["path", "split"]).select("path", numbers, "line")
 
 
+def check_records(
+    folder: StoragePath, paths: list[str], header: Header, options: Mapping[str, object]
+) -> DataFrame:
+    """Like :func:`check_table_lines`, for a known dialect, whose records may span lines."""
+    names = [f"field{position}" for position in range(len(header.fields))]
+    schema = ", ".join(f"{name} string" for name in (*names, "line"))
+    lenient = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line"}
+    records = folder.spark.read.schema(schema).options(**lenient).csv(paths)
+    fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
+    no_id = F.array_contains(F.array(*map(field_at, header.id_positions)), "")
+    reason = F.when(F.col("line").isNotNull(), "field_count").when(no_id, "empty_id")
+    return (
+        records.select(
+            file_path(folder.name),
+            "line",
+            F.lit(folder.name).alias("folder"),
+            fields.alias("fields"),
+        )
+        .withColumn("reason", reason)
+        .withColumn(
+            "line",
+            F.when(F.col("reason").isNotNull(), F.coalesce("line", F.array_join("fields", ","))),
+        )
+    )
+
+
 def parse_headers(header_files: DataFrame) -> dict[str, Header]:
     """The headers in a table of ``path`` and ``line``, which has a row or so per table folder."""
     folder = F.regexp_extract("path", HEADER_FILE, 1).alias("folder")
@@ -111,13 +158,17 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").drop("fields")
 
 
-def typed_rows(lines: DataFrame, folder: str, header: Header) -> DataFrame:
-    """One table's good lines as the header's columns; empty and unparsable values become null."""
-    values = [
+def typed_fields(header: Header) -> list[Column]:
+    """A good line's ``fields`` as the header's columns; empty and unparsable values become null."""
+    return [
         parse_field(field_at(position), field.spark_type).alias(field.column)
         for position, field in enumerate(header.fields)
     ]
-    return good_lines(check_table_lines(lines, folder, header)).select(*values)
+
+
+def typed_rows(lines: DataFrame, folder: str, header: Header) -> DataFrame:
+    """One table's good lines as the header's columns."""
+    return good_lines(check_table_lines(lines, folder, header)).select(*typed_fields(header))
 
 
 def _judge(lines: DataFrame, n_fields: Column, id_positions: Sequence[int | Column]) -> DataFrame:

@@ -13,9 +13,17 @@ from pyspark.sql.types import StructField, StructType
 from tablegraph.errors import LayoutError
 from tablegraph.functions.columns import column
 from tablegraph.importset import layout
-from tablegraph.importset.dialect import DIALECTS, decode, field_type
+from tablegraph.importset.dialect import DIALECTS, Dialect, decode, field_type
 from tablegraph.importset.headers import Header
-from tablegraph.importset.lines import check_table_lines, read_lines, typed_rows
+from tablegraph.importset.lines import (
+    check_records,
+    check_table_lines,
+    file_path,
+    good_lines,
+    read_lines,
+    readable_paths,
+    typed_fields,
+)
 from tablegraph.operators.frames import empty_table, literal_table, union_all
 from tablegraph.storage import StoragePath
 
@@ -25,13 +33,14 @@ class TableFolder:
     """One node or relationship table whose header has been read.
 
     ``metadata`` is present for tables that this library wrote. It restores the exact column types
-    and allows line breaks inside fields. Other tables are read line by line and typed by their
-    header alone.
+    and allows line breaks inside fields. Other tables are typed by their header alone, and are
+    read line by line unless their ``dialect`` is known.
     """
 
     path: StoragePath
     header: Header
     metadata: dict[str, Any] | None
+    dialect: Dialect | None = None
 
     @property
     def folder(self) -> str:
@@ -48,10 +57,7 @@ class TableFolder:
 
     @cached_property
     def data_files(self) -> list[StoragePath]:
-        files = self.path.glob(layout.CSV_FILES)
-        if hidden := [file.name for file in files if file.name.startswith(("_", "."))]:
-            raise LayoutError(f"{self.folder}: Spark would skip the hidden data files {hidden}")
-        return files
+        return self.path.glob(layout.CSV_FILES)
 
     def read(self, decoded: bool = True) -> DataFrame:
         """The records; a relationship's ends are ``start_id`` and ``end_id``.
@@ -60,38 +66,71 @@ class TableFolder:
         nested and binary properties as their text. Without, only the good lines are returned.
         """
         if self.metadata is None:
-            return typed_rows(self.lines(), self.folder, self.header)
-        spark = self.path.spark
-        schema = StructType.fromJson(self.metadata["schema"])
-        as_written = StructType([StructField(f.name, field_type(f.dataType)) for f in schema])
-        if self.data_files:
-            options = DIALECTS[self.metadata["dialect"]].read_options
-            paths = [file.escaped for file in self.data_files]
-            records = spark.read.schema(as_written).options(**options).csv(paths)
-        else:
-            records = empty_table(spark, as_written)
+            return good_lines(self.checked_records()).select(*typed_fields(self.header))
+        schema, records = StructType.fromJson(self.metadata["schema"]), self._exported()
         if not decoded or all(f.dataType == field_type(f.dataType) for f in schema):
             return records
         return records.select(*(decode(column(f.name), f.dataType).alias(f.name) for f in schema))
 
-    def lines(self, numbered: bool = False) -> DataFrame:
-        """The raw lines: ``path``, ``line_no`` if ``numbered``, and ``line``."""
-        if self.data_files:
-            return read_lines(self.path, self.data_files, numbered)
-        schema = StructType.fromDDL("path string, line_no bigint, line string")
-        lines = empty_table(self.path.spark, schema)
-        return lines if numbered else lines.drop("line_no")
+    def checked_records(self, numbered: bool = False) -> DataFrame:
+        """Each record's ``path``, ``line``, ``folder``, ``fields`` and the ``reason`` of any fault.
 
-    def checked_lines(self, numbered: bool = False) -> DataFrame:
-        """The raw lines with their ``folder``, their ``fields`` and the ``reason`` of any fault."""
-        return check_table_lines(self.lines(numbered), self.folder, self.header)
+        ``numbered`` adds ``line_no``. Where records may span lines it is null, as is the ``line``
+        of a good one.
+        """
+        spark, no_text = self.path.spark, F.lit(None).cast("string")
+        if not self.data_files:
+            schema = StructType.fromDDL("path string, line string")
+            checked = check_table_lines(empty_table(spark, schema), self.folder, self.header)
+        elif self.metadata:
+            texts = (F.coalesce(column(n).cast("string"), F.lit("")) for n in self.header.columns)
+            checked = self._exported().select(
+                file_path(self.folder),
+                no_text.alias("line"),
+                F.lit(self.folder).alias("folder"),
+                F.array(*texts).alias("fields"),
+                no_text.alias("reason"),
+            )
+        elif self.dialect:
+            checked = check_records(self.path, self._paths, self.header, self.dialect.read_options)
+        else:
+            lines = read_lines(self.path, self._paths, numbered)
+            return check_table_lines(lines, self.folder, self.header)
+        if not numbered:
+            return checked
+        return checked.select(
+            "path", F.lit(None).cast("bigint").alias("line_no"), *checked.columns[1:]
+        )
+
+    @cached_property
+    def _paths(self) -> list[str]:
+        return readable_paths(self.data_files)
+
+    def _exported(self) -> DataFrame:
+        """The records of a table with metadata, with nested and binary values still as text."""
+        schema = StructType.fromJson(self.metadata["schema"])
+        as_written = StructType([StructField(f.name, field_type(f.dataType)) for f in schema])
+        if not self.data_files:
+            return empty_table(self.path.spark, as_written)
+        # Files without a line break in a value can be split among tasks. Read that way, a line of
+        # only white space would be skipped, which a record of a single field can be.
+        whole_files = self.metadata.get("multiline", True) or len(schema) == 1
+        options = {**DIALECTS[self.metadata["dialect"]].read_options, "multiLine": whole_files}
+        return self.path.spark.read.schema(as_written).options(**options).csv(self._paths)
 
 
 class ImportSet:
-    """The import set in one folder. Anything but table folders and their CSV files is ignored."""
+    """The import set in one folder. Anything but table folders and their CSV files is ignored.
+
+    ``dialect`` is that of the tables from other producers, if it is known. ``SPARK_DEFAULTS`` reads
+    what Spark's CSV writer gives when left alone: backslash escapes, and line breaks inside quotes.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | StoragePath):
+    def __init__(
+        self, spark: SparkSession, path: str | StoragePath, dialect: Dialect | None = None
+    ):
         self.spark = spark
+        self.dialect = dialect
         self.path = StoragePath(spark, path)
 
     def folders(self) -> list[str]:
@@ -116,7 +155,7 @@ class ImportSet:
         metadata = metadata_file.read_json() if metadata_file.exists() else None
         if metadata and metadata["header"] != header.line:
             raise LayoutError(f"{folder}: the header differs from the one that was exported")
-        return TableFolder(self.path / folder, header, metadata)
+        return TableFolder(self.path / folder, header, metadata, self.dialect)
 
     def tables(self) -> list[TableFolder]:
         """Open all tables for a load, or raise one error that lists every fault of the layout."""

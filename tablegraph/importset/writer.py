@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegraph.errors import LayoutError, PlanError
@@ -69,6 +72,13 @@ class PreparedTable:
         return cls(folder, name, header, rows.schema.toNullable(), rows.select(*values))
 
 
+def spans_lines(records: DataFrame) -> Column:
+    """The aggregate that says whether any text of ``records`` holds a line break."""
+    texts = [column(name) for name, kind in records.dtypes if kind == "string"]
+    breaks = (text.contains(character) for text in texts for character in "\r\n")
+    return F.count_if(reduce(Column.__or__, breaks, F.lit(False))) > 0
+
+
 class ImportSetWriter:
     """Writes tables into ``<root>/<dataset>``, each in place of its earlier files.
 
@@ -134,6 +144,28 @@ class ImportSetWriter:
 
     def write_prepared(self, tables: list[PreparedTable], resume: bool = False) -> ExportReport:
         """Export several tables whose records need no further cleaning."""
+
+        def write(run: str, continuing: bool) -> tuple[list[ExportedTable], list[str]]:
+            kept = self._completed(tables, run) if continuing else {}
+
+            def export(table: PreparedTable) -> ExportedTable:
+                return kept.get(table.folder) or self._write(table, run)
+
+            return run_concurrently(self.spark, export, tables), list(kept)
+
+        return self.as_one_export(tables, write, resume)
+
+    def as_one_export(
+        self,
+        tables: list[PreparedTable],
+        write: Callable[[str, bool], tuple[list[ExportedTable], list[str]]],
+        resume: bool = False,
+    ) -> ExportReport:
+        """Mark the set as unfinished while ``write`` puts ``tables`` in place.
+
+        ``write`` gets the run's id and whether that is a stopped run's, and returns the tables
+        and the folders that it kept.
+        """
         headers = {table.folder: table.header.line for table in tables}
         counts = Counter(table.folder for table in tables)
         if clashes := sorted(folder for folder, count in counts.items() if count > 1):
@@ -142,20 +174,15 @@ class ImportSetWriter:
         earlier = self.import_set.export_state() if resume else None
         continuing = bool(earlier) and not earlier["finished"] and earlier["headers"] == headers
         state = earlier if continuing else {"run": uuid.uuid4().hex, "headers": headers}
-        kept = self._completed(tables, state["run"]) if continuing else {}
-
-        def export(table: PreparedTable) -> ExportedTable:
-            return kept.get(table.folder) or self._write(table, state["run"])
-
         state_file = self.import_set.path / layout.EXPORT_STATE
         state_file.write_json({**state, "finished": False})
-        exported = run_concurrently(self.spark, export, tables)
+        exported, kept = write(state["run"], continuing)
         state_file.write_json({**state, "finished": True})
 
         leftovers = [folder for folder in self.import_set.folders() if folder not in headers]
         if leftovers:
             log.warning("%s holds tables of an earlier export: %s", self.import_set.path, leftovers)
-        return ExportReport(exported, list(kept), leftovers)
+        return ExportReport(exported, kept, leftovers)
 
     def read_back(self, spec: TableSpec) -> DataFrame:
         """The records that the table's files hold, in their source types."""
@@ -174,18 +201,31 @@ class ImportSetWriter:
             return PreparedTable.of(spec.folder, spec.name, header, rows)
         header = Header.for_nodes(rows.schema, spec.key, spec.label)
         table = PreparedTable.of(spec.folder, spec.name, header, rows)
+        if spec.distinct:
+            return table
         return replace(table, records=smallest_per_key(table.records, spec.key))
 
-    def write_records(self, records: DataFrame, folder: StoragePath) -> int:
-        """Write headerless CSV files in place of the folder's content; returns the row count."""
-        write = MeasuredWrite(records)
+    def csv_writer(self, writer: DataFrameWriter) -> DataFrameWriter:
+        """``writer`` set up for headerless files in this set's dialect."""
         options = {**self.dialect.write_options, "maxRecordsPerFile": self.file_rows}
-        write.writer.mode("overwrite").options(header=False, **options).csv(str(folder))
-        return write.figures["rows"]
+        return writer.format("csv").options(header=False, **options)
+
+    def write_records(self, records: DataFrame, folder: StoragePath) -> tuple[int, bool]:
+        """Write data files in place of the folder's content.
+
+        Returns the row count, and whether a value holds a line break.
+        """
+        write = MeasuredWrite(records, multiline=spans_lines(records))
+        self.csv_writer(write.writer).mode("overwrite").save(str(folder))
+        return write.figures["rows"], write.figures["multiline"]
 
     def write_header(
-        self, table: PreparedTable, n_rows: int | None = None, run: str | None = None
-    ) -> None:
+        self,
+        table: PreparedTable,
+        n_rows: int | None = None,
+        multiline: bool = True,
+        run: str | None = None,
+    ) -> ExportedTable:
         """Complete a table. ``n_rows`` lets a load notice lost files; a growing table has none."""
         folder = self.import_set.path / table.folder
         metadata = {
@@ -194,11 +234,13 @@ class ImportSetWriter:
             "schema": table.schema.jsonValue(),
             "dialect": self.dialect.name,
             "rows": n_rows,
+            "multiline": multiline,
             "run": run,
         }
         (folder / layout.TABLE_METADATA).write_json(metadata)
         (folder / layout.HEADERS_FOLDER / "header.csv").publish_text(table.header.line + "\n")
         (folder / layout.HEADERS_FOLDER / layout.SUCCESS_FILE).write_text("")
+        return self._describe(table, n_rows)
 
     def _write(self, table: PreparedTable, run: str | None = None) -> ExportedTable:
         folder = table.folder
@@ -206,9 +248,8 @@ class ImportSetWriter:
             if described.token == FALLBACK_TOKEN:
                 kind = field.dataType.simpleString()
                 log.warning("%s: %s (%s) has no type token; using text", folder, field.name, kind)
-        n_rows = self.write_records(table.records, self.import_set.path / folder)
-        self.write_header(table, n_rows, run)
-        exported = self._describe(table, n_rows)
+        n_rows, multiline = self.write_records(table.records, self.import_set.path / folder)
+        exported = self.write_header(table, n_rows, multiline, run)
         log.info("wrote %d rows to %s as %s", n_rows, exported.path, exported.columns)
         return exported
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import NUMBER_PATTERNS, parse_field
 from tablegraph.importset import ImportSet, TableFolder
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
@@ -43,21 +42,24 @@ def content_faults(import_set: ImportSet) -> dict[str, DataFrame]:
 def edge_list(records: DataFrame, headers: Headers) -> DataFrame:
     """The good lines of all relationship tables in one shape, properties as ``name=value``."""
     rels = _headers_under(headers, REL_PREFIX)
-
-    def property_names(header: Header) -> list[str | None]:
-        return [None if field.is_id else field.name for field in header.fields]
-
-    def pair(name: Column, value: Column) -> Column:
-        return F.when(value != "", F.concat(name, F.lit("="), value))
-
-    pairs = F.zip_with(by_folder(rels, property_names, "array<string>"), "fields", pair)
     return _records_under(records, REL_PREFIX).select(
         F.expr(f"substring(folder, {len(REL_PREFIX) + 1})").alias("rel_type"),
         _space(rels, START_ID).alias("start_label"),
         _id(rels, START_ID).alias("start_id"),
         _space(rels, END_ID).alias("end_label"),
         _id(rels, END_ID).alias("end_id"),
-        F.array_compact(pairs).alias("properties"),
+        _as_pairs(_properties(rels)),
+    )
+
+
+def record_list(records: DataFrame, headers: Headers) -> DataFrame:
+    """The good lines of all tables in one shape, properties as ``name=value`` in order of name."""
+    nodes, rels = _headers_under(headers, NODE_PREFIX), _headers_under(headers, REL_PREFIX)
+    return records.select(
+        "folder",
+        F.coalesce(_id(nodes, ID), _id(rels, START_ID)).alias("id"),
+        _id(rels, END_ID).alias("end_id"),
+        _as_pairs(F.sort_array(_properties(headers))),
     )
 
 
@@ -135,20 +137,22 @@ def dangling_lines(records: DataFrame, headers: Headers) -> DataFrame:
 
 
 def _checked_records(table: TableFolder) -> DataFrame:
-    if table.metadata is None:
-        checked = table.checked_lines(numbered=True)
-        return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    # The records of a table that this library wrote may span lines, so they are not numbered.
-    texts = [F.coalesce(column(name).cast("string"), F.lit("")) for name in table.header.columns]
-    file_name = F.substring_index(F.input_file_name(), "/", -1)
-    return table.read(decoded=False).select(
-        F.concat(F.lit(f"{table.folder}/"), file_name).alias("path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-        F.lit(table.folder).alias("folder"),
-        F.array(*texts).alias("fields"),
-        F.lit(None).cast("string").alias("reason"),
+    checked = table.checked_records(numbered=True)
+    return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def _properties(headers: Headers) -> Column:
+    """``name`` and ``value`` of a record's fields that are neither ids nor empty."""
+    names = by_folder(
+        headers, lambda h: [None if f.is_id else f.name for f in h.fields], "array<string>"
     )
+    cells = F.arrays_zip(names.alias("name"), F.col("fields").alias("value"))
+    return F.filter(cells, lambda cell: cell["name"].isNotNull() & (cell["value"] != ""))
+
+
+def _as_pairs(properties: Column) -> Column:
+    pairs = F.transform(properties, lambda cell: F.concat_ws("=", cell["name"], cell["value"]))
+    return pairs.alias("properties")
 
 
 def _records_under(records: DataFrame, prefix: str) -> DataFrame:

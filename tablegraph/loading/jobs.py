@@ -13,13 +13,22 @@ from tablegraph.errors import LayoutError
 from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.importset import ImportSet, ImportSetWriter, layout
 from tablegraph.importset.lines import Headers, bad_lines, check_lines, good_lines, parse_headers
+from tablegraph.importset.writer import spans_lines
 from tablegraph.loading import catalog, checks
+from tablegraph.loading.handover import loader_arguments, table_option
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.reach import count_reached
-from tablegraph.plans import Graph, crime
+from tablegraph.plans import Graph, GraphPlan, crime
 from tablegraph.plans.specs import END, NODE_PREFIX, START
-from tablegraph.scratch import output_folder, write_table
+from tablegraph.scratch import (
+    SCRATCH,
+    materialize,
+    output_folder,
+    required_output,
+    scratch_scope,
+    write_table,
+)
 from tablegraph.sources import read_table
 from tablegraph.store import GraphStore, Snapshot
 
@@ -72,12 +81,12 @@ def read_nodes(import_set: ImportSet, label: str) -> DataFrame:
 
 
 def read_edge_list(import_set: ImportSet) -> DataFrame:
-    """All relationship tables of a set, whose fields span no lines, as one list of edges."""
+    """All relationship tables of a set as one list of edges."""
     folders = [name for name in import_set.folders() if layout.folder_kind(name) == layout.REL]
     if not folders:
         raise LayoutError(f"{import_set.path} has no relationship table")
     tables = [import_set.table(folder) for folder in folders]
-    records = good_lines(union_all(table.checked_lines() for table in tables))
+    records = good_lines(union_all(table.checked_records() for table in tables))
     return checks.edge_list(records, {table.folder: table.header for table in tables})
 
 
@@ -91,6 +100,55 @@ def repair_import_set(faulty: ImportSet, writer: ImportSetWriter, store: GraphSt
     return writer.import_set.inventory().select("folder", "n_rows")
 
 
+def list_all_records(import_set: ImportSet) -> DataFrame:
+    """Every record of a set as ``folder``, ``id``, ``end_id`` and a list of ``properties``."""
+    tables = import_set.tables()
+    records = good_lines(union_all(table.checked_records() for table in tables))
+    return checks.record_list(records, {table.folder: table.header for table in tables})
+
+
+def hand_over(
+    source: DataFrame, plan: GraphPlan, writer: ImportSetWriter, read_once: bool = True
+) -> DataFrame:
+    """Export ``source`` and write the bulk loader's arguments, a line each, into the set.
+
+    With ``read_once`` all tables show one state of a source that may change or be slow. Returns
+    each table's ``position`` and ``option``, and what its files hold.
+    """
+    with scratch_scope():
+        report = writer.write_graph(plan.apply(materialize(source) if read_once else source))
+    folders = [table.folder for table in report.tables]
+    arguments = "".join(
+        f"{argument}\n" for argument in loader_arguments(writer.import_set, folders)
+    )
+    (writer.import_set.path / layout.LOADER_ARGUMENTS).write_text(arguments)
+
+    def summary(position: int, folder: str) -> DataFrame:
+        table = writer.import_set.table(folder)
+        records = table.read(decoded=False)
+        return records.agg(
+            F.lit(position).alias("position"),
+            F.lit(folder).alias("folder"),
+            F.lit(table_option(table)).alias("option"),
+            F.count("*").alias("n_rows"),
+            spans_lines(records).alias("multiline"),
+        )
+
+    return union_all(summary(*numbered) for numbered in enumerate(folders, start=1))
+
+
+def bulk_load_handover(
+    spark: SparkSession, data_dir: str, output: str = SCRATCH, dataset: str = layout.DEFAULT_DATASET
+) -> DataFrame:
+    """Go from one read of the reports to a bulk loader's call that works as printed."""
+    writer = ImportSetWriter(spark, required_output(spark, output), dataset)
+    columns = [
+        name for spec in (crime.CASE, crime.CASE_TYPE) for name in (spec.key, *spec.properties)
+    ]
+    reports = read_table(spark, data_dir, "crime_reports")
+    return hand_over(reports.select(*columns, *crime.LOCATION.properties), crime.CRIME_PLAN, writer)
+
+
 def export_and_load(graph: Graph, writer: ImportSetWriter, store: GraphStore) -> LoadReport:
     """Export a graph, then load it from the written files alone; a dangling edge fails the load."""
     writer.write_graph(graph)

@@ -7,7 +7,7 @@ the rest beside them: ``bad_lines``, and ``dangling_<folder>`` for edges with an
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -19,14 +19,14 @@ from tablegraph.errors import DataError
 from tablegraph.functions.columns import column
 from tablegraph.importset import LOSSLESS, ImportSet, TableFolder, layout
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
-from tablegraph.importset.lines import bad_lines
+from tablegraph.importset.lines import typed_fields
 from tablegraph.operators.dedup import smallest_per_key
 from tablegraph.operators.endpoints import count_dangling_edges, flag_missing_ends, has_missing_end
 from tablegraph.operators.frames import empty_table, literal_table, union_all
-from tablegraph.operators.joins import narrow_to
+from tablegraph.operators.joins import lookup, narrow_to
 from tablegraph.operators.skew import is_small
 from tablegraph.plans.specs import END, START, Graph, NodeSpec, TableSpec
-from tablegraph.scratch import materialize, scratch_scope
+from tablegraph.scratch import materialize, save, scratch_scope
 from tablegraph.session import run_concurrently, run_steps
 from tablegraph.store import Draft, GraphStore, Snapshot, edge_role, node_role
 
@@ -73,7 +73,7 @@ def load_import_set(
     draft = store.replace_all()
     load = _load_with_quarantine if quarantine else _load_strictly
     with scratch_scope():
-        counts = load(draft, tables)
+        counts = load(draft, run_concurrently(store.spark, _parse, tables))
     graph = draft.commit()
     log.info("loaded %s as version %d of %s", import_set.path, graph.version, store.path)
     return LoadReport(graph, counts)
@@ -108,16 +108,36 @@ def table_role(folder: str, name: str, header: Header) -> dict[str, str]:
 
 
 def resolve_edges(draft: Draft, folder: str, edges: DataFrame) -> tuple[int, int]:
-    """Add the edges whose ends are stored, and make the rest the folder's dangling edges.
+    """Add the edges whose ends are stored, and add the rest to the folder's dangling edges.
 
     Returns how many went each way.
     """
-    start_ids, end_ids = _ids_at_ends(draft, folder, edges)
-    flagged = flag_missing_ends(edges, START, start_ids, END, end_ids)
-    draft.declare(dangling_table(folder), edges.schema)
+    if dangling_table(folder) not in draft.tables:
+        draft.declare(dangling_table(folder), edges.schema)
+    flagged = _flagged(draft, folder, edges)
     return draft.append_either(flagged, ~has_missing_end(), folder, dangling_table(folder))
 
 
+def release_edges(draft: Draft, folder: str, new_nodes: Mapping[str, DataFrame]) -> None:
+    """Move over the dangling edges that ``new_nodes``, by table, complete. The others stay put."""
+    role, held = draft.tables[folder].role, dangling_table(folder)
+    ids = [
+        rows.select(column(draft.tables[name].role["key"]).alias("_id"))
+        for name, rows in new_nodes.items()
+        if draft.tables[name].role["id_space"] in (role["start_space"], role["end_space"])
+    ]
+    if not ids or not draft.tables[held].files:
+        return
+    ends = draft.read(held).withColumn("_id", F.explode(F.array_distinct(F.array(START, END))))
+    touched = materialize(
+        lookup(ends, union_all(ids), "_id", "left_semi").select(START, END).distinct()
+    )
+    complete = save(_flagged(draft, folder, touched).where(~has_missing_end()).select(START, END))
+    if complete.count:
+        draft.append(folder, lookup(draft.read(held), complete.rows, [START, END], "left_semi"))
+        draft.rewrite(held, complete.rows)
+
+
 def stored_row_counts(graph: Snapshot) -> DataFrame:
     """``folder`` and ``n_rows`` of each node and relationship table of a stored graph."""
     return union_all(
@@ -127,15 +147,41 @@ def stored_row_counts(graph: Snapshot) -> DataFrame:
     )
 
 
-def _load_strictly(draft: Draft, tables: list[TableFolder]) -> list[TableCounts]:
+@dataclass(frozen=True)
+class _Parsed:
+    """A table's good ``records``, and the ``bad`` lines of one that can have any."""
+
+    table: TableFolder
+    records: DataFrame
+    bad: DataFrame | None = None
+    n_bad: int = 0
+
+
+def _parse(table: TableFolder) -> _Parsed:
+    """Parse a table's files once, for both its records and its bad lines."""
+    if table.metadata:
+        # A record of an exported table that cannot be read fails the load.
+        return _Parsed(table, table.read())
+    is_good = F.col("reason").isNull()
+    outcomes = save(
+        table.checked_records().select(
+            F.when(is_good, F.struct(*typed_fields(table.header))).alias("record"),
+            F.when(~is_good, F.struct("path", "line", "folder", "reason")).alias("fault"),
+            is_good.alias("is_good"),
+        ),
+        n_bad=F.count_if(~F.col("is_good")),
+    )
+    records = outcomes.rows.where("is_good").select("record.*")
+    bad = outcomes.rows.where("NOT is_good").select("fault.*")
+    return _Parsed(table, records, bad, outcomes.figures["n_bad"])
+
+
+def _load_strictly(draft: Draft, tables: list[_Parsed]) -> list[TableCounts]:
     """Write all tables at once, the edges without a shuffle, and then check the edges' ends."""
     spark = draft.path.spark
-    loads = (partial(_load_table, draft, table) for table in tables)
-    n_bad, *outcomes = run_steps(spark, partial(_set_bad_lines_aside, draft, tables), *loads)
-    if n_bad:
-        raise DataError(f"the set has bad lines: {dict(n_bad)}")
-    draft.tables.pop(BAD_LINES, None)
-    counts = [_count(table, 0, *outcome) for table, outcome in zip(tables, outcomes)]
+    if n_bad := {parsed.table.folder: parsed.n_bad for parsed in tables if parsed.n_bad}:
+        raise DataError(f"the set has bad lines: {n_bad}")
+    counts = run_concurrently(spark, partial(_load_table, draft), tables)
 
     def require_resolved(folder: str) -> None:
         edges = draft.read(folder).select(START, END)
@@ -143,57 +189,62 @@ def _load_strictly(draft: Draft, tables: list[TableFolder]) -> list[TableCounts]
         if n_dangling := count_dangling_edges(edges, START, start_ids, END, end_ids):
             raise DataError(f"{folder} has {n_dangling} dangling edges")
 
-    run_concurrently(spark, require_resolved, (t.folder for t in tables if t.kind == layout.REL))
+    rels = (parsed.table.folder for parsed in tables if parsed.table.kind == layout.REL)
+    run_concurrently(spark, require_resolved, rels)
     return counts
 
 
-def _load_with_quarantine(draft: Draft, tables: list[TableFolder]) -> list[TableCounts]:
+def _load_with_quarantine(draft: Draft, tables: list[_Parsed]) -> list[TableCounts]:
     """Write the nodes, and then divide the edges by whether their ends are among them."""
     spark = draft.path.spark
-    nodes = [table for table in tables if table.kind == layout.NODE]
-    rels = [table for table in tables if table.kind == layout.REL]
 
-    def load_edges(table: TableFolder) -> tuple[int, int]:
-        edges = _declare(draft, table)
-        # Large edge tables are read twice, which should not mean parsing their text twice.
-        return resolve_edges(draft, table.folder, edges if is_small(edges) else materialize(edges))
-
-    loads = (partial(_load_table, draft, table) for table in nodes)
-    n_bad, *outcomes = run_steps(spark, partial(_set_bad_lines_aside, draft, tables), *loads)
-    outcomes += run_concurrently(spark, load_edges, rels)
-    return [_count(t, n_bad[t.folder], *outcome) for t, outcome in zip(nodes + rels, outcomes)]
+    def set_bad_lines_aside() -> None:
+        if bad := [parsed.bad for parsed in tables if parsed.bad is not None]:
+            draft.put(BAD_LINES, union_all(bad))
 
-
-def _set_bad_lines_aside(draft: Draft, tables: list[TableFolder]) -> Counter[str]:
-    # Tables with metadata are read as records, and one that cannot be read fails the load.
-    checked = [table.checked_lines() for table in tables if table.metadata is None]
-    if not checked or not draft.put(BAD_LINES, bad_lines(union_all(checked))):
-        return Counter()
-    return Counter(dict(draft.read(BAD_LINES).groupBy("folder").count().collect()))
+    def load_edges(parsed: _Parsed) -> TableCounts:
+        edges = _declare(draft, parsed)
+        # Large edge tables are read twice, which should not mean parsing their text twice.
+        if parsed.table.metadata and not is_small(edges):
+            edges = materialize(edges)
+        return _count(parsed, *resolve_edges(draft, parsed.table.folder, edges))
+
+    nodes = (partial(_load_table, draft, p) for p in tables if p.table.kind == layout.NODE)
+    _, *counts = run_steps(spark, set_bad_lines_aside, *nodes)
+    return (
+        counts
+        + run_concurrently(spark, load_edges, (p for p in tables if p.table.kind == layout.REL))
+    )
 
 
-def _declare(draft: Draft, table: TableFolder) -> DataFrame:
+def _declare(draft: Draft, parsed: _Parsed) -> DataFrame:
     """Create the table's stored counterpart, still empty, and return the records meant for it."""
-    records = table.read()
+    table = parsed.table
     role = table_role(table.folder, table.name, table.header)
-    draft.declare(table.folder, records.schema, **role)
-    return records
+    draft.declare(table.folder, parsed.records.schema, **role)
+    return parsed.records
 
 
-def _load_table(draft: Draft, table: TableFolder) -> tuple[int, int]:
-    """Store a table's records, each node id once; returns how many were kept and dropped."""
-    records = _declare(draft, table)
+def _load_table(draft: Draft, parsed: _Parsed) -> TableCounts:
+    """Store a table's records, each node id once."""
+    table, records = parsed.table, _declare(draft, parsed)
     # A lossless export made the ids distinct, and its row count shows that no file was added.
     exported = table.metadata and table.metadata["dialect"] == LOSSLESS.name
     if exported or table.kind == layout.REL:
-        return draft.append(table.folder, records), 0
+        return _count(parsed, draft.append(table.folder, records), 0)
     nodes = smallest_per_key(records, table.header.field(ID).column, _copies=F.count("*"))
     figures = draft.append_measured(table.folder, nodes, lines=F.sum("_copies"))
-    return figures["rows"], (figures["lines"] or 0) - figures["rows"]
+    return _count(parsed, figures["rows"], (figures["lines"] or 0) - figures["rows"])
+
+
+def _flagged(graph: Snapshot, folder: str, edges: DataFrame) -> DataFrame:
+    start_ids, end_ids = _ids_at_ends(graph, folder, edges)
+    return flag_missing_ends(edges, START, start_ids, END, end_ids)
 
 
-def _count(table: TableFolder, n_bad: int, n_loaded: int, n_dropped: int) -> TableCounts:
+def _count(parsed: _Parsed, n_loaded: int, n_dropped: int) -> TableCounts:
     """A table's counts, which must add up to what its export recorded."""
+    table, n_bad = parsed.table, parsed.n_bad
     n_lines = n_bad + n_loaded + n_dropped
     exported = (table.metadata or {}).get("rows")
     if exported not in (None, n_lines):

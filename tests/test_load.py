@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tablegraph import (
+    SPARK_DEFAULTS,
     DataError,
     GraphStore,
     ImportSet,
@@ -21,12 +22,15 @@ from tablegraph import (
 from tablegraph.functions.csv_fields import parse_field, split_fields
 from tablegraph.importset.headers import Header
 from tablegraph.loading import catalog, checks, jobs
+from tablegraph.loading.handover import loader_arguments
 from tablegraph.loading.loader import stored_row_counts
+from tablegraph.loading.merging import merge_import_sets
 from tablegraph.loading.online import ConnectorSink, load_online
 from tablegraph.plans import people
 from tablegraph.session import session_settings
-from tests.comparison import assert_rows
-from tests.test_export import STAFF, STAFF_SCHEMA
+from tablegraph.storage import StoragePath
+from tests.comparison import assert_rows, data_folder
+from tests.test_export import AWKWARD_TEXTS, STAFF, STAFF_SCHEMA
 
 # A small shop with deliberately corrupted lines and stray files, made up for the tests.
 SHOP = {
@@ -209,7 +213,6 @@ def test_a_load_replaces_the_whole_graph(shop, exported, store):
         ({k: v for k, v in SHOP.items() if "USES" in k or "inode" in k}, DataError, "dangling"),
         ({**SHOP, "node_Voucher/headers/2.csv": "x:ID(V)"}, LayoutError, "2 header files"),
         ({**SHOP, "rel_X/a.csv": "1,2"}, LayoutError, "0 header files"),
-        ({**SHOP, "node_Voucher/_a.csv": "1"}, LayoutError, "hidden"),
         ({k: v for k, v in SHOP.items() if k.startswith("rel_")}, LayoutError, "no node table"),
         ({}, LayoutError, "no node table"),
     ],
@@ -298,3 +301,135 @@ def test_online_load_sends_nothing_if_an_edge_dangles(table):
     graph = {NodeSpec("N", "a"): rows, RelSpec("N", "a", "R", "N", "b"): rows}
     with pytest.raises(DataError, match="1 dangling"):
         load_online(graph, ConnectorSink("parquet", pytest.fail))
+
+
+def test_files_whose_names_spark_hides_are_data(spark, store, tmp_path):
+    files = {
+        "node_A/headers/h.csv": "id:ID(A)",
+        "node_A/_x.csv": "1\n",
+        "node_A/.x.csv": "2\n\n",
+        "rel_R/headers/_h.csv": ":START_ID(A),:END_ID(A)",
+        "rel_R/_x.csv": "1,2\n",
+    }
+    hidden = lay_out(spark, tmp_path / "hidden", files)
+    assert_rows(jobs.read_nodes(hidden, "A"), [("A", "1"), ("A", "2")])
+    assert_rows(jobs.read_edge_list(hidden), [("R", "A", "1", "A", "2", [])])
+    graph = load_import_set(hidden, store, quarantine=True).graph
+    assert_rows(stored_row_counts(graph), [("node_A", 2), ("rel_R", 1)])
+    assert_rows(graph.read("bad_lines").select("path"), [("node_A/.x.csv",)])
+
+
+def test_the_edge_list_keeps_records_that_span_lines(spark, table, tmp_path):
+    writer = ImportSetWriter(spark, str(tmp_path))
+    notes = ["one", "two\nlines", 'a "b"\r\n']
+    writer.write_rels(
+        table([(1, 2, n) for n in notes], "a int, b int, note string"), "A", "a", "R", "A", "b"
+    )
+    assert_rows(
+        jobs.read_edge_list(writer.import_set).select("properties"),
+        [([f"note={n}"],) for n in notes],
+    )
+
+
+def test_a_set_in_sparks_default_dialect_loses_nothing(spark, table, store, tmp_path):
+    texts = [*AWKWARD_TEXTS, "back\\slash", 'both \\ and "', "ends,\\\\"]
+    notes = table(list(enumerate(texts)), "id int, note string")
+    notes.write.csv(str(tmp_path / "set" / "node_A"))
+    # Made-up faulty records: one without an id, and one with a field too many.
+    lay_out(
+        spark,
+        tmp_path / "set",
+        {"node_A/headers/h.csv": "id:ID(A),note:String", "node_A/_x.csv": ",a\n1,b,c\n"},
+    )
+
+    foreign = ImportSet(spark, str(tmp_path / "set"), SPARK_DEFAULTS)
+    graph = load_import_set(foreign, store, quarantine=True).graph
+
+    blanks = "".join(map(chr, range(0x21)))
+    assert_rows(
+        graph.read("node_A"),
+        [(str(n), (text or "").strip(blanks) or None) for n, text in enumerate(texts)],
+    )
+    assert_rows(
+        graph.read("bad_lines").select("path", "reason"),
+        [("node_A/_x.csv", r) for r in ("empty_id", "field_count")],
+    )
+    assert checks.content_faults(foreign)["bad_lines"].count() == 2
+
+
+def test_tables_without_line_breaks_can_be_split(spark, tmp_path):
+    writer = ImportSetWriter(spark, str(tmp_path))
+    for label, text in (("Plain", "a b"), ("Broken", "a\nb")):
+        writer.write_nodes(
+            spark.range(500).selectExpr("id", f"'{text}' AS text").coalesce(1), label, "id"
+        )
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        plain, broken = (writer.import_set.read(f"node_{label}") for label in ("Plain", "Broken"))
+        assert plain.rdd.getNumPartitions() > broken.rdd.getNumPartitions() == 1
+        assert plain.distinct().count() == broken.distinct().count() == 500
+
+
+def test_a_large_set_gives_usable_arguments_and_a_small_plan(spark, tmp_path):
+    files = {f"node_A/{n}.csv": "" for n in range(10_000)}
+    large = lay_out(spark, tmp_path / "large", {**files, "node_A/headers/h.csv": "id:ID(A)"})
+    nodes, multiline = loader_arguments(large)
+    header, *data = map(Path, nodes.removeprefix("--nodes=A=").split(","))
+    assert header == tmp_path / "large/node_A/headers/h.csv"
+    assert sorted(data) == sorted(tmp_path / "large" / name for name in files)
+    assert multiline == "--multiline-fields=false"
+    listing = catalog.list_files(large)
+    assert listing.count() == 10_001
+    assert "9999.csv" not in listing._jdf.queryExecution().toString()
+
+
+def test_the_handover_names_every_file_in_load_order(spark, tmp_path):
+    rows = sorted(
+        jobs.bulk_load_handover(spark, data_folder("odd"), str(tmp_path), "crime").collect()
+    )
+    *arguments, multiline = (tmp_path / "crime" / "loader_arguments.txt").read_text().splitlines()
+    assert multiline == f"--multiline-fields={str(any(row.multiline for row in rows)).lower()}"
+    assert len(arguments) == len(rows) == 5
+    for row, argument in zip(rows, arguments):
+        folder = tmp_path / "crime" / row.folder
+        files = [folder / "headers" / "header.csv", *sorted(folder.glob("*.csv"))]
+        assert argument == f"{row.option}={','.join(map(str, files))}"
+
+
+def test_merged_sets_take_values_by_precedence(spark, shop, tmp_path):
+    newer = {
+        "node_Customer/headers/h.csv": "key:ID(Party),age:Int,city:String",
+        "node_Customer/a.csv": "7,,Rome\n8,41,\n9,1,Oslo\n007,,\n",
+    }
+    writer = ImportSetWriter(spark, str(tmp_path), "merged")
+    sets = [lay_out(spark, tmp_path / "newer", newer), shop]
+
+    merge_import_sets(sets, writer, StoragePath(spark, tmp_path / "report"))
+
+    merged = writer.import_set
+    assert merged.folders() == shop.folders()
+    assert (
+        merged.table("node_Customer").header.line == "key:ID(Party),age:Int,city:String,name:String"
+    )
+    customers = {
+        "7": ["age=30", "city=Rome", "name=Ann"],
+        "8": ["age=41", "name=Bo, Jr"],
+        "9": ["age=1", "city=Oslo"],
+        "07": ['name=say "hi"'],
+        "007": [],
+    }
+    paid = [("7", "firm", ["note=x"])] * 2 + [("07", "8", []), ("007", "9", ["note=a=b"])]
+    assert_rows(
+        jobs.list_all_records(merged),
+        [
+            *(("node_Customer", key, None, values) for key, values in customers.items()),
+            ("node_inode_x", "firm", None, []),
+            *(("rel_Barrel_PAID_Party", *edge) for edge in paid),
+        ],
+    )
+    assert spark.read.parquet(str(tmp_path / "report" / "dropped_lines")).count() == 5
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "report" / "dangling_edges")),
+        [("rel_USES", "7", "7", False, True)],
+    )
+    with pytest.raises(LayoutError):
+        merge_import_sets([merged], writer, StoragePath(spark, tmp_path / "report"))
