@@ -8,6 +8,10 @@
 A change writes new files and then publishes one small manifest. Until then readers see the last
 version, and a job that fails or is stopped leaves only unused files behind. A store takes one
 writer at a time. Nothing is ever deleted here; :meth:`GraphStore.unused_files` lists what can go.
+
+Changing rows appends the new ones and a tombstone for each key, and reading leaves out the rows
+that a later tombstone covers. A table is compacted once it has half as many tombstones as rows, so
+on average a change costs what its own rows cost.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablegraph.errors import PlanError, StoreError
 from tablegraph.functions.columns import column, quoted
@@ -33,6 +38,10 @@ _DATA = "data"
 _VERSIONS = "versions"
 _PARQUET_FILES = "*.parquet"
 
+# Orders a row or tombstone among a table's writes: the version, with the write's number below it.
+_STAMP = "_stamp"
+_WRITE_BITS = 24
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -41,6 +50,14 @@ class StoredTable:
     schema: dict[str, Any]
     files: list[str]
     role: dict[str, str] = field(default_factory=dict)
+    # Files of tombstones, by the JSON list of the key columns that they name.
+    tombstones: dict[str, list[str]] = field(default_factory=dict)
+    n_written: int = 0
+    n_tombstones: int = 0
+
+    @property
+    def all_files(self) -> list[str]:
+        return [*self.files, *(file for files in self.tombstones.values() for file in files)]
 
 
 def node_role(label: str, key: str, id_space: str) -> dict[str, str]:
@@ -63,22 +80,43 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise StoreError(f"{self.path} has no table {name!r}; it has {sorted(self.tables)}")
-        return self._read_files(name, self.tables[name].files)
-
-    def _read_files(self, name: str, files: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name].schema)
+        table = self.tables[name]
+        schema = StructType.fromJson(table.schema)
+        if not table.tombstones:
+            return self._read_files(table.files, schema)
+        stamp = StructField(_STAMP, LongType())
+        stored = rows = self._read_files(table.files, StructType([*schema, stamp]))
+        for listed, files in table.tombstones.items():
+            names = json.loads(listed)
+            graves = self._read_files(files, StructType([*(schema[n] for n in names), stamp]))
+            latest = graves.groupBy(_key(names)).agg(F.max(_STAMP).alias("_buried"))
+            keyed, like = rows.select("*", _key(names)), stored.select(_key(names))
+            # Rows that were written before any tombstone have no stamp.
+            rows = lookup(keyed, latest, "_key", "left", like=like)
+            rows = rows.where(f"_buried IS NULL OR {_STAMP} > _buried").drop("_key", "_buried")
+        return rows.select(*map(quoted, schema.names))
+
+    def _read_files(self, files: list[str], schema: StructType) -> DataFrame:
         if not files:
             return empty_table(self.path.spark, schema)
         paths = [(self.path / file).escaped for file in files]
         return self.path.spark.read.schema(schema).parquet(*paths)
 
 
+def _key(names: Sequence[str]) -> Column:
+    return (F.struct(*map(quoted, names)) if len(names) > 1 else column(names[0])).alias("_key")
+
+
 class Draft(Snapshot):
     """The next version, invisible to readers until :meth:`commit`.
 
     Different tables may be written from different threads.
     """
 
+    def __init__(self, *args: Any):
+        super().__init__(*args)
+        self._stamps = count(self.version << _WRITE_BITS)
+
     def put(self, name: str, rows: DataFrame, **role: str) -> int:
         """Create or replace a table; returns its row count."""
         self.declare(name, rows.schema, **role)
@@ -97,10 +135,9 @@ class Draft(Snapshot):
     def append_measured(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
         """Add the declared table's columns of ``rows``; returns ``aggregates`` over all columns."""
         folder = self._new_folder(name)
-        write = MeasuredWrite(rows, self._columns(name, rows), **aggregates)
+        write = MeasuredWrite(*self._stamped(rows, name), **aggregates)
         write.writer.parquet(str(self.path / folder))
-        if write.figures["rows"]:
-            self._attach(name, folder)
+        self._attach(name, folder, write.figures["rows"])
         return write.figures
 
     def append_either(
@@ -108,39 +145,39 @@ class Draft(Snapshot):
     ) -> tuple[int, int]:
         """Divide rows between two declared tables of one schema in one pass; returns the counts."""
         folder = self._new_folder(if_true)
-        columns = [*self._columns(if_true, rows), "_route"]
-        routed = rows.withColumn("_route", condition)
-        write = MeasuredWrite(routed, columns, matching=F.count_if("_route"))
+        stamped, columns = self._stamped(rows, if_true, if_false)
+        routed = stamped.withColumn("_route", condition)
+        write = MeasuredWrite(routed, [*columns, "_route"], matching=F.count_if("_route"))
         write.writer.partitionBy("_route").parquet(str(self.path / folder))
-        self._attach(if_true, f"{folder}/_route=true")
-        self._attach(if_false, f"{folder}/_route=false")
-        figures = write.figures
-        return figures["matching"], figures["rows"] - figures["matching"]
+        n_true, n_false = (
+            write.figures["matching"], write.figures["rows"] - write.figures["matching"]
+        )
+        self._attach(if_true, f"{folder}/_route=true", n_true)
+        self._attach(if_false, f"{folder}/_route=false", n_false)
+        return n_true, n_false
 
     def rewrite(
         self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
         """Replace the rows whose key is in ``keys`` by ``change`` of those rows, or delete them.
 
-        Only files that hold such a key are written again, and the table is not shuffled while
-        ``keys`` is small enough to broadcast. ``keys`` has distinct rows and is read several
-        times. A null inside a key of several columns matches a null.
+        No stored file is written again, and the table is only read if ``change`` uses its rows.
+        ``keys`` has distinct rows and is read several times. A null inside a key of several
+        columns matches a null.
         """
-        names = keys.columns
-        key = F.struct(*map(quoted, names)) if len(names) > 1 else column(names[0])
-        wanted = keys.select(key.alias("_key"))
-        table = self.tables[name]
-        touched = self._files_holding(name, key, wanted) if table.files else set()
-        rewritten = [file for file in table.files if file.rpartition("/")[2] in touched]
-        if not rewritten and change is None:
-            return
-        old = self._read_files(name, rewritten).withColumn("_key", key)
-        rows = lookup(old, wanted, "_key", "left_anti").drop("_key")
+        names, table = keys.columns, self.tables[name]
+        schema = StructType.fromJson(table.schema)
+        keys = keys.select(
+            *(column(key).try_cast(schema[key].dataType).alias(key) for key in names)
+        )
+        old = self.read(name).select("*", _key(names))
+        old = lookup(old, keys.select(_key(names)), "_key", "left_semi").drop("_key")
+        if table.files:
+            self._bury(name, keys)
         if change is not None:
-            rows = rows.unionByName(change(lookup(old, wanted, "_key", "left_semi").drop("_key")))
-        kept = [file for file in table.files if file.rpartition("/")[2] not in touched]
-        self.tables[name] = replace(table, files=kept)
-        self.append(name, rows)
+            self.append(name, change(old))
+        if 2 * self.tables[name].n_tombstones > self.tables[name].n_written:
+            self.put(name, self.read(name).hint("rebalance"), **table.role)
 
     def merge(
         self,
@@ -165,13 +202,18 @@ class Draft(Snapshot):
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> int:
         """Add those of ``rows``, which have distinct keys, whose key the table lacks."""
-        stored = narrow_to(self.read(name).select(quoted(key)), rows, key)
-        return self.append(name, rows.join(stored, key, "left_anti"))
+        return self.append(name, self.lacking(name, rows, key))
+
+    def lacking(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks."""
+        return rows.join(
+            narrow_to(self.read(name).select(quoted(key)), rows, key), key, "left_anti"
+        )
 
     def compact(self, name: str) -> None:
-        """Write a table again in files of even size, after many small appends.
+        """Write a table again in files of even size, without its tombstones.
 
-        Nodes are sorted by key, so that a later merge of neighbouring keys rewrites few files.
+        Nodes are sorted by key, so that a search for some of them can pass over most files.
         """
         rows, role = self.read(name), self.tables[name].role
         even = rows.orderBy(column(role["key"])) if "key" in role else rows.hint("rebalance")
@@ -187,10 +229,22 @@ class Draft(Snapshot):
             raise StoreError(f"another writer has committed version {self.version}") from error
         return Snapshot(self.path, self.version, dict(self.tables), dict(self.progress))
 
-    def _files_holding(self, name: str, key: Column, wanted: DataFrame) -> set[str]:
-        located = self.read(name).select(key.alias("_key"), "_metadata.file_name")
-        files = lookup(located, wanted, "_key", "left_semi").select("file_name").distinct()
-        return {row.file_name for row in files.collect()}
+    def _bury(self, name: str, keys: DataFrame) -> None:
+        folder, table, listed = self._new_folder(name), self.tables[name], json.dumps(keys.columns)
+        write = MeasuredWrite(keys.withColumn(_STAMP, F.lit(next(self._stamps)).cast("long")))
+        write.writer.parquet(str(self.path / folder))
+        if n_keys := write.figures["rows"]:
+            files = [*table.tombstones.get(listed, ()), *self._files_in(folder)]
+            tombstones = {**table.tombstones, listed: files}
+            n_tombstones = table.n_tombstones + n_keys
+            self.tables[name] = replace(table, tombstones=tombstones, n_tombstones=n_tombstones)
+
+    def _stamped(self, rows: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+        """The rows and the columns to write; with a stamp if they have to outlive a tombstone."""
+        columns = self._columns(names[0], rows)
+        if not any(self.tables[name].tombstones for name in names):
+            return rows, columns
+        return rows.withColumn(_STAMP, F.lit(next(self._stamps)).cast("long")), [*columns, _STAMP]
 
     def _columns(self, name: str, rows: DataFrame) -> list[str]:
         """The table's column names, all of which ``rows`` must have with the same types."""
@@ -206,9 +260,14 @@ class Draft(Snapshot):
             raise PlanError(f"{name!r} cannot be the name of a stored table")
         return f"{_DATA}/{name}/{uuid.uuid4().hex}"
 
-    def _attach(self, name: str, folder: str) -> None:
-        files = [f"{folder}/{file.name}" for file in (self.path / folder).glob(_PARQUET_FILES)]
-        self.tables[name] = replace(self.tables[name], files=self.tables[name].files + files)
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{file.name}" for file in (self.path / folder).glob(_PARQUET_FILES)]
+
+    def _attach(self, name: str, folder: str, n_rows: int) -> None:
+        if n_rows:
+            table = self.tables[name]
+            files = table.files + self._files_in(folder)
+            self.tables[name] = replace(table, files=files, n_written=table.n_written + n_rows)
 
 
 class GraphStore:
@@ -244,6 +303,6 @@ class GraphStore:
 
     def unused_files(self) -> list[str]:
         """Data files outside the current version, which can go once no job is using the store."""
-        used = {file for table in self.current().tables.values() for file in table.files}
+        used = {file for table in self.current().tables.values() for file in table.all_files}
         written = (f"{_DATA}/{path}" for path, _, _ in (self.path / _DATA).walk())
         return sorted(file for file in written if file.endswith(".parquet") and file not in used)

@@ -11,12 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tablegraph.importset import ImportSetWriter, layout
 from tablegraph.importset.lines import Headers, bad_lines, check_lines, lines_of_table, typed_rows
 from tablegraph.incremental.jobs import CASE_FEED
-from tablegraph.loading.loader import BAD_LINES, dangling_table, resolve_edges, table_role
+from tablegraph.loading.loader import (
+    BAD_LINES,
+    dangling_table,
+    release_edges,
+    resolve_edges,
+    table_role,
+)
 from tablegraph.operators.dedup import smallest_per_key
 from tablegraph.operators.endpoints import flag_missing_ends, has_missing_end
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import narrow_to
 from tablegraph.plans import crime, people
+from tablegraph.scratch import Saved, save
 from tablegraph.session import run_concurrently, run_steps
 from tablegraph.store import Draft, GraphStore, Snapshot
 from tablegraph.streaming.sinks import append_to_import_set, write_to_store
@@ -130,7 +137,8 @@ def load_arriving_set(
     """Load an import set from a stream of its lines, holding edges back until both ends have come.
 
     Waiting edges are a stored table that is committed with the nodes, so they outlast a stop and
-    no reader ever sees an edge without its nodes. The first line of a repeated node id is kept.
+    no reader ever sees an edge without its nodes. A batch looks at them only if it brings new
+    nodes, and then moves only those that it completes. The first line of a repeated id is kept.
     """
     nodes = [folder for folder in headers if layout.folder_kind(folder) == layout.NODE]
     rels = [folder for folder in headers if layout.folder_kind(folder) == layout.REL]
@@ -147,16 +155,19 @@ def load_arriving_set(
                 if folder in rels:
                     draft.declare(dangling_table(folder), rows.schema)
 
-        def add_nodes(folder: str) -> None:
+        def add_nodes(folder: str) -> Saved:
             key = draft.tables[folder].role["key"]
-            draft.append_new(folder, smallest_per_key(arrived[folder], key), key)
+            new = save(draft.lacking(folder, smallest_per_key(arrived[folder], key), key))
+            if new.count:
+                draft.append(folder, new.rows)
+            return new
 
         def add_edges(folder: str) -> None:
-            waiting = draft.read(dangling_table(folder))
-            resolve_edges(draft, folder, arrived[folder].unionByName(waiting))
+            release_edges(draft, folder, {n: new.rows for n, new in zip(nodes, added) if new.count})
+            resolve_edges(draft, folder, arrived[folder])
 
         set_aside = partial(draft.append, BAD_LINES, bad_lines(check_lines(batch, headers)))
-        run_steps(store.spark, set_aside, *(partial(add_nodes, folder) for folder in nodes))
+        _, *added = run_steps(store.spark, set_aside, *(partial(add_nodes, name) for name in nodes))
         run_concurrently(store.spark, add_edges, rels)
 
     return write_to_store(lines, store, "import_set", load, interval)

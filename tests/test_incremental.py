@@ -63,16 +63,34 @@ def test_rows_of_another_shape_are_refused(spark, store):
         draft.append("t", spark.range(3).selectExpr("string(id) AS id"))
 
 
-def test_a_rewrite_leaves_files_without_the_keys_alone(spark, store, either_size):
+def test_scattered_changes_rewrite_no_stored_file(spark, store, either_size):
     draft = store.edit()
-    draft.put("t", spark.range(40, numPartitions=4))
+    draft.put("t", spark.range(4_000).selectExpr("id", "0L AS n").repartition(8, "id"))
     before = draft.commit()
+    changed = spark.range(0, 4_000, 20)
+    for _ in range(2):
+        draft = store.edit()
+        draft.rewrite("t", changed, lambda old: old.withColumn("n", F.col("n") + 1))
+        draft.rewrite("t", spark.range(20, 22))
+        after = draft.commit()
+
+    assert set(before.tables["t"].files) <= set(after.tables["t"].files)
+    assert after.tables["t"].n_written == 4_000 + 200 + 199
+    assert store.unused_files() == []
+    expected = [(n, 0 if n % 20 else 2) for n in range(4_000) if n not in (20, 21)]
+    assert_rows(store.read("t"), expected)
+    assert before.read("t").where("n = 0").count() == 4_000
+
+
+def test_a_table_is_compacted_once_much_of_it_has_changed(spark, store):
     draft = store.edit()
-    draft.rewrite("t", spark.range(12, 14), lambda old: old.selectExpr("-id AS id"))
-    after = draft.commit()
-    assert len(set(before.tables["t"].files) & set(after.tables["t"].files)) == 3
-    assert_rows(after.read("t"), [(-n if n in (12, 13) else n,) for n in range(40)])
-    assert before.read("t").where("id < 0").count() == 0
+    draft.put("t", spark.range(10))
+    draft.rewrite("t", spark.range(3))
+    draft.append("t", spark.range(1))
+    assert draft.tables["t"].tombstones
+    draft.rewrite("t", spark.range(3, 7))
+    assert not draft.tables["t"].tombstones
+    assert_rows(draft.commit().read("t"), [(0,), (7,), (8,), (9,)])
 
 
 def test_merge_matches_nulls_in_a_compound_key(table, store, either_size):

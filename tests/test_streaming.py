@@ -156,3 +156,20 @@ def test_edges_wait_for_their_nodes(deliver, crash_after, store):
     assert_rows(store.read("rel_R"), [("1", "2")] * 2)
     assert_rows(store.read("dangling_rel_R"), [("1", "03")])
     assert_rows(store.read("bad_lines").select("reason"), [("field_count",), ("no_header",)])
+
+
+def test_waiting_edges_are_not_rewritten(deliver, store):
+    lines = {"node_A": "id:ID(A)", "rel_R": ":START_ID(A),:END_ID(A)"}
+    headers = {folder: Header.parse(folder, line) for folder, line in lines.items()}
+
+    def arrive(path: str, *texts: str) -> set[str]:
+        rows = [(path, number, text) for number, text in enumerate(texts, 1)]
+        deliver(lambda s: jobs.load_arriving_set(s, headers, store), sources.LINE_SCHEMA, rows)
+        return set(store.current().tables["dangling_rel_R"].files)
+
+    first = arrive("rel_R/1.csv", *(f"1,{n}" for n in range(20)))
+    second = arrive("rel_R/2.csv", "1,2")
+    third = arrive("node_A/1.csv", "1", "2")
+    assert first < second == third == arrive("rel_R/3.csv", "2,1")
+    assert_rows(store.read("rel_R"), [("1", "2"), ("1", "2"), ("2", "1")])
+    assert_rows(jobs.edge_progress(store.current()), [("rel_R", 3, 19)])
