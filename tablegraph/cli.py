@@ -18,8 +18,10 @@ from tablegraph.importset import ExportReport, ImportSet, ImportSetWriter
 from tablegraph.importset.dialect import DIALECTS, LOSSLESS
 from tablegraph.importset.layout import DEFAULT_DATASET
 from tablegraph.importset.lines import parse_headers
-from tablegraph.loading import catalog, checks
+from tablegraph.loading import checks
+from tablegraph.loading.handover import loader_arguments
 from tablegraph.loading.loader import LoadReport, load_import_set
+from tablegraph.loading.merging import merge_import_sets
 from tablegraph.plans import GraphPlan, people
 from tablegraph.registry import PLANS, batch_jobs
 from tablegraph.scratch import materialize, write_table
@@ -32,6 +34,9 @@ from tablegraph.streaming import sources as arrivals
 
 log = logging.getLogger(__name__)
 
+# Each table scans only its own columns of these, which is cheaper than copying them.
+_COLUMNAR_FILES = ("parquet", "orc")
+
 _STREAMS = ("links", "cases", "locations", "degrees", "daily-links", "import-set")
 
 
@@ -53,7 +58,7 @@ def _export(args: argparse.Namespace) -> None:
     source = read_source(spark, args.source, args.format, dict(args.option))
     if args.sql:
         source = extract_sql(spark, args.sql, {"source": source})
-    if args.read_once:
+    if args.format not in _COLUMNAR_FILES if args.read_once is None else args.read_once:
         source = materialize(source)
     graph = plan.apply(source)
     _print_tables(writer.write_graph(graph, resume=args.resume))
@@ -66,8 +71,8 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    spark = build_session()
-    import_set, store = ImportSet(spark, args.import_set), GraphStore(spark, args.store)
+    import_set = _import_set(args)
+    store = GraphStore(import_set.spark, args.store)
     _print_counts(load_import_set(import_set, store, quarantine=args.quarantine))
 
 
@@ -92,7 +97,7 @@ def _compact(args: argparse.Namespace) -> None:
 def _check(args: argparse.Namespace) -> int:
     spark = build_session()
     n_faults = 0
-    for name, faults in checks.content_faults(ImportSet(spark, args.import_set)).items():
+    for name, faults in checks.content_faults(_import_set(args)).items():
         if args.report:
             faults = write_table(faults, StoragePath(spark, args.report) / name)
         count = faults.count()
@@ -102,11 +107,14 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _manifest(args: argparse.Namespace) -> None:
-    import_set = ImportSet(build_session(), args.import_set)
-    import_set.tables()
-    arguments = catalog.load_manifest(catalog.list_files(import_set)).orderBy("position")
-    for row in arguments.toLocalIterator():
-        print(row.argument)
+    for argument in loader_arguments(_import_set(args)):
+        print(argument)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    spark = build_session()
+    sets = [ImportSet(spark, path) for path in args.import_sets]
+    _print_tables(merge_import_sets(sets, _writer(spark, args), StoragePath(spark, args.report)))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -148,6 +156,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = batch_jobs()[args.job]
     parameters = inspect.signature(job).parameters
+    if "output" in parameters and not args.output:
+        raise PlanError(f"{args.job} writes files and needs --output")
     options = {"output": args.output} if "output" in parameters else {}
     for name, text in args.set:
         default = parameters[name].default if name in parameters else None
@@ -174,6 +184,10 @@ def _plan(spark: SparkSession, name: str) -> GraphPlan:
     return GraphPlan.from_dict(document.read_json())
 
 
+def _import_set(args: argparse.Namespace) -> ImportSet:
+    return ImportSet(build_session(), args.import_set, DIALECTS.get(args.dialect))
+
+
 def _writer(spark: SparkSession, args: argparse.Namespace) -> ImportSetWriter:
     return ImportSetWriter(
         spark, args.root, args.dataset, dialect=DIALECTS[args.dialect], typed_edges=args.typed_edges
@@ -213,12 +227,20 @@ def _parser() -> argparse.ArgumentParser:
         add("--dialect", choices=DIALECTS, default=LOSSLESS.name)
         add("--typed-edges", action="store_true", help="give edge properties type tokens too")
 
+    def add_import_set(add) -> None:
+        add("import_set")
+        add("--dialect", choices=DIALECTS, help="of another producer, whose fields may span lines")
+
     add = command("export", _export, "split a source table into an import set")
     add("--source", help="path or catalog name of the source table")
     add("--format", default="parquet", help="a Spark data source, or 'table' for the catalog")
     add("--option", help="an option of the data source", **pairs)
     add("--sql", help="a query that reshapes the table, which it names 'source'")
-    add("--read-once", action="store_true", help="copy a slow or changing source first")
+    add(
+        "--read-once",
+        action=argparse.BooleanOptionalAction,
+        help="copy the source first; the default, unless it is Parquet or ORC files",
+    )
     add("--plan", required=True, help=f"one of {', '.join(PLANS)}, or a JSON file")
     add_writer_options(add)
     add("--verify", action="store_true", help="compare the written files with the source")
@@ -226,17 +248,22 @@ def _parser() -> argparse.ArgumentParser:
     add("--load-into", metavar="STORE", help="load the written set into this stored graph")
 
     add = command("check", _check, "check an import set's layout and content")
-    add("import_set")
+    add_import_set(add)
     add("--report", help="a folder for tables of the faults found")
 
     add = command("manifest", _manifest, "print a bulk loader's arguments for an import set")
-    add("import_set")
+    add_import_set(add)
 
     add = command("load", _load, "replace a stored graph by an import set")
-    add("import_set")
+    add_import_set(add)
     add("store")
     add("--quarantine", action="store_true", help="set bad lines and dangling edges aside")
 
+    add = command("merge", _merge, "combine import sets into one; earlier ones take precedence")
+    add("import_sets", nargs="+")
+    add_writer_options(add)
+    add("--report", required=True, help="a folder for the dropped lines and dangling edges")
+
     add = command("unload", _unload, "write a stored graph out as an import set")
     add("store")
     add_writer_options(add)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import any_null, column, require_columns
-from tablegraph.importset import ExportReport, ImportSetWriter
+from tablegraph.importset import ExportedTable, ExportReport, ImportSetWriter, layout
+from tablegraph.importset.writer import PreparedTable, spans_lines
 from tablegraph.operators.frames import empty_table
 from tablegraph.plans.specs import SAFE_NAME, RelSpec
-from tablegraph.scratch import shared_folder, write_table
-from tablegraph.session import run_steps
+from tablegraph.scratch import write_table
+from tablegraph.session import run_concurrently, run_steps
 from tablegraph.storage import StoragePath, TemporaryFolder
 
-# Rejected rows are routed to a name that no usable type can have.
-_REJECTED = "0"
+# Where a set keeps the tables that an export by type has replaced. Loaders pass over it.
+REPLACED = "_replaced"
+
+_TYPE = "_type"
 
 
 def export_by_type(
@@ -29,30 +33,58 @@ def export_by_type(
     """Export one table like ``template`` for each value of ``type_column``.
 
     Rows with a null end, or with a type that is unfit for a folder name, are written whole to
-    ``quarantine`` with a ``reason``. The source is read once however many types there are, and
-    is not shuffled, so a dominant type is written by as many tasks as read it.
+    ``quarantine`` with a ``reason``. All types are written in one job without a shuffle, so a
+    dominant type is written by as many tasks as read it, and their folders are then moved into
+    place. An earlier table of the same name is kept under ``_replaced`` in the set.
     """
-    spark = edges.sparkSession
+    spark, root = edges.sparkSession, writer.import_set.path
     require_columns(edges, [type_column, *template.source_keys, *template.properties])
     usable_type = F.coalesce(column(type_column).rlike(rf"\A{SAFE_NAME}\z"), F.lit(False))
     reason = F.when(any_null(template.source_keys), "null_end").when(~usable_type, "unusable_type")
-    route = F.when(reason.isNull(), column(type_column)).otherwise(_REJECTED)
+    usable = edges.where(reason.isNull()).withColumn(_TYPE, column(type_column))
+    shape = writer.prepare(template, usable)
+    typed = writer.prepare(
+        replace(template, properties=(*template.properties, _TYPE)), usable
+    ).records
 
-    staging = TemporaryFolder(shared_folder(spark))
+    staging = TemporaryFolder(root)
     try:
-        edges.withColumn("_route", route).write.partitionBy("_route").parquet(str(staging))
-        reader = spark.read.schema(edges.schema)
-        parts = {
-            name.partition("=")[2]: reader.parquet((staging / name).escaped)
-            for name in staging.folders()
-        }
-        rejected = parts.pop(_REJECTED, empty_table(spark, edges.schema))
-        graph = {replace(template, type=name): rows for name, rows in parts.items()}
-        report, _ = run_steps(
+        sizes, *_ = run_steps(
             spark,
-            lambda: writer.write_graph(graph),
-            lambda: write_table(rejected.withColumn("reason", reason), quarantine),
+            typed.groupBy(_TYPE).agg(F.count("*"), spans_lines(shape.records)).collect,
+            lambda: writer.csv_writer(typed.write).partitionBy(_TYPE).save(str(staging)),
+            lambda: write_table(
+                edges.withColumn("reason", reason).dropna(subset="reason"), quarantine
+            ),
         )
-        return report
+        figures = {name: rest for name, *rest in sorted(sizes)}
+        tables = [replace(shape, folder=replace(template, type=n).folder, name=n) for n in figures]
+        earlier, aside = set(root.folders()), root / REPLACED / uuid.uuid4().hex
+
+        def put_in_place(table: PreparedTable, run: str) -> ExportedTable:
+            if table.folder in earlier:
+                aside.make_folder()
+                (root / table.folder).move_to(aside / table.folder)
+            (staging / f"{_TYPE}={table.name}").move_to(root / table.folder)
+            (root / table.folder / layout.SUCCESS_FILE).write_text("")
+            return writer.write_header(table, *figures[table.name], run)
+
+        def write(run: str, _: bool) -> tuple[list[ExportedTable], list[str]]:
+            return run_concurrently(spark, lambda table: put_in_place(table, run), tables), []
+
+        return writer.as_one_export(tables, write)
     finally:
         staging.remove()
+
+
+def read_by_type(writer: ImportSetWriter, report: ExportReport, like: DataFrame) -> DataFrame:
+    """``folder`` and the records, of the shape of ``like``, of all exported types in one scan."""
+    spark = writer.spark
+    if not report.tables:
+        return empty_table(spark, like.schema).select(F.lit("").alias("folder"), "*")
+    options = {**writer.dialect.read_options, "pathGlobFilter": layout.CSV_FILES}
+    folders = [StoragePath(spark, table.path).escaped for table in report.tables]
+    records = spark.read.schema(like.schema).options(**options).csv(folders)
+    return records.select(F.split("_metadata.file_path", "/").alias("_path"), "*").select(
+        F.element_at("_path", -2).alias("folder"), *map(column, like.columns)
+    )

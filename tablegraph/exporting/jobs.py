@@ -8,17 +8,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.exporting.by_type import export_by_type
+from tablegraph.exporting.by_type import export_by_type, read_by_type
 from tablegraph.exporting.reconcile import reconcile
+from tablegraph.exporting.sharded import export_sharded, shard_summary
 from tablegraph.functions.columns import column
 from tablegraph.importset import ImportSet, ImportSetWriter
 from tablegraph.importset.headers import FALLBACK_TOKEN
 from tablegraph.importset.layout import DEFAULT_DATASET
 from tablegraph.importset.writer import export_graph, export_table, job_writer
-from tablegraph.operators.frames import empty_table, union_all
+from tablegraph.operators.dedup import smallest_per_key
+from tablegraph.operators.frames import union_all
 from tablegraph.plans import commerce, crime, decompose, events, people, relational_graph
 from tablegraph.plans.specs import END, START, NodeSpec, RelSpec, TableSpec
-from tablegraph.scratch import materialize, output_folder
+from tablegraph.scratch import SCRATCH, materialize, output_folder, required_output
 from tablegraph.session import run_concurrently
 from tablegraph.sources import Database, extract_sql, read_table
 
@@ -39,14 +41,14 @@ EXHIBIT_NESTED = ("tags", "packaging", "seal_code")
 
 
 def crime_graph_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = DEFAULT_DATASET
+    spark: SparkSession, data_dir: str, output: str = SCRATCH, dataset: str = DEFAULT_DATASET
 ) -> DataFrame:
     """Split the reports into Case, Location and CaseType nodes and AT and TYPE edges.
 
     Returns each table's folder, header line and number of records.
     """
     graph = crime.CRIME_PLAN.apply(read_table(spark, data_dir, "crime_reports"))
-    writer = ImportSetWriter(spark, output_folder(spark, output), dataset)
+    writer = ImportSetWriter(spark, required_output(spark, output), dataset)
     writer.write_graph(graph)
     return writer.import_set.inventory().select("folder", "header", "n_rows")
 
@@ -87,12 +89,11 @@ def case_location_rel_export(
     return export_table(crime.AT, crime.read_reports(spark, data_dir), output)
 
 
-def person_job_graph_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def person_job_graph_export(spark: SparkSession, data_dir: str, output: str = SCRATCH) -> DataFrame:
     """Split the staff table into Person and Job nodes and HAS edges; returns every record."""
     graph = people.STAFF_PLAN.apply(people.read_staff(spark, data_dir))
-    return list_records(export_graph(graph, output), people.STAFF_PLAN.tables, "name")
+    exported = export_graph(graph, str(required_output(spark, output)))
+    return list_records(exported, people.STAFF_PLAN.tables, "name")
 
 
 def sql_extract_graph_export(
@@ -211,9 +212,24 @@ def link_rel_export_by_type(
     links = people.read_links(spark, data_dir)
     template = replace(people.LINKED, properties=("weight", "linked_at"))
     report = export_by_type(writer, links, template, "link_type", root / "rejected_links")
-    tables = {table.folder: writer.import_set.read(table.folder) for table in report.tables}
-    tables = tables or {template.folder: empty_table(spark, template.project(links).schema)}
-    return union_all(rows.select(F.lit(name).alias("folder"), "*") for name, rows in tables.items())
+    return read_by_type(writer, report, template.project(links))
+
+
+def sharded_graph_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_shards: int = 8
+) -> DataFrame:
+    """Split the link graph into balanced, self-contained import sets with few edges between them.
+
+    Returns each person's home shard, their edges, how many of those leave it, and their stubs.
+    """
+    links = people.read_links(spark, data_dir).dropna(subset=list(people.LINKED.source_keys))
+    once = smallest_per_key(
+        links.select(*people.LINKED.source_keys, *people.LINKED.properties), "link_id"
+    )
+    sets = export_sharded(
+        once, people.PERSON, people.LINKED, output_folder(spark, output), n_shards
+    )
+    return shard_summary(sets, people.PERSON, people.LINKED)
 
 
 def list_records(import_set: ImportSet, specs: tuple[TableSpec, ...], value: str) -> DataFrame:

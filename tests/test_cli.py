@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -37,7 +38,7 @@ def test_export_check_and_load(spark, tmp_path, capsys):
     assert [check["n_faults"] for check in printed(capsys)] == [0, 0, 0, 0]
     assert main(["manifest", import_set]) == 0
     manifest = capsys.readouterr().out
-    assert manifest.startswith("--nodes=Case=mydataset/node_Case/headers/header.csv,")
+    assert manifest.startswith(f"--nodes=Case={import_set}/node_Case/headers/header.csv,")
     assert main(["load", import_set, str(tmp_path / "store")]) == 0
     graph = GraphStore(spark, str(tmp_path / "store")).current()
     assert {name: graph.read(name).count() for name in graph.tables} == exported
@@ -66,13 +67,21 @@ def test_faults_show_in_the_exit_status(spark, tmp_path):
     assert main(["load", shop, store, "--quarantine"]) == 0
     assert main(["unload", store, "--root", str(tmp_path), "--dataset", "repaired"]) == 0
     assert main(["check", str(tmp_path / "repaired")]) == 0
+    merge = ["merge", shop, "--root", str(tmp_path), "--report", str(tmp_path / "dropped")]
+    assert main(merge) == 0
     assert main(["unload", str(tmp_path / "nothing"), "--root", str(tmp_path)]) == 1
     assert main(["export", "--plan", "crime", "--root", ""]) == 1
 
 
 def test_a_failed_load_fails_the_process(tmp_path):
     command = [sys.executable, "-m", "tablegraph", "load", str(tmp_path), str(tmp_path / "store")]
-    finished = subprocess.run(command, cwd=REPOSITORY, capture_output=True, text=True, timeout=300)
+    environment = {
+        **os.environ,
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
+    }
+    finished = subprocess.run(
+        command, cwd=REPOSITORY, env=environment, capture_output=True, text=True, timeout=300
+    )
     assert finished.returncode == 1
     assert "there is no node table" in finished.stderr
 
@@ -83,6 +92,7 @@ def test_run_a_job_with_a_parameter(spark, tmp_path):
     assert main([*common, "--set", "sixteenths=0"]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 0
     assert main([*common, "--set", "size=1"]) == 1
+    assert main(common[:-2]) == 1
 
 
 def test_every_job_is_listed_and_documented(capsys):

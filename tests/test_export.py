@@ -31,12 +31,13 @@ from tablegraph import (
     reconcile,
     relational_graph,
 )
-from tablegraph.exporting.by_type import export_by_type
+from tablegraph.exporting.by_type import export_by_type, read_by_type
 from tablegraph.plans import crime, people
 from tablegraph.session import session_settings
 from tablegraph.settings import CONCURRENT_WRITES
 from tablegraph.storage import StoragePath
 from tests.comparison import assert_rows
+from tests.conftest import count_jobs
 
 REPORT_SCHEMA = (
     "unique_key bigint, case_number string, date timestamp_ntz, description string, year bigint, "
@@ -303,6 +304,23 @@ def test_split_by_type_accounts_for_every_row(spark, table, writer, tmp_path):
     assert_rows(spark.read.parquet(str(quarantine)), reasons)
 
 
+def test_split_by_type_takes_as_many_jobs_for_500_types_as_for_4(spark, writer, tmp_path):
+    n_jobs, template = [], RelSpec("P", "a", "ANY", "P", "b")
+    for n_types in (4, 500):
+        links = spark.range(3_000, numPartitions=1).selectExpr(
+            "id AS a", "1L AS b", f"'T' || id % {n_types} AS kind"
+        )
+        with count_jobs(spark) as started:
+            report = export_by_type(
+                writer, links, template, "kind", StoragePath(spark, tmp_path / "rejected")
+            )
+        n_jobs.append(len(started))
+        expected = [(f"rel_P_T{n % n_types}_P", n, 1) for n in range(3_000)]
+        assert_rows(read_by_type(writer, report, template.project(links)), expected)
+    assert n_jobs[0] == n_jobs[1]
+    assert_rows(writer.import_set.read("rel_P_T1_P"), [(n, 1) for n in range(1, 3_000, 500)])
+
+
 def test_plan_from_a_document(staff, writer):
     plan = GraphPlan.from_dict(
         {
