@@ -113,8 +113,9 @@ def train_ngram_model(
     partial_counts = map_chunks(
         _without_crowds(texts), partial(_count_grams, order), schema, _CHUNK_BYTES
     )
-    highest = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
-    counts = save(_with_continuation_counts(highest, order))
+    highest = save(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+    counts = save(_with_continuation_counts(highest.rows, order))
+    highest.discard()
     terms = save(_discounted(counts.rows))
     counts.discard()
 
