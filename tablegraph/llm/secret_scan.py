@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from tablegraph.llm.columns import Carried, ColumnOrName
+from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Columns, batch_function
 from tablegraph.operators.joins import lookup
 from tablegraph.scratch import materialize
@@ -67,7 +67,7 @@ def find_secrets(
     its leak into an example. Null and empty texts have no findings. Null owners count as one
     owner, and null repositories as one. Repeated rows are each reported and count once.
     """
-    home = F.xxhash64(text) if repository is None else repository
+    home = F.xxhash64(column(text)) if repository is None else repository
     carried = Carried(docs, text=text, owner=owner, repository=home)
     scan = batch_function(docs.sparkSession, _scan, f"found array<struct<{_SPAN}, digest: string>>")
     scanned = carried.rows.withColumn("found", scan("text")["found"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -97,8 +98,8 @@ def test_perplexities_follow_the_definition(table, monkeypatch, order, entries):
 def test_bands_reject_noise_and_filler_but_not_copies(table):
     clean = [(n, prose(n, 200, lang), lang) for n in range(40) for lang in ("xa", "xb")]
     copies = [(50, prose(0, 200), "xa")] * 30
-    # Made-up bad documents: another language under this label, and one long word many times.
-    noise = (90, prose(1, 200, "xb"), "xa")
+    # Made-up bad documents: random letters, and one syllable over and over.
+    noise = (90, "".join(random.Random(0).choices("kalomituren  ", k=1500)), "xa")
     filler = (91, " ".join("ka" * (n + 20) for n in range(60)), "xa")
     rows = judge_quality(table([*clean, *copies, noise, filler], TEXTS)).collect()
     assert {row.doc_id for row in rows if not row.kept} == {90, 91}
