@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablegraph.errors import LayoutError
 from tablegraph.functions.columns import column
+from tablegraph.functions.csv_fields import parse_field
 from tablegraph.importset import layout
 from tablegraph.importset.dialect import DIALECTS, Dialect, decode, field_type
-from tablegraph.importset.headers import Header
+from tablegraph.importset.headers import Header, HeaderField
 from tablegraph.importset.lines import (
     check_records,
     check_table_lines,
@@ -68,9 +69,16 @@ class TableFolder:
         if self.metadata is None:
             return good_lines(self.checked_records()).select(*typed_fields(self.header))
         schema, records = StructType.fromJson(self.metadata["schema"]), self._exported()
-        if not decoded or all(f.dataType == field_type(f.dataType) for f in schema):
+        if not decoded:
             return records
-        return records.select(*(decode(column(f.name), f.dataType).alias(f.name) for f in schema))
+
+        def restored(field: StructField, declared: HeaderField) -> Column:
+            # Values that were carried over as text, as in a merged set, go by their header.
+            if field.dataType == StringType() and declared.spark_type != "string":
+                return parse_field(column(field.name), declared.spark_type).alias(field.name)
+            return decode(column(field.name), field.dataType).alias(field.name)
+
+        return records.select(*map(restored, schema, self.header.fields))
 
     def checked_records(self, numbered: bool = False) -> DataFrame:
         """Each record's ``path``, ``line``, ``folder``, ``fields`` and the ``reason`` of any fault.

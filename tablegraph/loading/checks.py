@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_fields import NUMBER_PATTERNS, parse_field
 from tablegraph.importset import ImportSet, TableFolder
-from tablegraph.importset.headers import END_ID, ID, START_ID, Header
+from tablegraph.importset.headers import END_ID, ID, START_ID
 from tablegraph.importset.lines import Headers, bad_lines, by_folder, field_at, good_lines
 from tablegraph.operators.endpoints import dangling_edges
 from tablegraph.operators.frames import literal_table, union_all

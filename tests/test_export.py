@@ -273,7 +273,7 @@ def test_stopped_export_resumes_and_keeps_complete_tables(spark, staff, writer,
     def stop_at_jobs(table, *args):
         if table.folder == people.JOB.folder:
             raise InterruptedError
-        write_header(table, *args)
+        return write_header(table, *args)
 
     with monkeypatch.context() as patch, session_settings(spark, {CONCURRENT_WRITES.name: 1}):
         patch.setattr(writer, "write_header", stop_at_jobs)

@@ -410,6 +410,7 @@ def test_merged_sets_take_values_by_precedence(spark, shop, tmp_path):
     assert (
         merged.table("node_Customer").header.line == "key:ID(Party),age:Int,city:String,name:String"
     )
+    assert {row.age for row in merged.read("node_Customer").collect()} == {None, 1, 30, 41}
     customers = {
         "7": ["age=30", "city=Rome", "name=Ann"],
         "8": ["age=41", "name=Bo, Jr"],

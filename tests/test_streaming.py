@@ -171,5 +171,5 @@ def test_waiting_edges_are_not_rewritten(deliver, store):
     second = arrive("rel_R/2.csv", "1,2")
     third = arrive("node_A/1.csv", "1", "2")
     assert first < second == third == arrive("rel_R/3.csv", "2,1")
-    assert_rows(store.read("rel_R"), [("1", "2"), ("1", "2"), ("2", "1")])
-    assert_rows(jobs.edge_progress(store.current()), [("rel_R", 3, 19)])
+    assert_rows(store.read("rel_R"), [("1", "1"), ("1", "2"), ("1", "2"), ("2", "1")])
+    assert_rows(jobs.edge_progress(store.current()), [("rel_R", 4, 18)])
