@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs generate the same few hundred classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression dominates planning in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
