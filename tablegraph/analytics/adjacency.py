@@ -132,9 +132,9 @@ def advance(state: DataFrame, step: Step, n_steps: int, **aggregates: Column) ->
 
 
 def repeat(state: DataFrame, step: Step, n_steps: int) -> DataFrame:
-    """Apply ``step`` exactly ``n_steps`` times."""
+    """Apply ``step`` exactly ``n_steps`` times. The outcome is saved, even after no step."""
     previous = None
-    for done in range(0, n_steps, STEPS_PER_SAVE):
+    for done in range(0, max(n_steps, 1), STEPS_PER_SAVE):
         saved = advance(state, step, min(STEPS_PER_SAVE, n_steps - done))
         if previous:
             previous.discard()
