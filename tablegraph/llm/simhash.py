@@ -31,7 +31,7 @@ from tablegraph.llm.arrays import owners_of, ranges, split_words, starts_of, utf
 from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Chunk, Columns, batch_function, map_chunks
 from tablegraph.operators.joins import lookup
-from tablegraph.operators.skew import partitions_for
+from tablegraph.operators.skew import fits_broadcast, partitions_for
 from tablegraph.scratch import materialize, save
 
 SEED = 42
@@ -40,6 +40,10 @@ SEED = 42
 _KEY_VARIANTS = 1 << 20
 _MIN_KEY_BITS = 10
 
+# The Bloom filter of the rows to drop has at most this many 64-bit words.
+_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+
 _HASH_BLOCK = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -102,15 +106,13 @@ def drop_near_duplicates(
     )
     carried = Carried(docs, row_key=_row_key(doc_id, text))
 
-    def matching(condition: str, how: str) -> DataFrame:
-        keys = crowded.rows.where(condition).select("row_key")
-        return lookup(carried.rows, keys, "row_key", how, like=members.select("row_key"))
-
-    kept = matching("n_first != 1", "left_anti")
+    kept = _without(carried.rows, crowded.rows.where("n_first != 1"), crowded.count, members)
     if crowded.figures["tied"]:
         row = F.struct(*carried.columns)
         chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
-        tied = matching("n_first > 1", "left_semi").groupBy("row_key").agg(chosen)
+        keys, like = crowded.rows.where("n_first > 1"), members.select("row_key")
+        tied = lookup(carried.rows, keys, "row_key", "left_semi", like=like)
+        tied = tied.groupBy("row_key").agg(chosen)
         kept = kept.unionByName(tied.select("row.*", "row_key"))
     return carried.restore(kept)
 
@@ -141,6 +143,25 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.concat(identifier, F.hex(F.xxhash64(column(text))))
 
 
+def _without(rows: DataFrame, dropped: DataFrame, n_dropped: int, like: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is not ``dropped``, shuffling only those that may be.
+
+    A Bloom filter of bounded size clears most rows where they are read. The rest are joined, so a
+    filter that is too small for the corpus costs time and never a row.
+    """
+    keys, like = dropped.select("row_key"), like.select("row_key")
+    if fits_broadcast(keys):
+        return rows.join(keys, "row_key", "left_anti")
+    n_words = min(_FILTER_WORDS, n_dropped // _KEYS_PER_WORD + 1)
+    word = F.expr(f"pmod(xxhash64(row_key), {n_words}) AS word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, row_key))" for seed in range(3)))
+    bloom = materialize(keys.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    suspected = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    checked = lookup(probed.where(suspected), keys, "row_key", "left_anti", like=like)
+    return probed.where(~suspected).unionByName(checked).select(*rows.columns)
+
+
 def _grouped(
     docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int
 ) -> DataFrame:
