@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablegraph import Database, DataError, PlanError, extract_sql, read_source
 from tablegraph.loading.online import JdbcSink, load_online
@@ -45,6 +47,36 @@ def test_every_row_is_read_once_however_the_read_is_divided(spark, table, databa
         database.read(spark, "t", "ID")
 
 
+@pytest.mark.parametrize(
+    ("kind", "first", "step", "outliers"),
+    [
+        ("bigint", 0, 1, [-(2**62), 10**9, 2**63 - 1]),
+        ("double", 0.0, 1e-6, [-1e200, 1e200]),
+        ("decimal(20,4)", Decimal(0), Decimal("0.0001"), [Decimal(10**15)]),
+        ("date", date(2020, 1, 1), timedelta(days=1), [date(9999, 1, 1)]),
+        ("timestamp", datetime(2020, 1, 1), timedelta(seconds=1), [datetime(2200, 1, 1)]),
+    ],
+)
+def test_outliers_do_not_unbalance_the_connections(
+    spark, table, database, kind, first, step, outliers
+):
+    rows = [(value,) for value in [*(first + n * step for n in range(300)), *outliers, None]]
+    table(rows, f"k {kind}").write.jdbc(database.url, "t")
+    read = database.read(spark, "t", "k")
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == len(rows) and max(sizes) <= 115
+    assert read.distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize("keys", [[], [7] * 9, [1, *[7] * 30, 8, None], [*[None] * 30, 1, 2]])
+def test_few_distinct_keys_are_read_whole(spark, table, database, keys):
+    rows = [(key, "x") for key in keys]
+    table(rows, "k bigint, name string").write.jdbc(database.url, "t")
+    assert_rows(database.read(spark, "t", "k"), rows)
+    with pytest.raises(PlanError):
+        database.read(spark, "t", "name")
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x:hunter2", {"password": "hunter2"}))
