@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.errors import PlanError
 from tablegraph.llm.arrays import byte_grams, factorize, low_bytes, scramble, starts_of, utf8
+from tablegraph.llm.bloom import split_by_keys
 from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Chunk, Columns, batch_function, map_chunks
 from tablegraph.operators.frames import union_all
@@ -34,9 +35,6 @@ _SYMBOLS = 256
 _CHUNK_BYTES = 4 << 20
 _BLOCK_ENTRIES = 4096
 
-# A text that makes up one in so many rows could sway the model. There are at most this many such.
-_SWAYING_ONE_IN = 100_000
-
 # An entry is a packed gram with its order above it; the order of a context is raised by a flag.
 _TAG_SHIFT = 56
 _CONTEXT_FLAG = 8
@@ -103,16 +101,16 @@ def train_ngram_model(
 ) -> NgramModel:
     """Count all texts and smooth the counts.
 
-    A null language is a language of its own, and null texts are empty. A text that is repeated
-    often enough to be learnt by heart counts once. No rows give a model without entries.
+    A null language is a language of its own, and null texts are empty. Copies of a text count
+    once, in a corpus of any size, so that none is learnt by heart. No rows give a model without
+    entries.
     """
     if not 1 <= order <= 7:
         raise PlanError("the order of a byte n-gram model must be from 1 to 7")
     texts = docs.select(column(text).alias("text"), _language_key(language).alias("language"))
     schema = "language bigint, gram bigint, count bigint"
-    partial_counts = map_chunks(
-        _without_crowds(texts), partial(_count_grams, order), schema, _CHUNK_BYTES
-    )
+    kernel = partial(_count_grams, order)
+    partial_counts = map_chunks(_distinct(texts), kernel, schema, _CHUNK_BYTES)
     highest = save(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     counts = save(_with_continuation_counts(highest.rows, order))
     highest.discard()
@@ -138,13 +136,13 @@ def _language_key(language: ColumnOrName) -> Column:
     return F.xxhash64(column(language).cast("string"))
 
 
-def _without_crowds(texts: DataFrame) -> DataFrame:
-    """The texts, with a single copy of each that is much repeated. No other text is shuffled."""
-    keyed = texts.withColumn("key", F.xxhash64("language", "text"))
-    repeated = save(keyed.groupBy("key").count().where("count > 1"))
-    crowds = F.broadcast(repeated.rows.where(F.col("count") * _SWAYING_ONE_IN >= texts.count()))
-    single = keyed.join(crowds, "key", "left_semi").dropDuplicates(["key"])
-    return keyed.join(crowds, "key", "left_anti").union(single).select(*texts.columns)
+def _distinct(texts: DataFrame) -> DataFrame:
+    """Each text once per language. Hashes find the copies, so few other texts are shuffled."""
+    keyed = texts.withColumn("key", F.xxhash64("language", F.coalesce("text", F.lit(""))))
+    repeated = save(keyed.groupBy("key").count().where("count > 1").select("key"))
+    suspects, single = split_by_keys(keyed, repeated.rows, repeated.count)
+    repeated.discard()
+    return single.union(suspects.dropDuplicates(["key"])).select(*texts.columns)
 
 
 def _with_continuation_counts(highest: DataFrame, order: int) -> DataFrame:

@@ -28,6 +28,7 @@ from xxhash import xxh64_intdigest
 from tablegraph.analytics.components import connected_components
 from tablegraph.errors import PlanError
 from tablegraph.llm.arrays import owners_of, ranges, split_words, starts_of, utf8
+from tablegraph.llm.bloom import split_by_keys
 from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Chunk, Columns, batch_function, map_chunks
 from tablegraph.operators.joins import lookup
@@ -40,10 +41,6 @@ SEED = 42
 _KEY_VARIANTS = 1 << 20
 _MIN_KEY_BITS = 10
 
-# The Bloom filter of the rows to drop has at most this many 64-bit words.
-_FILTER_WORDS = 1 << 22
-_KEYS_PER_WORD = 4
-
 _HASH_BLOCK = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -152,14 +149,8 @@ def _without(rows: DataFrame, dropped: DataFrame, n_dropped: int, like: DataFram
     keys, like = dropped.select("row_key"), like.select("row_key")
     if fits_broadcast(keys):
         return rows.join(keys, "row_key", "left_anti")
-    n_words = min(_FILTER_WORDS, n_dropped // _KEYS_PER_WORD + 1)
-    word = F.expr(f"pmod(xxhash64(row_key), {n_words}) AS word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, row_key))" for seed in range(3)))
-    bloom = materialize(keys.groupBy(word).agg(F.bit_or(bits).alias("bits")))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
-    suspected = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
-    checked = lookup(probed.where(suspected), keys, "row_key", "left_anti", like=like)
-    return probed.where(~suspected).unionByName(checked).select(*rows.columns)
+    suspects, cleared = split_by_keys(rows, keys, n_dropped)
+    return cleared.unionByName(lookup(suspects, keys, "row_key", "left_anti", like=like))
 
 
 def _grouped(

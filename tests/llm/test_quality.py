@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tablegraph.llm import jobs, kneser_ney
+from tablegraph.llm import bloom, jobs, kneser_ney
 from tablegraph.llm.kneser_ney import train_ngram_model
 from tablegraph.llm.quality import judge_quality, with_text_statistics
 from tests.comparison import assert_rows, data_folder, sql_rows
@@ -89,12 +89,23 @@ def test_perplexities_follow_the_definition(table, monkeypatch, order, entries):
     assert hashes == sorted(set(hashes))
     assert len(scored) == len(rows + unseen)
     for row in scored:
-        probability = textbook_model(list(set(training.get(row.lang, []))), order)
+        distinct = {text or "" for text in training.get(row.lang, [])}
+        probability = textbook_model(list(distinct), order)
         grams = grams_of(row.text, order)
         loss = -sum(math.log(probability(gram)) for gram in grams) / len(grams)
         assert row.perplexity == pytest.approx(math.exp(loss), rel=1e-4)
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 22])
+def test_copies_change_no_count_in_a_large_corpus(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "_FILTER_WORDS", filter_words)
+    texts = spark.range(250_000).selectExpr("id", "hex(id * id) AS text", "'xa' AS lang")
+    copied = texts.union(texts.where("id % 1000 = 0"))
+    once, twice = (train_ngram_model(docs, order=2).blocks.collect() for docs in (texts, copied))
+    assert [row.hashes for row in twice] == [row.hashes for row in once]
+    assert twice[0].weights == pytest.approx(once[0].weights, abs=1e-6)
+
+
 def test_bands_reject_noise_and_filler_but_not_copies(table):
     clean = [(n, prose(n, 200, lang), lang) for n in range(40) for lang in ("xa", "xb")]
     copies = [(50, prose(0, 200), "xa")] * 30
