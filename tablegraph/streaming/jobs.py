@@ -66,15 +66,18 @@ def upsert_cases(
 
 
 def add_new_locations(
-    reports: DataFrame, store: GraphStore, interval: str | None = None
+    reports: DataFrame, store: GraphStore, interval: str | None = None, lanes: int = 32
 ) -> StreamingQuery:
-    """Append each Location to the store in the batch that first mentions it."""
+    """Append each Location to the store in the batch that first mentions it.
+
+    One place can hold much of a batch, so a place's reports are spread over ``lanes`` tasks.
+    """
     places = crime.with_location_id(reports).select(crime.LOCATION.key, *crime.PLACE)
 
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(crime.LOCATION.folder, batch)
 
-    new = first_sightings(places, crime.LOCATION.key)
+    new = first_sightings(places, crime.LOCATION.key, lanes)
     return write_to_store(new, store, "locations", append, interval)
 
 

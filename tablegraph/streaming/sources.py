@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.operators.dedup import smallest_per_key
 from tablegraph.storage import StoragePath
 
 # A backlog is worked off in batches of about this size.
@@ -41,13 +40,14 @@ def read_arrivals(
     return reader.parquet(StoragePath(spark, inbox).escaped)
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, in the batch that first mentions it and never again. Use update mode.
+def first_sightings(stream: DataFrame, key: str, lanes: int = 1) -> DataFrame:
+    """One row per key, in the batch that first mentions it and never again.
 
-    There is no watermark, since a repeat may come at any time. ``dropDuplicates`` would do the
-    same, but it sends all copies of a key to one task, whereas an aggregation reduces them in
-    every input partition first. A key is new while its first and last batch times are equal.
+    The state holds keys and no other column. There is no watermark, since a repeat may come at
+    any time. For a key that many rows share, give several ``lanes``: its rows are first thinned
+    out in that many tasks, each of which passes on at most one.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = smallest_per_key(stamped, key, ["_batch_time"], _last_time=F.max("_batch_time"))
-    return seen.where("_batch_time = _last_time").drop("_batch_time", "_last_time")
+    if lanes > 1:
+        spread = stream.withColumn("_lane", F.spark_partition_id() % lanes)
+        stream = spread.dropDuplicates([key, "_lane"]).drop("_lane")
+    return stream.dropDuplicates([key])

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tablegraph import GraphStore, ImportSetWriter, LayoutError
 from tablegraph.importset.headers import Header
 from tablegraph.plans import people
+from tablegraph.session import session_settings
 from tablegraph.storage import StoragePath
 from tablegraph.streaming import jobs, sources
 from tests.comparison import assert_rows
@@ -77,6 +78,33 @@ def test_each_link_is_exported_once(spark, deliver, crash_after, tmp_path, opera
     assert header.read_text() == ":START_ID(Person),:END_ID(Person),link_id,link_type,weight\n"
 
 
+def test_the_state_holds_only_keys(spark, deliver, store, tmp_path):
+    deliver(lambda links: jobs.count_degrees(links, store), sources.LINK_SCHEMA, FIRST_LINKS)
+    checkpoint = tmp_path / "target" / "_streams" / jobs.DEGREES / "checkpoint"
+    state = spark.read.format("statestore").load(str(checkpoint))
+    assert [row.key.asDict() for row in state.collect()] == [{"link_id": 5}]
+    assert not any(value for row in state.collect() for value in row.value or ())
+
+
+def test_a_frequent_key_is_thinned_out_in_lanes(spark, tmp_path):
+    for part in range(6):
+        write_parquet(tmp_path / "inbox" / f"{part}.parquet", [(0,)] * 50 + [(part,)], "key int")
+    arrivals = sources.read_arrivals(spark, str(tmp_path / "inbox"), "key int")
+    seen = []
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 6}):
+        query = (
+            sources.first_sightings(arrivals, "key", lanes=3)
+            .writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+            .option("checkpointLocation", str(tmp_path / "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    assert_rows(seen, [(key,) for key in range(6)])
+    kept = [operator["numRowsUpdated"] for operator in query.recentProgress[0]["stateOperators"]]
+    assert sorted(kept) == [6, 5 + 3]
+
+
 def test_a_stream_does_not_append_to_a_batch_export(spark, table, deliver, tmp_path):
     writer = ImportSetWriter(spark, str(tmp_path))
     writer.write_table(people.LINKED, table(FIRST_LINKS, sources.LINK_SCHEMA))
