@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.analytics.adjacency import (
     Adjacency,
+    Step,
     advance,
     repeat,
     with_group_totals,
@@ -25,6 +26,10 @@ log = logging.getLogger(__name__)
 # The share of nodes that may move in one sweep. If all could, neighbours would swap for ever.
 _MOVING_PERCENT = 70
 
+# Asking a neighbour costs two shuffles and telling one costs one. Once less than this share of the
+# weight moves, so few nodes have to ask that it is cheaper than all of them telling.
+_CALM_SHARE = 0.05
+
 
 def label_propagation(graph: Adjacency, iterations: int = 10) -> DataFrame:
     """``id``, ``community_id`` and ``community_size`` after exactly ``iterations`` votes.
@@ -56,7 +61,8 @@ def modularity_communities(
     Nodes move to the neighbouring community that gains the most modularity, then communities are
     merged into single nodes and the same is done again (Blondel et al., "Fast unfolding of
     communities in large networks", 2008), here with many nodes moving at once. Sweeps and levels
-    go on for as long as they gain ``tolerance`` in modularity.
+    go on for as long as they gain ``tolerance`` in modularity. Once few nodes move, a sweep looks
+    only at them and their neighbours.
     """
     current = _Level.of(edges)
     levels: list[DataFrame] = []
@@ -120,19 +126,24 @@ def _move_nodes(level: _Level, resolution: float, tolerance: float, seed: int) -
     """``id`` and ``community`` after sweeps of local moves, from one community per node."""
     edges, strengths = level.edges.rows, level.strengths.rows
     total = level.edges.figures["total"] or 1.0
-    state = strengths.selectExpr("id", "strength", "id AS community", "0 AS sweep")
+    terms = {"gain": "gain", "worth": "worth", "moved": "if(moved, strength, 0)"}
+    sums = {name: F.expr(f"coalesce(sum({term}), 0D) / {total}D") for name, term in terms.items()}
+    state = strengths.selectExpr("id", "strength", "id AS community", "0D AS links", "0 AS sweep")
     with Adjacency(with_node_values(edges, strengths, "dst").where("src != dst")) as graph:
-        previous = None
+        previous, done, worths = None, 0, {}
         while True:
+            calm = previous and previous.figures["moved"] < _CALM_SHARE
+            hear, n_sweeps = (_hear_near_moves, 1) if calm else (_hear_everywhere, 2)
             # Hot communities are sought in the saved state, which does not repeat a sweep.
-            sweep = partial(_sweep, graph, resolution / total, seed, state)
-            sums = {
-                name: F.expr(f"coalesce(sum({name}), 0D) / {total}D") for name in ("gain", "worth")
-            }
-            saved = advance(state, sweep, 2, **sums)
+            sweep = partial(_sweep, partial(hear, graph, state), resolution / total, seed)
+            saved = advance(state, sweep, n_sweeps, **sums)
             # Moves made at once can undo each other, so what they achieved counts as well as what
-            # is on offer. Modularity is the nodes' worth at home plus a constant.
-            achieved = saved.figures["worth"] - previous.figures["worth"] if previous else tolerance
+            # is on offer. Modularity is the nodes' worth at home plus a constant. It is compared
+            # over two sweeps or more, since in one it may be that no willing node is let move.
+            done += n_sweeps
+            earlier = [worth for at, worth in worths.items() if at <= done - 2]
+            worths[done] = saved.figures["worth"]
+            achieved = worths[done] - earlier[-1] if earlier else tolerance
             if previous:
                 previous.discard()
             previous, state = saved, saved.rows
@@ -141,40 +152,62 @@ def _move_nodes(level: _Level, resolution: float, tolerance: float, seed: int) -
     return state.select("id", "community")
 
 
-def _sweep(
-    graph: Adjacency, price: float, seed: int, last_saved: DataFrame, state: DataFrame
-) -> DataFrame:
-    """Move most nodes to their best community; ``gain`` is how much better that is than home."""
+def _with_volumes(state: DataFrame, last_saved: DataFrame) -> DataFrame:
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+    return lookup(state, volumes, "community", like=last_saved)
+
+
+def _hear_everywhere(graph: Adjacency, last_saved: DataFrame, state: DataFrame) -> DataFrame:
+    """Every node's ``own`` row, and a row with the ``community`` of each of its neighbours."""
+    heard = graph.spread(_with_volumes(state, last_saved))
+    return heard.withColumn("strength", F.coalesce("dst_strength", "strength"))
+
+
+def _hear_near_moves(graph: Adjacency, last_saved: DataFrame, state: DataFrame) -> DataFrame:
+    """The same, but only nodes that wanted to move, or saw a neighbour do so, hear of others."""
+    placed = _with_volumes(state, last_saved)
+    woken = graph.send(state.where("moved").select("id")).select("id", "dst_strength")
+    due = state.where("gain > 0").select("id", "strength").union(woken).distinct()
+    asked = graph.send(due.withColumn("asker", F.col("id")))
+    homes, neighbours = placed.select("id", "community", "volume"), graph.edges.select("dst")
+    answers = lookup(asked, homes, "id", like=neighbours.toDF("id")).selectExpr(
+        "asker AS id", "false AS own", "strength", "community", "volume", "weight"
+    )
+    return placed.withColumn("own", F.lit(True)).unionByName(answers, allowMissingColumns=True)
+
+
+def _sweep(hear: Step, price: float, seed: int, state: DataFrame) -> DataFrame:
+    """Move most nodes to their best community; ``gain`` is how much better that is than home.
+
+    A node that hears of no neighbour stays, and its ``links`` to its home are still what they were.
+    """
     options = (
-        graph.spread(lookup(state, volumes, "community", like=last_saved))
+        hear(state)
         .groupBy("id", "community")
         .agg(
-            F.expr("coalesce(sum(weight), 0) AS links"),
+            F.expr("sum(weight) AS heard"),
             F.expr("bool_or(own) AS home"),
-            F.expr("max(volume) AS volume"),
-            F.expr("max(coalesce(dst_strength, strength)) AS strength"),
-            F.expr("max(sweep) AS sweep"),
+            F.expr("max(if(own, links, NULL)) AS links"),
+            *(F.max(name).alias(name) for name in ("volume", "strength", "sweep")),
         )
     )
-    worth = f"links - {price}D * strength * (volume - if(home, strength, 0))"
+    cost = f"{price}D * strength * (volume - if(home, strength, 0))"
     may_move = f"pmod(xxhash64({seed}, sweep, id), 100) < {_MOVING_PERCENT}"
     return (
         options.groupBy("id")
         .agg(
-            F.expr(f"max(struct({worth} AS worth, home, community)).community AS best"),
-            F.expr(f"max({worth}) - max(if(home, {worth}, NULL)) AS gain"),
-            F.expr(f"max(if(home, {worth}, NULL)) AS worth"),
-            F.expr("max(if(home, community, NULL)) AS community"),
-            F.expr("max(strength) AS strength"),
-            F.expr("max(sweep) AS sweep"),
+            F.expr(f"max(if(home, NULL, struct(heard - {cost} AS worth, community))) AS best"),
+            F.expr("if(count(heard) > 0, sum(if(home, nvl(heard, 0), 0)), max(links)) AS links"),
+            F.expr(f"max(if(home, {cost}, NULL)) AS cost"),
+            F.expr("max(if(home, community, NULL)) AS home"),
+            *(F.max(name).alias(name) for name in ("strength", "sweep")),
         )
+        .withColumn("worth", F.expr("links - cost"))
+        .withColumn("gain", F.expr("greatest(best.worth - worth, 0D)"))
+        .withColumn("moved", F.expr(f"gain > 0 AND {may_move}"))
         .selectExpr(
-            "id",
-            "strength",
-            f"if({may_move}, best, community) AS community",
+            *("id", "strength", "links", "gain", "worth", "moved"),
+            "if(moved, best.community, home) AS community",
             "sweep + 1 AS sweep",
-            "gain",
-            "worth",
         )
     )
