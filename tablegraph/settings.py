@@ -36,3 +36,12 @@ TASK_ROWS = Setting("spark.tablegraph.taskRows", 4_000_000)
 
 # The number of independent tables that are written at the same time.
 CONCURRENT_WRITES = Setting("spark.tablegraph.concurrentWrites", 6)
+
+# A file whose records may span lines is indexed and read in ranges of this size.
+RANGE_BYTES = Setting("spark.tablegraph.rangeBytes", 32 * 1024 * 1024)
+
+# A write to a stored table is divided by key into buckets of about this size.
+BUCKET_BYTES = Setting("spark.tablegraph.bucketBytes", 128 * 1024 * 1024)
+
+# With 0, files are opened only through Spark's connectors, as when only those have credentials.
+DIRECT_FILE_ACCESS = Setting("spark.tablegraph.directFileAccess", 1)

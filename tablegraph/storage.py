@@ -1,7 +1,7 @@
 """Paths on any file system that Spark can reach, for the small files that surround the data.
 
-Rows always go through Spark's readers and writers. This module only lists folders and handles
-headers, markers and manifests, which are too small to be worth a Spark job.
+Data always goes through tasks. This module only lists folders and handles headers, markers and
+manifests, which are too small to be worth a Spark job.
 """
 
 from __future__ import annotations
@@ -61,6 +61,15 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def overlaps(self, other: StoragePath) -> bool:
+        """Whether the two are the same place, or one lies inside the other."""
+        first, second = sorted(f"{str(path.absolute).rstrip('/')}/" for path in (self, other))
+        return second.startswith(first)
+
+    def size(self) -> int:
+        """The bytes of this file or of all files below; 0 if it does not exist."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def folders(self) -> list[str]:
         """Names of the folders directly inside, sorted; none if this folder does not exist."""
         if not self.exists():
@@ -68,16 +77,21 @@ class StoragePath:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def count(self, pattern: str) -> int:
+        """How many entries :meth:`glob` would give, without fetching their names."""
+        matches = self._matches(pattern)
+        return 0 if matches is None else len(matches)
+
     def glob(self, pattern: str) -> list[StoragePath]:
-        """The entries directly inside whose names match ``pattern``, sorted."""
-        matches = self._file_system.globStatus(self._hadoop_path(f"{self.escaped}/{pattern}"))
+        """The entries whose paths from here match ``pattern``, sorted."""
+        matches, depth = self._matches(pattern), pattern.count("/") + 1
         if matches is None:
             return []
         # Joining inside the JVM costs one call, where iterating would cost several per file.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         each = self._java("org.apache.commons.collections4.IteratorUtils").getIterator(paths)
         listing = self._java("org.apache.commons.lang3.StringUtils").join(each, "\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        names = ("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
         return [self / name for name in sorted(names)]
 
     def walk(self) -> Iterator[tuple[str, int, int]]:
@@ -136,6 +150,10 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def retract(self) -> None:
+        """Remove a file that this run has written itself. A folder with content is refused."""
+        self._file_system.delete(self._path, False)
+
     @cached_property
     def _path(self):
         return self._hadoop_path(self._location)
@@ -147,6 +165,9 @@ class StoragePath:
             self._connections.append(self._path.getFileSystem(settings))
         return self._connections[0]
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._hadoop_path(f"{self.escaped}/{pattern}"))
+
     def _hadoop_path(self, location: str):
         return self._java("org.apache.hadoop.fs.Path")(location)
 
@@ -155,7 +176,7 @@ class StoragePath:
 
 
 class TemporaryFolder(StoragePath):
-    """A new, uniquely named folder. It is the only kind of path that the library removes."""
+    """A new, uniquely named folder. It is the only kind of folder that the library removes."""
 
     def __init__(self, parent: StoragePath):
         super().__init__(parent.spark, parent / f"tmp-{uuid.uuid4().hex}")
