@@ -57,6 +57,26 @@ def with_rank(rows: DataFrame, group: str, order: Sequence[str | Column], name:
     return lookup(numbered, firsts, group).select(*rows.columns, rank.alias(name))
 
 
+def with_offset(
+    rows: DataFrame, group: str, order: Sequence[str], size: str, name: str
+) -> DataFrame:
+    """Add the sum of ``size`` over the earlier rows of the group, however large a group is.
+
+    ``group`` must not be null and ``order`` must have no ties within a group.
+    """
+
+    def before(value: str, partition: Sequence[str], by: Sequence[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(*partition).orderBy(*by)) - F.col(value)
+
+    if is_small(rows):
+        return rows.withColumn(name, before(size, [group], order))
+    runs = materialize(rows.orderBy(group, *order).withColumn("_run", F.spark_partition_id()))
+    totals = runs.groupBy(group, "_run").agg(F.sum(size).alias("_total"))
+    bases = totals.select(group, "_run", before("_total", [group], ["_run"]).alias("_base"))
+    offset = F.col("_base") + before(size, [group, "_run"], order)
+    return runs.join(bases, [group, "_run"]).select(*rows.columns, offset.alias(name))
+
+
 def with_previous(
     rows: DataFrame, group: str, order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:

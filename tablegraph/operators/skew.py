@@ -20,12 +20,34 @@ _KEYS_PER_PARTITION = 16
 # The sample is sized so that a key at the threshold shows up about this often.
 _SIGHTINGS = 500
 
+# A key with fewer rows than this is never worth spreading.
+_FEWEST_ROWS = 256
+
+# What Spark gives as the size of a table that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job, and errs high after joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from, as far as it is known. Nothing is planned."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether each row comes from one row of a file, so that some can be had without the rest."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    is_table = plan.nodeName() == "LogicalRelation"
+    return is_table and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
@@ -66,16 +88,19 @@ class HotKeys:
         return F.when(self.contains(keys), self.lanes - 1).otherwise(0)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
     """Sample the key columns for values too frequent for one task.
 
     A key is hot if it is frequent both in rows and as a share of a task, so the number of hashes
     that leave the cluster follows the shuffle's width. Results never depend on what is found.
+    Given the table's ``n_rows``, a key is also hot, at any size, if it alone would fill a task.
     """
-    if is_small(rows):
+    if n_rows is None and is_small(rows):
         return HotKeys()
     spark = rows.sparkSession
     threshold = HOT_KEY_ROWS.get(spark)
+    if n_rows is not None:
+        threshold = min(threshold, max(n_rows // partitions_for(spark, n_rows), _FEWEST_ROWS))
     fraction = min(1.0, _SIGHTINGS / threshold)
     frequent = (
         rows.select(*map(quoted, keys))
