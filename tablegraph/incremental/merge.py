@@ -73,7 +73,8 @@ def delete_nodes(
     """
     before, draft = store.current(), store.edit()
     key = before.tables[folder].role["key"]
-    doomed = materialize(before.read(folder).select(column(key)).join(keys.toDF(key), key, "semi"))
+    stored = before.read(folder, near=keys.toDF(key)).select(column(key))
+    doomed = materialize(stored.join(keys.toDF(key), key, "semi"))
 
     def delete_from(name: str) -> None:
         for id_column in [key] if name == folder else edge_ends[name]:
@@ -123,7 +124,8 @@ def _unapplied(draft: Draft, feed: ChangeFeed, last: DataFrame) -> DataFrame:
     if APPLIED_CHANGES not in draft.tables:
         return last
     version = F.struct(*feed.version)
-    applied = draft.read(APPLIED_CHANGES).select(feed.key, version.alias("_applied"))
+    stored = draft.read(APPLIED_CHANGES, near=last.select(feed.key))
+    applied = stored.select(feed.key, version.alias("_applied"))
     return (
         last.join(applied, feed.key, "left")
         .where(F.col("_applied").isNull() | (version > F.col("_applied")))

@@ -2,8 +2,8 @@
 
 ::
 
-    <store>/data/<table>/<write>/*.parquet     never changed once written
-    <store>/versions/<number>.json             the files of every table in one version
+    <store>/data/<table>/<write>/[_bucket=<n>/]*.parquet     never changed once written
+    <store>/versions/<number>.json                           the files of all tables in one version
 
 A change writes new files and then publishes one small manifest. Until then readers see the last
 version, and a job that fails or is stopped leaves only unused files behind. A store takes one
@@ -11,7 +11,8 @@ writer at a time. Nothing is ever deleted here; :meth:`GraphStore.unused_files`
 
 Changing rows appends the new ones and a tombstone for each key, and reading leaves out the rows
 that a later tombstone covers. A table is compacted once it has half as many tombstones as rows, so
-on average a change costs what its own rows cost.
+on average a change costs what its own rows cost. Large writes are divided into buckets by the
+table's key, so a change that needs the old rows of some keys reads only their buckets.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import count
 from typing import Any
 
@@ -27,10 +29,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tablegraph import buckets
 from tablegraph.errors import PlanError, StoreError
 from tablegraph.functions.columns import column, quoted
 from tablegraph.operators.frames import empty_table
 from tablegraph.operators.joins import lookup, narrow_to
+from tablegraph.plans.specs import START
 from tablegraph.scratch import MeasuredWrite, save
 from tablegraph.storage import StoragePath
 
@@ -54,11 +58,23 @@ class StoredTable:
     tombstones: dict[str, list[str]] = field(default_factory=dict)
     n_written: int = 0
     n_tombstones: int = 0
+    bucket_key: str | None = None
 
     @property
     def all_files(self) -> list[str]:
         return [*self.files, *(file for files in self.tombstones.values() for file in files)]
 
+    @property
+    def n_buckets(self) -> int:
+        """Into how many buckets the most finely divided of its writes went."""
+        return buckets.finest(self.all_files)
+
+    def within(self, wanted: Sequence[int]) -> StoredTable:
+        """The table with only the files that can hold keys of the ``wanted`` buckets."""
+        keep = partial(buckets.files_of, wanted=wanted)
+        tombstones = {listed: keep(files) for listed, files in self.tombstones.items()}
+        return replace(self, files=keep(self.files), tombstones=tombstones)
+
 
 def node_role(label: str, key: str, id_space: str) -> dict[str, str]:
     return {"label": label, "key": key, "id_space": id_space}
@@ -77,10 +93,22 @@ class Snapshot:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Those that share no bucket with a row of ``near`` may be left out."""
         if name not in self.tables:
             raise StoreError(f"{self.path} has no table {name!r}; it has {sorted(self.tables)}")
         table = self.tables[name]
+        key, n_buckets = table.bucket_key, table.n_buckets
+        if near is None or n_buckets == 1 or key not in near.columns:
+            return self._read_table(table)
+        typed = column(key).try_cast(StructType.fromJson(table.schema)[key].dataType)
+        wanted = [n for (n,) in near.select(buckets.bucket(typed, n_buckets)).distinct().collect()]
+        if 2 * len(wanted) > n_buckets:
+            return self._read_table(table)
+        # A coarser file also has rows of other buckets, whose tombstones are not read.
+        return self._read_table(table.within(wanted)).where(buckets.among(key, n_buckets, wanted))
+
+    def _read_table(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.tombstones:
             return self._read_files(table.files, schema)
@@ -123,8 +151,16 @@ class Draft(Snapshot):
         return self.append(name, rows)
 
     def declare(self, name: str, schema: StructType, **role: str) -> None:
-        """Create or replace a table as an empty one."""
-        self.tables[name] = StoredTable(schema.toNullable().jsonValue(), [], role)
+        """Create or replace a table as an empty one.
+
+        Nodes are bucketed by their key and edges by their start. Any other table is bucketed by
+        the first key that it is changed by.
+        """
+        earlier = self.tables[name].bucket_key if name in self.tables else None
+        key = role.get("key", START if "type" in role else earlier)
+        bucket_key = key if key in schema.names else None
+        stored = schema.toNullable().jsonValue()
+        self.tables[name] = StoredTable(stored, [], role, bucket_key=bucket_key)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows, creating the table if need be; returns how many."""
@@ -135,10 +171,9 @@ class Draft(Snapshot):
     def append_measured(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
         """Add the declared table's columns of ``rows``; returns ``aggregates`` over all columns."""
         folder = self._new_folder(name)
-        write = MeasuredWrite(*self._stamped(rows, name), **aggregates)
-        write.writer.parquet(str(self.path / folder))
-        self._attach(name, folder, write.figures["rows"])
-        return write.figures
+        figures = self._write(name, folder, *self._stamped(rows, name), aggregates)
+        self._attach(name, folder, figures["rows"])
+        return figures
 
     def append_either(
         self, rows: DataFrame, condition: Column, if_true: str, if_false: str
@@ -147,11 +182,12 @@ class Draft(Snapshot):
         folder = self._new_folder(if_true)
         stamped, columns = self._stamped(rows, if_true, if_false)
         routed = stamped.withColumn("_route", condition)
-        write = MeasuredWrite(routed, [*columns, "_route"], matching=F.count_if("_route"))
-        write.writer.partitionBy("_route").parquet(str(self.path / folder))
-        n_true, n_false = (
-            write.figures["matching"], write.figures["rows"] - write.figures["matching"]
-        )
+        key = self.tables[if_true].bucket_key
+        if key and self._keyed_by(if_false, key).bucket_key != key:
+            raise StoreError(f"{if_true!r} and {if_false!r} are bucketed by different keys")
+        counted = {"matching": F.count_if("_route")}
+        figures = self._write(if_true, folder, routed, columns, counted, ["_route"])
+        n_true, n_false = figures["matching"], figures["rows"] - figures["matching"]
         self._attach(if_true, f"{folder}/_route=true", n_true)
         self._attach(if_false, f"{folder}/_route=false", n_false)
         return n_true, n_false
@@ -161,16 +197,16 @@ class Draft(Snapshot):
     ) -> None:
         """Replace the rows whose key is in ``keys`` by ``change`` of those rows, or delete them.
 
-        No stored file is written again, and the table is only read if ``change`` uses its rows.
-        ``keys`` has distinct rows and is read several times. A null inside a key of several
-        columns matches a null.
+        No stored file is written again, and the keys' buckets are only read if ``change`` uses
+        their rows. ``keys`` has distinct rows and is read several times. A null inside a key of
+        several columns matches a null.
         """
-        names, table = keys.columns, self.tables[name]
+        names, table = keys.columns, self._keyed_by(name, keys.columns[0])
         schema = StructType.fromJson(table.schema)
         keys = keys.select(
             *(column(key).try_cast(schema[key].dataType).alias(key) for key in names)
         )
-        old = self.read(name).select("*", _key(names))
+        old = self.read(name, near=keys if change else None).select("*", _key(names))
         old = lookup(old, keys.select(_key(names)), "_key", "left_semi").drop("_key")
         if table.files:
             self._bury(name, keys)
@@ -192,7 +228,10 @@ class Draft(Snapshot):
         updates first and then to them together with the stored rows of their keys.
         """
         if name not in self.tables:
-            self.put(name, reduce(updates))
+            rows = reduce(updates)
+            self.declare(name, rows.schema)
+            self._keyed_by(name, keys[0])
+            self.append(name, rows)
             return
         reduced = save(reduce(updates))
         if reduced.count:
@@ -206,9 +245,8 @@ class Draft(Snapshot):
 
     def lacking(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
-        return rows.join(
-            narrow_to(self.read(name).select(quoted(key)), rows, key), key, "left_anti"
-        )
+        known = self.read(name, near=rows.select(quoted(key))).select(quoted(key))
+        return rows.join(narrow_to(known, rows, key), key, "left_anti")
 
     def compact(self, name: str) -> None:
         """Write a table again in files of even size, without its tombstones.
@@ -229,11 +267,33 @@ class Draft(Snapshot):
             raise StoreError(f"another writer has committed version {self.version}") from error
         return Snapshot(self.path, self.version, dict(self.tables), dict(self.progress))
 
+    def _keyed_by(self, name: str, key: str) -> StoredTable:
+        """The table, whose later writes are bucketed by ``key`` unless it has another."""
+        if self.tables[name].bucket_key is None:
+            self.tables[name] = replace(self.tables[name], bucket_key=key)
+        return self.tables[name]
+
+    def _write(
+        self,
+        name: str,
+        folder: str,
+        rows: DataFrame,
+        columns: Sequence[str],
+        aggregates: dict[str, Column],
+        routes: Sequence[str] = (),
+    ) -> dict[str, Any]:
+        """Write ``columns`` in folders by ``routes`` and by bucket, and return the figures."""
+        key = self.tables[name].bucket_key
+        if key in columns and (n_buckets := buckets.count_for(rows)) > 1:
+            rows, routes = buckets.arranged(rows, key, n_buckets), [*routes, buckets.LABEL]
+        write = MeasuredWrite(rows, [*columns, *routes], **aggregates)
+        write.writer.partitionBy(*routes).parquet(str(self.path / folder))
+        return write.figures
+
     def _bury(self, name: str, keys: DataFrame) -> None:
         folder, table, listed = self._new_folder(name), self.tables[name], json.dumps(keys.columns)
-        write = MeasuredWrite(keys.withColumn(_STAMP, F.lit(next(self._stamps)).cast("long")))
-        write.writer.parquet(str(self.path / folder))
-        if n_keys := write.figures["rows"]:
+        stamped = keys.withColumn(_STAMP, F.lit(next(self._stamps)).cast("long"))
+        if n_keys := self._write(name, folder, stamped, stamped.columns, {})["rows"]:
             files = [*table.tombstones.get(listed, ()), *self._files_in(folder)]
             tombstones = {**table.tombstones, listed: files}
             n_tombstones = table.n_tombstones + n_keys
@@ -261,7 +321,9 @@ class Draft(Snapshot):
         return f"{_DATA}/{name}/{uuid.uuid4().hex}"
 
     def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{file.name}" for file in (self.path / folder).glob(_PARQUET_FILES)]
+        written = self.path / folder
+        files = written.glob(_PARQUET_FILES) or written.glob(f"{buckets.LABEL}=*/{_PARQUET_FILES}")
+        return [folder + str(file).removeprefix(str(written)) for file in files]
 
     def _attach(self, name: str, folder: str, n_rows: int) -> None:
         if n_rows:
