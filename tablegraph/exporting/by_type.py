@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,13 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import any_null, column, require_columns
 from tablegraph.importset import ExportedTable, ExportReport, ImportSetWriter, layout
-from tablegraph.importset.writer import PreparedTable, spans_lines
+from tablegraph.importset.writer import PreparedTable, Written, spans_lines
 from tablegraph.operators.frames import empty_table
 from tablegraph.plans.specs import SAFE_NAME, RelSpec
 from tablegraph.scratch import write_table
 from tablegraph.session import run_concurrently, run_steps
 from tablegraph.storage import StoragePath, TemporaryFolder
 
-# Where a set keeps the tables that an export by type has replaced. Loaders pass over it.
-REPLACED = "_replaced"
-
 _TYPE = "_type"
 
 
@@ -47,27 +43,25 @@ def export_by_type(
         replace(template, properties=(*template.properties, _TYPE)), usable
     ).records
 
-    staging = TemporaryFolder(root)
+    staging, files = TemporaryFolder(root), writer.csv_writer(typed.write, shape.source)
     try:
         sizes, *_ = run_steps(
             spark,
             typed.groupBy(_TYPE).agg(F.count("*"), spans_lines(shape.records)).collect,
-            lambda: writer.csv_writer(typed.write).partitionBy(_TYPE).save(str(staging)),
+            lambda: files.partitionBy(_TYPE).save(str(staging)),
             lambda: write_table(
                 edges.withColumn("reason", reason).dropna(subset="reason"), quarantine
             ),
         )
         figures = {name: rest for name, *rest in sorted(sizes)}
         tables = [replace(shape, folder=replace(template, type=n).folder, name=n) for n in figures]
-        earlier, aside = set(root.folders()), root / REPLACED / uuid.uuid4().hex
 
         def put_in_place(table: PreparedTable, run: str) -> ExportedTable:
-            if table.folder in earlier:
-                aside.make_folder()
-                (root / table.folder).move_to(aside / table.folder)
-            (staging / f"{_TYPE}={table.name}").move_to(root / table.folder)
-            (root / table.folder / layout.SUCCESS_FILE).write_text("")
-            return writer.write_header(table, *figures[table.name], run)
+            staged, (n_rows, multiline) = staging / f"{_TYPE}={table.name}", figures[table.name]
+            n_bytes = writer.even_out(staged, len(table.header.fields), multiline)
+            (staged / layout.SUCCESS_FILE).write_text("")
+            writer.import_set.put_in_place(staged, table.folder, run)
+            return writer.write_header(table, Written(n_rows, n_bytes, multiline), run)
 
         def write(run: str, _: bool) -> tuple[list[ExportedTable], list[str]]:
             return run_concurrently(spark, lambda table: put_in_place(table, run), tables), []

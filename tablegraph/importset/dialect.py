@@ -26,6 +26,23 @@ class Dialect:
     name: str
     write_options: Mapping[str, object]
     escape: str
+    # What may end a record, as a regular expression.
+    line_end: str = r"\n"
+
+    @property
+    def quoted_text(self) -> str:
+        """A regular expression, for Python and Java alike, of what stands between two quotes."""
+        return r'(?:[^"]++|"")*+' if self.escape == '"' else r'(?:[^"\\]++|\\.)*+'
+
+    def unquoted(self, field: Column) -> Column:
+        """A well-formed field's value: null if it is empty, and empty text if it is two quotes."""
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        escaped = '"(")' if self.escape == '"' else r'\\(["\\])'
+        return (
+            F.when(~field.startswith('"'), F.nullif(field, F.lit("")))
+            .when(inner.contains(self.escape), F.regexp_replace(inner, escaped, "$1"))
+            .otherwise(inner)
+        )
 
     @property
     def read_options(self) -> dict[str, object]:
@@ -56,6 +73,7 @@ LOSSLESS = Dialect(
         **_TIME_FORMATS,
     },
     escape='"',
+    line_end=r"\r?\n",
 )
 
 # For consumers that expect Spark's own defaults. These trim text and drop microseconds.

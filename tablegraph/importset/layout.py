@@ -12,11 +12,20 @@ HEADERS_FOLDER = "headers"
 CSV_FILES = "*.csv"
 SUCCESS_FILE = "_SUCCESS"
 
+# The data files that Spark's readers take, and those that they pass over though a loader does not.
+VISIBLE_CSV_FILES = "[^._]*.csv"
+HIDDEN_CSV_FILES = "{.csv,[._]*.csv}"
+HIDDEN_CSV_FILE = r"\A(?=[._])[^/]*\.csv\z"
+
 # Files that this library adds. Loaders pass over them, since they do not end in .csv.
 TABLE_METADATA = "_table.json"
 EXPORT_STATE = "_export.json"
 LOADER_ARGUMENTS = "loader_arguments.txt"
 
+# Folders that this library adds: a set's tables that were replaced, and a table's slices.
+REPLACED = "_replaced"
+SLICES = "_slices"
+
 # Regular expressions over paths relative to the set. Group 1 is the table folder.
 _TABLE_FOLDER = rf"((?:{NODE_PREFIX}|{REL_PREFIX})[^/]*)"
 DATA_FILE = rf"\A{_TABLE_FOLDER}/[^/]*\.csv\z"

@@ -15,84 +15,85 @@ from pyspark.sql import functions as F
 
 from tablegraph.errors import LayoutError
 from tablegraph.functions.csv_fields import parse_field, split_fields
+from tablegraph.importset.dialect import Dialect
 from tablegraph.importset.headers import Header
 from tablegraph.importset.layout import DATA_FILE, HEADER_FILE
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import materialize, scratch_folder
-from tablegraph.storage import StoragePath
+from tablegraph.scratch import materialize
 
 # Each table folder's header.
 Headers = Mapping[str, Header]
 
-_COPY_PREFIX = f"copy-{uuid.uuid4().hex}-"
-
-
-def readable_paths(files: Sequence[StoragePath]) -> list[str]:
-    """The files as Spark's readers take them.
-
-    Spark passes over names that start with a dot or an underscore, which a loader does not. Such
-    a file is read from a copy in the shared folder, and :func:`file_path` gives its real name.
-    """
-    hidden = [file for file in files if file.name.startswith(("_", "."))]
-    copies = scratch_folder(hidden[0].spark) if hidden else None
-    for file in hidden:
-        file.copy_to(copies / f"{_COPY_PREFIX}{file.name}")
-    return [(copies / f"{_COPY_PREFIX}{f.name}" if f in hidden else f).escaped for f in files]
+# Spark passes over names that start with a dot or an underscore, which a loader does not. Such a
+# file is read from a copy with this before its name.
+COPY_PREFIX = f"copy-{uuid.uuid4().hex}-"
 
 
 def file_path(folder: str) -> Column:
     """The ``path``, relative to the set, of the file in ``folder`` that a row comes from."""
     # File names are reported in URI form, where a plus sign stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit(_COPY_PREFIX))
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit(COPY_PREFIX))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
     return F.concat(F.lit(f"{folder}/"), name).alias("path")
 
 
-def read_lines(folder: StoragePath, paths: list[str], numbered: bool = False) -> DataFrame:
-    """The lines of files in a table ``folder``; with ``line_no`` from 1 if ``numbered``."""
-    text = folder.spark.read.text(paths, lineSep="\n")
-    path = file_path(folder.name)
+def trimmed_lines(raw: DataFrame, numbered: bool = False) -> DataFrame:
+    """``path``, ``n_bytes`` and ``line`` of raw lines; with ``line_no`` from 1 if ``numbered``."""
     value = F.col("value")
     without_return = value.substr(F.lit(1), F.length(value) - 1)
     line = F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
+    n_bytes = (F.octet_length(value) + 1).cast("long").alias("n_bytes")
     if not numbered:
-        return text.select(path, line)
+        return raw.select("path", F.lit(None).cast("long").alias("line_no"), n_bytes, line)
 
     # Ids are consecutive within one split of a file, so numbering only needs each split's size.
-    split = F.col("_metadata.file_block_start").alias("split")
-    lines = materialize(text.select(path, split, F.monotonically_increasing_id().alias("id"), line))
+    serial = F.monotonically_increasing_id().alias("id")
+    lines = materialize(raw.select("path", "split", serial, n_bytes, line))
     splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
     shifts = splits.select("path", "split", (earlier - F.col("first") + 1).alias("shift"))
     numbers = (F.col("id") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, ["path", "split"]).select("path", numbers, "line")
-
-
-def check_records(
-    folder: StoragePath, paths: list[str], header: Header, options: Mapping[str, object]
-) -> DataFrame:
-    """Like :func:`check_table_lines`, for a known dialect, whose records may span lines."""
-    names = [f"field{position}" for position in range(len(header.fields))]
-    schema = ", ".join(f"{name} string" for name in (*names, "line"))
-    lenient = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line"}
-    records = folder.spark.read.schema(schema).options(**lenient).csv(paths)
-    fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
-    no_id = F.array_contains(F.array(*map(field_at, header.id_positions)), "")
-    reason = F.when(F.col("line").isNotNull(), "field_count").when(no_id, "empty_id")
+    return lookup(lines, shifts, ["path", "split"]).select("path", numbers, "n_bytes", "line")
+
+
+def split_records(records: DataFrame, header: Header, dialect: Dialect) -> DataFrame:
+    """Turn the bytes of each ``record`` into its text as ``line``, and its ``fields``.
+
+    An empty field is null unless it is quoted, and all fields of a ``broken`` line are null.
+    """
+    line, raw = F.col("line"), F.col("raw")
+    any_field = F.lit(f'(?s)("{dialect.quoted_text}"|[^",]*+),')
+    parts = (
+        F.when(F.col("broken"), None)
+        .when(~line.contains('"'), F.split(line, ",", -1))
+        .otherwise(F.regexp_extract_all(F.concat(line, F.lit(",")), any_field, 1))
+    )
+    fields = F.array(*(dialect.unquoted(F.get(raw, n)) for n in range(len(header.fields))))
+    ending = F.substring("record", -2, 2).cast("string")
+    n_ending = F.length(F.regexp_extract(ending, rf"{dialect.line_end}\z", 0))
+    text = F.col("record").substr(F.lit(1), F.length("record") - n_ending).cast("string")
     return (
-        records.select(
-            file_path(folder.name),
-            "line",
-            F.lit(folder.name).alias("folder"),
-            fields.alias("fields"),
-        )
-        .withColumn("reason", reason)
-        .withColumn(
-            "line",
-            F.when(F.col("reason").isNotNull(), F.coalesce("line", F.array_join("fields", ","))),
-        )
+        records.withColumn("line", _computed_once(text))
+        .withColumn("raw", _computed_once(parts))
+        .withColumn("fields", _computed_once(fields))
+        .drop("record", "raw")
+    )
+
+
+def check_records(records: DataFrame, folder: str, header: Header, dialect: Dialect) -> DataFrame:
+    """Like :func:`check_table_lines`, for the result of :func:`split_records`."""
+    field = f'(?:"{dialect.quoted_text}"|[^",]*+)'
+    well_quoted = F.col("line").rlike(rf"(?s)\A{field}(?:,{field})*+\z")
+    fields = F.array(*(F.nvl(field_at(n), F.lit("")) for n in range(len(header.fields))))
+    no_id = F.array_contains(F.array(*map(field_at, header.id_positions)), "")
+    reason = (
+        F.when(~F.col("broken"), F.when(no_id, "empty_id"))
+        .when(well_quoted, "field_count")
+        .otherwise("quoting")
     )
+    placed = records.select("path", "line_no", "n_bytes", "line", "broken", fields.alias("fields"))
+    return placed.withColumns({"folder": F.lit(folder), "reason": reason}).drop("broken")
 
 
 def parse_headers(header_files: DataFrame) -> dict[str, Header]:
@@ -178,7 +179,11 @@ def _judge(lines: DataFrame, n_fields: Column, id_positions: Sequence[int | Colu
         .when(F.size("fields") != n_fields, "field_count")
         .when(F.array_contains(F.array(*map(field_at, id_positions)), ""), "empty_id")
     )
+    fields = _computed_once(split_fields(F.col("line")))
+    return lines.withColumn("fields", fields).withColumn("reason", reason)
+
+
+def _computed_once(value: Column) -> Column:
     # Filters on a generator's output are not pushed through it, which keeps the optimizer from
     # repeating the parse inside every later condition.
-    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    return lines.select("*", fields).withColumn("reason", reason)
+    return F.explode(F.array(value))

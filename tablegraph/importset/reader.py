@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablegraph.errors import LayoutError
+from tablegraph.files import Folder, Listing, copy_files, list_folders, tasks_can_open
 from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import parse_field
 from tablegraph.importset import layout
+from tablegraph.importset.boundaries import cut_whole_files, read_records
 from tablegraph.importset.dialect import DIALECTS, Dialect, decode, field_type
+from tablegraph.importset.grammar import RecordGrammar
 from tablegraph.importset.headers import Header, HeaderField
 from tablegraph.importset.lines import (
+    COPY_PREFIX,
     check_records,
     check_table_lines,
     file_path,
     good_lines,
-    read_lines,
-    readable_paths,
+    split_records,
+    trimmed_lines,
     typed_fields,
 )
-from tablegraph.operators.frames import empty_table, literal_table, union_all
+from tablegraph.operators.frames import literal_table, union_all
+from tablegraph.scratch import scratch_folder
 from tablegraph.storage import StoragePath
 
+_TEXT = StructType([StructField("value", StringType())])
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -56,9 +68,14 @@ class TableFolder:
         """The label or the declared type. Without metadata, the folder's name has to serve."""
         return self.metadata["name"] if self.metadata else layout.folder_name(self.folder)
 
-    @cached_property
-    def data_files(self) -> list[StoragePath]:
-        return self.path.glob(layout.CSV_FILES)
+    @property
+    def known_dialect(self) -> Dialect | None:
+        """The dialect that the export recorded, or else the one that the caller named."""
+        return DIALECTS[self.metadata["dialect"]] if self.metadata else self.dialect
+
+    @property
+    def grammar(self) -> RecordGrammar:
+        return RecordGrammar(self.known_dialect, len(self.header.fields))
 
     def read(self, decoded: bool = True) -> DataFrame:
         """The records; a relationship's ends are ``start_id`` and ``end_id``.
@@ -81,50 +98,84 @@ class TableFolder:
         return records.select(*map(restored, schema, self.header.fields))
 
     def checked_records(self, numbered: bool = False) -> DataFrame:
-        """Each record's ``path``, ``line``, ``folder``, ``fields`` and the ``reason`` of any fault.
+        """Each record's place, its ``line``, ``folder``, ``fields`` and the ``reason`` of a fault.
 
-        ``numbered`` adds ``line_no``. Where records may span lines it is null, as is the ``line``
-        of a good one.
+        The place is ``path``, ``line_no`` and ``n_bytes``. Lines of an unknown dialect get their
+        numbers only if ``numbered``, and an exported table's records have only a path.
         """
-        spark, no_text = self.path.spark, F.lit(None).cast("string")
-        if not self.data_files:
-            schema = StructType.fromDDL("path string, line string")
-            checked = check_table_lines(empty_table(spark, schema), self.folder, self.header)
-        elif self.metadata:
+        if self.metadata:
+            no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
             texts = (F.coalesce(column(n).cast("string"), F.lit("")) for n in self.header.columns)
-            checked = self._exported().select(
+            return self._exported().select(
                 file_path(self.folder),
+                no_number.alias("line_no"),
+                no_number.alias("n_bytes"),
                 no_text.alias("line"),
                 F.lit(self.folder).alias("folder"),
                 F.array(*texts).alias("fields"),
                 no_text.alias("reason"),
             )
-        elif self.dialect:
-            checked = check_records(self.path, self._paths, self.header, self.dialect.read_options)
+        if self.dialect:
+            return check_records(self.cut_records(), self.folder, self.header, self.dialect)
+        lines = trimmed_lines(self.raw_lines(), numbered)
+        return check_table_lines(lines, self.folder, self.header)
+
+    def cut_records(self) -> DataFrame:
+        """The place, ``line`` and ``fields`` of each record or ``broken`` line, by the dialect.
+
+        Several tasks read a large file, unless only Spark's connectors can open it.
+        """
+        root = self.path.parent
+        if tasks_can_open(root):
+            files = Listing.of(ImportSet(root.spark, root).data_files([self.folder]))
+            records = read_records(Folder.of(root), files, self.grammar)
         else:
-            lines = read_lines(self.path, self._paths, numbered)
-            return check_table_lines(lines, self.folder, self.header)
-        if not numbered:
-            return checked
-        return checked.select(
-            "path", F.lit(None).cast("bigint").alias("line_no"), *checked.columns[1:]
+            whole = self._scan(root.spark.read.format("binaryFile"), StructType.fromDDL(_WHOLE_FILE))
+            records = cut_whole_files(whole.select(file_path(self.folder), "content"), self.grammar)
+        return split_records(records, self.header, self.known_dialect)
+
+    def raw_lines(self) -> DataFrame:
+        """Each line as ``value``, with its ``path``, its ``split`` and the ``file_bytes``."""
+        reader = self.path.spark.read.format("text").option("lineSep", "\n")
+        return self._scan(reader, _TEXT).select(
+            file_path(self.folder),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            "value",
         )
 
+    def _scan(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+        """All data files, named by their folder so that the driver never handles one."""
+        reader = reader.schema(schema).option("pathGlobFilter", layout.VISIBLE_CSV_FILES)
+        # Spark takes stray folders named like key=value for partitions, or fails on them.
+        with suppress(PySparkException, Py4JJavaError):
+            rows = reader.load([self.path.escaped, *self._hidden_copies])
+            if rows.columns == schema.names and not self.path.count("*=*"):
+                return rows
+        pattern = f"{self.path.escaped}/{layout.VISIBLE_CSV_FILES}"
+        visible = [pattern] if self.path.count(layout.VISIBLE_CSV_FILES) else []
+        return reader.load([*visible, *self._hidden_copies])
+
     @cached_property
-    def _paths(self) -> list[str]:
-        return readable_paths(self.data_files)
+    def _hidden_copies(self) -> list[str]:
+        """The folder, if one is needed, with copies of the files whose names Spark passes over."""
+        if not self.path.count(layout.HIDDEN_CSV_FILES):
+            return []
+        copies = scratch_folder(self.path.spark)
+        hidden = list_folders(self.path, [""]).where(F.col("path").rlike(layout.HIDDEN_CSV_FILE))
+        renamed = hidden.withColumn("new_path", F.concat(F.lit(COPY_PREFIX), "path"))
+        copy_files(renamed, self.path, copies)
+        return [copies.escaped]
 
     def _exported(self) -> DataFrame:
         """The records of a table with metadata, with nested and binary values still as text."""
         schema = StructType.fromJson(self.metadata["schema"])
         as_written = StructType([StructField(f.name, field_type(f.dataType)) for f in schema])
-        if not self.data_files:
-            return empty_table(self.path.spark, as_written)
         # Files without a line break in a value can be split among tasks. Read that way, a line of
         # only white space would be skipped, which a record of a single field can be.
         whole_files = self.metadata.get("multiline", True) or len(schema) == 1
-        options = {**DIALECTS[self.metadata["dialect"]].read_options, "multiLine": whole_files}
-        return self.path.spark.read.schema(as_written).options(**options).csv(self._paths)
+        options = {**self.known_dialect.read_options, "multiLine": whole_files}
+        return self._scan(self.path.spark.read.format("csv").options(**options), as_written)
 
 
 class ImportSet:
@@ -148,6 +199,26 @@ class ImportSet:
     def header_files(self, folder: str) -> list[StoragePath]:
         return (self.path / folder / layout.HEADERS_FOLDER).glob(layout.CSV_FILES)
 
+    def data_files(self, folders: Sequence[str]) -> DataFrame:
+        """``path`` and ``size_bytes`` of those tables' data files, as executors list them."""
+        files = list_folders(self.path, folders)
+        return files.where(F.col("path").endswith(".csv")).select("path", "size_bytes")
+
+    def put_in_place(self, staged: StoragePath, folder: str, run: str) -> None:
+        """Make ``staged`` a table of the set. An earlier one is kept where loaders do not look."""
+        if (self.path / folder).exists():
+            aside = self.path / layout.REPLACED / run
+            aside.make_folder()
+            (self.path / folder).move_to(aside / folder)
+        staged.move_to(self.path / folder)
+
+    @contextmanager
+    def unfinished(self, state: dict[str, Any]) -> Iterator[None]:
+        """Record ``state``, and have loads refuse the set unless the block comes to its end."""
+        (self.path / layout.EXPORT_STATE).write_json({**state, "finished": False})
+        yield
+        (self.path / layout.EXPORT_STATE).write_json({**state, "finished": True})
+
     def export_state(self) -> dict[str, Any] | None:
         """What the last whole-graph export by this library recorded about itself, if any."""
         state = self.path / layout.EXPORT_STATE

@@ -2,34 +2,51 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegraph.errors import LayoutError, PlanError
+from tablegraph.errors import DataError, LayoutError, PlanError
+from tablegraph.files import tasks_can_open
 from tablegraph.functions.columns import column, require_columns
-from tablegraph.importset import layout
+from tablegraph.importset import layout, sizing
 from tablegraph.importset.dialect import LOSSLESS, Dialect, encode
-from tablegraph.importset.headers import FALLBACK_TOKEN, Header
+from tablegraph.importset.grammar import RecordGrammar
+from tablegraph.importset.headers import FALLBACK_TOKEN, ID, Header
 from tablegraph.importset.reader import ImportSet
+from tablegraph.importset.slices import fingerprints, table_slice
 from tablegraph.operators.dedup import smallest_per_key
+from tablegraph.operators.skew import input_bytes, is_file_scan
 from tablegraph.plans.specs import END, START, Graph, NodeSpec, RelSpec, TableSpec
-from tablegraph.scratch import MeasuredWrite, output_folder
+from tablegraph.scratch import MeasuredWrite, output_folder, scratch_scope
 from tablegraph.session import run_concurrently
 from tablegraph.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
-# A CSV file that may hold line breaks cannot be split, so its size bounds a reading task.
+# The most rows of a file. Their width decides sooner unless they are short.
 DEFAULT_FILE_ROWS = 2_000_000
 
+# CSV is seldom more than this many times as large as the compressed table that it comes from.
+_EXPANSION = 16
+
+
+class Written(NamedTuple):
+    """What some data files hold. A table that is still growing has no totals."""
+
+    n_rows: int | None = None
+    n_bytes: int | None = None
+    multiline: bool = True
+
 
 @dataclass(frozen=True)
 class ExportedTable:
@@ -58,18 +75,38 @@ class ExportReport:
 
 @dataclass(frozen=True)
 class PreparedTable:
-    """A checked table whose ``records`` are ready for CSV; ``schema`` has the original types."""
+    """A checked table whose ``records`` are ready for CSV; ``schema`` has the original types.
+
+    ``source`` is the same rows before any of them are merged, which can be had without a shuffle.
+    """
 
     folder: str
     name: str
     header: Header
     schema: StructType
     records: DataFrame
+    source: DataFrame
 
     @classmethod
     def of(cls, folder: str, name: str, header: Header, rows: DataFrame) -> PreparedTable:
         values = (encode(column(f.name), f.dataType).alias(f.name) for f in rows.schema)
-        return cls(folder, name, header, rows.schema.toNullable(), rows.select(*values))
+        records = rows.select(*values)
+        return cls(folder, name, header, rows.schema.toNullable(), records, records)
+
+    def divided(self, n_slices: int) -> list[PreparedTable]:
+        """The table as that many, which share no node."""
+        if n_slices == 1:
+            return [self]
+        is_node = layout.folder_kind(self.folder) == layout.NODE
+        key = self.header.field(ID).column if is_node else None
+        return [
+            replace(
+                self,
+                records=table_slice(self.records, key, number, n_slices),
+                source=table_slice(self.source, key, number, n_slices),
+            )
+            for number in range(n_slices)
+        ]
 
 
 def spans_lines(records: DataFrame) -> Column:
@@ -82,7 +119,8 @@ def spans_lines(records: DataFrame) -> Column:
 class ImportSetWriter:
     """Writes tables into ``<root>/<dataset>``, each in place of its earlier files.
 
-    A table's header is written last, so a table without one is known to be incomplete.
+    A table's header is written last, so a table without one is known to be incomplete. Data files
+    are aimed at ``file_bytes`` and hold at most ``file_rows``.
     """
 
     def __init__(
@@ -94,7 +132,10 @@ class ImportSetWriter:
         dialect: Dialect = LOSSLESS,
         typed_edges: bool = False,
         file_rows: int = DEFAULT_FILE_ROWS,
+        file_bytes: int = sizing.DEFAULT_FILE_BYTES,
     ):
+        if min(file_rows, file_bytes) < 1:
+            raise PlanError("the rows and bytes of a file must be positive")
         if root is None or not str(root).strip():
             raise PlanError("an output root is required")
         segments = (dataset or "").split("/")
@@ -105,6 +146,7 @@ class ImportSetWriter:
         self.dialect = dialect
         self.typed_edges = typed_edges
         self.file_rows = file_rows
+        self.file_bytes = file_bytes
 
     def write_nodes(self, rows: DataFrame, label: str, key: str) -> ExportedTable:
         """Export one node per non-null ``key``, with all other columns as properties."""
@@ -134,50 +176,65 @@ class ImportSetWriter:
         """Export the columns of ``source`` that ``spec`` names."""
         return self._write(self.prepare(spec, source))
 
-    def write_graph(self, graph: Graph, resume: bool = False) -> ExportReport:
+    def write_graph(self, graph: Graph, resume: bool = False, slices: int = 1) -> ExportReport:
         """Export several tables, after checking all of them.
 
-        With ``resume``, an export of the same tables that stopped part-way is continued: what it
-        completed is kept and the rest is written anew. The source must not have changed since.
+        With ``resume`` the source is fingerprinted first, and an export that was started the same
+        way and stopped is continued: the tables and slices that it completed are kept. If the
+        source has changed since, that is refused. Each table is committed in ``slices`` parts.
         """
-        return self.write_prepared([self.prepare(*table) for table in graph.items()], resume)
+        tables = [self.prepare(*table) for table in graph.items()]
+        return self.write_prepared(tables, resume, slices)
 
-    def write_prepared(self, tables: list[PreparedTable], resume: bool = False) -> ExportReport:
+    def write_prepared(
+        self, tables: list[PreparedTable], resume: bool = False, slices: int = 1
+    ) -> ExportReport:
         """Export several tables whose records need no further cleaning."""
+        if slices < 1:
+            raise PlanError("a table needs at least one slice")
+        parts = {table.folder: table.divided(slices) for table in tables}
+        sources = {
+            f"{folder}/{number}": part.source
+            for folder in parts
+            for number, part in enumerate(parts[folder])
+        }
 
         def write(run: str, continuing: bool) -> tuple[list[ExportedTable], list[str]]:
             kept = self._completed(tables, run) if continuing else {}
 
             def export(table: PreparedTable) -> ExportedTable:
-                return kept.get(table.folder) or self._write(table, run)
+                return kept.get(table.folder) or self._write(table, run, parts[table.folder])
 
             return run_concurrently(self.spark, export, tables), list(kept)
 
-        return self.as_one_export(tables, write, resume)
+        return self.as_one_export(tables, write, fingerprints(sources) if resume else None)
 
     def as_one_export(
         self,
         tables: list[PreparedTable],
         write: Callable[[str, bool], tuple[list[ExportedTable], list[str]]],
-        resume: bool = False,
+        sources: dict[str, str] | None = None,
     ) -> ExportReport:
         """Mark the set as unfinished while ``write`` puts ``tables`` in place.
 
         ``write`` gets the run's id and whether that is a stopped run's, and returns the tables
-        and the folders that it kept.
+        and the folders that it kept. A run is continued only if its slices have the fingerprints
+        in ``sources``.
         """
         headers = {table.folder: table.header.line for table in tables}
         counts = Counter(table.folder for table in tables)
         if clashes := sorted(folder for folder, count in counts.items() if count > 1):
             raise PlanError(f"several tables would be written to {clashes}")
 
-        earlier = self.import_set.export_state() if resume else None
-        continuing = bool(earlier) and not earlier["finished"] and earlier["headers"] == headers
-        state = earlier if continuing else {"run": uuid.uuid4().hex, "headers": headers}
-        state_file = self.import_set.path / layout.EXPORT_STATE
-        state_file.write_json({**state, "finished": False})
-        exported, kept = write(state["run"], continuing)
-        state_file.write_json({**state, "finished": True})
+        plan = {"headers": headers, "dialect": self.dialect.name, "slices": sorted(sources or ())}
+        earlier = (self.import_set.export_state() or {}) if sources else {}
+        continuing = {**plan, "finished": False}.items() <= earlier.items()
+        if continuing and earlier["sources"] != sources:
+            changed = sorted(name for name in sources if earlier["sources"][name] != sources[name])
+            raise DataError(f"the source of {changed} has changed; export it anew, without resume")
+        run = earlier["run"] if continuing else uuid.uuid4().hex
+        with self.import_set.unfinished({**plan, "run": run, "sources": sources}):
+            exported, kept = write(run, continuing)
 
         leftovers = [folder for folder in self.import_set.folders() if folder not in headers]
         if leftovers:
@@ -205,54 +262,95 @@ class ImportSetWriter:
             return table
         return replace(table, records=smallest_per_key(table.records, spec.key))
 
-    def csv_writer(self, writer: DataFrameWriter) -> DataFrameWriter:
-        """``writer`` set up for headerless files in this set's dialect."""
-        options = {**self.dialect.write_options, "maxRecordsPerFile": self.file_rows}
+    def csv_writer(self, writer: DataFrameWriter, like: DataFrame) -> DataFrameWriter:
+        """``writer`` set up for headerless files of rows as wide as those of ``like``.
+
+        They are measured only where a file may get too large, and a few are cheap to fetch.
+        """
+        n_rows = self.file_rows
+        if _EXPANSION * input_bytes(like) > self.file_bytes and is_file_scan(like):
+            fitting = self.file_bytes / sizing.mean_record_bytes(like, self.dialect)
+            n_rows = max(1, min(n_rows, int(fitting)))
+        options = {**self.dialect.write_options, "maxRecordsPerFile": n_rows}
         return writer.format("csv").options(header=False, **options)
 
-    def write_records(self, records: DataFrame, folder: StoragePath) -> tuple[int, bool]:
-        """Write data files in place of the folder's content.
+    def write_records(
+        self, records: DataFrame, folder: StoragePath, like: DataFrame | None = None
+    ) -> Written:
+        """Write data files in place of the folder's content."""
+        write = MeasuredWrite(records, multiline=spans_lines(records))
+        files = self.csv_writer(write.writer, records if like is None else like)
+        files.mode("overwrite").save(str(folder))
+        n_rows, multiline = write.figures["rows"], write.figures["multiline"]
+        return Written(n_rows, self.even_out(folder, len(records.columns), multiline), multiline)
+
+    def even_out(self, folder: StoragePath, n_fields: int, multiline: bool) -> int:
+        """Cut up the files that came out too large in a folder that this writer has just filled.
 
-        Returns the row count, and whether a value holds a line break.
+        Returns the bytes of all its data files.
         """
-        write = MeasuredWrite(records, multiline=spans_lines(records))
-        self.csv_writer(write.writer).mode("overwrite").save(str(folder))
-        return write.figures["rows"], write.figures["multiline"]
+        n_bytes = folder.size() - (folder / layout.SUCCESS_FILE).size()
+        if n_bytes > sizing.TOLERANCE * self.file_bytes and tasks_can_open(folder):
+            grammar = RecordGrammar(self.dialect, n_fields) if multiline else None
+            with scratch_scope():
+                for name in sizing.split_large_files(folder, grammar, self.file_bytes):
+                    (folder / name).retract()
+        return n_bytes
 
     def write_header(
-        self,
-        table: PreparedTable,
-        n_rows: int | None = None,
-        multiline: bool = True,
-        run: str | None = None,
+        self, table: PreparedTable, written: Written = Written(), run: str | None = None
     ) -> ExportedTable:
-        """Complete a table. ``n_rows`` lets a load notice lost files; a growing table has none."""
+        """Complete a table. The totals of ``written`` let a load notice lost or changed files."""
         folder = self.import_set.path / table.folder
         metadata = {
             "name": table.name,
             "header": table.header.line,
             "schema": table.schema.jsonValue(),
             "dialect": self.dialect.name,
-            "rows": n_rows,
-            "multiline": multiline,
+            "rows": written.n_rows,
+            "bytes": written.n_bytes,
+            "multiline": written.multiline,
             "run": run,
         }
         (folder / layout.TABLE_METADATA).write_json(metadata)
         (folder / layout.HEADERS_FOLDER / "header.csv").publish_text(table.header.line + "\n")
         (folder / layout.HEADERS_FOLDER / layout.SUCCESS_FILE).write_text("")
-        return self._describe(table, n_rows)
+        return self._describe(table, written.n_rows)
 
-    def _write(self, table: PreparedTable, run: str | None = None) -> ExportedTable:
+    def _write(
+        self, table: PreparedTable, run: str | None = None, parts: Sequence[PreparedTable] = ()
+    ) -> ExportedTable:
         folder = table.folder
         for field, described in zip(table.schema, table.header.fields):
             if described.token == FALLBACK_TOKEN:
                 kind = field.dataType.simpleString()
                 log.warning("%s: %s (%s) has no type token; using text", folder, field.name, kind)
-        n_rows, multiline = self.write_records(table.records, self.import_set.path / folder)
-        exported = self.write_header(table, n_rows, multiline, run)
-        log.info("wrote %d rows to %s as %s", n_rows, exported.path, exported.columns)
+        if len(parts) > 1:
+            slices = [self._write_slice(part, number, run) for number, part in enumerate(parts)]
+            n_rows, n_bytes, multiline = zip(*slices)
+            written = Written(sum(n_rows), sum(n_bytes), any(multiline))
+        else:
+            written = self.write_records(table.records, self.import_set.path / folder, table.source)
+        exported = self.write_header(table, written, run)
+        log.info("wrote %d rows to %s as %s", written.n_rows, exported.path, exported.columns)
         return exported
 
+    def _write_slice(self, part: PreparedTable, number: int, run: str) -> Written:
+        """Commit one slice of a table, unless the run has done so before it stopped.
+
+        The first replaces the folder's content. A later one is written aside, marked as done and
+        only then moved in, so a stop at any point neither loses nor doubles a file.
+        """
+        folder = self.import_set.path / part.folder
+        aside = folder / layout.SLICES / str(number)
+        marker = folder / layout.SLICES / f"{run}-{number}.json"
+        if not marker.exists():
+            written = self.write_records(part.records, aside if number else folder, part.source)
+            marker.publish_text(json.dumps(written))
+        for file in aside.glob(layout.CSV_FILES):
+            file.move_to(folder / file.name)
+        return Written(*marker.read_json())
+
     def _completed(self, tables: list[PreparedTable], run: str) -> dict[str, ExportedTable]:
         """The tables that the export ``run`` has finished, by folder."""
         completed = {}

@@ -7,16 +7,14 @@ reduced to one row per table folder, so a folder with most of the files is no bu
 
 from __future__ import annotations
 
-import json
-from itertools import count, islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.files import list_tree
 from tablegraph.importset import ImportSet, layout
 from tablegraph.operators.joins import lookup
 from tablegraph.operators.ordering import with_rank
-from tablegraph.scratch import scratch_folder
+from tablegraph.storage import StoragePath
 
 # The folder under which a fault of a whole set is reported.
 WHOLE_SET = "."
@@ -24,30 +22,17 @@ WHOLE_SET = "."
 # The bulk loader's command-line option for each kind of table.
 LOADER_OPTIONS = {layout.NODE: "--nodes", layout.REL: "--relationships"}
 
-_PAGE_FILES = 5_000
-
 
 def list_files(import_set: ImportSet) -> DataFrame:
-    """A listing of one set, taken from its file system, with paths relative to the set's parent.
+    """A listing of one set, taken by executors, with paths relative to the set's parent."""
+    prefix = F.lit(f"{import_set.path.name}/")
+    return list_bucket(import_set.path).withColumn("path", F.concat(prefix, "path"))
 
-    It is written to the shared folder a page at a time, so neither memory nor the plan holds it.
-    """
-    name, files, pages = (
-        import_set.path.name, import_set.path.walk(), scratch_folder(import_set.spark)
-    )
-    for number in count():
-        if not (page := list(islice(files, _PAGE_FILES))):
-            break
-        lines = (
-            json.dumps({"path": f"{name}/{path}", "size_bytes": size, "ms": ms})
-            for path, size, ms in page
-        )
-        (pages / f"{number}.json").write_text("\n".join(lines))
-    listing = import_set.spark.read.schema(
-        "path string, size_bytes bigint, ms bigint"
-    ).json(pages.escaped)
-    modified_at = F.timestamp_millis("ms").cast("timestamp_ntz").alias("modified_at")
-    return listing.select("path", "size_bytes", modified_at)
+
+def list_bucket(root: StoragePath) -> DataFrame:
+    """A listing of a folder that holds any number of sets, where there is no inventory report."""
+    modified_at = F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified_at")
+    return list_tree(root).select("path", "size_bytes", modified_at)
 
 
 def discover_tables(listing: DataFrame) -> DataFrame:

@@ -44,8 +44,6 @@ def merge_import_sets(
     def parse(part: tuple[int, TableFolder]) -> DataFrame:
         rank, table = part
         checked = table.checked_records(numbered=table.kind == layout.NODE)
-        if table.kind == layout.REL:
-            checked = checked.withColumn("line_no", F.lit(None).cast("bigint"))
         line = F.when(F.col("reason").isNotNull(), F.col("line"))
         return materialize(checked.withColumns({"line": line, "set": F.lit(rank)}))
 
