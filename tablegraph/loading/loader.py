@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextvars import copy_context
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -20,6 +21,7 @@ from tablegraph.functions.columns import column
 from tablegraph.importset import LOSSLESS, ImportSet, TableFolder, layout
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
 from tablegraph.importset.lines import typed_fields
+from tablegraph.loading.ledger import draw_up_ledger, require_balance
 from tablegraph.operators.dedup import smallest_per_key
 from tablegraph.operators.endpoints import count_dangling_edges, flag_missing_ends, has_missing_end
 from tablegraph.operators.frames import empty_table, literal_table, union_all
@@ -53,8 +55,11 @@ class TableCounts:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """The new graph, what became of each table's lines, and the ``ledger`` of each file's bytes."""
+
     graph: Snapshot
     counts: list[TableCounts]
+    ledger: DataFrame
 
     def as_table(self) -> DataFrame:
         return literal_table(self.graph.path.spark, map(astuple, self.counts), _COUNT_COLUMNS)
@@ -68,15 +73,22 @@ def load_import_set(
     The layout is checked before anything is written, and the new graph appears only when it is
     complete, so after any failure the last good graph is still the current one. A repeated node
     id is stored once. A bad line or a dangling edge fails the load, unless ``quarantine`` is set.
+    Bytes of a data file that became neither a record nor a bad line fail it in any case.
     """
     tables = import_set.tables()
     draft = store.replace_all()
     load = _load_with_quarantine if quarantine else _load_strictly
+    caller = copy_context()
     with scratch_scope():
-        counts = load(draft, run_concurrently(store.spark, _parse, tables))
+        parsed = run_concurrently(store.spark, _parse, tables)
+        outcomes = [table.outcomes for table in parsed if table.outcomes is not None]
+        # The ledger is drawn up for the caller, and so outlasts this scope.
+        account = partial(caller.run, draw_up_ledger, import_set, tables, outcomes)
+        counts, ledger = run_steps(store.spark, partial(load, draft, parsed), account)
+        require_balance(import_set, tables, ledger)
     graph = draft.commit()
     log.info("loaded %s as version %d of %s", import_set.path, graph.version, store.path)
-    return LoadReport(graph, counts)
+    return LoadReport(graph, counts, ledger.rows)
 
 
 def store_graph(graph: Graph, store: GraphStore) -> Snapshot:
@@ -149,12 +161,13 @@ def stored_row_counts(graph: Snapshot) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Parsed:
-    """A table's good ``records``, and the ``bad`` lines of one that can have any."""
+    """A table's good ``records``, and if it can have ``bad`` lines, those and all ``outcomes``."""
 
     table: TableFolder
     records: DataFrame
     bad: DataFrame | None = None
     n_bad: int = 0
+    outcomes: DataFrame | None = None
 
 
 def _parse(table: TableFolder) -> _Parsed:
@@ -166,14 +179,16 @@ def _parse(table: TableFolder) -> _Parsed:
     outcomes = save(
         table.checked_records().select(
             F.when(is_good, F.struct(*typed_fields(table.header))).alias("record"),
-            F.when(~is_good, F.struct("path", "line", "folder", "reason")).alias("fault"),
+            F.when(~is_good, F.struct("line_no", "line", "folder", "reason")).alias("fault"),
+            "path",
+            "n_bytes",
             is_good.alias("is_good"),
         ),
         n_bad=F.count_if(~F.col("is_good")),
     )
     records = outcomes.rows.where("is_good").select("record.*")
-    bad = outcomes.rows.where("NOT is_good").select("fault.*")
-    return _Parsed(table, records, bad, outcomes.figures["n_bad"])
+    bad = outcomes.rows.where("NOT is_good").select("path", "fault.*")
+    return _Parsed(table, records, bad, outcomes.figures["n_bad"], outcomes.rows)
 
 
 def _load_strictly(draft: Draft, tables: list[_Parsed]) -> list[TableCounts]:
@@ -257,10 +272,15 @@ def _ids_at_ends(graph: Snapshot, folder: str, edges: DataFrame) -> tuple[DataFr
     """The stored ids that the starts and the ends of a relationship table's ``edges`` may name."""
     role = graph.tables[folder].role
 
+    def stored_ids(name: str, key: str, end: str) -> DataFrame:
+        few = graph.tables[name].n_buckets > 1 and is_small(edges)
+        nodes = graph.read(name, near=edges.select(column(end).alias(key)) if few else None)
+        return nodes.select(column(key).alias(end))
+
     def ids_for(id_space: str, end: str) -> DataFrame:
         # Several labels may share one space.
         ids = [
-            graph.read(name).select(column(table.role["key"]).alias(end))
+            stored_ids(name, table.role["key"], end)
             for name, table in list(graph.tables.items())
             if table.role.get("id_space") == id_space
         ]
