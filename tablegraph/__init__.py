@@ -6,10 +6,14 @@ from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.functions.keys import framed_key, hash_key
 from tablegraph.importset import LOSSLESS, SPARK_DEFAULTS, ImportSet, ImportSetWriter
 from tablegraph.loading.loader import load_import_set, store_graph
+from tablegraph.loading.repacking import repack_import_set
+from tablegraph.loading.salvage import salvage_table
+from tablegraph.loading.staging import stage_import_set
 from tablegraph.plans import Graph, GraphPlan, NodeSpec, RelSpec, decompose
 from tablegraph.plans.relational import EntityTable, JoinTable, relational_graph
 from tablegraph.session import build_session
 from tablegraph.sources import Database, extract_sql, read_source
+from tablegraph.storage import StoragePath
 from tablegraph.store import GraphStore
 
 __all__ = [
@@ -28,6 +32,7 @@ __all__ = [
     "NodeSpec",
     "PlanError",
     "RelSpec",
+    "StoragePath",
     "StoreError",
     "TableGraphError",
     "build_session",
@@ -40,5 +45,8 @@ __all__ = [
     "read_source",
     "reconcile",
     "relational_graph",
+    "repack_import_set",
+    "salvage_table",
+    "stage_import_set",
     "store_graph",
 ]

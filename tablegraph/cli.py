@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegraph.errors import DataError, PlanError, StoreError, TableGraphError
 from tablegraph.exporting.reconcile import reconcile
@@ -18,15 +19,19 @@ from tablegraph.importset import ExportReport, ImportSet, ImportSetWriter
 from tablegraph.importset.dialect import DIALECTS, LOSSLESS
 from tablegraph.importset.layout import DEFAULT_DATASET
 from tablegraph.importset.lines import parse_headers
-from tablegraph.loading import checks
+from tablegraph.importset.sizing import DEFAULT_FILE_BYTES
+from tablegraph.loading import catalog, checks
 from tablegraph.loading.handover import loader_arguments
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.loading.merging import merge_import_sets
+from tablegraph.loading.repacking import fit_to_command_line, repack_import_set
+from tablegraph.loading.salvage import salvage_table
+from tablegraph.loading.staging import stage_import_set
 from tablegraph.plans import GraphPlan, people
 from tablegraph.registry import PLANS, batch_jobs
 from tablegraph.scratch import materialize, write_table
 from tablegraph.session import build_session, run_concurrently
-from tablegraph.sources import extract_sql, read_source
+from tablegraph.sources import Database, extract_sql, read_source
 from tablegraph.storage import StoragePath
 from tablegraph.store import GraphStore
 from tablegraph.streaming import jobs as streams
@@ -55,13 +60,13 @@ def _export(args: argparse.Namespace) -> None:
     spark = build_session()
     writer = _writer(spark, args)
     plan = _plan(spark, args.plan)
-    source = read_source(spark, args.source, args.format, dict(args.option))
+    source = _source(spark, args)
     if args.sql:
         source = extract_sql(spark, args.sql, {"source": source})
     if args.format not in _COLUMNAR_FILES if args.read_once is None else args.read_once:
         source = materialize(source)
     graph = plan.apply(source)
-    _print_tables(writer.write_graph(graph, resume=args.resume))
+    _print_tables(writer.write_graph(graph, args.resume, args.slices))
     if args.verify:
         differing = reconcile(graph, writer).where("n_missing + n_unexpected > 0").collect()
         if differing:
@@ -107,13 +112,43 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _manifest(args: argparse.Namespace) -> None:
-    for argument in loader_arguments(_import_set(args)):
+    import_set = _import_set(args)
+    if args.repack_to:
+        import_set = fit_to_command_line(import_set, StoragePath(import_set.spark, args.repack_to))
+    for argument in loader_arguments(import_set):
         print(argument)
 
 
+def _discover(args: argparse.Namespace) -> int:
+    listing = catalog.list_bucket(StoragePath(build_session(), args.root))
+    _print_rows(catalog.discover_tables(listing).orderBy("dataset", "folder"))
+    return 1 if _print_rows(catalog.layout_faults(listing)) else 0
+
+
+def _repack(args: argparse.Namespace) -> None:
+    source = _import_set(args)
+    repacked = repack_import_set(source, StoragePath(source.spark, args.output), args.file_bytes)
+    for argument in loader_arguments(repacked, source.folders()):
+        print(argument)
+
+
+def _stage(args: argparse.Namespace) -> None:
+    spark = build_session()
+    staged = stage_import_set(ImportSet(spark, args.import_set), StoragePath(spark, args.staging))
+    totals = F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
+    _print_rows(staged.groupBy("action").agg(*totals))
+
+
+def _salvage(args: argparse.Namespace) -> None:
+    import_set = _import_set(args)
+    store = GraphStore(import_set.spark, args.store)
+    units = salvage_table(import_set, args.table, store, strict=args.strict)
+    _print_rows(units.groupBy("broken").count())
+
+
 def _merge(args: argparse.Namespace) -> None:
     spark = build_session()
-    sets = [ImportSet(spark, path) for path in args.import_sets]
+    sets = [ImportSet(spark, path, DIALECTS.get(args.from_dialect)) for path in args.import_sets]
     _print_tables(merge_import_sets(sets, _writer(spark, args), StoragePath(spark, args.report)))
 
 
@@ -175,6 +210,16 @@ def _run(args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = dict(args.option)
+    if not args.split_by:
+        return read_source(spark, args.source, args.format, options)
+    if args.format != "jdbc" or "url" not in options or not args.source:
+        raise PlanError("--split-by needs --format jdbc, --option url=... and a table as --source")
+    database = Database(options.pop("url"), options, args.connections)
+    return database.read(spark, args.source, args.split_by)
+
+
 def _plan(spark: SparkSession, name: str) -> GraphPlan:
     if name in PLANS:
         return PLANS[name]
@@ -190,7 +235,12 @@ def _import_set(args: argparse.Namespace) -> ImportSet:
 
 def _writer(spark: SparkSession, args: argparse.Namespace) -> ImportSetWriter:
     return ImportSetWriter(
-        spark, args.root, args.dataset, dialect=DIALECTS[args.dialect], typed_edges=args.typed_edges
+        spark,
+        args.root,
+        args.dataset,
+        dialect=DIALECTS[args.dialect],
+        typed_edges=args.typed_edges,
+        file_bytes=args.file_bytes,
     )
 
 
@@ -204,6 +254,14 @@ def _print_counts(report: LoadReport) -> None:
         print(json.dumps(asdict(counts)))
 
 
+def _print_rows(rows: DataFrame) -> int:
+    """Print a line of JSON per row, and return how many there were."""
+    count = 0
+    for count, row in enumerate(rows.toLocalIterator(), start=1):
+        print(json.dumps(row.asDict()))
+    return count
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -221,7 +279,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=handler)
         return subparser.add_argument
 
+    def add_file_size(add) -> None:
+        add("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the size of a data file")
+
     def add_writer_options(add) -> None:
+        add_file_size(add)
         add("--root", required=True, help="the folder or bucket that holds import sets")
         add("--dataset", default=DEFAULT_DATASET, help="the import set's folder under the root")
         add("--dialect", choices=DIALECTS, default=LOSSLESS.name)
@@ -235,6 +297,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--source", help="path or catalog name of the source table")
     add("--format", default="parquet", help="a Spark data source, or 'table' for the catalog")
     add("--option", help="an option of the data source", **pairs)
+    add("--split-by", nargs="+", help="for 'jdbc', the columns that divide the read, in order")
+    add("--connections", type=int, default=Database.connections, help="how many to divide it among")
     add("--sql", help="a query that reshapes the table, which it names 'source'")
     add(
         "--read-once",
@@ -244,7 +308,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--plan", required=True, help=f"one of {', '.join(PLANS)}, or a JSON file")
     add_writer_options(add)
     add("--verify", action="store_true", help="compare the written files with the source")
-    add("--resume", action="store_true", help="keep the tables that a stopped export completed")
+    add("--resume", action="store_true", help="be resumable, and keep what a stopped run completed")
+    add("--slices", type=int, default=1, help="commit each table in this many parts")
     add("--load-into", metavar="STORE", help="load the written set into this stored graph")
 
     add = command("check", _check, "check an import set's layout and content")
@@ -253,6 +318,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("manifest", _manifest, "print a bulk loader's arguments for an import set")
     add_import_set(add)
+    add("--repack-to", help="where to repack the set if its arguments would not fit a command line")
+
+    add = command("discover", _discover, "list the tables and layout faults of all sets in a root")
+    add("root")
+
+    add = command("repack", _repack, "write an import set again in evenly sized files")
+    add_import_set(add)
+    add("output")
+    add_file_size(add)
+
+    add = command("stage", _stage, "copy an import set to a loader's staging folder and verify it")
+    add("import_set")
+    add("staging")
+
+    add = command("salvage", _salvage, "store the intact records of a table with damaged files")
+    add_import_set(add)
+    add("table", help="the table's folder")
+    add("store")
+    add("--strict", action="store_true", help="fail on a broken line and leave the store as it is")
 
     add = command("load", _load, "replace a stored graph by an import set")
     add_import_set(add)
@@ -261,6 +345,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("merge", _merge, "combine import sets into one; earlier ones take precedence")
     add("import_sets", nargs="+")
+    add("--from-dialect", choices=DIALECTS, help="of the sets that come from another producer")
     add_writer_options(add)
     add("--report", required=True, help="a folder for the dropped lines and dangling edges")
 

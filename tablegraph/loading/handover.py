@@ -36,3 +36,9 @@ def loader_arguments(import_set: ImportSet, folders: Sequence[str] | None = None
             raise LayoutError(f"a loader would split these paths at their commas: {unusable[:3]}")
         yield f"{table_option(table)}={','.join(map(str, files))}"
     yield f"{MULTILINE_OPTION}={str(any(map(is_multiline, tables))).lower()}"
+
+
+def write_arguments(import_set: ImportSet, folders: Sequence[str] | None = None) -> None:
+    """Leave the loader's arguments in the set, a line each."""
+    lines = "".join(f"{argument}\n" for argument in loader_arguments(import_set, folders))
+    (import_set.path / layout.LOADER_ARGUMENTS).write_text(lines)

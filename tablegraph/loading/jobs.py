@@ -15,7 +15,7 @@ from tablegraph.importset import ImportSet, ImportSetWriter, layout
 from tablegraph.importset.lines import Headers, bad_lines, check_lines, good_lines, parse_headers
 from tablegraph.importset.writer import spans_lines
 from tablegraph.loading import catalog, checks
-from tablegraph.loading.handover import loader_arguments, table_option
+from tablegraph.loading.handover import table_option, write_arguments
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.reach import count_reached
@@ -118,10 +118,7 @@ def hand_over(
     with scratch_scope():
         report = writer.write_graph(plan.apply(materialize(source) if read_once else source))
     folders = [table.folder for table in report.tables]
-    arguments = "".join(
-        f"{argument}\n" for argument in loader_arguments(writer.import_set, folders)
-    )
-    (writer.import_set.path / layout.LOADER_ARGUMENTS).write_text(arguments)
+    write_arguments(writer.import_set, folders)
 
     def summary(position: int, folder: str) -> DataFrame:
         table = writer.import_set.table(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegraph import Database, DataError, PlanError, extract_sql, read_source
+from tablegraph.cli import main
 from tablegraph.loading.online import JdbcSink, load_online
 from tablegraph.plans import people
 from tests.comparison import assert_rows
@@ -77,11 +79,33 @@ def test_few_distinct_keys_are_read_whole(spark, table, database, keys):
         database.read(spark, "t", "name")
 
 
+@pytest.mark.parametrize("heavy", [7, -1, 1_000, None])
+def test_a_heavy_value_is_divided_by_the_next_column(spark, table, database, heavy):
+    rows = [(heavy, None if n % 50 == 0 else n * n) for n in range(400)]
+    rows += [(n, None) for n in range(200)]
+    table(rows, "k bigint, serial bigint").write.jdbc(database.url, "t")
+
+    read = database.read(spark, "t", ["k", "serial"])
+
+    assert_rows(read, rows)
+    placed = read.select("k", F.spark_partition_id()).collect()
+    assert len({connection for k, connection in placed if k == heavy}) > 1
+    assert max(Counter(connection for _, connection in placed).values()) <= 230
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x:hunter2", {"password": "hunter2"}))
 
 
+def test_a_divided_read_from_the_command_line(spark, table, database, tmp_path):
+    table(STAFF, STAFF_SCHEMA).write.jdbc(database.url, "staff")
+    source = ["--format", "jdbc", "--option", f"url={database.url}", "--source", "staff"]
+    export = ["export", *source, "--plan", "staff", "--root", str(tmp_path)]
+    assert main([*export, "--split-by", "job_id", "person_id", "--verify"]) == 0
+    assert main([*export, "--split-by", "name"]) == 1
+
+
 def test_a_table_with_doubled_rows_is_sent_again(spark, table, database, monkeypatch):
     graph = people.STAFF_PLAN.apply(table(STAFF, STAFF_SCHEMA))
     surplus, count = iter([2, 0, 0, 0, 2, 2, 2]), Database.count
