@@ -33,7 +33,7 @@ _CHUNK_BYTES = 4 << 20
 # No word counts against a language by more than this many nats, since names and loans occur in all.
 _MAX_EVIDENCE = 12.0
 
-_MAX_STEPS = 30
+# A mixture has settled once no share moves by this much in a step, however many steps that takes.
 _SETTLED = 2e-3
 
 _RESULT = (
@@ -43,10 +43,15 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row per language and a column per bucket of hashed n-grams."""
+    """For each language, the ``buckets`` of hashed n-grams that it has, and their ``gains``.
+
+    A gain is the log-likelihood above that of an unseen n-gram, which is the same in all languages.
+    """
 
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    bucket_bits: int
+    buckets: tuple[np.ndarray, ...]
+    gains: tuple[np.ndarray, ...]
 
 
 def train_language_model(
@@ -54,30 +59,27 @@ def train_language_model(
     text: ColumnOrName = "text",
     language: ColumnOrName = "lang",
     bucket_bits: int = 17,
-    max_cells: int = 1 << 24,
 ) -> LanguageModel:
     """Count the n-grams of all rows that have a language and a letter; repeated rows count again.
 
-    The model has ``2 ** bucket_bits`` numbers per language, or fewer where that would exceed
-    ``max_cells`` in all, so its size does not depend on the corpus. Without such rows it knows no
+    Every language has ``2 ** bucket_bits`` buckets, of which only those in use are stored, so the
+    model's size is bounded by its languages whatever the corpus. Without such rows it knows no
     language, and calls every text undetermined.
     """
     rows = docs.select(column(text), column(language).cast("string")).toDF("text", "language")
     rows = rows.where("language IS NOT NULL")
     names = sorted(name for (name,) in rows.select("language").distinct().collect())
-    bits = max(1, min(bucket_bits, (max_cells // max(len(names), 1)).bit_length() - 1))
-    kernel = partial(_count_grams, names, bits)
-    counted = map_chunks(rows, kernel, "cell int, count double", _CHUNK_BYTES)
-    cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(names), 1 << bits))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    learnt = counts.any(axis=1)
-    shares = counts[learnt] / counts[learnt].sum(axis=1, keepdims=True)
+    kernel = partial(_count_grams, names, bucket_bits)
+    counted = map_chunks(rows, kernel, "cell bigint, count double", _CHUNK_BYTES)
+    summed = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+    cells, counts = summed["cell"].to_numpy(), summed["count"].to_numpy()
+    learnt, firsts = np.unique(cells >> bucket_bits, return_index=True)
+    buckets = np.split((cells & (1 << bucket_bits) - 1).astype(np.int32), firsts)[1:]
     # Smoothing the shares rather than the counts keeps unseen n-grams from favouring small
     # languages.
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / (1 << bits)
-    known = tuple(name for name, has_text in zip(names, learnt) if has_text)
-    return LanguageModel(known, np.log(smoothed).astype(np.float32))
+    odds = (1 - _SMOOTHING) / _SMOOTHING * (1 << bucket_bits)
+    gains = [np.log1p(odds * own / own.sum(), dtype="f4") for own in np.split(counts, firsts)[1:]]
+    return LanguageModel(tuple(names[n] for n in learnt), bucket_bits, tuple(buckets), tuple(gains))
 
 
 def identify_languages(
@@ -90,10 +92,11 @@ def identify_languages(
     language it is that language's posterior, which is low where there is little evidence.
 
     A null text or one without a letter is ``und``, with score 0 and no languages. Ties go to the
-    language that sorts first. Only the text decides, so repeated rows get the same result.
+    language that sorts first. Only the text decides, so repeated rows get the same result. Long
+    texts are read whole, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.languages, model.log_likelihoods))
+    shared = spark.sparkContext.broadcast(model)
     chunk_bytes = _CHUNK_BYTES * 4 // max(len(model.languages), 4)
     identify = batch_function(spark, partial(_identify, shared, penalty), _RESULT, chunk_bytes)
     carried = Carried(docs, text=text)
@@ -132,12 +135,15 @@ def _count_grams(names: list[str], bits: int, chunks: Iterator[Chunk]) -> Iterat
         yield {"cell": number << bits | seen, "count": own[seen]}
 
 
-def _word_evidence(vocabulary: pa.Array, table: np.ndarray) -> np.ndarray:
+def _word_evidence(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
     """Each word's log-likelihood per language, relative to its best language."""
     grams, sizes = byte_grams(vocabulary, max(_ORDERS))
-    buckets = list(_buckets(grams, table.shape[1].bit_length() - 1))
-    starts = starts_of(sizes)
-    sums = np.array([np.add.reduceat(sum(row.take(b) for b in buckets), starts) for row in table])
+    buckets, starts = list(_buckets(grams, model.bucket_bits)), starts_of(sizes)
+    sums = np.empty((len(model.languages), len(sizes)), np.float32)
+    for number, (seen, gains) in enumerate(zip(model.buckets, model.gains)):
+        row = np.zeros(1 << model.bucket_bits, np.float32)
+        row[seen] = gains
+        sums[number] = np.add.reduceat(sum(row.take(own) for own in buckets), starts)
     # The orders describe the same bytes, so their evidence is averaged and not added.
     return np.maximum((sums - sums.max(axis=0)) / len(_ORDERS), -_MAX_EVIDENCE)
 
@@ -152,24 +158,23 @@ def _fit_mixtures(
     """
     shares, scores = start / start.sum(axis=0), np.zeros(len(sizes))
     active, moving = np.arange(len(sizes)), np.ones(len(sizes), bool)
-    for step in range(1, _MAX_STEPS + 1):
+    while True:
         joint = np.repeat(shares[:, active].astype(np.float32), sizes, axis=1)
         joint *= likelihoods
         marginal, starts = joint.sum(axis=0), starts_of(sizes)
         joint /= marginal
         updated = np.add.reduceat(joint, starts, axis=1) / sizes
         change = np.abs(updated - shares[:, active]).max(axis=0)
-        done = moving & ((change < _SETTLED) | (step == _MAX_STEPS))
+        done = moving & (change < _SETTLED)
         if done.any():
             scores[active[done]] = np.add.reduceat(np.log(marginal), starts)[done]
         moving &= ~done
         shares[:, active[moving]] = updated[:, moving]
         if not moving.any():
-            break
+            return shares, scores
         if 2 * sizes[moving].sum() < len(marginal):
             likelihoods = likelihoods.compress(np.repeat(moving, sizes), axis=1)
             active, sizes, moving = active[moving], sizes[moving], moving[moving]
-    return shares, scores
 
 
 def _select_languages(
@@ -206,12 +211,12 @@ def _select_languages(
 
 
 def _identify(model: Broadcast, penalty: float, texts: pa.Array) -> Columns:
-    names, table = model.value
+    names = model.value.languages
     vocabulary, ids, owners = _lettered_words(texts)
     sizes = np.bincount(owners, minlength=len(texts))
     shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     if names and len(ids):
-        evidence = _word_evidence(vocabulary, table)
+        evidence = _word_evidence(vocabulary, model.value)
         chosen, scores[sizes > 0] = _select_languages(evidence, ids, sizes[sizes > 0], penalty)
         shares[sizes > 0] = chosen.T
 

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablegraph.scratch import shared_folder
-from tablegraph.storage import TemporaryFolder
+from tablegraph.workers import ship_library
 
 # A kernel's working arrays are a few dozen times the size of the text that it is given.
 CHUNK_BYTES = 2 << 20
@@ -28,25 +21,6 @@ CHUNK_BYTES = 2 << 20
 Columns = Mapping[str, Any]
 Chunk = list[pa.Array]
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the application's Python workers, once."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as contents:
-        for name, source in _sources(files("tablegraph"), "tablegraph"):
-            contents.writestr(name, source)
-    folder = TemporaryFolder(shared_folder(spark))
-    target = folder / f"tablegraph-{folder.name}.zip"
-    target.write_bytes(archive.getvalue())
-    folder.remove_at_exit()
-    context.addPyFile(str(target))
-    _supplied.add(context)
-
 
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Slices of the columns with about ``chunk_bytes`` of text each. No text is cut."""
@@ -104,11 +78,3 @@ def map_chunks(
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(columns[field.name], field.type) for field in schema]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tablegraph.llm import jobs
+from tablegraph.llm import jobs, language
 from tablegraph.llm.language import identify_languages, train_language_model
 from tests.comparison import assert_rows
 from tests.llm.conftest import documents_of, prose
@@ -82,3 +85,53 @@ def test_ties_go_to_the_first_language(table):
     twins = train_language_model(table([("kalo mi", "b"), ("kalo mi", "a")], TEXTS))
     row = identify_languages(table([("kalo", None)], TEXTS), twins).first()
     assert (row.lang_pred, row.score) == ("a", 0.5)
+
+
+def test_many_languages_keep_the_full_resolution(table):
+    rows = [(chr(0x4E00 + n) * 3 + " " + prose(n, 5), f"l{n:03}") for n in range(300)]
+    few, many = (train_language_model(table(part, TEXTS)) for part in (rows[:2], rows))
+    assert len(many.languages) == 300 and many.bucket_bits == few.bucket_bits
+    assert many.buckets[1].tolist() == few.buckets[1].tolist()
+    found = identify_languages(table(rows, TEXTS), many).collect()
+    assert all(row.lang_pred == row.lang for row in found)
+
+
+def plain_mixture(words: list[list[float]], shares: list[float], settled: float) -> tuple:
+    """Textbook EM over each word's likelihoods: the shares, their log-likelihood and the steps."""
+    steps = 0
+    while steps := steps + 1:
+        totals = [sum(s * value for s, value in zip(shares, word)) for word in words]
+        updated = [
+            sum(share * word[n] / total for word, total in zip(words, totals)) / len(words)
+            for n, share in enumerate(shares)
+        ]
+        if max(abs(new - old) for new, old in zip(updated, shares)) < settled:
+            return shares, sum(map(math.log, totals)), steps
+        shares = updated
+
+
+def test_a_slowly_settling_mixture_is_followed_to_its_end():
+    documents = [[[1.0, 0.95]] * 9, [[1.0, 0.01]] * 3 + [[0.02, 1.0]] * 7]
+    likelihoods = np.array(sum(documents, []), np.float32).T
+    shares, scores = language._fit_mixtures(likelihoods, np.array([9, 10]), np.ones((2, 2)))
+    expected = [plain_mixture(words, [0.5, 0.5], language._SETTLED) for words in documents]
+    assert expected[0][2] > 50
+    for number, (own, score, _) in enumerate(expected):
+        assert [*shares[:, number], scores[number]] == pytest.approx([*own, score], abs=1e-4)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_chosen_languages_are_the_best_of_all_sets(seed):
+    rng, n_words, penalty = np.random.default_rng(seed), 80, 8.0
+    evidence = rng.uniform(-6, -5, (4, n_words)).astype(np.float32)
+    evidence[rng.choice(4, n_words, p=rng.dirichlet([0.5] * 4)), range(n_words)] = 0
+
+    def penalised(members: tuple[int, ...]) -> float:
+        words = np.exp(evidence[list(members)]).T.tolist()
+        _, score, _ = plain_mixture(words, [1 / len(members)] * len(members), 1e-6)
+        return score - (len(members) - 1) * (penalty + math.log(n_words) / 2)
+
+    sizes = np.array([n_words])
+    chosen, _ = language._select_languages(evidence, np.arange(n_words), sizes, penalty)
+    sets = (members for size in range(1, 5) for members in combinations(range(4), size))
+    assert tuple(np.flatnonzero(chosen)) == max(sets, key=penalised)
