@@ -25,9 +25,12 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_NO_PROSE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
+_NO_PROSE = frozenset("audio button canvas object select svg template video".split())
+_AROUND = frozenset("aside dialog footer menu nav".split())
+
+# What the markup hints about a block: nothing, that it is a part of the layout which may just as
+# well wrap the article, that it is named as something else, or that its tag says so.
+NO_HINT, LAYOUT, NAMED, TAGGED = range(4)
 
 # Opening the first ends an open one of the second, as its end tag may be left out.
 _IMPLIED_ENDS = {
@@ -39,16 +42,25 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role by which authors mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies share sharing sidebar"
-    " social sponsor sponsored subscribe widget".split()
-)
+# Words in a class, id or role by which authors mark what surrounds an article, by their hint.
+_HINT_WORDS = {
+    NAMED: frozenset(
+        "ad ads advert advertisement adverts comment comments consent contentinfo cookie cookies"
+        " footer newsletter notice promo related replies sponsor sponsored subscribe".split()
+    ),
+    LAYOUT: frozenset(
+        "banner breadcrumb breadcrumbs complementary masthead menu modal nav navbar navigation"
+        " pagination popup share sharing sidebar social widget".split()
+    ),
+}
 
-# A name with one of these describes a layout, as in "has-sidebar", and not the element itself.
-_LAYOUT_WORDS = frozenset("category has no tag with without".split())
+# Words that say where or in what shape. A name with any other, like "related-work", is no hint.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container form icons inline item left links"
+    " list main page panel post posts primary reader right section site slot text thread top unit"
+    " user wrap wrapper".split()
+)
+_KNOWN_WORDS = _NEUTRAL_WORDS.union(*_HINT_WORDS.values())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -60,12 +72,12 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RA
 
 
 class Element(NamedTuple):
-    """A block element. ``furniture`` is what the markup itself sets apart from the article."""
+    """A block element. Its ``hint`` is its own, and says nothing of those around it."""
 
     role: int
     parent: int
     tag: str
-    furniture: bool
+    hint: int
 
 
 class Block(NamedTuple):
@@ -88,7 +100,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Parse any string in linear time, forgiving missing and stray tags.
 
-    Text that the markup marks as furniture, scripts, styles and comments are left out.
+    Only what a reader never sees as text is left out: scripts, styles, controls and hidden parts.
     """
     reader, position = _Reader(), 0
     while match := _MARKUP.search(source, position):
@@ -115,32 +127,33 @@ def signed_hash(text: str, seed: int = 0) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _describe(attributes: str) -> tuple[str, frozenset[str]]:
-    """What tells an element from its siblings, without serial numbers, and its telling words."""
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool]:
+    """What tells an element from its siblings, its hint, and whether its text is out of sight."""
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words: set[str] = {"hidden"} & values.keys()
+    # An article's own header holds its headline, whereas the page's holds the site's name.
+    tagged = tag in _AROUND or tag == "header" and not in_article
+    hints = [TAGGED if tagged else LAYOUT if tag == "form" else NO_HINT]
     for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
-        parts = re.findall(r"[a-z]+", name)
-        if _LAYOUT_WORDS.isdisjoint(parts):
-            words.update(_FURNITURE_WORDS.intersection(parts))
-        if name in ("header", "site-header", "page-header"):
-            words.add("header")
-    if re.search(r"display\s*:\s*none", values.get("style", "")):
-        words.add("hidden")
-    return re.sub(r"\d{2,}", "", " ".join(names.split())), frozenset(words)
+        if _KNOWN_WORDS.issuperset(parts := re.findall(r"[a-z]+", name)):
+            hints += [hint for hint, words in _HINT_WORDS.items() if words.intersection(parts)]
+        if name in ("header", "site-header", "page-header") and not in_article:
+            hints.append(NAMED)
+    styled_away = re.search(r"display\s*:\s*none", values.get("style", ""))
+    unseen = tag in _NO_PROSE or "hidden" in values or bool(styled_away)
+    return re.sub(r"\d{2,}", "", " ".join([tag, *names.split()])), max(hints), unseen
 
 
 class _Open(NamedTuple):
     tag: str
     element: Element
-    furniture: bool
+    unseen: bool
     in_article: bool
 
 
 class _Reader:
     def __init__(self) -> None:
-        root = Element(ROOT, ROOT, "", False)
+        root = Element(ROOT, ROOT, "", NO_HINT)
         self.page = Page({ROOT: root}, Counter({ROOT: 1}))
         self._stack = [_Open("", root, False, False)]
         self._open_tags: Counter[str] = Counter()
@@ -148,7 +161,7 @@ class _Reader:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if not self._stack[-1].furniture:
+        if not self._stack[-1].unseen:
             self._parts.append(text := html.unescape(text))
             self._link_chars += len(text) if self._open_tags["a"] else 0
 
@@ -176,21 +189,14 @@ class _Reader:
         elif tag == "a":
             self.close("a")
         outer = self._stack[-1]
-        name, words = _describe(attributes) if attributes else ("", frozenset())
-        # An article's own header holds its headline, whereas the page's holds the site's name.
-        is_header = tag == "header" or "header" in words
-        marked = tag in _NO_PROSE or bool(words - {"header"}) or is_header and not outer.in_article
-        furniture = tag != "main" and (outer.furniture or marked)
+        name, hint, unseen = _describe(tag, attributes, outer.in_article)
         element = outer.element
         if is_block:
-            role = signed_hash(f"{tag} {name}", element.role)
-            element = self.page.elements.setdefault(
-                role, Element(role, element.role, tag, furniture)
-            )
+            role = signed_hash(name, element.role)
+            element = self.page.elements.setdefault(role, Element(role, element.role, tag, hint))
             self.page.counts[role] += 1
-        self._stack.append(
-            _Open(tag, element, furniture, outer.in_article or tag in ("article", "main"))
-        )
+        in_article = outer.in_article or tag in ("article", "main")
+        self._stack.append(_Open(tag, element, outer.unseen or unseen, in_article))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -5,7 +5,8 @@ A token is an element or a text, told apart by its path. Its occurrence vector c
 the host's pages. Tokens that one part of a template emits together have equal vectors, and so form
 an equivalence class. A frequent class is valid if its tokens keep their order on every page and it
 nests inside one other element. Valid classes are the template, and what varies are its slots. The
-article is the innermost part of the template around nearly all prose in those slots.
+article is the innermost part of the template around nearly all prose in those slots. All blocks of
+a page take part, and no name of an element can remove that slot or anything around it.
 
 A vector is reduced to a signature that can be summed page by page, so a host with a third of all
 pages is spread like any other, and only its frequent tokens ever meet in one row.
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Mapping
 from functools import lru_cache
 
 import pyarrow as pa
@@ -23,22 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.llm.columns import Carried, ColumnOrName, column
-from tablegraph.llm.markup import ROOT, Element, Page, parse_page, signed_hash
+from tablegraph.llm.markup import NO_HINT, ROOT, Element, Page, parse_page, signed_hash
+from tablegraph.llm.slots import PARAGRAPH_CHARS, Slot, below, find_article, set_aside, within
 from tablegraph.llm.workers import Columns, batch_function
 from tablegraph.operators.joins import lookup
 from tablegraph.scratch import materialize, save
 
-# The share of the prose that an element must hold to be taken for the article.
-_ARTICLE_SHARE = 0.8
-
-# Elements that are a part of an article's text and never the whole of it.
-_PARTS = frozenset("blockquote dd dl h1 h2 h3 h4 h5 h6 li ol p pre tbody tr ul".split())
-
-# Shorter blocks, such as dates and counters, do not make two pages different.
-_PARAGRAPH_CHARS = 60
+# With fewer distinct pages than this, a long shared text beside the headline may be an article's.
+_CONVINCING_PAGES = 10
 
 _TEXT = "#text"
-_TOKENS = "array<struct<token: bigint, parent: bigint, tag: string, count: int, prose: bigint>>"
+_TOKENS = (
+    "array<struct<token: bigint, parent: bigint, tag: string, hint: int, count: int,"
+    " prose: bigint>>"
+)
 
 
 def extract_main_text(
@@ -50,10 +48,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``: the article's blocks in page order, a line each, with white space collapsed.
 
-    ``templates`` are those of :func:`deduce_templates`, by default deduced from ``pages``. What the
-    markup itself marks as menus, adverts, comments or the like is left out in any case. A page
+    ``templates`` are those of :func:`deduce_templates`, by default deduced from ``pages``. Inside
+    the article's slot, what is marked as a menu, advert, comment or the like is left out. A page
     that has no host, or fits no template, is judged by its own prose. Null or empty html gives an
-    empty text, and repeated rows each get theirs.
+    empty text, repeated rows each get theirs, and an empty table gives no rows.
     """
     if templates is None:
         templates = deduce_templates(pages, url=url, html=html)
@@ -74,26 +72,13 @@ def deduce_templates(
     """``host`` and its ``template`` as JSON, for the hosts that have ``min_pages`` distinct pages.
 
     A class is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. Pages
-    with the same paragraphs count once, so a much-copied article is not taken for a template.
+    with the same paragraphs count once, so a much-copied article is not taken for a template. Rows
+    with a null url or html add nothing, and an empty table gives no rows.
     """
-    spark = pages.sparkSession
-    tokenize = batch_function(spark, _tokenize, f"page bigint, tokens {_TOKENS}")
-    hosted = pages.select(_host(url), column(html)).toDF("host", "html").dropna()
-    tokenized = hosted.select("host", tokenize("html").alias("parsed")).select("host", "parsed.*")
-    distinct = save(tokenized.groupBy("host", "page").agg(F.min("tokens").alias("tokens")))
-
+    spark, distinct = pages.sparkSession, save(page_tokens(pages, url, html))
     n_pages = materialize(distinct.rows.groupBy("host").agg(F.count("*").alias("n_pages")))
-    vectors = (
-        distinct.rows.select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token", "parent", "tag")
-        .agg(
-            F.bit_xor(F.xxhash64("page", "count")).alias("class"),
-            F.count("*").alias("support"),
-            F.sum("prose").alias("prose"),
-        )
-        .where(F.col("support") >= min_pages)
-    )
-    token = F.struct("token", "parent", "tag", "class", "prose")
+    vectors = token_classes(distinct.rows).where(F.col("support") >= min_pages)
+    token = F.struct("token", "parent", "tag", "hint", "class", "support", "prose")
     frequent = materialize(
         lookup(vectors, n_pages, "host")
         .where(F.col("support") >= min_share * F.col("n_pages"))
@@ -122,6 +107,27 @@ def deduce_templates(
     return templates
 
 
+def page_tokens(pages: DataFrame, url: ColumnOrName, html: ColumnOrName) -> DataFrame:
+    """``host``, ``page`` and the ``tokens`` of each distinct page, in order of first appearance."""
+    tokenize = batch_function(pages.sparkSession, _tokenize, f"page bigint, tokens {_TOKENS}")
+    hosted = pages.select(_host(url), column(html)).toDF("host", "html").dropna()
+    tokenized = hosted.select("host", tokenize("html").alias("parsed")).select("host", "parsed.*")
+    return tokenized.groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
+
+
+def token_classes(tokenized: DataFrame) -> DataFrame:
+    """Each host's tokens with the ``class`` of their occurrence vector, and their totals."""
+    return (
+        tokenized.select("host", "page", F.inline("tokens"))
+        .groupBy("host", "token", "parent", "tag", "hint")
+        .agg(
+            F.bit_xor(F.xxhash64("page", "count")).alias("class"),
+            F.count("*").alias("support"),
+            F.sum("prose").alias("prose"),
+        )
+    )
+
+
 def _host(url: ColumnOrName) -> Column:
     authority = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
     return F.nullif(F.lower(F.regexp_extract(column(url), authority, 1)), F.lit(""))
@@ -142,27 +148,23 @@ def _prose(page: Page) -> Counter[int]:
     return prose
 
 
-def _within(own: Mapping[int, int], elements: Mapping[int, Element]) -> Counter[int]:
-    """The totals of each element with all that it holds. Parents come first in ``elements``."""
-    totals = Counter(own)
-    for role, element in reversed(elements.items()):
-        if role != ROOT:
-            totals[element.parent] += totals[role]
-    return totals
-
-
 def _tokenize(sources: pa.Array) -> Columns:
     keys, lists = [], []
     for source in sources:
         page = parse_page(source.as_py())
         texts, own = _text_tokens(page), _prose(page)
-        prose, tokens = _within(own, page.elements), []
-        for role, parent, tag, furniture in page.elements.values():
-            if not furniture:
-                tokens.append((role, parent, tag, page.counts[role], prose[role]))
+        prose, tokens = within(own, page.elements), []
+        for role, parent, tag, hint in page.elements.values():
+            tokens.append((role, parent, tag, hint, page.counts[role], prose[role]))
             if role in texts:
-                tokens.append((texts[role], role, _TEXT, page.counts[role], own[role]))
-        paragraphs = [block for block in page.blocks if block.prose_chars >= _PARAGRAPH_CHARS]
+                tokens.append((texts[role], role, _TEXT, NO_HINT, page.counts[role], own[role]))
+        # Dates, counters and adverts do not make two pages different.
+        aside = set_aside(page.elements, find_article(own, page.elements).anchor)
+        paragraphs = [
+            block
+            for block in page.blocks
+            if block.prose_chars >= PARAGRAPH_CHARS and block.role not in aside
+        ]
         keys.append(signed_hash("\n".join(block.text for block in paragraphs or page.blocks)))
         lists.append(tokens)
     return {"page": keys, "tokens": lists}
@@ -174,7 +176,7 @@ def _nest_classes(hosts: pa.Array, unordered: pa.Array) -> Columns:
 
 
 def _template(tokens: list[dict], unordered: set[int]) -> dict:
-    """The text tokens that are ``fixed`` by the template, and the role of its ``article``."""
+    """The text tokens that are ``fixed`` by the template, and the ``slot`` of its article."""
     by_id = {token["token"]: token for token in tokens}
     anchors, children = defaultdict(set), defaultdict(list)
     for token in sorted(tokens, key=lambda token: token["token"]):
@@ -194,61 +196,72 @@ def _template(tokens: list[dict], unordered: set[int]) -> dict:
     while pending:
         token = pending.pop()
         if token["tag"] != _TEXT:
-            elements[token["token"]] = Element(token["token"], token["parent"], token["tag"], False)
+            role, parent, tag, hint = (token[name] for name in ("token", "parent", "tag", "hint"))
+            elements[role] = Element(role, parent, tag, hint)
             pending += children[token["token"]]
         elif token["class"] not in invalid and token["class"] == by_id[token["parent"]]["class"]:
             fixed[token["token"]] = token
-    # A headline is never the template's, even if a few versions of one article are all there is.
-    fixed = {name: text for name, text in fixed.items() if elements[text["parent"]].tag != "h1"}
-
-    constant = _within({text["parent"]: text["prose"] for text in fixed.values()}, elements)
-    slots = {role: by_id[role]["prose"] - constant[role] for role in elements}
-    return {"fixed": sorted(fixed), "article": _article(slots, elements)}
-
-
-def _article(prose: Mapping[int, int], elements: Mapping[int, Element]) -> int:
-    """The role that holds the article, given the prose within each. Parents come first."""
-    if not prose.get(ROOT):
-        return ROOT
-    # Where the author has said which part is the article, the rest of the page does not compete.
-    for tag in ("article", "main"):
-        marked = [role for role, element in elements.items() if element.tag == tag and prose[role]]
-        best = max(marked, key=prose.get, default=None)
-        if best is not None and prose[best] >= (1 - _ARTICLE_SHARE) * prose[ROOT]:
-            return best
-    enough = _ARTICLE_SHARE * prose[ROOT]
-    holders = [e for role, e in elements.items() if prose[role] >= enough and e.tag not in _PARTS]
-    inner = holders[-1]
-    # A headline often stands just before the element with the body.
-    titled = {element.parent for element in elements.values() if element.tag == "h1"}
-    if inner.role not in titled and inner.parent in titled and inner.parent != ROOT:
-        return inner.parent
-    return inner.role
+    # What rarer elements hold counts as the prose of the nearest frequent one around them.
+    own = Counter({role: by_id[role]["prose"] for role in elements})
+    for role in elements.keys() - {ROOT}:
+        own[elements[role].parent] -= by_id[role]["prose"]
+    n_pages = by_id[ROOT]["support"] if elements else 0
+    constant = {text["parent"]: text["prose"] for text in fixed.values()}
+    for role in _shared_by_versions(own, constant, elements, n_pages):
+        del constant[role]
+    own.subtract(constant)
+    return {
+        "fixed": sorted(name for name, text in fixed.items() if text["parent"] in constant),
+        "slot": find_article(own, elements, n_pages),
+    }
+
+
+def _shared_by_versions(
+    own: Counter[int], constant: dict[int, int], elements: dict[int, Element], n_pages: int
+) -> set[int]:
+    """The roles whose text is constant only because the pages are versions of one article.
+
+    That is every headline, and all that stands with it if more of its prose is constant than not.
+    Many pages under different headlines do show a template, unless it is inside a marked article.
+    """
+    aside = set_aside(elements, find_article(own, elements, n_pages).anchor)
+    shown = [element for role, element in elements.items() if role not in aside]
+    headlines = {element.role for element in shown if element.tag == "h1"}
+    scopes = {element.role for element in shown if element.tag == "article"}
+    beside = {elements[role].parent for role in headlines}
+    if headlines <= constant.keys():
+        scopes |= beside or ({ROOT} if not scopes and n_pages < _CONVINCING_PAGES else set())
+    elif n_pages < _CONVINCING_PAGES:
+        scopes |= beside - {ROOT}
+    whole, same = (
+        within({role: n for role, n in prose.items() if role not in aside}, elements)
+        for prose in (own, constant)
+    )
+    enough = PARAGRAPH_CHARS * n_pages
+    bodies = {role for role in scopes if same[role] >= max(whole[role] / 2, enough)}
+    return (headlines | below(bodies, elements) - aside) & constant.keys()
 
 
 @lru_cache(maxsize=256)
-def _read_template(template: str | None) -> tuple[frozenset[int], int]:
-    parts = json.loads(template) if template else {"fixed": (), "article": ROOT}
-    return frozenset(parts["fixed"]), parts["article"]
+def _read_template(template: str | None) -> tuple[frozenset[int], Slot]:
+    parts = json.loads(template) if template else {"fixed": (), "slot": (ROOT, ROOT)}
+    return frozenset(parts["fixed"]), Slot(*parts["slot"])
 
 
 def _main_text(source: str, template: str | None) -> str:
     page = parse_page(source)
-    fixed, article = _read_template(template)
+    fixed, slot = _read_template(template)
     constant = (
         {role for role, token in _text_tokens(page).items() if token in fixed} if fixed else ()
     )
     page.blocks = [block for block in page.blocks if block.role not in constant]
-    if article == ROOT or article not in page.elements:
-        article = _article(_within(_prose(page), page.elements), page.elements)
+    prose = _prose(page)
+    if slot.article == ROOT or not page.elements.keys() >= set(slot):
+        slot = find_article(prose, page.elements)
 
-    inside = {article}
-    for role, element in page.elements.items():
-        if element.parent in inside:
-            inside.add(role)
+    inside = below({slot.article}, page.elements) - set_aside(page.elements, slot.anchor)
     # Outside a marked article, a slot that holds nothing but links is a menu.
-    prose = _prose(page)
-    marked = page.elements[article].tag == "article"
+    marked = page.elements[slot.article].tag == "article"
     wanted = {role for role in inside if marked or prose[role] or page.elements[role].tag == "h1"}
     return "\n".join(block.text for block in page.blocks if block.role in wanted)
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import defaultdict
 
 import pytest
 
 from tablegraph.llm import jobs
 from tablegraph.llm.markup import parse_page
-from tablegraph.llm.templates import deduce_templates, extract_main_text
+from tablegraph.llm.templates import deduce_templates, extract_main_text, page_tokens, token_classes
 from tests.comparison import assert_rows, data_folder, sql_rows
 from tests.conftest import write_parquet
 from tests.llm.conftest import prose
@@ -110,3 +111,77 @@ def test_no_pages(spark, tmp_path):
 def test_roles_ignore_serial_numbers():
     first, second = (parse_page(f"<div id=post-{n}><p>x").elements for n in (1001, 1002))
     assert first == second
+
+
+def query_texts(spark, folder, pages: list[tuple[str | None, str]]) -> list[str]:
+    rows = [(key, url, source, None, None, None) for key, (url, source) in enumerate(pages)]
+    write_parquet(folder / "pages.parquet", rows, PAGES)
+    return [row.text for row in sorted(jobs.page_texts(spark, str(folder)).collect())]
+
+
+def test_no_name_removes_the_article_or_a_part_of_it(spark, tmp_path):
+    wrappers = [
+        '<article class="post comments-open">{}</article>',
+        '<article class="comments">{}</article>',
+        '<div class="layout sidebar-right"><article>{}</article></div>',
+        '<div class="layout sidebar-right"><div>{}</div></div>',
+        "<form><article>{}</article><div class=sidebar>Most read</div></form>",
+        "<form><div class=notice>{}</div></form>",
+    ]
+    pages, expected = [], []
+    for host, wrapper in enumerate(wrappers):
+        for number in range(5):
+            title, first, second = (prose(3 * number + n, 4 + 30 * n) for n in range(3))
+            body = (
+                f'<h1>{title}</h1><p id="social-impact">{first}</p><div class=ad>Buy {number}</div>'
+                f'<section id="related-work"><p>a <span class="share">share</span> {second}</section>'
+            )
+            comments = f"<div id=comments><article><p>{prose(number, 400, 'xb')}</article></div>"
+            source = f"<nav>Home</nav>{wrapper.format(body)}{comments}<footer>{second}</footer>"
+            pages.append((f"//{host}.example" if number else None, source))
+            expected.append(f"{title}\n{first}\na share {second}")
+    assert query_texts(spark, tmp_path, pages) == expected
+
+
+def test_versions_of_one_article_keep_their_shared_body(spark, tmp_path):
+    shapes = [
+        "<article><h1>Title {0}</h1><p>{1}</p><div class=x>{2}</div></article>",
+        "<div><h1>Title {0}</h1><p>{1}</p><div class=x>{2}</div></div>",
+        "<h1>Title</h1><p>{1}</p><div class=x>{2}</div>",
+        "<p>{1}</p><div class=x>{2}</div>",
+    ]
+    pages = [
+        (f"//{host}.example", shape.format(version, prose(0, 200), prose(version, 20)))
+        for host, shape in enumerate(shapes)
+        for version in (1, 2, 3)
+    ]
+    expected = ["\n".join(re.findall(">([^<]+)<", source)) for _, source in pages]
+    assert query_texts(spark, tmp_path, pages) == expected
+
+
+def test_the_query_needs_the_deduction(spark, table, tmp_path, monkeypatch):
+    sources, articles = zip(*map(unmarked_page, range(1, 13)))
+    pages = [("//site.example", source) for source in sources]
+    assert query_texts(spark, tmp_path, pages) == list(articles)
+
+    nothing = table([], "host string, template string")
+    monkeypatch.setattr("tablegraph.llm.templates.deduce_templates", lambda *_, **__: nothing)
+    assert not set(query_texts(spark, tmp_path, pages)) & set(articles)
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(table):
+    sources = [
+        unmarked_page(n)[0] + "<dl><dt>Tag<dd>x</dl>" * (n % 3) + "<pre>code</pre>" * (n % 2)
+        for n in range(1, 13)
+    ]
+    pages = list(map(parse_page, sources))
+    by_vector, by_class = defaultdict(set), defaultdict(set)
+    for role in {role for page in pages for role in page.elements}:
+        by_vector[tuple(page.counts[role] for page in pages)].add(role)
+
+    rows = table([("//a.example", source) for source in sources], "url string, html string")
+    for row in token_classes(page_tokens(rows, "url", "html")).where("tag != '#text'").collect():
+        by_class[row["class"]].add(row.token)
+
+    assert len(by_vector) > 3
+    assert sorted(map(sorted, by_class.values())) == sorted(map(sorted, by_vector.values()))
