@@ -67,15 +67,14 @@ def train_transcript_model(
     text: ColumnOrName = "text",
     openings: ColumnOrName = "openings",
     roles: Sequence[str] = ROLES,
-    max_values: int = 5000,
     min_transcripts: int = 3,
 ) -> TranscriptModel:
     """Count the model on transcripts whose ``openings`` are known.
 
-    ``openings`` is an array of ``line`` (from 0), ``role`` and ``marked``, one for each turn. Of
-    each feature the model names at most ``max_values`` values, seen in ``min_transcripts`` each.
-    Rarer ones, such as people's names, teach it how an unknown value behaves. Null texts, null
-    openings and turns of other roles add nothing. With nothing to learn from, it is uniform.
+    ``openings`` is an array of ``line`` (from 0), ``role`` and ``marked``, one for each turn. The
+    model names every value of a feature that is seen in ``min_transcripts``. Rarer ones, such as
+    people's names, teach it how an unknown value behaves. Null texts, null openings and turns of
+    other roles add nothing. With nothing to learn from, it is uniform.
     """
     rows = transcripts.select(column(text), column(openings)).toDF("text", "openings").dropna()
     schema = "feature string, value string, state int, count bigint, transcripts bigint"
@@ -87,19 +86,17 @@ def train_transcript_model(
         .groupBy("feature", "value")
         .agg(F.sum("transcripts").alias("transcripts"))
         .where(F.col("transcripts") >= min_transcripts)
-        .orderBy(F.desc("transcripts"), "feature", "value")
-        .limit(max_values)
         .select("feature", "value", F.lit(True).alias("named"))
     )
     value = F.when(F.col("named") | F.col("feature").isin(_START, _STEP), F.col("value"))
-    bounded = (
+    pooled = (
         counts.rows.join(common, ["feature", "value"], "left")
         .groupBy("feature", F.coalesce(value, F.lit(_UNKNOWN)), "state")
         .sum("count")
     )
     n_states = len(roles) * len(_KINDS)
     tables = defaultdict(lambda: defaultdict(lambda: np.full(n_states, _SMOOTHING)))
-    for feature, seen, state, count in bounded.collect():
+    for feature, seen, state, count in pooled.collect():
         tables[feature][seen][state] += count
     counts.discard()
 
@@ -125,7 +122,8 @@ def parse_transcripts(
 
     Turns have a ``role`` and a ``text`` without the marker and outer white space. No other
     character is lost. A null or blank transcript has no turns and renders as empty. Ties go to the
-    earlier role, and repeated rows get the same result.
+    earlier role, and repeated rows get the same result. A transcript of any length is decoded as
+    one path, and an empty table gives no rows.
     """
     spark = transcripts.sparkSession
     parse = batch_function(spark, partial(_parse, spark.sparkContext.broadcast(model)), _TURNS)

@@ -3,7 +3,8 @@
 A sequence has room for so many tokens, so many segments and so many tokens that bear loss. It is
 filled by the dot-product heuristic for vector bin packing (Panigrahy, Talwar, Uyeda and Wieder,
 "Heuristics for vector bin packing", 2011): of the pieces that fit, take the one whose demand best
-matches the room that is left, every resource measured against its limit.
+matches the room that is left, every resource measured against its limit. Where examples may be cut,
+a gap that nothing fits is closed with the start of the piece that matches it best.
 
 Each task packs its own stream of examples, choosing from a pool that it keeps topping up. Nothing
 is shuffled, memory is bounded, and only a task's last few sequences lack a choice of pieces.
@@ -12,7 +13,7 @@ is shuffled, memory is bounded, and only a task's last few sequences lack a choi
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -46,11 +47,15 @@ _PIECE = (
 
 @dataclass(frozen=True)
 class PackingLimits:
-    """What one sequence may hold. By default all of its tokens may bear loss."""
+    """What one sequence may hold. By default all of its tokens may bear loss.
+
+    If ``padding`` is set, an example is cut rather than leave a gap of more tokens than that.
+    """
 
     tokens: int = 4096
     segments: int = 64
     loss_tokens: int | None = None
+    padding: int | None = None
 
     def as_vector(self) -> tuple[int, int, int]:
         loss_tokens = self.tokens if self.loss_tokens is None else self.loss_tokens
@@ -64,6 +69,19 @@ class _Piece(NamedTuple):
     loss_tokens: int
     ids: np.ndarray
 
+    @property
+    def demand(self) -> tuple[int, int, int]:
+        return len(self.ids), 1, self.loss_tokens
+
+    def cut(self, tokens: int, loss_tokens: int) -> tuple[_Piece, _Piece]:
+        """The longest start that keeps to these limits, and the rest."""
+        prompt = len(self.ids) - self.loss_tokens
+        length = int(min(len(self.ids), tokens, prompt + loss_tokens))
+        loss = max(0, length - prompt)
+        rest = self._replace(start=self.start + length, loss_tokens=self.loss_tokens - loss)
+        head = self._replace(loss_tokens=loss, ids=self.ids[:length])
+        return head, rest._replace(ids=self.ids[length:])
+
 
 def tokenizer_file(name: str) -> str:
     """The vocabulary file of that name in the folder that ``TOKENIZER_DIR`` names."""
@@ -85,15 +103,16 @@ def pack_examples(
     """Tokenize and pack all examples, and return a row per piece.
 
     An example is the ids of its ``prompt``, which bear no loss, then those of its ``text``, then
-    ``end_id``. It stays whole unless it alone breaks a limit. A piece has the example's ``doc_id``
-    and ``doc_tokens``, its ``start`` and ``length`` there, the ``loss_tokens`` at its end, its
-    ``sequence_id`` and ``offset``, and its ``ids`` as little-endian 32-bit integers.
+    ``end_id``. It stays whole unless it alone breaks a limit, or closes a gap above the allowed
+    ``padding``. A piece has the example's ``doc_id`` and ``doc_tokens``, its ``start`` and
+    ``length`` there, the ``loss_tokens`` at its end, its ``sequence_id`` and ``offset``, and its
+    ``ids`` as little-endian 32-bit integers.
 
     A null or empty text leaves the end id alone. Null ids and repeated rows are packed like any
     other, once per row. Of pieces that match equally well the earliest is taken. An empty table
     gives no pieces. ``tokenizer`` is the path of a ``tokenizers`` JSON file.
     """
-    if min(limits.as_vector()) < 1:
+    if min(limits.as_vector()) < 1 or (limits.padding or 0) < 0:
         raise PlanError("every packing limit must be positive")
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(StoragePath(spark, tokenizer).read_text())
@@ -101,7 +120,7 @@ def pack_examples(
     rows = examples.select(column(doc_id), *texts)
     rows = rows.toDF("doc_id", *(f"part{index}" for index in range(len(texts))))
     schema = [StructField("doc_id", rows.schema[0].dataType), *StructType.fromDDL(_PIECE)]
-    kernel = partial(_pack_partition, definition, end_id, limits.as_vector())
+    kernel = partial(_pack_partition, definition, end_id, limits)
     return map_chunks(rows, kernel, StructType(schema), _CHUNK_BYTES)
 
 
@@ -119,10 +138,16 @@ def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int = 0) -> DataF
     )
 
 
-def fill_bins(demands: np.ndarray, capacity: Sequence[int], leave: int = 0) -> Iterator[list[int]]:
+def fill_bins(
+    demands: np.ndarray,
+    capacity: Sequence[int],
+    leave: int = 0,
+    cut: Callable[[int, np.ndarray], Sequence[int]] | None = None,
+) -> Iterator[list[int]]:
     """The items of one bin after another, until at most ``leave`` items are unplaced.
 
-    ``demands`` has a row per resource and a column per item, and each item fits an empty bin.
+    ``demands`` has a row per resource and a column per item, and each item fits an empty bin. Once
+    nothing fits, ``cut`` gets the best item and the room, and returns the demand of what is left.
     """
     limits = np.asarray(capacity)
     shares = demands / limits[:, None]
@@ -136,6 +161,10 @@ def fill_bins(demands: np.ndarray, capacity: Sequence[int], leave: int = 0) -> I
             room -= demands[:, best]
             fits = (demands.take(fitting, axis=1) <= room[:, None]).all(axis=0)
             fitting = fitting[fits & free[fitting]]
+        if cut and len(waiting := np.flatnonzero(free)):
+            best = waiting[np.argmax((room / limits) @ shares.take(waiting, axis=1))]
+            demands[:, best] = cut(best, room)
+            shares[:, best] = demands[:, best] / limits
         yield members
 
 
@@ -148,23 +177,32 @@ def _pieces(
     end = np.array([end_id], np.uint32)
     for doc_id, *own in zip(doc_ids.to_pylist(), *split):
         ids = np.concatenate([*own, end], dtype="<u4")
-        first_loss, start = len(ids) - len(own[-1]) - 1, 0
-        while start < len(ids):
-            stop = min(len(ids), start + max_tokens, max(start, first_loss) + max_loss)
-            loss_tokens = max(0, stop - max(start, first_loss))
-            yield _Piece(doc_id, start, len(ids), loss_tokens, ids[start:stop])
-            start = stop
+        rest = _Piece(doc_id, 0, len(ids), len(own[-1]) + 1, ids)
+        while len(rest.ids) > max_tokens or rest.loss_tokens > max_loss:
+            head, rest = rest.cut(max_tokens, max_loss)
+            yield head
+        yield rest
 
 
-def _sequences(pieces: Iterator[_Piece], capacity: Sequence[int]) -> Iterator[list[_Piece]]:
+def _sequences(pieces: Iterator[_Piece], limits: PackingLimits) -> Iterator[list[_Piece]]:
     pool: list[_Piece] = []
+    closing: list[_Piece] = []
+
+    def cut(index: int, room: np.ndarray) -> Sequence[int]:
+        tokens, segments, loss_tokens = room
+        if tokens > limits.padding and segments and loss_tokens:
+            head, pool[index] = pool[index].cut(tokens, loss_tokens)
+            closing.append(head)
+        return pool[index].demand
 
     def drain(leave: int) -> Iterator[list[_Piece]]:
-        demands = np.array([(len(piece.ids), 1, piece.loss_tokens) for piece in pool])
+        demands = np.array([piece.demand for piece in pool]).reshape(-1, 3).T.copy()
         placed: set[int] = set()
-        for members in fill_bins(demands.reshape(-1, 3).T.copy(), capacity, leave):
+        may_cut = None if limits.padding is None else cut
+        for members in fill_bins(demands, limits.as_vector(), leave, may_cut):
             placed.update(members)
-            yield [pool[member] for member in members]
+            yield [pool[member] for member in members] + closing
+            closing.clear()
         pool[:] = [piece for index, piece in enumerate(pool) if index not in placed]
 
     for piece in pieces:
@@ -175,16 +213,16 @@ def _sequences(pieces: Iterator[_Piece], capacity: Sequence[int]) -> Iterator[li
 
 
 def _pack_partition(
-    definition: Broadcast, end_id: int, capacity: Sequence[int], chunks: Iterator[Chunk]
+    definition: Broadcast, end_id: int, limits: PackingLimits, chunks: Iterator[Chunk]
 ) -> Iterator[Columns]:
-    encoder = load_encoder(definition.value)
+    encoder, capacity = load_encoder(definition.value), limits.as_vector()
     pieces = (piece for chunk in chunks for piece in _pieces(encoder, end_id, capacity, *chunk))
     names = (
         "doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset", "ids"
     )
     first_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
     rows: list[tuple] = []
-    for sequence_id, sequence in enumerate(_sequences(pieces, capacity), first_id):
+    for sequence_id, sequence in enumerate(_sequences(pieces, limits), first_id):
         offset = 0
         for doc_id, start, doc_tokens, loss_tokens, ids in sequence:
             place = (sequence_id, offset, ids.tobytes())

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tablegraph.llm import jobs
 from tablegraph.llm.chat import parse_transcripts, train_transcript_model, viterbi
 from tests.llm.conftest import prose
 
@@ -114,3 +115,34 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
         )
 
     assert tuple(viterbi(start, steps, emissions)) == max(product(range(3), repeat=5), key=score)
+
+
+def test_markers_that_were_never_seen_in_training(table, model, monkeypatch):
+    unseen = [("Customer: ", "Clerk: "), ("<guest> ", "<host> "), ("**Me:** ", "**Them:** ")]
+    monkeypatch.setitem(globals(), "STYLES", unseen)
+    expected = {row[0]: turns for row, turns in map(transcript, range(2000, 2200))}
+    found = parsed(table, model, list(expected))
+    right = [list(map(tuple, found[text].turns)) == turns for text, turns in expected.items()]
+    assert sum(right) >= 0.9 * len(right)
+
+
+def test_every_recurring_speaker_is_learnt(table):
+    roles = {f"name{n}": ("user", "assistant")[n % 2] for n in range(6_000)}
+    rows = [
+        (f"{name}: ka lo.", [{"line": 0, "role": role, "marked": True}], None)
+        for name, role in roles.items()
+    ]
+    model = train_transcript_model(table(rows * 3, LABELLED))
+    found = parsed(table, model, [text for text, *_ in rows])
+    assert {text.partition(":")[0]: row.turns[0].role for text, row in found.items()} == roles
+
+
+def test_the_job_holds_a_fifth_out_and_keeps_every_row(table):
+    labelled = [transcript(seed) for seed in range(300)]
+    rows = [(n, *row) for n, (row, _) in enumerate(labelled)]
+    rows += [rows[0], (None, None, None, None)]
+    schema = f"conv_id bigint, {LABELLED}"
+    found = jobs.format_transcripts(table(rows, schema)).collect()
+    tested = [list(map(tuple, r.turns)) == labelled[r.conv_id][1] for r in found if r.held_out]
+    assert len(found) == len(rows) and 40 < 0.97 * len(tested) <= sum(tested)
+    assert jobs.format_transcripts(table([], schema)).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -21,7 +22,7 @@ from tablegraph.llm.packing import (
     pack_examples,
     tokenizer_file,
 )
-from tests.comparison import assert_rows
+from tests.comparison import data_folder, sql_rows
 from tests.llm.conftest import documents_of, prose
 
 VOCABULARY = tokenizer_file(jobs.VOCABULARY)
@@ -41,16 +42,18 @@ def sequences_of(pieces) -> list[list]:
 
 
 def test_every_token_lies_in_one_piece_with_little_padding(spark, corpus):
-    expected = []
-    for doc_id, text, *_ in documents_of(corpus):
-        ids = np.array([*ids_of(text), 2], "<u4")
-        for start in range(0, len(ids), 4096):
-            piece = ids[start : start + 4096]
-            expected.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-
     pieces = jobs.sequence_packing(spark, corpus).collect()
 
-    assert_rows([piece[:5] for piece in pieces], expected)
+    texts, covered = {}, Counter()
+    for doc_id, text, *_ in documents_of(corpus):
+        ids = np.array([*ids_of(text), 2], "<u4")
+        texts[doc_id, len(ids)] = ids
+        covered.update((doc_id, len(ids), at) for at in range(len(ids)))
+    for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
+        assert length > 0
+        assert checksum == zlib.crc32(texts[doc_id, doc_tokens][start : start + length].tobytes())
+        covered.subtract((doc_id, doc_tokens, at) for at in range(start, start + length))
+    assert not any(covered.values())
     lengths = [sum(piece.length for piece in sequence) for sequence in sequences_of(pieces)]
     assert max(lengths, default=0) <= 4096
     assert len(lengths) <= 1.01 * sum(lengths) / 4096 + 2
@@ -87,6 +90,65 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
     assert [sorted(item // 4 for item in items) for items in bins] == [[0, 1]] * 4
 
 
+@pytest.mark.parametrize("lengths, count", [([2100], 300), (range(2100, 3000), 300), ([10], 60_000)])
+def test_any_mix_of_lengths_fills_its_sequences(table, lengths, count):
+    rows = [(n, "the " * (random.Random(n).choice(lengths) - 1)) for n in range(count)]
+    pieces = jobs.packed_pieces(table(rows, "doc_id int, text string"))
+    filled = [n for _, n in pieces.groupBy("sequence_id").sum("length").collect()]
+    assert max(filled) <= 4096 and sum(filled) == sum(len(text) // 4 + 1 for _, text in rows)
+    assert sum(filled) >= 0.98 * 4096 * len(filled)
+
+
+def plain_packing(items: list[tuple], limits: PackingLimits) -> list[list[tuple]]:
+    """Sequences of (id, start, length) from items of (id, start, tokens, loss-bearing tokens)."""
+    sequences, capacity = [], limits.as_vector()
+    while items:
+        room, placed = list(capacity), []
+
+        def match(item: tuple) -> float:
+            return sum(r * d / c**2 for r, d, c in zip(room, (item[2], 1, item[3]), capacity))
+
+        while fitting := [i for i in items if i[2] <= room[0] and room[1] and i[3] <= room[2]]:
+            items.remove(best := max(fitting, key=match))
+            room[:] = room[0] - best[2], room[1] - 1, room[2] - best[3]
+            placed.append(best[:3])
+        if items and limits.padding is not None and room[0] > limits.padding and min(room):
+            key, start, tokens, loss = best = max(items, key=match)
+            taken = min(room[0], tokens - loss + room[2])
+            items[items.index(best)] = key, start + taken, tokens - taken, min(loss, tokens - taken)
+            placed.append((key, start, taken))
+        sequences.append(placed)
+    return sequences
+
+
+@pytest.mark.parametrize("padding", [None, 2])
+def test_placement_is_that_of_a_plain_packer(table, padding):
+    rng, limits = random.Random(1), PackingLimits(128, 4, 64, padding)
+    sizes = [(rng.randrange(60), rng.randrange(60)) for _ in range(200)]
+    rows = [(n, "the " * asked, "the " * said) for n, (asked, said) in enumerate(sizes)]
+    examples = table(rows, "doc_id int, prompt string, text string")
+    in_order = examples.repartition(1).sortWithinPartitions("doc_id")
+
+    pieces = pack_examples(in_order, VOCABULARY, 2, limits, prompt="prompt").collect()
+
+    items = [(n, 0, asked + said + 1, said + 1) for n, (asked, said) in enumerate(sizes)]
+    found = [[piece[:3] for piece in sequence] for sequence in sequences_of(pieces)]
+    assert sorted(found) == sorted(plain_packing(items, limits))
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.1"])
+def test_the_loss_limit_binds_on_conversations(spark, name):
+    pieces = jobs.instruction_packing(spark, data_folder(name)).collect()
+    answers = sql_rows(data_folder(name), "SELECT text FROM conversations WHERE role = 'assistant'")
+    used = [
+        (sum(p.length for p in sequence), len(sequence), sum(p.loss_tokens for p in sequence))
+        for sequence in sequences_of(pieces)
+    ]
+    assert sum(loss for *_, loss in used) == sum(len(ids_of(text)) + 1 for (text,) in answers)
+    assert (np.array(used) <= jobs.INSTRUCTION_LIMITS.as_vector()).all()
+    assert any(loss > 3_050 and tokens < 3_900 for tokens, _, loss in used)
+
+
 @pytest.fixture(scope="module", params=[jobs.VOCABULARY, "byte_bpe_50k.json"])
 def encoder(request):
     definition = Path(tokenizer_file(request.param)).read_text()

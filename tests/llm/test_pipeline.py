@@ -49,6 +49,6 @@ def test_later_stages_take_the_rows_that_the_first_would_reject(spark, corpus):
 def test_the_whole_run_is_repeatable(spark):
     def digests() -> list[tuple]:
         pieces = corpus_pipeline.run(spark, data_folder("sf0.001"))
-        return sorted(pieces.select("doc_id", "start", "ids_crc32").collect())
+        return sorted(pieces.drop("ids").collect())
 
     assert digests() == digests() != []
