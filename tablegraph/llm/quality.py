@@ -62,7 +62,7 @@ def judge_quality(
 
     Without a ``model``, one is trained on ``docs``. Null and empty texts fail the base rules. A
     null language has its own model and band. Repeated rows each get the same verdict, and a
-    language in which every text fails has a null band.
+    language in which every text fails has a null band. An empty table gives no rows.
     """
     model = model or train_ngram_model(docs, text, language)
     carried = Carried(docs, text=text, language=language)

@@ -65,7 +65,8 @@ def find_secrets(
 
     Without a ``repository`` each distinct text is one, so that mirroring a document cannot turn
     its leak into an example. Null and empty texts have no findings. Null owners count as one
-    owner, and null repositories as one. Repeated rows are each reported and count once.
+    owner, and null repositories as one. Repeated rows are each reported and count once. An empty
+    table gives no rows.
     """
     home = F.xxhash64(column(text)) if repository is None else repository
     carried = Carried(docs, text=text, owner=owner, repository=home)

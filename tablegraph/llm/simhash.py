@@ -74,7 +74,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that a document reaches. No link is missed, and copies are never paired up.
     Null and wordless texts form one group with whatever lies near fingerprint 0. Repeated rows
-    each get a row. A null id is never the smallest, unless the group has no other.
+    each get a row. A null id is never the smallest, unless the group has no other. Long texts are
+    read whole, and an empty table gives no rows.
     """
     members = _grouped(docs, doc_id, text, shingle_words, max_distance)
     return members.selectExpr(

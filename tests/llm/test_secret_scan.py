@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from hashlib import sha256
 
@@ -79,6 +80,21 @@ def test_ownership_separates_examples_from_live_keys(table):
     assert found[20] == [("access", "live", 6, 1)]
 
 
+def test_owners_and_repositories_are_counted_as_by_hand(table, either_size):
+    rng, keys = random.Random(0), [f"AKIA{n:016}" for n in range(25)]
+    rows = [
+        (n, f"{n % 4} " + " ".join(rng.choices(keys, range(25), k=2)), rng.choice([*"abcde", None]))
+        for n in range(120)
+    ]
+    for row in find_secrets(table(rows + rows[:9], OWNED)).collect():
+        assert len(row.secrets) == 2
+        for secret in row.secrets:
+            holders = [other for other in rows if row.text[secret.start : secret.end] in other[1]]
+            texts, owners = (len({holder[n] for holder in holders}) for n in (1, 2))
+            verdict = "example" if owners >= 3 and texts >= 5 else "live"
+            assert secret[3:] == (verdict, owners, texts)
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(table):
     texts = {
         TRICKY[0]: "é😀 Token: '<SECRET>' and <SECRET>, API_KEY=<SECRET>",
