@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, what the stage before it kept, and the folder of source tables. All but
-the last return the columns of ``documents``. Run it with
+the last return the columns of ``documents``. Every stage reads texts whole however long they are,
+ignores further columns whatever their names, and gives no rows for an empty table. Run it with
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
@@ -30,7 +31,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the documents that are mostly in one language, and set ``lang`` to that language.
 
     The model learns from the documents' own labels. Null texts and those without a letter go, and
-    so does everything if no document has a label.
+    so does everything if no document has a label. Repeated rows are each judged, ties go to the
+    first language, extra columns are dropped, and an empty table stays empty.
     """
     identified = identify_languages(docs.select(*COLUMNS), train_language_model(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -40,13 +42,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, exactly once.
 
-    Null and empty texts form one group.
+    Null and empty texts form one group, and so do repeated rows. Whole texts are compared, extra
+    columns are dropped, and an empty table stays empty.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=4, max_distance=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of each secret. Every row stays, and a null text stays null."""
+    """Put a placeholder in place of each secret, anywhere in the text.
+
+    Every row stays, repeated or not, and a null text stays null. Extra columns are dropped, and an
+    empty table stays empty.
+    """
     found = find_secrets(docs.select(*COLUMNS))
     masked = found.withColumn("text", redacted(F.col("text"), F.col("secrets")))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -56,18 +63,23 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights, and shuffle the mix.
 
-    A copy keeps its document's id. A null source is weighted like any other.
+    A copy keeps its document's id. A null source is weighted like any other, and a null text has no
+    words. No text is cut, extra columns are dropped, and an empty table stays empty.
     """
     docs = docs.select(*COLUMNS)
     mix = plan_mix(docs, rotating_weights(docs)).take(docs)
-    # Packing takes what lies close together, and copies of a document must not share a sequence.
+    # Packing takes what lies close together, so sources and copies are scattered first.
     place = F.xxhash64("doc_id", "text", "epoch")
     placed = mix.withColumn("place", place).repartition("place").sortWithinPartitions("place")
     return placed.select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row with their token ids and places. A null text is one end token."""
+    """The pieces of every row, repeated or not, with their token ids and places.
+
+    A null or empty text is one end token, and a long one spans several sequences. Extra columns are
+    dropped, and an empty table gives no pieces.
+    """
     return packed_pieces(docs)
 
 
