@@ -6,7 +6,8 @@ vocabulary or tokenizer.
 
 The model is stored so that a text's log-probability is a plain sum: each known context adds the
 log of its back-off mass, and each known n-gram adds the log of the factor by which it beats
-backing off. Any part of the model can therefore be applied on its own.
+backing off. Any part of the model can therefore be applied on its own. Executors write the sorted
+arrays to the shared folder, a file per range of hashes, and scoring tasks open them there.
 """
 
 from __future__ import annotations
@@ -14,27 +15,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegraph.errors import PlanError
+from tablegraph.files import Folder
 from tablegraph.llm.arrays import byte_grams, factorize, low_bytes, scramble, starts_of, utf8
 from tablegraph.llm.bloom import split_by_keys
 from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Chunk, Columns, batch_function, map_chunks
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import materialize, save
+from tablegraph.scratch import materialize, save, scratch_folder
 
 _SYMBOLS = 256
 _CHUNK_BYTES = 4 << 20
 _BLOCK_ENTRIES = 4096
 
+# A file holds this many blocks, some 12 MB. Where files cannot be mapped, a worker keeps a few.
+_FILE_BLOCKS = 256
+_OPEN_FILES = 16
+
 # An entry is a packed gram with its order above it; the order of a context is raised by a flag.
 _TAG_SHIFT = 56
 _CONTEXT_FLAG = 8
@@ -45,55 +51,31 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``blocks`` has ``block``, ``hashes`` and ``weights``, sorted within and across rows."""
+    """``blocks`` has ``block``, ``hashes`` and ``weights``, sorted within and across rows.
+
+    The same arrays lie in ``n_files`` files of ``folder``. None of them passes through the driver.
+    """
 
     order: int
     blocks: DataFrame
-    n_blocks: int
     n_entries: int
+    folder: Folder
+    n_files: int
 
     def score(
-        self,
-        docs: DataFrame,
-        text: ColumnOrName = "text",
-        language: ColumnOrName = "lang",
-        max_broadcast_entries: int = 8_000_000,
+        self, docs: DataFrame, text: ColumnOrName = "text", language: ColumnOrName = "lang"
     ) -> DataFrame:
         """Add ``perplexity`` per byte, the end of the text included, under the row's language.
 
-        About ``max_broadcast_entries`` of 12 bytes each are broadcast at a time. A larger model is
-        applied in several passes over the texts, with the same result. A null text is empty, and
-        a language that the model lacks gives the perplexity of guessing, 256.
+        The texts are read once, however large the model is. A null text is empty, and a language
+        that the model lacks gives the perplexity of guessing, 256.
         """
         carried = Carried(docs, text=text, language=_language_key(language))
-        rows = carried.rows.withColumn("text_key", F.xxhash64("language", "text"))
-        n_passes = min(self.n_blocks, max(1, math.ceil(self.n_entries / max_broadcast_entries)))
-        earlier = []
-        for number in range(1, n_passes):
-            arrays = self._broadcast(number, n_passes)
-            sums = self._with_sum(rows, arrays).groupBy("text_key").agg(F.min("sum").alias("rest"))
-            earlier.append(materialize(sums))
-            arrays.destroy()
-        rows = self._with_sum(rows, self._broadcast(0, n_passes))
-        rows = rows.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-        total = F.col("sum")
-        if earlier:
-            rest = union_all(earlier).groupBy("text_key").agg(F.sum("rest").alias("rest"))
-            like = carried.rows.select(F.xxhash64("language", "text").alias("text_key"))
-            rows, total = lookup(rows, rest, "text_key", like=like), total + F.col("rest")
-        return carried.restore(rows, perplexity=_SYMBOLS * F.exp(-total / F.col("n_bytes")))
-
-    def _broadcast(self, number: int, n_passes: int) -> Broadcast:
-        part = self.blocks.where(F.col("block") % n_passes == number).toArrow().sort_by("block")
-        arrays = [
-            part[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights")
-        ]
-        return self.blocks.sparkSession.sparkContext.broadcast(arrays)
-
-    def _with_sum(self, rows: DataFrame, arrays: Broadcast) -> DataFrame:
-        kernel = partial(_sum_weights, arrays, self.order)
-        weigh = batch_function(rows.sparkSession, kernel, "sum double", _CHUNK_BYTES)
-        return rows.withColumn("sum", weigh("text", "language")["sum"])
+        kernel = partial(_sum_weights, self.folder, self.n_files, self.order)
+        weigh = batch_function(docs.sparkSession, kernel, "sum double", _CHUNK_BYTES)
+        n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+        perplexity = _SYMBOLS * F.exp(-weigh("text", "language")["sum"] / n_bytes)
+        return carried.restore(carried.rows, perplexity=perplexity)
 
 
 def train_ngram_model(
@@ -129,7 +111,18 @@ def train_ngram_model(
         entries=F.sum(F.size("hashes")),
     )
     terms.discard()
-    return NgramModel(order, blocks.rows, n_blocks, blocks.figures["entries"] or 0)
+
+    folder, n_files = Folder.of(scratch_folder(docs.sparkSession)), -(-n_blocks // _FILE_BLOCKS)
+    every_file = docs.sparkSession.range(n_files).selectExpr("int(id) AS file")
+    ordered = (
+        blocks.rows.selectExpr(f"int(block DIV {_FILE_BLOCKS}) AS file", "*")
+        .unionByName(every_file, allowMissingColumns=True)
+        .repartitionById(n_files, "file")
+        .sortWithinPartitions("block")
+        .select("hashes", "weights")
+    )
+    save(map_chunks(ordered, partial(_write_file, folder), "n_bytes bigint")).discard()
+    return NgramModel(order, blocks.rows, blocks.figures["entries"] or 0, folder, n_files)
 
 
 def _language_key(language: ColumnOrName) -> Column:
@@ -230,21 +223,53 @@ def _hash_entries(languages: pa.Array, entries: pa.Array) -> Columns:
     return {"hash": scramble(languages.to_numpy() ^ entries.to_numpy())}
 
 
-def _sum_weights(arrays: Broadcast, order: int, texts: pa.Array, languages: pa.Array) -> Columns:
-    hashes, weights = arrays.value
-    sums = np.zeros(len(texts))
+def _write_file(folder: Folder, chunks: Iterator[Chunk]) -> Iterator[Columns]:
+    """Write the partition's file, even if it is empty: its hashes, and then its weights."""
+    arrays = [[values.flatten().to_numpy() for values in chunk] for chunk in chunks]
+    parts = (part.tobytes() for column_parts in zip(*arrays) for part in column_parts)
+    yield {"n_bytes": [folder.publish(f"{TaskContext.get().partitionId()}.bin", parts)]}
 
-    def weights_of(entries: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(scramble(entries), return_inverse=True)
-        found = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
-        return np.where(hashes[found] == distinct, weights[found], 0)[back]
-
-    for language, members, own_texts in _by_language(texts, languages) if len(hashes) else ():
-        grams, back = factorize(byte_grams(own_texts, order)[0])
-        totals = np.zeros(len(grams))
-        for length in range(1, order + 1):
-            suffixes = grams & low_bytes(length)
-            totals += weights_of(language ^ (length << _TAG_SHIFT | suffixes))
-            totals += weights_of(language ^ (length + _CONTEXT_FLAG << _TAG_SHIFT | suffixes >> 8))
-        sums[members] = np.add.reduceat(totals[back], starts_of(utf8(own_texts)[1] + 1))
+
+@lru_cache(maxsize=_OPEN_FILES)
+def _read_file(folder: Folder, number: int) -> tuple[np.ndarray, np.ndarray]:
+    data = folder.mapped(f"{number}.bin")
+    count = len(data) // 12
+    return np.frombuffer(data, np.int64, count), np.frombuffer(data, np.float32, count, 8 * count)
+
+
+def _look_up(folder: Folder, n_files: int, wanted: np.ndarray) -> np.ndarray:
+    """The weight of each of these sorted hashes, or 0, with one visit to each file."""
+    files = (wanted >> 1 >> 64 - n_files.bit_length()) + n_files // 2 & n_files - 1
+    found = np.zeros(len(wanted), np.float32)
+    starts = np.flatnonzero(np.diff(files, prepend=-1))
+    for start, own in zip(starts, np.split(wanted, starts[1:])):
+        hashes, weights = _read_file(folder, int(files[start]))
+        if len(hashes):
+            places = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            found[start : start + len(own)] = np.where(hashes[places] == own, weights[places], 0)
+    return found
+
+
+def _sum_weights(
+    folder: Folder, n_files: int, order: int, texts: pa.Array, languages: pa.Array
+) -> Columns:
+    sums = np.zeros(len(texts))
+    for language, members, own_texts in _by_language(texts, languages):
+        # The distinct grams and contexts of each length come from those of the next longer one.
+        grams, entries, links = byte_grams(own_texts, order)[0], [], []
+        for length in range(order, 0, -1):
+            grams, of_longer = factorize(grams & low_bytes(length))
+            contexts, of_gram = factorize(grams >> 8)
+            entries.append(length << _TAG_SHIFT | grams)
+            entries.append(length + _CONTEXT_FLAG << _TAG_SHIFT | contexts)
+            links.append((of_gram, of_longer))
+        wanted = scramble(language ^ np.concatenate(entries))
+        ranks = np.argsort(wanted)
+        weights = np.empty(len(wanted))
+        weights[ranks] = _look_up(folder, n_files, wanted[ranks])
+
+        parts, totals = np.split(weights, np.cumsum(list(map(len, entries)))[:-1]), 0
+        for of_gram, of_longer in reversed(links):
+            totals = (totals + parts.pop()[of_gram] + parts.pop())[of_longer]
+        sums[members] = np.add.reduceat(totals, starts_of(utf8(own_texts)[1] + 1))
     return {"sum": sums}

@@ -12,6 +12,7 @@ from tablegraph.llm import bloom, jobs, kneser_ney
 from tablegraph.llm.kneser_ney import train_ngram_model
 from tablegraph.llm.quality import judge_quality, with_text_statistics
 from tests.comparison import assert_rows, data_folder, sql_rows
+from tests.conftest import count_jobs
 from tests.llm.conftest import documents_of, prose, words_of
 
 TEXTS = "doc_id int, text string, lang string"
@@ -71,8 +72,9 @@ def test_counts_and_verdicts(spark, corpus):
         assert row.kept is (not row.base_failed and row.band_low <= row.perplexity <= row.band_high)
 
 
-@pytest.mark.parametrize("order, entries", [(1, 10**6), (3, 10**6), (5, 600)])
-def test_perplexities_follow_the_definition(table, monkeypatch, order, entries):
+@pytest.mark.parametrize("order, file_blocks", [(1, 256), (3, 256), (5, 2)])
+def test_perplexities_follow_the_definition(spark, table, monkeypatch, order, file_blocks):
+    monkeypatch.setattr(kneser_ney, "_FILE_BLOCKS", file_blocks)
     monkeypatch.setattr(kneser_ney, "_BLOCK_ENTRIES", 200)
     training = {"xa": [prose(1, 200), prose(2, 50), "", None], None: [prose(3, 90, "xb")] * 2}
     rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
@@ -83,8 +85,10 @@ def test_perplexities_follow_the_definition(table, monkeypatch, order, entries):
     ]
     model = train_ngram_model(table(rows, TEXTS), order=order)
 
-    scored = model.score(table(rows + unseen, TEXTS), max_broadcast_entries=entries).collect()
+    with count_jobs(spark) as started:
+        scored = model.score(table(rows + unseen, TEXTS)).collect()
 
+    assert len(started) == 1 and (model.n_files > 1) == (file_blocks == 2)
     hashes = [value for row in model.blocks.orderBy("block").collect() for value in row.hashes]
     assert hashes == sorted(set(hashes))
     assert len(scored) == len(rows + unseen)
