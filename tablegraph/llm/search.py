@@ -5,8 +5,8 @@ time. What the remaining dimensions can add is at most the product of the two re
 candidate goes as soon as that cannot lift it to the query's current k-th score (after de Vries,
 Mamoulis, Nes and Kersten, "Efficient k-NN search on vertically decomposed data", 2002).
 
-A task keeps one block of queries and streams a lane of candidate blocks past it, so its memory is
-bounded and its thresholds keep tightening. Only each lane's k best per query are shuffled.
+Each candidate is shuffled once, to a lane of bounded size, however many queries there are. A task
+keeps its lane and streams the blocks of queries past it. Only a lane's k best per query go on.
 """
 
 from __future__ import annotations
@@ -25,20 +25,23 @@ from tablegraph.errors import PlanError
 from tablegraph.llm.arrays import owners_of, ranges
 from tablegraph.llm.columns import ColumnOrName, column
 from tablegraph.llm.workers import Chunk, Columns, map_chunks
-from tablegraph.scratch import save
+from tablegraph.scratch import materialize, save
 
 _BLOCK = "ids binary, dimensions binary, cell string"
 _DIMENSIONS_PER_STEP = 8
-_BLOCKS_PER_LANE = 1024
+_LANE_BYTES = 128 << 20
 
 # Once no more than this share of the pairs survives, they are listed instead of kept as a matrix.
 _SPARSE_SHARE = 0.03
 
-# By Cauchy-Schwarz, scores of vectors below this squared norm fit 64 bits.
-_MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
+# The types in which sums can be kept, and up to what size each is exact.
+_EXACT_BELOW = ((np.float32, 2**23), (np.float64, 2**52), (np.int64, 2**62))
 
 _NO_SCORE = np.iinfo(np.int64).min
 
+# A score beyond 64 bits is carried as this or its negative, and is an error only if it is ranked.
+_OVERFLOW = np.iinfo(np.int64).max
+
 
 def quantize(vector: ColumnOrName, scale: float) -> Column:
     """``floor(scale * x)`` of each component; null if one is null, infinite or not a number."""
@@ -63,50 +66,47 @@ def top_k_search(
     Vectors are arrays of integers, as :func:`quantize` makes them, and scores are exact. Ties go
     to the smaller id. With ``exclude_own``, rows with the query's id are no candidates for it.
 
-    Rows with a null id, vector or component take no part, nor do vectors so long that their scores
-    could leave 64 bits. Missing dimensions of a shorter vector are 0. Repeated candidates are each
-    ranked. A repeated query id is asked once, with its smallest vector. A query with fewer than
-    ``k`` candidates gets them all, and empty tables give an empty result.
+    Rows with a null id, vector or component take no part. Vectors of any length are scored, and
+    the job fails only if a score that belongs in the result does not fit 64 bits. Missing
+    dimensions of a shorter vector are 0. Repeated candidates are each ranked. A repeated query id
+    is asked once, with its smallest vector. A query with fewer than ``k`` candidates gets them all,
+    and empty tables give an empty result.
     """
     if min(k, block_rows, query_rows) < 1:
         raise PlanError("k, block_rows and query_rows must be positive")
     usable = partial(_usable, vector_id=vector_id, vector=vector)
-    blocks = save(map_chunks(usable(candidates), partial(_pack, block_rows), _BLOCK))
-    asked = save(usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
-    n_groups = max(1, math.ceil(asked.count / query_rows))
+    packed = map_chunks(usable(candidates), partial(_pack, block_rows), _BLOCK)
+    blocks = save(packed, n_bytes=F.sum(F.length("ids") + F.length("dimensions")))
+    distinct = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = map_chunks(distinct, partial(_pack, query_rows), _BLOCK)
+    # Every lane gets all queries, so idle cores are only worth more lanes up to a point.
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_lanes = math.ceil(
-        max(blocks.count / _BLOCKS_PER_LANE, min(blocks.count, cores / n_groups), 1)
-    )
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    needed = math.ceil((blocks.figures["n_bytes"] or 0) / _LANE_BYTES)
+    n_lanes = max(needed, min(cores, math.isqrt(4 * blocks.count)), 1)
 
-    group = F.pmod(F.hash("id"), F.lit(n_groups))
-    query_side = asked.rows.select("*", group.alias("group"), each(n_lanes).alias("lane"))
     lane = F.pmod(F.hash("ids", "dimensions"), F.lit(n_lanes))
-    block_side = blocks.rows.select("*", lane.alias("lane"), each(n_groups).alias("group"))
-    tiles = (
-        query_side.unionByName(block_side, allowMissingColumns=True)
-        .withColumn("tile", F.col("group") * n_lanes + F.col("lane"))
-        .select("tile", "id", "vector", "ids", "dimensions", "cell")
-        .repartitionById(n_groups * n_lanes, "tile")
-        .sortWithinPartitions(F.col("id").isNull())
-        .drop("tile")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+    lanes = (
+        blocks.rows.select("*", F.lit(False).alias("is_query"), lane.alias("lane"))
+        .union(materialize(asked).select("*", F.lit(True), every_lane))
+        .repartitionById(n_lanes, "lane")
+        .sortWithinPartitions("is_query")
+        .drop("lane")
     )
     schema = "query_id bigint, vec_id bigint, score bigint"
-    found = map_chunks(tiles, partial(_search_tile, k, exclude_own), schema)
+    found = map_chunks(lanes, partial(_search_lane, k, exclude_own), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    too_large = F.format_string("the score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(too_large))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame, vector_id: ColumnOrName, vector: ColumnOrName) -> DataFrame:
     named = rows.select(column(vector_id).cast("long"), column(vector)).toDF("id", "vector")
     if "int" not in named.dtypes[1][1]:
         raise PlanError("vectors must be arrays of integers; see quantize")
-    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    named = named.where(F.col("id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    named = named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return named.withColumn("vector", F.col("vector").cast("array<bigint>"))
 
 
@@ -122,7 +122,7 @@ def _pack(block_rows: int, chunks: Iterator[Chunk]) -> Iterator[Columns]:
     for ids, vectors in chunks:
         for start in range(0, len(ids), block_rows):
             matrix = _vertical(vectors.slice(start, block_rows))
-            cell = np.min_scalar_type(-np.abs(matrix).max() - 1).newbyteorder("<")
+            cell = np.min_scalar_type(min(matrix.min(), ~matrix.max(), -1)).newbyteorder("<")
             yield {
                 "ids": [ids.slice(start, block_rows).to_numpy().astype("<i8").tobytes()],
                 "dimensions": [matrix.astype(cell).tobytes()],
@@ -130,25 +130,21 @@ def _pack(block_rows: int, chunks: Iterator[Chunk]) -> Iterator[Columns]:
             }
 
 
-def _search_tile(k: int, exclude_own: bool, chunks: Iterator[Chunk]) -> Iterator[Columns]:
-    """A tile's queries arrive first, then its blocks."""
-    query_ids, query_vectors, search = [], [], None
-    for ids, vectors, block_ids, dimensions, cells in chunks:
-        n_queries = len(ids) - ids.null_count
-        query_ids.append(ids[:n_queries])
-        query_vectors.append(vectors[:n_queries])
-        for row in range(n_queries, len(ids)):
-            if search is None:
-                if not len(asked := pa.concat_arrays(query_ids)):
-                    continue
-                matrix = _vertical(pa.concat_arrays(query_vectors))
-                search = _Search(asked.to_numpy(), matrix, k, exclude_own)
-            members = np.frombuffer(block_ids[row].as_py(), "<i8")
-            block = np.frombuffer(dimensions[row].as_py(), cells[row].as_py())
-            search.visit(members, block.reshape(-1, len(members)))
-    if search is not None:
-        owners, ids, scores = search.best
-        yield {"query_id": search.query_ids[owners], "vec_id": ids, "score": scores}
+def _search_lane(k: int, exclude_own: bool, chunks: Iterator[Chunk]) -> Iterator[Columns]:
+    """A lane's candidates arrive first, and then the queries."""
+    candidates = []
+    for row in (row for chunk in chunks for row in zip(*chunk)):
+        packed_ids, dimensions, cell, is_query = (value.as_py() for value in row)
+        ids = np.frombuffer(packed_ids, "<i8")
+        block = np.frombuffer(dimensions, cell).reshape(-1, len(ids))
+        if not is_query:
+            candidates.append((ids, block))
+            continue
+        search = _Search(ids, block, k, exclude_own)
+        for members in candidates:
+            search.visit(*members)
+        owners, found, scores = search.best
+        yield {"query_id": ids[owners], "vec_id": found, "score": scores}
 
 
 class _Search:
@@ -172,14 +168,19 @@ class _Search:
         """Query, candidate and exact score of the pairs that no bound could rule out."""
         n_dimensions = min(len(block), len(self._queries))
         queries, block = self._queries[:n_dimensions], block[:n_dimensions]
+        # With the heaviest dimensions first, the bound on the rest falls fastest.
+        masses = (np.square(m, dtype=np.float64).sum(axis=1) for m in (queries, block))
+        order = np.argsort(-math.prod(masses))
+        queries, block = queries[order], block[order]
         query_rest, block_rest = _remaining_norms(queries), _remaining_norms(block)
         # Sums are kept in the narrowest type that holds every possible score exactly.
         largest = query_rest[0].max() * block_rest[0].max()
-        cell = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+        cell = next((kind for kind, limit in _EXACT_BELOW if largest < limit), object)
         real = np.float32 if cell is np.float32 else np.float64
         queries, block = queries.astype(cell), block.astype(cell)
         query_rest, block_rest = query_rest.astype(real), block_rest.astype(real)
-        floor = (self._floor - 8 * np.finfo(real).eps * largest).astype(real)
+        floor = (self._floor - 8 * float(np.finfo(real).eps) * largest).astype(real)
+        floor[self._floor == _NO_SCORE] = -np.inf
 
         members = np.arange(block.shape[1])
         sums = np.zeros((queries.shape[1], len(members)), cell)
@@ -189,7 +190,7 @@ class _Search:
             if owners is None:
                 sums += queries[low:high].T @ block[low:high, members]
                 reach = np.outer(query_rest[high], block_rest[high, members])
-                reach += sums
+                reach += sums.astype(real, copy=False)
                 alive = reach >= floor[:, None]
                 if high == n_dimensions or np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
                     owners, columns = np.nonzero(alive)
@@ -200,6 +201,8 @@ class _Search:
                 sums += (queries[low:high, owners] * block[low:high, members]).sum(axis=0)
                 alive = sums + query_rest[high, owners] * block_rest[high, members] >= floor[owners]
                 owners, members, sums = owners[alive], members[alive], sums[alive]
+        if cell is object:
+            sums = sums.clip(-_OVERFLOW, _OVERFLOW)
         return owners, members, sums.astype(np.int64)
 
     def _merge(self, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:

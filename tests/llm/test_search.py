@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tablegraph.llm import jobs
+from tablegraph.llm import jobs, search
 from tablegraph.llm.search import top_k_search
 from tests.comparison import assert_matches_sql, assert_rows, data_folder, sql_file
 from tests.conftest import write_parquet
@@ -45,7 +46,7 @@ def test_pruning_loses_nothing_at_any_magnitude(table, magnitude):
     )
     rows += [(key, rows[0][1]) for key in range(1000, 1300)] + [rows[20], (2000, [0] * 30)]
     queries = list({key: values for key, values in rows if key % 20 == 0}.items())
-    unusable = [(None, vector()), (3000, None), (3020, [1, None]), (3040, [2**62])]
+    unusable = [(None, vector()), (3000, None), (3020, [1, None])]
     vectors = table([(*row, "mine", "mine") for row in rows + unusable], VECTORS)
     found = top_k_search(
         vectors, vectors.where("vec_id % 20 = 0"), 5, block_rows=200, query_rows=30
@@ -74,3 +75,35 @@ def test_pruning_loses_nothing_at_any_magnitude(table, magnitude):
 def test_few_and_unusable_vectors(spark, tmp_path, rows, expected):
     write_parquet(tmp_path / "embeddings.parquet", rows, "vec_id bigint, embedding array<float>")
     assert_rows(jobs.nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_a_very_long_vector_is_a_candidate_and_a_query(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (20, [5e7, 0.0])]
+    write_parquet(tmp_path / "embeddings.parquet", rows, "vec_id bigint, embedding array<float>")
+    whole = [(key, [int(64 * x) for x in vector]) for key, vector in rows]
+    assert_rows(jobs.nearest_embeddings(spark, str(tmp_path)), best_matches(whole, whole[::2], 20))
+
+
+def test_only_a_ranked_score_beyond_64_bits_is_an_error(table):
+    huge = 2**62
+    rows = [(0, [huge, *[0] * 9, huge, 1]), (1, [huge, *[0] * 9, -huge, 7]), (2, [1]), (3, [-huge])]
+    vectors = table([(*row, None, None) for row in rows], VECTORS)
+    query = vectors.where("vec_id = 0")
+    assert_rows(top_k_search(vectors, query, 2), [(0, 1, 2, huge), (0, 2, 1, 7)])
+    with pytest.raises(PySparkException, match="0 and 3 does not fit 64 bits"):
+        top_k_search(vectors, query, 3).collect()
+
+
+def test_more_queries_move_no_more_candidates(table, monkeypatch):
+    vectors = table([(key, [key, 1], None, None) for key in range(600)], VECTORS)
+    run, moved = search.map_chunks, []
+
+    def watched(rows, *rest):
+        if "is_query" in rows.columns:
+            moved.append(sum(len(row.ids) // 8 for row in rows.collect() if not row.is_query))
+        return run(rows, *rest)
+
+    monkeypatch.setattr(search, "map_chunks", watched)
+    for n_queries in (20, 200):
+        top_k_search(vectors, vectors.where(f"vec_id < {n_queries}"), 1, query_rows=5)
+    assert moved == [600, 600]
