@@ -60,6 +60,11 @@ class Adjacency:
         self._lanes.unpersist()
         self._saved.discard()
 
+    @property
+    def has_hubs(self) -> bool:
+        """Whether some node has too many edges for one task."""
+        return bool(self._hubs)
+
     def drop_edges_into(self, nodes: DataFrame) -> None:
         """Take the edges that lead to these distinct ``id`` values out of all later steps."""
         remaining = save(lookup(self.edges, nodes.toDF("dst"), "dst", "left_anti"))
@@ -105,7 +110,8 @@ class Adjacency:
 
     def _prepare(self, saved: Saved) -> None:
         self._saved, self.edges, self.n_edges = saved, saved.rows, saved.count
-        self._hubs = find_hot_keys(self.edges, ["src"])
+        shuffled = not fits_broadcast(self.edges)
+        self._hubs = find_hot_keys(self.edges, ["src"], self.n_edges if shuffled else None)
         self._keys = ["id", "_lane"] if self._hubs else ["id"]
         self._lanes = self.edges.withColumnRenamed("src", "id")
         if self._hubs:
