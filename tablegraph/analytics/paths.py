@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import (
-    STEPS_PER_SAVE,
-    Adjacency,
-    advance,
-    degrees,
-    settle,
-    with_node_values,
-)
+from tablegraph.analytics.adjacency import Adjacency, degrees, settle, with_node_values
 from tablegraph.analytics.chains import skip_chains
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import Saved, materialize, save
+from tablegraph.scratch import materialize, save
 
 
 def best_connected(edges: DataFrame) -> DataFrame:
@@ -23,34 +16,6 @@ def best_connected(edges: DataFrame) -> DataFrame:
     return degrees(edges).orderBy(F.desc("degree"), "id").limit(1).select("id")
 
 
-def breadth_first(graph: Adjacency, origins: DataFrame) -> list[Saved]:
-    """Search an undirected graph level by level from each ``id`` of ``origins``, to any depth.
-
-    Rows have ``origin``, ``id``, ``hops`` and the number of shortest ``paths``. Each of the saved
-    blocks holds ``STEPS_PER_SAVE`` further levels as its rows of ``age`` below that number, where
-    age 0 is the deepest. In an undirected graph a step can only lead back into the last two
-    levels, so older ones are set aside and the state stays as small as the frontier.
-    """
-
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            graph.spread(state, active="age = 0")
-            .groupBy("origin", "id")
-            .agg(
-                F.expr("min(if(own, hops, hops + 1)) AS hops"),
-                F.expr("if(bool_or(own), max(if(own, paths, NULL)), sum(paths)) AS paths"),
-                F.expr("max(if(own, age + 1, 0)) AS age"),
-            )
-        )
-
-    state = origins.selectExpr("id AS origin", "id", "0 AS hops", "1D AS paths", "0 AS age")
-    blocks: list[Saved] = []
-    while not blocks or blocks[-1].figures["frontier"]:
-        blocks.append(advance(state, step, STEPS_PER_SAVE, frontier=F.count_if(F.col("age") == 0)))
-        state = blocks[-1].rows.where("age <= 1")
-    return blocks
-
-
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """``id``, ``hops`` and smallest ``parent`` of every node; null where unreachable."""
     reached = materialize(cheapest_paths(edges.withColumn("weight", F.lit(1)), start).drop("cost"))
