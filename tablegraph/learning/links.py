@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tablegraph.analytics.adjacency import degrees, with_node_values
 from tablegraph.operators.joins import lookup, tiled_join
 from tablegraph.operators.ordering import with_rank
-from tablegraph.scratch import materialize
+from tablegraph.scratch import materialize, save
 from tablegraph.settings import HOT_KEY_ROWS, HUB_DEGREE
 
 # How much a candidate's own degree adds to the evidence of common neighbours.
 POPULARITY_WEIGHT = 0.01
 
+# Each pass looks this many times as far down a hub's neighbours as the last.
+_DEEPENING = 4
+
+# Scores that differ by less than this are a tie.
+_ROUNDING = 1e-12
+
 
 def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
     """Each ``id``'s best non-neighbours: ``position`` from 1, ``candidate`` and ``score``.
@@ -21,7 +27,9 @@ def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
     A pair's evidence is ``1 / degree`` summed over all of its common neighbours (Zhou, Lü and
     Zhang, "Predicting missing links via local information", 2009), and the score adds a little for
     the candidate's popularity. The ranking is exact over all nodes, although the pairs around a hub
-    are never listed: among those who share the same hubs, only the most popular can be the best.
+    are never listed. A node walks each of its hubs' neighbours from the most popular down. Anyone
+    whose rarest shared hub this is has at most the weight of the node's hubs from there on, so the
+    walk stops once that cannot beat the node's last proposal.
     """
     hub_degree = HUB_DEGREE.get(edges.sparkSession)
     nodes = materialize(degrees(edges))
@@ -39,63 +47,78 @@ def propose_links(edges: DataFrame, per_node: int = 10) -> DataFrame:
     hubs = (
         contacts.where(F.col("size") > hub_degree)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("via", "size"))).alias("hubs"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "via"))).alias("hubs"))
     )
     none = F.array().cast(hubs.schema["hubs"].dataType)
     nodes = materialize(nodes.join(hubs, "id", "left").withColumn("hubs", F.coalesce("hubs", none)))
-    pairs = materialize(
-        nearby.drop("via")
-        .unionByName(_most_popular(_circles(nodes), per_node), allowMissingColumns=True)
-        .where("id != candidate")
+    circles = _circles(nodes)
+    ranked = materialize(with_rank(circles, "circle", [F.desc("degree"), "id"], "rank"))
+
+    # Of this many members of a circle, at least ``per_node`` are new to a node.
+    last = f"degree + {per_node + 1} AS last"
+    walks, known = circles.selectExpr("id", "circle", "weight", "1L AS first", last), nearby
+    while True:
+        pairs = known.select("id", "candidate", "close").union(_members(walks, ranked))
+        known = materialize(_best(pairs, edges, nodes, per_node))
+        hopeful = save(_deeper(walks, ranked, known.where(F.col("position") == per_node)))
+        if not hopeful.count:
+            return known.select("id", "position", "candidate", "score")
+        walks = hopeful.rows
+
+
+def _circles(nodes: DataFrame) -> DataFrame:
+    """``id`` and ``degree`` in the ``circle`` of each of its hubs, and in that of everyone.
+
+    ``weight`` is the evidence of that hub and all of the node's larger ones.
+    """
+    rest = Window.partitionBy("id").orderBy(F.desc("size"), F.desc("via"))
+    weight = F.sum(1 / F.col("size")).over(rest).alias("weight")
+    of_hubs = nodes.select("id", "degree", F.inline("hubs")).select(
+        "id", "degree", F.col("via").cast("string").alias("circle"), weight
+    )
+    return of_hubs.union(nodes.selectExpr("id", "degree", "'everyone'", "0D"))
+
+
+def _members(walks: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Pair each walk's node with the members of its circle from rank ``first`` to ``last``."""
+    # The ranks that a hub needs are dealt out in blocks, so that no task lists all of them.
+    block = HOT_KEY_ROWS.get(walks.sparkSession)
+    wanted = (
+        walks.selectExpr("id", "circle", "last", f"explode(sequence(first, last, {block})) AS low")
+        .repartition("id", "low")
+        .withColumn("rank", F.expr(f"explode(sequence(low, least(low + {block - 1}, last)))"))
+    )
+    candidates = ranked.selectExpr("circle", "rank", "id AS candidate")
+    return lookup(wanted, candidates, ["circle", "rank"]).selectExpr("id", "candidate", "0D")
+
+
+def _best(pairs: DataFrame, edges: DataFrame, nodes: DataFrame, per_node: int) -> DataFrame:
+    """The best of each node's ``pairs``, whose evidence from ordinary neighbours is ``close``."""
+    strangers = materialize(
+        pairs.where("id != candidate")
         .groupBy("id", "candidate")
-        .agg(F.expr("coalesce(sum(close), 0D) AS close"))
+        .agg(F.sum("close").alias("close"))
         .join(edges.toDF("id", "candidate"), ["id", "candidate"], "left_anti")
     )
     distant = "aggregate(array_intersect(own_hubs, candidate_hubs), 0D, (s, h) -> s + 1 / h.size)"
     score = F.col("close") + F.expr(distant) + POPULARITY_WEIGHT * F.log("candidate_degree")
     # With the filter below, Spark keeps the best of each node in every partition before shuffling.
-    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate")
+    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "candidate"))
     return (
-        with_node_values(pairs.withColumn("own", F.col("id")), nodes, "candidate", "own")
+        with_node_values(strangers.withColumn("own", F.col("id")), nodes, "candidate", "own")
         .withColumn("score", score)
-        .select("id", F.row_number().over(best_first).alias("position"), "candidate", "score")
+        .select("id", position.alias("position"), "candidate", "score", "close")
         .where(F.col("position") <= per_node)
     )
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``degree`` in a ``circle`` for each set of hubs that it shares with another.
-
-    Sets of several hubs are found among the distinct sets that nodes have, not among the nodes.
-    """
-    sets = materialize(nodes.where("size(hubs) > 1").selectExpr("hubs.via AS vias").distinct())
-    two = "flatten(transform(vias, a -> transform(filter(vias, b -> a < b), b -> array(a, b))))"
-    by_two = materialize(sets.selectExpr("vias", f"explode({two}) AS two"))
-    shared = (
-        tiled_join(by_two, by_two.toDF("other", "two"), "two")
-        .selectExpr("vias", "to_json(sort_array(array_intersect(vias, other))) AS circle")
-        .distinct()
-    )
-    members = nodes.selectExpr("id", "degree", "hubs.via AS vias")
-    simple = "explode(array_append(transform(vias, via -> string(via)), 'everyone')) AS circle"
-    several = lookup(members.where("size(vias) > 1"), materialize(shared), "vias").drop("vias")
-    return members.selectExpr("id", "degree", simple).unionByName(several)
-
-
-def _most_popular(circles: DataFrame, per_node: int) -> DataFrame:
-    """Pair each member of a circle with as many of its most popular members as could matter.
-
-    All of a circle have at least its hubs in common, so popularity decides among them. Of its first
-    ``degree + per_node + 1`` members, at least ``per_node`` are new to a node.
-    """
-    ranked = with_rank(circles, "circle", [F.desc("degree"), "id"], "rank")
-    # The ranks that a hub needs are dealt out in blocks, so that no task lists all of them.
-    block = HOT_KEY_ROWS.get(circles.sparkSession)
-    last = f"degree + {per_node + 1}"
-    wanted = (
-        circles.selectExpr("*", f"explode(sequence(1L, {last}, {block})) AS first")
-        .repartition("id", "first")
-        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {block - 1}, {last})))"))
+def _deeper(walks: DataFrame, ranked: DataFrame, last_proposals: DataFrame) -> DataFrame:
+    """The next stretch of the walks whose next member could still beat the last proposal."""
+    ahead = ranked.selectExpr("circle", "rank - 1 AS last", "degree")
+    bound = F.col("weight") + POPULARITY_WEIGHT * F.log("degree")
+    return (
+        lookup(walks.where("weight > 0"), ahead, ["circle", "last"])
+        .join(last_proposals.select("id", "score"), "id")
+        .where(bound > F.col("score") + _ROUNDING)
+        .selectExpr("id", "circle", "weight", "last + 1 AS first", f"{_DEEPENING} * last AS last")
     )
-    candidates = ranked.selectExpr("circle", "rank", "id AS candidate")
-    return lookup(wanted, candidates, ["circle", "rank"]).select("id", "candidate")
