@@ -90,7 +90,9 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
     assert [sorted(item // 4 for item in items) for items in bins] == [[0, 1]] * 4
 
 
-@pytest.mark.parametrize("lengths, count", [([2100], 300), (range(2100, 3000), 300), ([10], 60_000)])
+@pytest.mark.parametrize(
+    "lengths, count", [([2_100], 300), (range(2_100, 3_000), 300), ([10], 60_000)]
+)
 def test_any_mix_of_lengths_fills_its_sequences(table, lengths, count):
     rows = [(n, "the " * (random.Random(n).choice(lengths) - 1)) for n in range(count)]
     pieces = jobs.packed_pieces(table(rows, "doc_id int, text string"))

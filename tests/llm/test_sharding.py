@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tablegraph import PlanError
 from tablegraph.llm import jobs
@@ -75,6 +76,22 @@ def test_the_map_is_kept_and_then_edited(spark, tmp_path):
         assign_shards(records, 7, folder, size="size", n_slots=1024)
 
 
+def test_the_first_map_is_that_of_a_plain_greedy_deal(spark, tmp_path):
+    folder, sizes = StoragePath(spark, str(tmp_path / "map")), [n * n % 89 + 1 for n in range(900)]
+    records = spark.range(900).selectExpr("id AS doc_id", "id * id % 89 + 1 AS size")
+    rows = assign_shards(records, 5, folder, size="size", n_slots=64, tolerance=1).collect()
+
+    slots = [xxh64_intdigest(n.to_bytes(8, "little"), 42) % 64 for n in range(900)]
+    weights = [sum(size for size, own in zip(sizes, slots) if own == slot) for slot in range(64)]
+    loads, shards = [0] * 5, [0] * 64
+    for weight, slot in sorted(zip(weights, range(64)), reverse=True):
+        shards[slot] = loads.index(min(loads))
+        loads[shards[slot]] += weight
+    assert list(SlotMap.load(folder).shards) == shards
+    places = [(row.virtual_slot, row.shard) for row in sorted(rows)]
+    assert places == [(slot, shards[slot]) for slot in slots]
+
+
 def test_shards_are_written_whole(spark, table, tmp_path):
     records = table(
         [(n or None, n - 2 if n % 5 else None) for n in range(50)], "doc_id int, size int"

@@ -134,7 +134,7 @@ def test_no_name_removes_the_article_or_a_part_of_it(spark, tmp_path):
             title, first, second = (prose(3 * number + n, 4 + 30 * n) for n in range(3))
             body = (
                 f'<h1>{title}</h1><p id="social-impact">{first}</p><div class=ad>Buy {number}</div>'
-                f'<section id="related-work"><p>a <span class="share">share</span> {second}</section>'
+                f"<section id=related-work><p>a <span class=share>share</span> {second}</section>"
             )
             comments = f"<div id=comments><article><p>{prose(number, 400, 'xb')}</article></div>"
             source = f"<nav>Home</nav>{wrapper.format(body)}{comments}<footer>{second}</footer>"
