@@ -30,7 +30,8 @@ from tablegraph.settings import DIRECT_FILE_ACCESS, RANGE_BYTES
 from tablegraph.storage import StoragePath
 from tablegraph.workers import Item, map_items
 
-BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 4 << 20
+_SHORTEST_RANGE = 64 << 10
 
 # Arrow's name for each URI scheme of Hadoop that it can open.
 _SCHEMES = {
@@ -84,8 +85,8 @@ class Folder:
         """The bytes of a file or a range of it, a bounded number at a time."""
         with self.open(path) as file:
             stop = file.size() if stop is None else stop
-            for offset in range(start, stop, BLOCK_BYTES):
-                yield file.read_at(min(BLOCK_BYTES, stop - offset), offset)
+            for offset in range(start, stop, _BLOCK_BYTES):
+                yield file.read_at(min(_BLOCK_BYTES, stop - offset), offset)
 
     def write(self, path: str, blocks: Iterable[bytes]) -> int:
         """Create or overwrite a file, and return its length."""
@@ -142,14 +143,22 @@ class Listing:
         """Deal rows that stand for these files, or for their ranges, evenly to enough tasks."""
         return work.repartition(self.n_tasks)
 
+    @property
+    def range_bytes(self) -> int:
+        """The length of the ranges to read the files in; shorter where cores would stay idle."""
+        per_core = max(self.n_bytes // self._n_cores, _SHORTEST_RANGE)
+        return min(RANGE_BYTES.get(self.rows.sparkSession), per_core)
+
     @property
     def n_tasks(self) -> int:
-        spark = self.rows.sparkSession
-        n_ranges = self.n_bytes / RANGE_BYTES.get(spark)
         needed = self.n_bytes / _TASK_BYTES + self.n_files / _TASK_FILES
-        useful = min(spark.sparkContext.defaultParallelism, max(n_ranges, self.n_files))
+        useful = min(self._n_cores, max(self.n_bytes / self.range_bytes, self.n_files))
         return math.ceil(max(needed, useful, 1))
 
+    @property
+    def _n_cores(self) -> int:
+        return self.rows.sparkSession.sparkContext.defaultParallelism
+
 
 def tasks_can_open(path: StoragePath) -> bool:
     location = str(path.absolute)

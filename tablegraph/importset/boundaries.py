@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tablegraph.files import Folder, Listing
 from tablegraph.importset.grammar import CLOSED, FAILED, OPEN, RecordGrammar
-from tablegraph.settings import RANGE_BYTES
 from tablegraph.workers import Item, map_items, map_items_to_columns
 
 _PROBE_BYTES = 64 << 10
@@ -44,8 +43,7 @@ def record_slices(
     Ranges begin at regular steps and at the offsets in the array ``cuts``. Without a ``grammar``
     every line is a record, little is read, and lines are not numbered.
     """
-    step = RANGE_BYTES.get(files.rows.sparkSession)
-    filled = files.rows.where("size_bytes > 0")
+    step, filled = files.range_bytes, files.rows.where("size_bytes > 0")
     if cuts is None and files.largest <= step:
         whole = ("0L AS range_start", "0L AS start", "size_bytes AS stop", "1L AS line_no")
         return filled.selectExpr("path", *whole)
@@ -84,7 +82,7 @@ def cut_whole_files(files: DataFrame, grammar: RecordGrammar) -> DataFrame:
 
 
 def with_framing(root: Folder, files: Listing) -> DataFrame:
-    """``path``, ``size_bytes``, the ``mark_bytes`` at the top, and whether a final LF is lacking."""
+    """``path``, ``size_bytes``, any ``mark_bytes`` at the top, and if it is ``unterminated``."""
 
     def probe(items: Iterator[Item]) -> Iterator[tuple]:
         for item in items:

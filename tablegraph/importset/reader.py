@@ -130,7 +130,8 @@ class TableFolder:
             files = Listing.of(ImportSet(root.spark, root).data_files([self.folder]))
             records = read_records(Folder.of(root), files, self.grammar)
         else:
-            whole = self._scan(root.spark.read.format("binaryFile"), StructType.fromDDL(_WHOLE_FILE))
+            reader = root.spark.read.format("binaryFile")
+            whole = self._scan(reader, StructType.fromDDL(_WHOLE_FILE))
             records = cut_whole_files(whole.select(file_path(self.folder), "content"), self.grammar)
         return split_records(records, self.header, self.known_dialect)
 

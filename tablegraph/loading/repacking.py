@@ -94,7 +94,7 @@ def fit_to_command_line(
 
 
 def stored_lines(import_set: ImportSet) -> DataFrame:
-    """Every data line unchanged, with its ``folder``, its ``file`` and that one's ``file_bytes``."""
+    """Every data line unchanged, with its ``folder``, its ``file`` and the ``file_bytes``."""
     return union_all(
         table.raw_lines().select(
             F.lit(table.folder).alias("folder"),

@@ -31,11 +31,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tablegraph import buckets
 from tablegraph.errors import PlanError, StoreError
+from tablegraph.files import list_tree
 from tablegraph.functions.columns import column, quoted
 from tablegraph.operators.frames import empty_table
 from tablegraph.operators.joins import lookup, narrow_to
 from tablegraph.plans.specs import START
-from tablegraph.scratch import MeasuredWrite, save
+from tablegraph.scratch import MeasuredWrite, save, scratch_scope
 from tablegraph.storage import StoragePath
 
 _DATA = "data"
@@ -366,5 +367,7 @@ class GraphStore:
     def unused_files(self) -> list[str]:
         """Data files outside the current version, which can go once no job is using the store."""
         used = {file for table in self.current().tables.values() for file in table.all_files}
-        written = (f"{_DATA}/{path}" for path, _, _ in (self.path / _DATA).walk())
-        return sorted(file for file in written if file.endswith(".parquet") and file not in used)
+        with scratch_scope():
+            listed = list_tree(self.path / _DATA).where(F.col("path").endswith(".parquet"))
+            written = (f"{_DATA}/{file.path}" for file in listed.toLocalIterator())
+            return sorted(file for file in written if file not in used)

@@ -62,7 +62,8 @@ def scattered(spark, tmp_path_factory) -> ImportSet:
 
 @pytest.mark.parametrize("direct", [1, 0])
 def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path, direct):
-    files = {f"set {n}/_é%20/.{n}": "x" * n for n in range(40)} | {"d/" * 40 + "deep": "", "a": "1"}
+    files = {f"set {n}/_é%20/.{n}": "x" * n for n in range(40)}
+    files |= {"d/" * 40 + "deep": "", "a": "1"}
     with session_settings(spark, {DIRECT_FILE_ACCESS.name: direct}):
         listed = list_tree(lay_out(spark, tmp_path, files).path).select("path", "size_bytes")
         assert_rows(listed, [(path, len(text)) for path, text in files.items()])

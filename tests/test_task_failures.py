@@ -10,7 +10,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tablegraph import GraphStore, ImportSetWriter, load_import_set
+from tablegraph import (
+    GraphStore,
+    ImportSet,
+    ImportSetWriter,
+    StoragePath,
+    load_import_set,
+    repack_import_set,
+    stage_import_set,
+    workers,
+)
 from tablegraph.operators.joins import lookup
 from tablegraph.operators.ordering import with_position
 from tablegraph.plans import people
@@ -59,3 +68,25 @@ def test_a_spread_join_matches_every_row_once(as_if_large, staff, table):
 def test_positions_have_no_gap_and_no_repeat(as_if_large, staff):
     numbered = with_position(staff, ["person_id"], "position")
     assert_rows(numbered.select("person_id", "position"), [(n, n) for n in range(60)])
+
+
+def test_files_are_cut_joined_and_copied_once(spark, table, tmp_path, monkeypatch):
+    run = workers.map_items_to_columns
+
+    def with_one_death(rows, work, schema):
+        def die_once(items):
+            yield from work(items)
+            if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+                raise OSError("the executor was lost")
+
+        return run(rows, die_once, schema)
+
+    monkeypatch.setattr(workers, "map_items_to_columns", with_one_death)
+    root, store = StoragePath(spark, tmp_path), GraphStore(spark, str(tmp_path / "store"))
+    writer = ImportSetWriter(spark, root, "set", file_bytes=200)
+    writer.write_nodes(table(STAFF, STAFF_SCHEMA).distinct(), "Person", "person_id")
+
+    stage_import_set(repack_import_set(writer.import_set, root / "even", 500), root / "staging")
+
+    load_import_set(ImportSet(spark, root / "staging/even"), store)
+    assert_rows(store.read("node_Person"), STAFF)
