@@ -180,3 +180,14 @@ def test_sets_of_another_producer_can_be_merged_from_the_command_line(spark, tmp
     assert main(["merge", source, "--from-dialect", "spark", *places]) == 0
     merged = ImportSet(spark, str(tmp_path / "merged"))
     assert_rows(merged.read("node_A"), [("1", 'two\nlines "q"')])
+
+
+@pytest.mark.parametrize("dialect", [None, SPARK_DEFAULTS], ids=["lines", "records"])
+def test_tables_without_data_under_an_awkward_path(spark, store, tmp_path, dialect):
+    strays = {"node_A/k=v/a.csv": "9,no\n", "node_A/x/k=v/a.csv": "9,no\n"}
+    edges = {"rel_R/headers/h.csv": ":START_ID(A),:END_ID(A)", "rel_R/x/k=v/a.csv": "9,9\n"}
+    others = {"node_B/headers/h.csv": "id:ID(B)", "node_B/_a=b.csv": "1\n", "node_B/.csv": "2\n"}
+    files = NOTES | strays | edges | others
+    report = load_import_set(foreign(spark, tmp_path / "a [1] é%20*", files, dialect), store)
+    assert [counts.n_lines for counts in report.counts] == [0, 2, 0]
+    assert {row.path for row in report.ledger.collect()} == {"node_B/_a=b.csv", "node_B/.csv"}

@@ -12,6 +12,7 @@ from tablegraph.plans import people
 from tablegraph.session import session_settings
 from tablegraph.settings import CONCURRENT_WRITES
 from tests.comparison import assert_rows
+from tests.conftest import write_parquet
 from tests.test_export import STAFF_SCHEMA
 
 # Made-up staff, in which every person has two rows.
@@ -97,3 +98,12 @@ def test_fingerprints_follow_the_rows_and_not_their_order(table):
     variants = [rows, rows[::-1], [(None, "a"), *rows[1:]], rows[:1], rows[:1] * 3, []]
     found = fingerprints({str(n): table(v, "x string, y string") for n, v in enumerate(variants)})
     assert found["0"] == found["1"] and len(set(found.values())) == len(variants) - 1
+
+
+def test_slices_by_file_lose_nothing_under_odd_names(spark, tmp_path):
+    names = [f"day={n % 2}/é {n}%20+#.parquet" for n in range(9)]
+    for number, name in enumerate(names):
+        write_parquet(tmp_path / "edges" / name, [(number,)], "id int")
+    edges = spark.read.parquet(str(tmp_path / "edges")).select("id", "day")
+    slices = [table_slice(edges, None, number, 4).collect() for number in range(4)]
+    assert_rows(sum(slices, []), [(n, n % 2) for n in range(9)])
