@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from tablegraph.llm.arrays import byte_grams, low_bytes, owners_of, split_words, starts_of
 from tablegraph.llm.columns import Carried, ColumnOrName, column
-from tablegraph.llm.workers import Chunk, Columns, batch_function, map_chunks
+from tablegraph.llm.workers import CHUNK_BYTES, Chunk, Columns, batch_function, map_chunks
 
 UNDETERMINED = "und"
 
 _ORDERS = (1, 2, 4)
 _SMOOTHING = 0.01
-_CHUNK_BYTES = 4 << 20
 
 # No word counts against a language by more than this many nats, since names and loans occur in all.
 _MAX_EVIDENCE = 12.0
@@ -70,7 +69,7 @@ def train_language_model(
     rows = rows.where("language IS NOT NULL")
     names = sorted(name for (name,) in rows.select("language").distinct().collect())
     kernel = partial(_count_grams, names, bucket_bits)
-    counted = map_chunks(rows, kernel, "cell bigint, count double", _CHUNK_BYTES)
+    counted = map_chunks(rows, kernel, "cell bigint, count double")
     summed = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
     cells, counts = summed["cell"].to_numpy(), summed["count"].to_numpy()
     learnt, firsts = np.unique(cells >> bucket_bits, return_index=True)
@@ -97,7 +96,7 @@ def identify_languages(
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    chunk_bytes = _CHUNK_BYTES * 4 // max(len(model.languages), 4)
+    chunk_bytes = CHUNK_BYTES * 4 // max(len(model.languages), 4)
     identify = batch_function(spark, partial(_identify, shared, penalty), _RESULT, chunk_bytes)
     carried = Carried(docs, text=text)
     rows = carried.rows.withColumn("result", identify("text"))

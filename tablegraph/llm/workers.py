@@ -32,6 +32,8 @@ def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Itera
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield [values.slice(start, end - start) for values in columns]
+        # Arrow's allocator would keep the last chunk's working memory, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
 
 
 def batch_function(
