@@ -13,7 +13,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +37,9 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 _REPORT_ROWS = 4096
 
+# A section's first and last turn, which is all that its neighbours need to know of it.
+_ENDS = "array<struct<turn: bigint, old_role: string>>"
+
 _EDITS = (
     "edits array<struct<edit: string, cost: bigint, turn: bigint, fault: string,"
     " old_role: string, role: string, text: string>>"
@@ -98,18 +101,24 @@ def repair_report(repairs: DataFrame, expected: DataFrame | None = None) -> Data
     """A row per conversation: its faults, the ``cost``, the ``audit`` and ``repaired_sha256``.
 
     ``gaps`` counts missing turn numbers, and ``illegal`` neighbours whose roles may not follow one
-    another. The audit is the edits' letters. The hash is of ``role:text`` a line each; as SHA-256
-    cannot be split, a conversation's sections are streamed past it one at a time. The ids in the
-    one column of ``expected`` are reported even if they have no turns, as empty conversations.
+    another. The audit is the edits' letters, and the hash is of ``role:text`` a line each. Sections
+    are counted and rendered where they lie. As SHA-256 cannot be split, their texts are then
+    streamed past it one at a time. The ids in the one column of ``expected`` are reported even if
+    they have no turns, as empty conversations.
     """
-    if expected is not None:
-        empty = expected.toDF("conv_id").distinct().withColumn("section", F.lit(-1))
-        repairs = repairs.unionByName(empty, allowMissingColumns=True)
-    ordered = repairs.repartition("conv_id").sortWithinPartitions("conv_id", "section")
     figures = ", ".join(f"{name} bigint" for name in _FIGURES)
-    fields = StructType.fromDDL(f"{figures}, audit string, repaired_sha256 string")
-    schema = StructType([repairs.schema["conv_id"], *fields])
-    return map_chunks(ordered.select("conv_id", "edits"), _report, schema)
+
+    def with_id(fields: str) -> StructType:
+        return StructType([repairs.schema["conv_id"], *StructType.fromDDL(fields)]).toNullable()
+
+    summary = with_id(f"section bigint, {figures}, audit string, lines string, ends {_ENDS}")
+    sections = map_chunks(repairs.select("conv_id", "section", "edits"), _summarise, summary)
+    if expected is not None:
+        empty = expected.toDF("conv_id").distinct()
+        sections = sections.unionByName(empty, allowMissingColumns=True)
+    ordered = sections.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    report = with_id(f"{figures}, audit string, repaired_sha256 string")
+    return map_chunks(ordered, _report, report)
 
 
 def _judged(is_repeat: Column) -> Column:
@@ -240,34 +249,48 @@ def _edits(
         yield edit, cost, old["turn"], old["fault"], old["role"], role, old["text"]
 
 
+def _between(first: dict, second: dict) -> dict[str, int]:
+    """What is wrong between two neighbouring turns."""
+    missing = 0 if first["turn"] is None else max(0, second["turn"] - first["turn"] - 1)
+    pair = first["old_role"][:1] + second["old_role"][:1]
+    return {"gaps": missing, "illegal": int(pair not in _LEGAL_PAIRS)}
+
+
+def _summarise(chunks: Iterator[Chunk]) -> Iterator[Columns]:
+    def summary(edits: list[dict]) -> tuple:
+        turns = [edit for edit in edits if edit["edit"] != INSERT]
+        figures = Counter((turn["fault"] for turn in turns), cost=sum(e["cost"] for e in edits))
+        for neighbours in pairwise(turns):
+            figures.update(_between(*neighbours))
+        audit = "".join(edit["edit"] for edit in edits)
+        lines = "\n".join(f"{e['role']}:{e['text']}" for e in edits if e["edit"] != DELETE)
+        return *(figures[name] for name in _FIGURES), audit, lines, [turns[0], turns[-1]]
+
+    for ids, sections, lists in chunks:
+        columns = zip(*(summary(edits.as_py()) for edits in lists))
+        names = (*_FIGURES, "audit", "lines", "ends")
+        yield {"conv_id": ids, "section": sections, **dict(zip(names, columns))}
+
+
 def _report(chunks: Iterator[Chunk]) -> Iterator[Columns]:
-    sections = (pair for ids, lists in chunks for pair in zip(ids.to_pylist(), lists))
-    names, rows = ("conv_id", *_FIGURES, "audit", "repaired_sha256"), []
-    for conv_id, own in groupby(sections, key=lambda section: section[0]):
-        rows.append((conv_id, *_summary(edit for _, edits in own for edit in edits.as_py() or ())))
-        if len(rows) == _REPORT_ROWS:
-            yield dict(zip(names, zip(*rows)))
-            rows = []
-    if rows:
-        yield dict(zip(names, zip(*rows)))
-
-
-def _summary(edits: Iterable[dict]) -> tuple:
-    figures, audit, digest = Counter(), bytearray(), hashlib.sha256()
+    sections = (row for chunk in chunks for row in zip(*(values.to_pylist() for values in chunk)))
+    rows = ((key, *_joined(own)) for key, own in groupby(sections, key=lambda row: row[0]))
+    while batch := list(islice(rows, _REPORT_ROWS)):
+        yield dict(zip(("conv_id", *_FIGURES, "audit", "repaired_sha256"), zip(*batch)))
+
+
+def _joined(sections: Iterable[tuple]) -> tuple:
+    figures, audit, digest = Counter(), [], hashlib.sha256()
     separator, previous = "", None
-    for edit in edits:
-        audit += edit["edit"].encode()
-        figures["cost"] += edit["cost"]
-        if edit["edit"] != DELETE:
-            digest.update(f"{separator}{edit['role']}:{edit['text']}".encode())
-            separator = "\n"
-        if edit["edit"] == INSERT:
+    for _, section, *counts, letters, lines, ends in sections:
+        if section is None:
             continue
-        figures[edit["fault"]] += 1
+        figures.update(dict(zip(_FIGURES, counts)))
+        audit.append(letters)
         if previous:
-            pair = previous["old_role"][:1] + edit["old_role"][:1]
-            figures["illegal"] += pair not in _LEGAL_PAIRS
-            if previous["turn"] is not None:
-                figures["gaps"] += max(0, edit["turn"] - previous["turn"] - 1)
-        previous = edit
-    return *(figures[name] for name in _FIGURES), audit.decode(), digest.hexdigest()
+            figures.update(_between(previous, ends[0]))
+        previous = ends[1]
+        if lines:
+            digest.update(f"{separator}{lines}".encode())
+            separator = "\n"
+    return *(figures[name] for name in _FIGURES), "".join(audit), digest.hexdigest()
