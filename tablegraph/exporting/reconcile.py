@@ -30,7 +30,7 @@ def reconcile(graph: Graph, writer: ImportSetWriter) -> DataFrame:
 
     sightings = []
     for index, table in enumerate(prepared):
-        found = writer.import_set.table(table.folder).read(decoded=False)
+        found = writer.import_set.table(table.folder).read(decoded=False, verified=False)
         sightings += [tally(index, table.records, True), tally(index, found, False)]
     counts = (
         union_all(sightings)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablegraph.errors import LayoutError
+from tablegraph.errors import DataError, LayoutError
 from tablegraph.files import Folder, Listing, copy_files, list_folders, tasks_can_open
 from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import parse_field
@@ -34,6 +34,7 @@ from tablegraph.importset.lines import (
     typed_fields,
 )
 from tablegraph.operators.frames import literal_table, union_all
+from tablegraph.operators.skew import listed_bytes
 from tablegraph.scratch import scratch_folder
 from tablegraph.storage import StoragePath
 
@@ -77,15 +78,23 @@ class TableFolder:
     def grammar(self) -> RecordGrammar:
         return RecordGrammar(self.known_dialect, len(self.header.fields))
 
-    def read(self, decoded: bool = True) -> DataFrame:
+    @property
+    def is_as_exported(self) -> bool:
+        """Whether this library wrote the table, and its files still have the bytes written."""
+        return bool(self.metadata) and not self._change_in(self._exported())
+
+    def read(self, decoded: bool = True, verified: bool = True) -> DataFrame:
         """The records; a relationship's ends are ``start_id`` and ``end_id``.
 
         With metadata, a record that cannot be read fails the job, and ``decoded=False`` leaves
-        nested and binary properties as their text. Without, only the good lines are returned.
+        nested and binary properties as their text. If ``verified``, files that no longer have the
+        bytes of their export are refused. Without metadata, only the good lines are returned.
         """
         if self.metadata is None:
             return good_lines(self.checked_records()).select(*typed_fields(self.header))
         schema, records = StructType.fromJson(self.metadata["schema"]), self._exported()
+        if verified and (change := self._change_in(records)):
+            raise DataError(f"{change}; salvage the table to recover its intact records")
         if not decoded:
             return records
 
@@ -102,21 +111,15 @@ class TableFolder:
 
         The place is ``path``, ``line_no`` and ``n_bytes``. Lines of an unknown dialect get their
         numbers only if ``numbered``, and an exported table's records have only a path.
+
+        An exported table whose files have changed in size is read strictly instead, so that each
+        broken line is located. It has one more fault, ``size_changed``, since a lost file or record
+        breaks no line.
         """
         if self.metadata:
-            no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
-            texts = (F.coalesce(column(n).cast("string"), F.lit("")) for n in self.header.columns)
-            return self._exported().select(
-                file_path(self.folder),
-                no_number.alias("line_no"),
-                no_number.alias("n_bytes"),
-                no_text.alias("line"),
-                F.lit(self.folder).alias("folder"),
-                F.array(*texts).alias("fields"),
-                no_text.alias("reason"),
-            )
+            return self._checked_export()
         if self.dialect:
-            return check_records(self.cut_records(), self.folder, self.header, self.dialect)
+            return self._checked_strictly()
         lines = trimmed_lines(self.raw_lines(), numbered)
         return check_table_lines(lines, self.folder, self.header)
 
@@ -145,6 +148,28 @@ class TableFolder:
             "value",
         )
 
+    def _checked_strictly(self) -> DataFrame:
+        return check_records(self.cut_records(), self.folder, self.header, self.known_dialect)
+
+    def _checked_export(self) -> DataFrame:
+        records = self._exported()
+        if change := self._change_in(records):
+            schema = "path string, folder string, line string, reason string"
+            row = (self.folder, self.folder, change, "size_changed")
+            fault = literal_table(self.path.spark, [row], schema)
+            return self._checked_strictly().unionByName(fault, allowMissingColumns=True)
+        no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
+        texts = (F.coalesce(column(n).cast("string"), F.lit("")) for n in self.header.columns)
+        return records.select(
+            file_path(self.folder),
+            no_number.alias("line_no"),
+            no_number.alias("n_bytes"),
+            no_text.alias("line"),
+            F.lit(self.folder).alias("folder"),
+            F.array(*texts).alias("fields"),
+            no_text.alias("reason"),
+        )
+
     def _scan(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
         """All data files, named by their folder so that the driver never handles one."""
         reader = reader.schema(schema).option("pathGlobFilter", layout.VISIBLE_CSV_FILES)
@@ -168,6 +193,13 @@ class TableFolder:
         copy_files(renamed, self.path, copies)
         return [copies.escaped]
 
+    def _change_in(self, records: DataFrame) -> str | None:
+        """How the files of this scan differ from the export, by the listing that it already has."""
+        written = self.metadata.get("bytes")
+        if written is None or (found := listed_bytes(records)) == written:
+            return None
+        return f"{self.folder} has {found} bytes, but {written} were exported"
+
     def _exported(self) -> DataFrame:
         """The records of a table with metadata, with nested and binary values still as text."""
         schema = StructType.fromJson(self.metadata["schema"])

@@ -57,7 +57,7 @@ def repack_import_set(
 
     try:
         with scratch_scope():
-            _require_intact([table for table in multiline if not table.metadata])
+            _require_intact([table for table in multiline if not table.is_as_exported])
             files = Listing.of(import_set.data_files([table.folder for table in tables]))
             grammars = {table.folder: table.grammar for table in multiline}
             repack_files(import_set.path, files, grammars, staging, file_bytes)

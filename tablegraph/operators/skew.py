@@ -39,6 +39,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The exact size of the files that a reader has just found. Nothing is listed again."""
+    leaf = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    is_table = leaf.nodeName() == "LogicalRelation"
+    return (leaf.relation().location() if is_table else leaf.table().fileIndex()).sizeInBytes()
+
+
 def is_file_scan(rows: DataFrame) -> bool:
     """Whether each row comes from one row of a file, so that some can be had without the rest."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -16,10 +16,13 @@ from tablegraph import (
     ImportSetWriter,
     PlanError,
     load_import_set,
+    repack_import_set,
     salvage_table,
 )
 from tablegraph.cli import main
 from tablegraph.importset import TableFolder
+from tablegraph.loading.checks import content_faults
+from tablegraph.loading.merging import merge_import_sets
 from tablegraph.session import session_settings
 from tablegraph.settings import DIRECT_FILE_ACCESS, RANGE_BYTES
 from tests.comparison import assert_rows
@@ -154,6 +157,43 @@ def test_an_exported_file_that_lost_its_end_fails_the_load(spark, table, store,
         load_import_set(writer.import_set, store)
 
 
+@pytest.fixture
+def cut_export(spark, table, tmp_path) -> ImportSet:
+    """An export of ten nodes, of which the second has since lost the end of its note."""
+    notes = [(n, "two\nlines" if n == 2 else "note") for n in range(1, 11)]
+    writer = ImportSetWriter(spark, str(tmp_path), "set")
+    writer.write_nodes(table(notes, "id int, note string"), "A", "id")
+    (file,) = (writer.import_set.path / "node_A").glob("*.csv")
+    file.write_text(file.read_text().replace('\nlines"', ""))
+    return writer.import_set
+
+
+@pytest.mark.parametrize("older_readers", ["csv,parquet", "parquet"])
+def test_a_cut_export_is_not_read_as_if_it_were_whole(spark, cut_export, older_readers):
+    with session_settings(spark, {"spark.sql.sources.useV1SourceList": older_readers}):
+        with pytest.raises(DataError, match="71 bytes, but 78 were exported"):
+            cut_export.read("node_A")
+
+
+def test_a_cut_export_is_merged_record_by_record(spark, cut_export, tmp_path):
+    writer, report = ImportSetWriter(spark, str(tmp_path), "merged"), cut_export.path.parent / "r"
+    merge_import_sets([cut_export], writer, report)
+
+    assert_rows(writer.import_set.read("node_A"), [(str(n), "note") for n in (1, *range(3, 11))])
+    faults = dict(spark.read.parquet(str(report / "dropped_lines"))["reason", "line"].collect())
+    assert faults.keys() == {"quoting", "size_changed"} and faults["quoting"] == '2,"two'
+    with pytest.raises(DataError):
+        repack_import_set(cut_export, cut_export.path.parent / "repacked")
+
+
+def test_a_check_notices_exported_records_that_are_gone(spark, table, tmp_path):
+    writer = ImportSetWriter(spark, str(tmp_path), "set", file_rows=1)
+    writer.write_nodes(table([(1, "a"), (2, "b")], "id int, note string"), "A", "id")
+    (writer.import_set.path / "node_A").glob("*.csv")[0].write_text("")
+    faults = content_faults(writer.import_set)["bad_lines"]
+    assert_rows(faults.select("path", "reason"), [("node_A", "size_changed")])
+
+
 def test_salvage_keeps_records_and_quarantines_lines(spark, store, tmp_path):
     text = '1,,5\n2,"",x\n3,"cut\n4,"a\\"\r\n\\\\",\n5,6\n'
     files = {"node_A/headers/h.csv": "id:ID(A),note:String,n:Int", "node_A/a.csv": text}
