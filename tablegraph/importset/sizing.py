@@ -17,7 +17,6 @@ from tablegraph.errors import DataError
 from tablegraph.files import Folder, Listing, list_folders
 from tablegraph.functions.columns import column
 from tablegraph.importset.boundaries import record_slices, with_framing
-from tablegraph.importset.dialect import Dialect
 from tablegraph.importset.grammar import RecordGrammar
 from tablegraph.operators.ordering import with_offset
 from tablegraph.storage import StoragePath
@@ -28,15 +27,16 @@ DEFAULT_FILE_BYTES = 256 << 20
 # A file that is at most this much larger than the target is not worth writing again.
 TOLERANCE = 1.25
 
-_MEASURED_ROWS = 10_000
 
+def mean_record_bytes(records: DataFrame) -> float:
+    """The mean width of all records as text, without the few bytes that quoting adds.
 
-def mean_record_bytes(records: DataFrame, dialect: Dialect) -> float:
-    """The width in CSV of the first records, from which the rows of a file can be estimated."""
-    options = {name: str(value) for name, value in dialect.write_options.items()}
-    text = F.to_csv(F.struct(*map(column, records.columns)), options)
-    widths = records.select(F.octet_length(text) + 1).take(_MEASURED_ROWS)
-    return sum(width for (width,) in widths) / len(widths) if widths else 1.0
+    Files of as many rows as this gives are about as many as the table's size calls for, in whatever
+    order wide and narrow records come.
+    """
+    texts = (column(name).cast("string") for name in records.columns)
+    means = records.agg(*(F.avg(F.nvl(F.octet_length(text), F.lit(0))) for text in texts)).first()
+    return sum((mean or 0) + len(",") for mean in means)
 
 
 def split_large_files(

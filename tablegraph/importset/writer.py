@@ -265,11 +265,11 @@ class ImportSetWriter:
     def csv_writer(self, writer: DataFrameWriter, like: DataFrame) -> DataFrameWriter:
         """``writer`` set up for headerless files of rows as wide as those of ``like``.
 
-        They are measured only where a file may get too large, and a few are cheap to fetch.
+        They are measured only where a file may get too large, and a scan is all that it takes.
         """
         n_rows = self.file_rows
         if _EXPANSION * input_bytes(like) > self.file_bytes and is_file_scan(like):
-            fitting = self.file_bytes / sizing.mean_record_bytes(like, self.dialect)
+            fitting = self.file_bytes / sizing.mean_record_bytes(like)
             n_rows = max(1, min(n_rows, int(fitting)))
         options = {**self.dialect.write_options, "maxRecordsPerFile": n_rows}
         return writer.format("csv").options(header=False, **options)

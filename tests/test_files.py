@@ -188,6 +188,19 @@ def test_the_rows_of_a_file_follow_their_measured_width(spark, table, tmp_path,
     assert len(sizes) == 10 and 90_000 < min(sizes) <= max(sizes) <= 100_000
 
 
+def test_wide_rows_at_the_top_do_not_shrink_all_files(spark, tmp_path):
+    note = "if(id < 10000, repeat(sha2(string(id), 256), 8), '') AS note"
+    links = spark.range(0, 200_000, numPartitions=1).selectExpr("id AS a", "id AS b", note)
+    links.write.parquet(str(tmp_path / "links"))
+    writer = ImportSetWriter(spark, str(tmp_path), "set", file_bytes=500_000)
+
+    writer.write_rels(spark.read.parquet(str(tmp_path / "links")), "A", "a", "R", "A", "b")
+
+    sizes = list(map(len, contents(tmp_path / "set/rel_A_R_A", "*.csv").values()))
+    assert max(sizes) <= 625_000 and len(sizes) <= 2 * sum(sizes) / 500_000
+    assert writer.import_set.read("rel_A_R_A").count() == 200_000
+
+
 @pytest.mark.parametrize("filler", ["long note ", 'long\n"note" '])
 def test_files_that_come_out_too_large_are_cut_up(spark, table, tmp_path, filler):
     rows = [(n, n, filler * 300 * (n >= 2_800), "R") for n in range(3_000)]
