@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +48,27 @@ def first_sightings(stream: DataFrame, key: str, lanes: int = 1) -> DataFrame:
     """One row per key, in the batch that first mentions it and never again.
 
     The state holds keys and no other column. There is no watermark, since a repeat may come at
-    any time. For a key that many rows share, give several ``lanes``: its rows are first thinned
-    out in that many tasks, each of which passes on at most one.
+    any time. A key that many rows share is thinned out before it reaches its one task: with several
+    ``lanes`` by that many tasks, which takes a second shuffle and suits few distinct keys, and
+    otherwise where the rows are read, which takes no shuffle and no state.
     """
     if lanes > 1:
         spread = stream.withColumn("_lane", F.spark_partition_id() % lanes)
         stream = spread.dropDuplicates([key, "_lane"]).drop("_lane")
+    else:
+        stream = drop_nearby_repeats(stream, key)
     return stream.dropDuplicates([key])
+
+
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each key in every Arrow batch.
+
+    A stream's ``dropDuplicates`` reduces nothing before its shuffle, so this does it instead.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -105,6 +105,12 @@ def test_a_frequent_key_is_thinned_out_in_lanes(spark, tmp_path):
     assert sorted(kept) == [6, 5 + 3]
 
 
+def test_redeliveries_are_thinned_out_where_they_are_read(table):
+    rows = [(7, "again")] * 9_000 + [(None, "unnamed")] * 30 + [(n, "once") for n in range(10, 40)]
+    thinned = sources.drop_nearby_repeats(table(rows, "key bigint, note string"), "key").collect()
+    assert set(map(tuple, thinned)) == set(rows) and len(thinned) <= 30 + 2 * 3
+
+
 def test_a_stream_does_not_append_to_a_batch_export(spark, table, deliver, tmp_path):
     writer = ImportSetWriter(spark, str(tmp_path))
     writer.write_table(people.LINKED, table(FIRST_LINKS, sources.LINK_SCHEMA))
