@@ -30,6 +30,15 @@ def test_many_tiles_and_odd_groups(spark, tmp_path, monkeypatch):
     assert_matches_sql(jobs.source_divergence(spark, data_dir), data_dir, DEFINITION)
 
 
+def test_counts_passed_on_in_pieces_and_terms_that_all_tie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(divergence, "_CHUNK_BYTES", 500)
+    tied = " ".join(first + second for first in "zé￮😀a" for second in "bÉ😀")
+    sources = ["hot", "hot", "a", "b", "c", None]
+    rows = [(n, f"{prose(n, 30)} {tied * (n % 6 < 2)}", "xa", sources[n % 6], 0) for n in range(90)]
+    data_dir = write_documents(tmp_path, rows)
+    assert_matches_sql(jobs.source_divergence(spark, data_dir), data_dir, DEFINITION)
+
+
 @pytest.mark.parametrize("k, width", [(1, 1), (4, 5000)])
 def test_the_skyband_is_what_fewer_than_k_terms_dominate(table, k, width):
     rng = random.Random(k)

@@ -70,6 +70,13 @@ def test_the_order_of_chunks_and_every_byte_count(spark, table):
     assert all(row.group_size == 1 for row in find_exact_duplicates(docs).collect())
 
 
+def test_a_third_of_all_rows_as_copies_among_near_copies(spark, tmp_path, as_if_large):
+    copied = sentences(*range(120))
+    texts = [copied if n % 3 == 0 else f"{copied[: n * 5]}#{copied[n * 5 :]}" for n in range(900)]
+    data_dir = write_documents(tmp_path, [(n, text, None, None, 0) for n, text in enumerate(texts)])
+    assert_matches_sql(jobs.exact_duplicates(spark, data_dir), data_dir, GROUPED)
+
+
 def test_texts_can_be_normalised_first(table):
     docs = table([(1, "Same"), (2, " same"), (3, "other")], TEXTS)
     found = find_exact_duplicates(docs, text=F.lower(F.trim("text")))
