@@ -18,6 +18,13 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFr
     ``keys`` has one column, which ``rows`` has too. Every row lands on exactly one side, and rows
     of equal key on the same. A filter that is too small only makes the first side larger.
     """
+    probed = flag_by_keys(rows, keys, n_keys, "_suspected")
+    suspects, cleared = probed.where("_suspected"), probed.where("NOT _suspected")
+    return suspects.select(*rows.columns), cleared.select(*rows.columns)
+
+
+def flag_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int, name: str) -> DataFrame:
+    """Like :func:`split_by_keys`, with a column that is true for the first side."""
     (key,) = keys.columns
     n_words = min(_FILTER_WORDS, n_keys // _KEYS_PER_WORD + 1)
     word = F.expr(f"pmod(xxhash64({key}), {n_words}) AS word")
@@ -25,5 +32,4 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFr
     bloom = materialize(keys.groupBy(word).agg(F.bit_or(bits).alias("bits")))
     probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
     suspected = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
-    suspects, cleared = probed.where(suspected), probed.where(~suspected)
-    return suspects.select(*rows.columns), cleared.select(*rows.columns)
+    return probed.select(*rows.columns, suspected.alias(name))

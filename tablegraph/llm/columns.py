@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.errors import PlanError
 from tablegraph.functions.columns import quoted
 
 # A word is a run of anything but ASCII white space, in Spark as in the Arrow kernels.
@@ -35,6 +38,13 @@ class Carried:
         self.columns = [f"_carried{index}" for index in range(len(self._names))]
         self.rows = table.select("*", *map(column, inputs.values())).toDF(*self.columns, *inputs)
 
+    def keep_only(self, names: Sequence[str]) -> None:
+        """Restore only these of the caller's columns, so that no others need to be saved."""
+        if unknown := [name for name in names if name not in self._names]:
+            raise PlanError(f"the table has no columns {unknown}")
+        self.columns = [self.columns[self._names.index(name)] for name in names]
+        self._names = list(names)
+
     def restore(self, rows: DataFrame, **outputs: ColumnOrName) -> DataFrame:
         """The caller's columns, then ``outputs``. An output replaces a column of its name."""
         replaced = {name.lower() for name in outputs}

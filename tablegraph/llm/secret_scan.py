@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
+from tablegraph.llm.bloom import flag_by_keys
 from tablegraph.llm.columns import Carried, ColumnOrName, column
 from tablegraph.llm.workers import Columns, batch_function
 from tablegraph.operators.joins import lookup
-from tablegraph.scratch import materialize
+from tablegraph.scratch import save
 
 _KEYWORDS = "password|passwd|secret|token|api_?key"
 
@@ -55,6 +56,7 @@ def find_secrets(
     repository: ColumnOrName | None = None,
     example_owners: int = 3,
     example_repositories: int = 5,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``secrets``, the findings in the whole text in the order of their starts and kinds.
 
@@ -67,18 +69,27 @@ def find_secrets(
     its leak into an example. Null and empty texts have no findings. Null owners count as one
     owner, and null repositories as one. Repeated rows are each reported and count once. An empty
     table gives no rows.
+
+    For a report, name the few ``columns`` to return: they are saved with the scan, and the texts
+    are read once. Otherwise whole rows are returned. Those without a candidate are then read again
+    rather than saved, and a Bloom filter of the other texts spares them a second search.
     """
     home = F.xxhash64(column(text)) if repository is None else repository
-    carried = Carried(docs, text=text, owner=owner, repository=home)
+    inputs = {"text": text, "owner": owner, "repository": home}
+    carried = Carried(docs, **inputs)
+    if columns is not None:
+        carried.keep_only(columns)
     scan = batch_function(docs.sparkSession, _scan, f"found array<struct<{_SPAN}, digest: string>>")
-    scanned = carried.rows.withColumn("found", scan("text")["found"])
-
-    # Few texts have a candidate. Only those are saved and joined; the rest are never shuffled.
-    suspects = materialize(
-        scanned.where("size(found) > 0")
-        .drop("text")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    rows = carried.rows.select(*carried.columns, *inputs, F.xxhash64("text").alias("text_key"))
+    scanned = rows.withColumn("found", scan("text")["found"]).drop("text")
+
+    # Few texts have a candidate. Only those are joined; the rest are never shuffled.
+    kept = scanned.where("size(found) > 0") if columns is None else scanned
+    saved = save(kept.withColumn("row", F.monotonically_increasing_id()))
+    suspects, rest = saved.rows.where("size(found) > 0"), saved.rows
+    if columns is None:
+        flagged = flag_by_keys(rows, suspects.select("text_key"), saved.count, "suspected")
+        rest = flagged.withColumn("found", scan(F.expr("if(suspected, text, NULL)"))["found"])
     holders = [F.xxhash64(name).alias(name) for name in ("owner", "repository")]
     candidates = suspects.select("row", *holders, F.posexplode("found")).select("*", "col.*")
     spread = candidates.groupBy("digest").agg(
@@ -99,7 +110,7 @@ def find_secrets(
     nothing = F.array().cast(_FINDINGS)
     judged = suspects.join(findings, "row", "left")
     return carried.restore(judged, secrets=F.coalesce("secrets", nothing)).unionByName(
-        carried.restore(scanned.where("size(found) = 0"), secrets=nothing)
+        carried.restore(rest.where("size(found) = 0"), secrets=nothing)
     )
 
 

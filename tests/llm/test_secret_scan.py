@@ -6,9 +6,10 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablegraph.llm import jobs
+from tablegraph.llm import jobs, secret_scan
 from tablegraph.llm.secret_scan import find_secrets, redacted
 from tests.comparison import assert_rows
 from tests.llm.conftest import documents_of, prose, write_documents
@@ -95,6 +96,24 @@ def test_owners_and_repositories_are_counted_as_by_hand(table, either_size):
             assert secret[3:] == (verdict, owners, texts)
 
 
+@pytest.mark.parametrize("columns, most_searches", [(["doc_id"], 1_000), (None, 1_060)])
+def test_clean_texts_are_searched_once(spark, table, monkeypatch, columns, most_searches):
+    searches, scan = spark.sparkContext.accumulator(0), secret_scan._scan
+
+    def counted(texts):
+        searches.add(len(texts) - texts.null_count)
+        return scan(texts)
+
+    monkeypatch.setattr(secret_scan, "_scan", counted)
+    docs = table([(n, f"file {n} {ACCESS * (n % 50 == 0)}", "a") for n in range(1_000)], OWNED)
+    found = find_secrets(docs, columns=columns)
+
+    assert found.columns == [*(columns or docs.columns), "secrets"]
+    counts = found.select("doc_id", F.size("secrets"))
+    assert_rows(counts, [(n, int(n % 50 == 0)) for n in range(1_000)])
+    assert 1_000 <= searches.value <= most_searches
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(table):
     texts = {
         TRICKY[0]: "é😀 Token: '<SECRET>' and <SECRET>, API_KEY=<SECRET>",
