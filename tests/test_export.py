@@ -211,8 +211,10 @@ def test_an_unreadable_record_fails_the_read(staff, writer, line):
     exported = writer.write_table(people.PERSON, staff)
     # A corrupt data file, made up for the test.
     Path(exported.path, "extra.csv").write_text(line)
+    with pytest.raises(DataError, match="were exported"):
+        writer.read_back(people.PERSON)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        writer.read_back(people.PERSON).collect()
+        writer.import_set.table(people.PERSON.folder).read(verified=False).collect()
 
 
 @pytest.mark.parametrize(
