@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 
 from tablegraph import (
     SPARK_DEFAULTS,
+    DataError,
     EntityTable,
     GraphPlan,
     ImportSetWriter,
