@@ -5,6 +5,7 @@ from tablegraph.exporting.reconcile import reconcile
 from tablegraph.exporting.stored import export_stored_graph
 from tablegraph.functions.keys import framed_key, hash_key
 from tablegraph.importset import LOSSLESS, SPARK_DEFAULTS, ImportSet, ImportSetWriter
+from tablegraph.loading.integrity import audit_integrity
 from tablegraph.loading.loader import load_import_set, store_graph
 from tablegraph.loading.repacking import repack_import_set
 from tablegraph.loading.salvage import salvage_table
@@ -35,6 +36,7 @@ __all__ = [
     "StoragePath",
     "StoreError",
     "TableGraphError",
+    "audit_integrity",
     "build_session",
     "decompose",
     "export_stored_graph",

@@ -22,6 +22,7 @@ from tablegraph.importset.lines import parse_headers
 from tablegraph.importset.sizing import DEFAULT_FILE_BYTES
 from tablegraph.loading import catalog, checks
 from tablegraph.loading.handover import loader_arguments
+from tablegraph.loading.integrity import INTACT, UNVERIFIED, audit_integrity
 from tablegraph.loading.loader import LoadReport, load_import_set
 from tablegraph.loading.merging import merge_import_sets
 from tablegraph.loading.repacking import fit_to_command_line, repack_import_set
@@ -111,6 +112,13 @@ def _check(args: argparse.Namespace) -> int:
     return 1 if n_faults else 0
 
 
+def _verify(args: argparse.Namespace) -> int:
+    verdicts = audit_integrity(ImportSet(build_session(), args.import_set))
+    _print_rows(verdicts)
+    accepted = [INTACT] if args.strict else [INTACT, UNVERIFIED]
+    return 0 if verdicts.where(~F.col("verdict").isin(accepted)).isEmpty() else 1
+
+
 def _manifest(args: argparse.Namespace) -> None:
     import_set = _import_set(args)
     if args.repack_to:
@@ -308,7 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--plan", required=True, help=f"one of {', '.join(PLANS)}, or a JSON file")
     add_writer_options(add)
     add("--verify", action="store_true", help="compare the written files with the source")
-    add("--resume", action="store_true", help="be resumable, and keep what a stopped run completed")
+    add("--resume", action="store_true", help="keep what a stopped run completed")
     add("--slices", type=int, default=1, help="commit each table in this many parts")
     add("--load-into", metavar="STORE", help="load the written set into this stored graph")
 
@@ -316,6 +324,10 @@ def _parser() -> argparse.ArgumentParser:
     add_import_set(add)
     add("--report", help="a folder for tables of the faults found")
 
+    add = command("verify", _verify, "tell whether an import set still holds what was exported")
+    add("import_set")
+    add("--strict", action="store_true", help="also fail on a table that has no checksum")
+
     add = command("manifest", _manifest, "print a bulk loader's arguments for an import set")
     add_import_set(add)
     add("--repack-to", help="where to repack the set if its arguments would not fit a command line")

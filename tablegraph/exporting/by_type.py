@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import any_null, column, require_columns
 from tablegraph.importset import ExportedTable, ExportReport, ImportSetWriter, layout
+from tablegraph.importset.checksums import checksum, record_digest
 from tablegraph.importset.writer import PreparedTable, Written, spans_lines
 from tablegraph.operators.frames import empty_table
 from tablegraph.plans.specs import SAFE_NAME, RelSpec
@@ -44,10 +45,11 @@ def export_by_type(
     ).records
 
     staging, files = TemporaryFolder(root), writer.csv_writer(typed.write, shape.source)
+    totals = F.count("*"), spans_lines(shape.records), checksum(record_digest(shape.records))
     try:
         sizes, *_ = run_steps(
             spark,
-            typed.groupBy(_TYPE).agg(F.count("*"), spans_lines(shape.records)).collect,
+            typed.groupBy(_TYPE).agg(*totals).collect,
             lambda: files.partitionBy(_TYPE).save(str(staging)),
             lambda: write_table(
                 edges.withColumn("reason", reason).dropna(subset="reason"), quarantine
@@ -57,11 +59,12 @@ def export_by_type(
         tables = [replace(shape, folder=replace(template, type=n).folder, name=n) for n in figures]
 
         def put_in_place(table: PreparedTable, run: str) -> ExportedTable:
-            staged, (n_rows, multiline) = staging / f"{_TYPE}={table.name}", figures[table.name]
+            staged = staging / f"{_TYPE}={table.name}"
+            n_rows, multiline, total = figures[table.name]
             n_bytes = writer.even_out(staged, len(table.header.fields), multiline)
             (staged / layout.SUCCESS_FILE).write_text("")
             writer.import_set.put_in_place(staged, table.folder, run)
-            return writer.write_header(table, Written(n_rows, n_bytes, multiline), run)
+            return writer.write_header(table, Written(n_rows, n_bytes, multiline, int(total)), run)
 
         def write(run: str, _: bool) -> tuple[list[ExportedTable], list[str]]:
             return run_concurrently(spark, lambda table: put_in_place(table, run), tables), []

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablegraph.errors import LayoutError
 from tablegraph.functions.csv_fields import parse_field, split_fields
@@ -96,6 +97,24 @@ def check_records(records: DataFrame, folder: str, header: Header, dialect: Dial
     return placed.withColumns({"folder": F.lit(folder), "reason": reason}).drop("broken")
 
 
+def typed_records(records: DataFrame, schema: StructType, strict: bool) -> DataFrame:
+    """The ``path`` of each result of :func:`split_records`, and its ``record`` of that ``schema``.
+
+    A broken line or a value of another type fails the job if ``strict``, and is otherwise null.
+    """
+    failure = F.raise_error(F.format_string("%s:%d is not as exported", "path", "line_no"))
+    values = []
+    for position, field in enumerate(schema):
+        text = field_at(position)
+        value = text.try_cast(field.dataType)
+        if strict:
+            value = F.coalesce(value, F.when(text.isNotNull(), failure))
+        values.append(value.alias(field.name))
+    if strict:
+        records = records.where(F.when(F.col("broken"), failure).otherwise(True))
+    return records.select("path", F.struct(*values).alias("record"))
+
+
 def parse_headers(header_files: DataFrame) -> dict[str, Header]:
     """The headers in a table of ``path`` and ``line``, which has a row or so per table folder."""
     folder = F.regexp_extract("path", HEADER_FILE, 1).alias("folder")

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,7 +20,8 @@ from tablegraph.functions.columns import column
 from tablegraph.functions.csv_fields import parse_field
 from tablegraph.importset import layout
 from tablegraph.importset.boundaries import cut_whole_files, read_records
-from tablegraph.importset.dialect import DIALECTS, Dialect, decode, field_type
+from tablegraph.importset.checksums import DIGEST, checksums, record_digest
+from tablegraph.importset.dialect import DIALECTS, LOSSLESS, Dialect, decode, field_type
 from tablegraph.importset.grammar import RecordGrammar
 from tablegraph.importset.headers import Header, HeaderField
 from tablegraph.importset.lines import (
@@ -32,16 +33,25 @@ from tablegraph.importset.lines import (
     split_records,
     trimmed_lines,
     typed_fields,
+    typed_records,
 )
 from tablegraph.operators.frames import literal_table, union_all
 from tablegraph.operators.skew import listed_bytes
 from tablegraph.scratch import scratch_folder
+from tablegraph.settings import WHOLE_FILE_BYTES
 from tablegraph.storage import StoragePath
 
 _TEXT = StructType([StructField("value", StringType())])
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Change(NamedTuple):
+    """How an exported table differs from what was written."""
+
+    reason: str
+    description: str
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """One node or relationship table whose header has been read.
@@ -81,22 +91,49 @@ class TableFolder:
     @property
     def is_as_exported(self) -> bool:
         """Whether this library wrote the table, and its files still have the bytes written."""
-        return bool(self.metadata) and not self._change_in(self._exported())
+        return bool(self.metadata) and not self._size_change(self._exported())
+
+    @property
+    def checksum(self) -> int | None:
+        """What the records' digests must add up to. Only a lossless export can promise that."""
+        promised = self.metadata and self.known_dialect == LOSSLESS
+        return self.metadata.get("checksum") if promised else None
+
+    @cached_property
+    def change(self) -> Change | None:
+        """Any difference from the export. The files are read only if their size shows none."""
+        if not self.metadata:
+            return None
+        scan = self._exported(strict=False)
+        if (change := self._size_change(scan)) or self.checksum is None:
+            return change
+        (found,) = checksums({self.folder: self._divided(scan, strict=False)}).values()
+        return self.content_change(found)
+
+    def content_change(self, found: int) -> Change | None:
+        """The difference, if any, that the checksum of the records as they were read shows."""
+        if found == self.checksum:
+            return None
+        return Change("content_changed", f"{self.folder} has other records than were exported")
 
-    def read(self, decoded: bool = True, verified: bool = True) -> DataFrame:
+    def read(self, decoded: bool = True, verified: bool = True, digests: bool = False) -> DataFrame:
         """The records; a relationship's ends are ``start_id`` and ``end_id``.
 
         With metadata, a record that cannot be read fails the job, and ``decoded=False`` leaves
         nested and binary properties as their text. If ``verified``, files that no longer have the
-        bytes of their export are refused. Without metadata, only the good lines are returned.
+        bytes of their export are refused. With ``digests``, each record also has its share of the
+        :attr:`checksum`. Without metadata, only the good lines are returned.
         """
         if self.metadata is None:
             return good_lines(self.checked_records()).select(*typed_fields(self.header))
-        schema, records = StructType.fromJson(self.metadata["schema"]), self._exported()
-        if verified and (change := self._change_in(records)):
-            raise DataError(f"{change}; salvage the table to recover its intact records")
+        schema, scan = StructType.fromJson(self.metadata["schema"]), self._exported()
+        if verified and (change := self._size_change(scan)):
+            advice = "salvage the table to recover its intact records"
+            raise DataError(f"{change.description}; {advice}")
+        records = self._divided(scan)
+        added = [record_digest(records).alias(DIGEST)] if digests else []
         if not decoded:
-            return records
+            return records.select("*", *added)
 
         def restored(field: StructField, declared: HeaderField) -> Column:
             # Values that were carried over as text, as in a merged set, go by their header.
@@ -104,7 +141,7 @@ class TableFolder:
                 return parse_field(column(field.name), declared.spark_type).alias(field.name)
             return decode(column(field.name), field.dataType).alias(field.name)
 
-        return records.select(*map(restored, schema, self.header.fields))
+        return records.select(*map(restored, schema, self.header.fields), *added)
 
     def checked_records(self, numbered: bool = False) -> DataFrame:
         """Each record's place, its ``line``, ``folder``, ``fields`` and the ``reason`` of a fault.
@@ -112,9 +149,9 @@ class TableFolder:
         The place is ``path``, ``line_no`` and ``n_bytes``. Lines of an unknown dialect get their
         numbers only if ``numbered``, and an exported table's records have only a path.
 
-        An exported table whose files have changed in size is read strictly instead, so that each
-        broken line is located. It has one more fault, ``size_changed``, since a lost file or record
-        breaks no line.
+        An exported table that has changed is read strictly instead, so that each broken line is
+        located. It has one more fault, ``size_changed`` or ``content_changed``, since a lost file
+        or an altered value breaks no line.
         """
         if self.metadata:
             return self._checked_export()
@@ -152,16 +189,20 @@ class TableFolder:
         return check_records(self.cut_records(), self.folder, self.header, self.known_dialect)
 
     def _checked_export(self) -> DataFrame:
-        records = self._exported()
-        if change := self._change_in(records):
+        if change := self.change:
             schema = "path string, folder string, line string, reason string"
-            row = (self.folder, self.folder, change, "size_changed")
+            row = (self.folder, self.folder, change.description, change.reason)
             fault = literal_table(self.path.spark, [row], schema)
             return self._checked_strictly().unionByName(fault, allowMissingColumns=True)
+        scan = self._exported()
+        if self._needs_index(scan):
+            records = typed_records(self.cut_records(), scan.schema, strict=True)
+        else:
+            records = scan.select(file_path(self.folder), F.struct("*").alias("record"))
         no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
-        texts = (F.coalesce(column(n).cast("string"), F.lit("")) for n in self.header.columns)
+        texts = (F.nvl(F.col("record")[n].cast("string"), F.lit("")) for n in self.header.columns)
         return records.select(
-            file_path(self.folder),
+            "path",
             no_number.alias("line_no"),
             no_number.alias("n_bytes"),
             no_text.alias("line"),
@@ -193,21 +234,42 @@ class TableFolder:
         copy_files(renamed, self.path, copies)
         return [copies.escaped]
 
-    def _change_in(self, records: DataFrame) -> str | None:
+    def _size_change(self, scan: DataFrame) -> Change | None:
         """How the files of this scan differ from the export, by the listing that it already has."""
         written = self.metadata.get("bytes")
-        if written is None or (found := listed_bytes(records)) == written:
+        if written is None or (found := listed_bytes(scan)) == written:
             return None
-        return f"{self.folder} has {found} bytes, but {written} were exported"
+        description = f"{self.folder} has {found} bytes, but {written} were exported"
+        return Change("size_changed", description)
 
-    def _exported(self) -> DataFrame:
+    @property
+    def _is_splittable(self) -> bool:
+        """Whether Spark can divide an export's files at any line break.
+
+        Read that way, a line of only white space is skipped, which a single field can be.
+        """
+        return not self.metadata.get("multiline", True) and len(self.header.fields) > 1
+
+    def _needs_index(self, scan: DataFrame) -> bool:
+        """Whether the scan would leave too large a file to one task, as after a repack."""
+        limit = WHOLE_FILE_BYTES.get(self.path.spark)
+        if self._is_splittable or listed_bytes(scan) <= limit or not tasks_can_open(self.path):
+            return False
+        return not list_folders(self.path, [""]).where(F.col("size_bytes") > limit).isEmpty()
+
+    def _divided(self, scan: DataFrame, strict: bool = True) -> DataFrame:
+        """The records of the scan, by way of the boundary index if a file is too large for it."""
+        if not self._needs_index(scan):
+            return scan
+        return typed_records(self.cut_records(), scan.schema, strict).select("record.*")
+
+    def _exported(self, strict: bool = True) -> DataFrame:
         """The records of a table with metadata, with nested and binary values still as text."""
         schema = StructType.fromJson(self.metadata["schema"])
         as_written = StructType([StructField(f.name, field_type(f.dataType)) for f in schema])
-        # Files without a line break in a value can be split among tasks. Read that way, a line of
-        # only white space would be skipped, which a record of a single field can be.
-        whole_files = self.metadata.get("multiline", True) or len(schema) == 1
-        options = {**self.known_dialect.read_options, "multiLine": whole_files}
+        options = {**self.known_dialect.read_options, "multiLine": not self._is_splittable}
+        if not strict:
+            options["mode"] = "PERMISSIVE"
         return self._scan(self.path.spark.read.format("csv").options(**options), as_written)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import column
+from tablegraph.importset.checksums import checksum, record_digest
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.skew import is_file_scan
 
@@ -31,10 +32,7 @@ def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
     """By name, a text that changes with a table's rows but not with their order or layout."""
 
     def summed(name: str, rows: DataFrame) -> DataFrame:
-        values = list(map(column, rows.columns))
-        # The hash skips nulls, so a value that moves to an empty neighbour would go unnoticed.
-        hashed = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20)")
-        total = F.concat_ws(":", F.count("*"), F.sum(hashed))
+        total = F.concat_ws(":", F.count("*"), checksum(record_digest(rows)))
         return rows.agg(F.lit(name).alias("name"), total.alias("fingerprint"))
 
     return dict(union_all(summed(*table) for table in tables.items()).collect())

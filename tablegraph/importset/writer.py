@@ -8,8 +8,8 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tablegraph.errors import DataError, LayoutError, PlanError
 from tablegraph.files import tasks_can_open
 from tablegraph.functions.columns import column, require_columns
 from tablegraph.importset import layout, sizing
+from tablegraph.importset.checksums import checksum, checksums, record_digest
 from tablegraph.importset.dialect import LOSSLESS, Dialect, encode
 from tablegraph.importset.grammar import RecordGrammar
 from tablegraph.importset.headers import FALLBACK_TOKEN, ID, Header
@@ -46,6 +47,7 @@ class Written(NamedTuple):
     n_rows: int | None = None
     n_bytes: int | None = None
     multiline: bool = True
+    checksum: int | None = None
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,23 @@ class PreparedTable:
         ]
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """What decides whether a stopped export can go on.
+
+    ``outdated`` takes a run's id, and names what it completed that the source no longer gives.
+    """
+
+    slices: Sequence[str] = ()
+    fingerprints: dict[str, str] | None = None
+    outdated: Callable[[str], list[str]] | None = None
+
+    def changed_since(self, state: dict[str, Any]) -> list[str]:
+        if state["sources"] is None:
+            return self.outdated(state["run"])
+        return [name for name in self.slices if state["sources"][name] != self.fingerprints[name]]
+
+
 def spans_lines(records: DataFrame) -> Column:
     """The aggregate that says whether any text of ``records`` holds a line break."""
     texts = [column(name) for name, kind in records.dtypes if kind == "string"]
@@ -179,9 +198,11 @@ class ImportSetWriter:
     def write_graph(self, graph: Graph, resume: bool = False, slices: int = 1) -> ExportReport:
         """Export several tables, after checking all of them.
 
-        With ``resume`` the source is fingerprinted first, and an export that was started the same
-        way and stopped is continued: the tables and slices that it completed are kept. If the
-        source has changed since, that is refused. Each table is committed in ``slices`` parts.
+        Each table is committed in ``slices`` parts. With ``resume`` the source is fingerprinted
+        first, and a stopped export of the same tables is continued: the tables and slices that it
+        completed are kept. If the source has changed since, that is refused. An export that was
+        started without ``resume`` took no fingerprint, so what it completed is compared by its
+        checksums with what the source gives now.
         """
         tables = [self.prepare(*table) for table in graph.items()]
         return self.write_prepared(tables, resume, slices)
@@ -207,30 +228,35 @@ class ImportSetWriter:
 
             return run_concurrently(self.spark, export, tables), list(kept)
 
-        return self.as_one_export(tables, write, fingerprints(sources) if resume else None)
+        progress = _Progress(
+            sorted(sources),
+            fingerprints(sources) if resume else None,
+            partial(self._outdated, tables, parts),
+        )
+        return self.as_one_export(tables, write, progress)
 
     def as_one_export(
         self,
         tables: list[PreparedTable],
         write: Callable[[str, bool], tuple[list[ExportedTable], list[str]]],
-        sources: dict[str, str] | None = None,
+        progress: _Progress = _Progress(),
     ) -> ExportReport:
         """Mark the set as unfinished while ``write`` puts ``tables`` in place.
 
         ``write`` gets the run's id and whether that is a stopped run's, and returns the tables
-        and the folders that it kept. A run is continued only if its slices have the fingerprints
-        in ``sources``.
+        and the folders that it kept. A run is continued only if ``progress`` has fingerprints, and
+        shows that its source is unchanged.
         """
         headers = {table.folder: table.header.line for table in tables}
         counts = Counter(table.folder for table in tables)
         if clashes := sorted(folder for folder, count in counts.items() if count > 1):
             raise PlanError(f"several tables would be written to {clashes}")
 
-        plan = {"headers": headers, "dialect": self.dialect.name, "slices": sorted(sources or ())}
+        plan = {"headers": headers, "dialect": self.dialect.name, "slices": list(progress.slices)}
+        sources = progress.fingerprints
         earlier = (self.import_set.export_state() or {}) if sources else {}
         continuing = {**plan, "finished": False}.items() <= earlier.items()
-        if continuing and earlier["sources"] != sources:
-            changed = sorted(name for name in sources if earlier["sources"][name] != sources[name])
+        if continuing and (changed := progress.changed_since(earlier)):
             raise DataError(f"the source of {changed} has changed; export it anew, without resume")
         run = earlier["run"] if continuing else uuid.uuid4().hex
         with self.import_set.unfinished({**plan, "run": run, "sources": sources}):
@@ -278,11 +304,13 @@ class ImportSetWriter:
         self, records: DataFrame, folder: StoragePath, like: DataFrame | None = None
     ) -> Written:
         """Write data files in place of the folder's content."""
-        write = MeasuredWrite(records, multiline=spans_lines(records))
+        total = checksum(record_digest(records))
+        write = MeasuredWrite(records, multiline=spans_lines(records), checksum=total)
         files = self.csv_writer(write.writer, records if like is None else like)
         files.mode("overwrite").save(str(folder))
         n_rows, multiline = write.figures["rows"], write.figures["multiline"]
-        return Written(n_rows, self.even_out(folder, len(records.columns), multiline), multiline)
+        n_bytes = self.even_out(folder, len(records.columns), multiline)
+        return Written(n_rows, n_bytes, multiline, int(write.figures["checksum"]))
 
     def even_out(self, folder: StoragePath, n_fields: int, multiline: bool) -> int:
         """Cut up the files that came out too large in a folder that this writer has just filled.
@@ -310,6 +338,7 @@ class ImportSetWriter:
             "rows": written.n_rows,
             "bytes": written.n_bytes,
             "multiline": written.multiline,
+            "checksum": written.checksum,
             "run": run,
         }
         (folder / layout.TABLE_METADATA).write_json(metadata)
@@ -327,8 +356,9 @@ class ImportSetWriter:
                 log.warning("%s: %s (%s) has no type token; using text", folder, field.name, kind)
         if len(parts) > 1:
             slices = [self._write_slice(part, number, run) for number, part in enumerate(parts)]
-            n_rows, n_bytes, multiline = zip(*slices)
-            written = Written(sum(n_rows), sum(n_bytes), any(multiline))
+            n_rows, n_bytes, multiline, totals = zip(*slices)
+            total = None if None in totals else sum(totals)
+            written = Written(sum(n_rows), sum(n_bytes), any(multiline), total)
         else:
             written = self.write_records(table.records, self.import_set.path / folder, table.source)
         exported = self.write_header(table, written, run)
@@ -343,7 +373,7 @@ class ImportSetWriter:
         """
         folder = self.import_set.path / part.folder
         aside = folder / layout.SLICES / str(number)
-        marker = folder / layout.SLICES / f"{run}-{number}.json"
+        marker = self._marker(part.folder, number, run)
         if not marker.exists():
             written = self.write_records(part.records, aside if number else folder, part.source)
             marker.publish_text(json.dumps(written))
@@ -351,6 +381,26 @@ class ImportSetWriter:
             file.move_to(folder / file.name)
         return Written(*marker.read_json())
 
+    def _marker(self, folder: str, number: int, run: str) -> StoragePath:
+        return self.import_set.path / folder / layout.SLICES / f"{run}-{number}.json"
+
+    def _outdated(
+        self, tables: list[PreparedTable], parts: dict[str, list[PreparedTable]], run: str
+    ) -> list[str]:
+        """The tables and slices that ``run`` finished and that now have other records."""
+        completed, records, recorded = self._completed(tables, run), {}, {}
+        for table in tables:
+            folder = table.folder
+            if folder in completed:
+                records[folder] = table.records
+                recorded[folder] = self.import_set.table(folder).metadata.get("checksum")
+                continue
+            for number, part in enumerate(parts[folder]):
+                if (marker := self._marker(folder, number, run)).exists():
+                    records[f"{folder}/{number}"] = part.records
+                    recorded[f"{folder}/{number}"] = Written(*marker.read_json()).checksum
+        return sorted(name for name, total in checksums(records).items() if total != recorded[name])
+
     def _completed(self, tables: list[PreparedTable], run: str) -> dict[str, ExportedTable]:
         """The tables that the export ``run`` has finished, by folder."""
         completed = {}

@@ -11,14 +11,16 @@ from collections.abc import Mapping
 from contextvars import copy_context
 from dataclasses import astuple, dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegraph.errors import DataError
 from tablegraph.functions.columns import column
 from tablegraph.importset import LOSSLESS, ImportSet, TableFolder, layout
+from tablegraph.importset.checksums import DIGEST, checksum
 from tablegraph.importset.headers import END_ID, ID, START_ID, Header
 from tablegraph.importset.lines import typed_fields
 from tablegraph.loading.ledger import draw_up_ledger, require_balance
@@ -73,7 +75,8 @@ def load_import_set(
     The layout is checked before anything is written, and the new graph appears only when it is
     complete, so after any failure the last good graph is still the current one. A repeated node
     id is stored once. A bad line or a dangling edge fails the load, unless ``quarantine`` is set.
-    Bytes of a data file that became neither a record nor a bad line fail it in any case.
+    Bytes of a data file that became neither a record nor a bad line fail it in any case, and so
+    does an exported table whose records do not add up to its checksum.
     """
     tables = import_set.tables()
     draft = store.replace_all()
@@ -161,7 +164,10 @@ def stored_row_counts(graph: Snapshot) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Parsed:
-    """A table's good ``records``, and if it can have ``bad`` lines, those and all ``outcomes``."""
+    """A table's good ``records``, and if it can have ``bad`` lines, those and all ``outcomes``.
+
+    The records of a table with a checksum carry their digests.
+    """
 
     table: TableFolder
     records: DataFrame
@@ -174,7 +180,7 @@ def _parse(table: TableFolder) -> _Parsed:
     """Parse a table's files once, for both its records and its bad lines."""
     if table.metadata:
         # A record of an exported table that cannot be read fails the load.
-        return _Parsed(table, table.read())
+        return _Parsed(table, table.read(digests=table.checksum is not None))
     is_good = F.col("reason").isNull()
     outcomes = save(
         table.checked_records().select(
@@ -218,11 +224,12 @@ def _load_with_quarantine(draft: Draft, tables: list[_Parsed]) -> list[TableCoun
             draft.put(BAD_LINES, union_all(bad))
 
     def load_edges(parsed: _Parsed) -> TableCounts:
-        edges = _declare(draft, parsed)
-        # Large edge tables are read twice, which should not mean parsing their text twice.
-        if parsed.table.metadata and not is_small(edges):
-            edges = materialize(edges)
-        return _count(parsed, *resolve_edges(draft, parsed.table.folder, edges))
+        edges, figures = _declare(draft, parsed), {}
+        # Edges are read twice, which should not mean parsing their text twice.
+        if parsed.table.metadata:
+            saved = save(edges, **_totals(edges))
+            edges, figures = saved.rows.drop(DIGEST), saved.figures
+        return _count(parsed, *resolve_edges(draft, parsed.table.folder, edges), figures)
 
     nodes = (partial(_load_table, draft, p) for p in tables if p.table.kind == layout.NODE)
     _, *counts = run_steps(spark, set_bad_lines_aside, *nodes)
@@ -236,7 +243,7 @@ def _declare(draft: Draft, parsed: _Parsed) -> DataFrame:
     """Create the table's stored counterpart, still empty, and return the records meant for it."""
     table = parsed.table
     role = table_role(table.folder, table.name, table.header)
-    draft.declare(table.folder, parsed.records.schema, **role)
+    draft.declare(table.folder, parsed.records.drop(DIGEST).schema, **role)
     return parsed.records
 
 
@@ -246,10 +253,16 @@ def _load_table(draft: Draft, parsed: _Parsed) -> TableCounts:
     # A lossless export made the ids distinct, and its row count shows that no file was added.
     exported = table.metadata and table.metadata["dialect"] == LOSSLESS.name
     if exported or table.kind == layout.REL:
-        return _count(parsed, draft.append(table.folder, records), 0)
+        figures = draft.append_measured(table.folder, records, **_totals(records))
+        return _count(parsed, figures["rows"], 0, figures)
     nodes = smallest_per_key(records, table.header.field(ID).column, _copies=F.count("*"))
     figures = draft.append_measured(table.folder, nodes, lines=F.sum("_copies"))
-    return _count(parsed, figures["rows"], (figures["lines"] or 0) - figures["rows"])
+    return _count(parsed, figures["rows"], (figures["lines"] or 0) - figures["rows"], figures)
+
+
+def _totals(records: DataFrame) -> dict[str, Column]:
+    """Taken where records are written: before a shuffle, a task run again would count twice."""
+    return {"checksum": checksum(F.col(DIGEST))} if DIGEST in records.columns else {}
 
 
 def _flagged(graph: Snapshot, folder: str, edges: DataFrame) -> DataFrame:
@@ -257,13 +270,15 @@ def _flagged(graph: Snapshot, folder: str, edges: DataFrame) -> DataFrame:
     return flag_missing_ends(edges, START, start_ids, END, end_ids)
 
 
-def _count(parsed: _Parsed, n_loaded: int, n_dropped: int) -> TableCounts:
-    """A table's counts, which must add up to what its export recorded."""
+def _count(parsed: _Parsed, n_loaded: int, n_dropped: int, figures: dict[str, Any]) -> TableCounts:
+    """A table's counts. They and any checksum in ``figures`` must be as its export recorded."""
     table, n_bad = parsed.table, parsed.n_bad
     n_lines = n_bad + n_loaded + n_dropped
     exported = (table.metadata or {}).get("rows")
     if exported not in (None, n_lines):
         raise DataError(f"{table.folder} has {n_lines} records, but {exported} were exported")
+    if "checksum" in figures and (change := table.content_change(int(figures["checksum"]))):
+        raise DataError(change.description)
     name = layout.folder_name(table.folder)
     return TableCounts(table.kind, name, n_lines, n_bad, n_dropped, n_loaded)
 

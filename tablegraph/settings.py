@@ -40,6 +40,9 @@ CONCURRENT_WRITES = Setting("spark.tablegraph.concurrentWrites", 6)
 # A file whose records may span lines is indexed and read in ranges of this size.
 RANGE_BYTES = Setting("spark.tablegraph.rangeBytes", 32 * 1024 * 1024)
 
+# An exported table whose records may span lines is read a file per task, unless one is larger.
+WHOLE_FILE_BYTES = Setting("spark.tablegraph.wholeFileBytes", 512 * 1024 * 1024)
+
 # A write to a stored table is divided by key into buckets of about this size.
 BUCKET_BYTES = Setting("spark.tablegraph.bucketBytes", 128 * 1024 * 1024)
 
