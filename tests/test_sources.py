@@ -93,6 +93,45 @@ def test_a_heavy_value_is_divided_by_the_next_column(spark, table, database, hea
     assert max(Counter(connection for _, connection in placed).values()) <= 230
 
 
+# Made up for the test, among them one that would end a literal if it were quoted naively.
+ODD_TEXTS = [None, "", " ", "a ", "A", "é", "back\\", "x' OR '1'='1", "line\nbreak"]
+
+
+def as_varchar(rows, database: Database) -> str:
+    """Store the rows and return a query for them, since Spark gives Derby text as large objects."""
+    rows.write.jdbc(database.url, "t")
+    values = (
+        f'CAST("{name}" AS VARCHAR(40)) AS "{name}"' if kind == "string" else f'"{name}"'
+        for name, kind in rows.dtypes
+    )
+    return f"(SELECT {', '.join(values)} FROM t) texts"
+
+
+@pytest.mark.parametrize("collation", ["", ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"])
+@pytest.mark.parametrize("split_by", ["token", "email", "name", ["k", "token"]], ids=str)
+def test_text_divides_a_read_in_any_collation(spark, table, database, collation, split_by):
+    tokens = (str(uuid.uuid5(uuid.NAMESPACE_OID, str(n))) for n in range(600))
+    rows = [
+        (7, token, f"user{n:06}@example.org", "aBcDeF"[n % 6] + token)
+        for n, token in enumerate(tokens)
+    ]
+    rows += [(7, text, text, text) for text in ODD_TEXTS]
+    database = Database(database.url + collation, connections=3)
+    stored = as_varchar(table(rows, "k int, token string, email string, name string"), database)
+
+    read = database.read(spark, stored, split_by)
+
+    assert_rows(read, rows)
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) <= 260
+
+
+def test_stored_text_cannot_alter_a_statement(spark, table, database):
+    rows = [(text,) for text in ODD_TEXTS] * 20
+    stored = as_varchar(table(rows, "name string"), database)
+    assert_rows(Database(database.url, connections=9).read(spark, stored, "name"), rows)
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x:hunter2", {"password": "hunter2"}))
