@@ -230,7 +230,11 @@ def test_a_failed_load_keeps_the_last_good_graph(
 def test_a_copied_data_file_is_noticed(exported, store):
     folder = Path(str(exported.import_set.path), "node_Job")
     shutil.copy(max(folder.glob("*.csv"), key=lambda f: f.stat().st_size), folder / "copy.csv")
-    with pytest.raises(DataError, match="2 were exported"):
+    with pytest.raises(DataError, match="32 bytes, but 16 were exported"):
+        load_import_set(exported.import_set, store)
+    metadata = exported.import_set.path / "node_Job/_table.json"
+    metadata.write_json({**metadata.read_json(), "bytes": None})
+    with pytest.raises(DataError, match="4 records, but 2 were exported"):
         load_import_set(exported.import_set, store)
 
 

@@ -75,12 +75,12 @@ def test_a_resume_refuses_a_changed_source(table, writer, monkeypatch):
     assert [table.n_rows for table in writer.write_graph(changed).tables] == [40, 80]
 
 
-def test_nothing_is_kept_of_a_run_that_took_no_fingerprints(table, writer, monkeypatch):
+def test_slices_are_kept_of_a_run_that_took_no_fingerprints(table, writer, monkeypatch):
     staff = table(STAFF, STAFF_SCHEMA)
     stop_while_moving_a_slice_in(writer, staff, monkeypatch, resume=False)
     writes = count_writes(writer, monkeypatch)
     writer.write_graph(graph_of(staff), resume=True, slices=3)
-    assert len(writes) == 6 and writer.read_back(people.PERSON).count() == 40
+    assert len(writes) == 6 - 2 and writer.read_back(people.PERSON).count() == 40
 
 
 def test_edges_from_files_are_sliced_by_file_and_others_by_value(spark, tmp_path):
