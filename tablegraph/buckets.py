@@ -8,9 +8,7 @@ folder is labelled with that number plus its bucket, so the label's highest bit
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +16,13 @@ from pyspark.sql import functions as F
 from tablegraph.functions.columns import column, quoted
 from tablegraph.operators.skew import estimated_bytes, input_bytes
 from tablegraph.settings import BUCKET_BYTES
+from tablegraph.storage import StoragePath
 
 LABEL = "_bucket"
 
 # This bounds what the driver collects to choose the files for some keys.
 _MAX_BITS = 16
 
-_LABELLED = re.compile(rf"/{LABEL}=(\d+)/[^/]*\Z")
-
 
 def bucket(key: Column, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets))
@@ -52,22 +49,9 @@ def arranged(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     return labelled.hint("rebalance", LABEL).sortWithinPartitions(LABEL, column(key))
 
 
-def finest(files: Sequence[str]) -> int:
-    return max((_place(file)[0] for file in files), default=1)
-
-
-def files_of(files: Sequence[str], wanted: Sequence[int]) -> list[str]:
-    """The files that can hold keys of the ``wanted`` buckets, counted in the finest division."""
-
-    @cache
-    def wanted_among(n_buckets: int) -> set[int]:
-        return {number % n_buckets for number in wanted}
-
-    return [file for file in files for n, own in [_place(file)] if own in wanted_among(n)]
-
-
-def _place(file: str) -> tuple[int, int]:
-    """The number of buckets of the file's write, and the file's own."""
-    label = int(found[1]) if (found := _LABELLED.search(file)) else 1
-    n_buckets = 1 << label.bit_length() - 1
-    return n_buckets, label - n_buckets
+def folders_of(write: StoragePath, n_buckets: int, wanted: Sequence[int]) -> list[StoragePath]:
+    """The folders of a write that can hold keys of the ``wanted`` buckets of a finer division."""
+    if n_buckets == 1:
+        return [write]
+    names = {f"{LABEL}={n_buckets + number % n_buckets}" for number in wanted}
+    return [folder for folder in write.glob(f"{LABEL}=*") if folder.name in names]

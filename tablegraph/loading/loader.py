@@ -141,7 +141,7 @@ def release_edges(draft: Draft, folder: str, new_nodes: Mapping[str, DataFrame])
         for name, rows in new_nodes.items()
         if draft.tables[name].role["id_space"] in (role["start_space"], role["end_space"])
     ]
-    if not ids or not draft.tables[held].files:
+    if not ids or not draft.tables[held].writes:
         return
     ends = draft.read(held).withColumn("_id", F.explode(F.array_distinct(F.array(START, END))))
     touched = materialize(

@@ -3,12 +3,15 @@
 ::
 
     <store>/data/<table>/<write>/[_bucket=<n>/]*.parquet     never changed once written
-    <store>/versions/<number>.json                           the files of all tables in one version
+    <store>/versions/<number>.json                           the writes of all tables in one version
 
 A change writes new files and then publishes one small manifest. Until then readers see the last
 version, and a job that fails or is stopped leaves only unused files behind. A store takes one
 writer at a time. Nothing is ever deleted here; :meth:`GraphStore.unused_files` lists what can go.
 
+The manifest has one entry for each write, however many files that made. The entry holds their
+bytes, so a table that has lost or gained a file is refused when it is read whole.
+
 Changing rows appends the new ones and a tombstone for each key, and reading leaves out the rows
 that a later tombstone covers. A table is compacted once it has half as many tombstones as rows, so
 on average a change costs what its own rows cost. Large writes are divided into buckets by the
@@ -21,9 +24,9 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
-from itertools import count
-from typing import Any
+from itertools import chain, count
+from pathlib import PurePosixPath
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,46 +38,59 @@ from tablegraph.files import list_tree
 from tablegraph.functions.columns import column, quoted
 from tablegraph.operators.frames import empty_table
 from tablegraph.operators.joins import lookup, narrow_to
+from tablegraph.operators.skew import listed_bytes
 from tablegraph.plans.specs import START
 from tablegraph.scratch import MeasuredWrite, save, scratch_scope
 from tablegraph.storage import StoragePath
 
 _DATA = "data"
 _VERSIONS = "versions"
-_PARQUET_FILES = "*.parquet"
 
 # Orders a row or tombstone among a table's writes: the version, with the write's number below it.
 _STAMP = "_stamp"
 _WRITE_BITS = 24
 
 
+class Write(NamedTuple):
+    """The files that one job has put at ``path``, which is relative to the store."""
+
+    path: str
+    n_buckets: int = 1
+    n_bytes: int | None = None
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, its files relative to the store, and what it means in the graph."""
+    """A table's schema, the writes that hold its rows, and what it means in the graph."""
 
     schema: dict[str, Any]
-    files: list[str]
+    writes: list[Write]
     role: dict[str, str] = field(default_factory=dict)
-    # Files of tombstones, by the JSON list of the key columns that they name.
-    tombstones: dict[str, list[str]] = field(default_factory=dict)
+    # Writes of tombstones, by the JSON list of the key columns that they name.
+    tombstones: dict[str, list[Write]] = field(default_factory=dict)
     n_written: int = 0
     n_tombstones: int = 0
     bucket_key: str | None = None
 
+    @classmethod
+    def from_manifest(cls, entry: dict[str, Any]) -> StoredTable:
+        """Older manifests name single ``files``, each of which counts as a write of its own."""
+
+        def parsed(listed: list) -> list[Write]:
+            return [Write(item) if isinstance(item, str) else Write(*item) for item in listed]
+
+        table = cls(**{"writes" if name == "files" else name: entry[name] for name in entry})
+        tombstones = {key: parsed(listed) for key, listed in table.tombstones.items()}
+        return replace(table, writes=parsed(table.writes), tombstones=tombstones)
+
     @property
-    def all_files(self) -> list[str]:
-        return [*self.files, *(file for files in self.tombstones.values() for file in files)]
+    def all_writes(self) -> list[Write]:
+        return list(chain(self.writes, *self.tombstones.values()))
 
     @property
     def n_buckets(self) -> int:
         """Into how many buckets the most finely divided of its writes went."""
-        return buckets.finest(self.all_files)
-
-    def within(self, wanted: Sequence[int]) -> StoredTable:
-        """The table with only the files that can hold keys of the ``wanted`` buckets."""
-        keep = partial(buckets.files_of, wanted=wanted)
-        tombstones = {listed: keep(files) for listed, files in self.tombstones.items()}
-        return replace(self, files=keep(self.files), tombstones=tombstones)
+        return max((write.n_buckets for write in self.all_writes), default=1)
 
 
 def node_role(label: str, key: str, id_space: str) -> dict[str, str]:
@@ -107,17 +123,18 @@ class Snapshot:
         if 2 * len(wanted) > n_buckets:
             return self._read_table(table)
         # A coarser file also has rows of other buckets, whose tombstones are not read.
-        return self._read_table(table.within(wanted)).where(buckets.among(key, n_buckets, wanted))
+        return self._read_table(table, wanted).where(buckets.among(key, n_buckets, wanted))
 
-    def _read_table(self, table: StoredTable) -> DataFrame:
+    def _read_table(self, table: StoredTable, wanted: list[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.tombstones:
-            return self._read_files(table.files, schema)
+            return self._read_writes(table.writes, schema, wanted)
         stamp = StructField(_STAMP, LongType())
-        stored = rows = self._read_files(table.files, StructType([*schema, stamp]))
-        for listed, files in table.tombstones.items():
+        stored = rows = self._read_writes(table.writes, StructType([*schema, stamp]), wanted)
+        for listed, writes in table.tombstones.items():
             names = json.loads(listed)
-            graves = self._read_files(files, StructType([*(schema[n] for n in names), stamp]))
+            stamped_key = StructType([*(schema[name] for name in names), stamp])
+            graves = self._read_writes(writes, stamped_key, wanted)
             latest = graves.groupBy(_key(names)).agg(F.max(_STAMP).alias("_buried"))
             keyed, like = rows.select("*", _key(names)), stored.select(_key(names))
             # Rows that were written before any tombstone have no stamp.
@@ -125,11 +142,22 @@ class Snapshot:
             rows = rows.where(f"_buried IS NULL OR {_STAMP} > _buried").drop("_key", "_buried")
         return rows.select(*map(quoted, schema.names))
 
-    def _read_files(self, files: list[str], schema: StructType) -> DataFrame:
-        if not files:
+    def _read_writes(
+        self, writes: list[Write], schema: StructType, wanted: list[int] | None = None
+    ) -> DataFrame:
+        def folders(write: Write) -> list[StoragePath]:
+            path = self.path / write.path
+            return [path] if wanted is None else buckets.folders_of(path, write.n_buckets, wanted)
+
+        paths = [folder.escaped for write in writes for folder in folders(write)]
+        if not paths:
             return empty_table(self.path.spark, schema)
-        paths = [(self.path / file).escaped for file in files]
-        return self.path.spark.read.schema(schema).parquet(*paths)
+        rows = self.path.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        sizes = [write.n_bytes for write in writes]
+        if wanted is None and None not in sizes and (found := listed_bytes(rows)) != sum(sizes):
+            place = (self.path / writes[0].path).parent
+            raise StoreError(f"a table in {place} has {found} bytes, but {sum(sizes)} were stored")
+        return rows
 
 
 def _key(names: Sequence[str]) -> Column:
@@ -171,26 +199,24 @@ class Draft(Snapshot):
 
     def append_measured(self, name: str, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
         """Add the declared table's columns of ``rows``; returns ``aggregates`` over all columns."""
-        folder = self._new_folder(name)
-        figures = self._write(name, folder, *self._stamped(rows, name), aggregates)
-        self._attach(name, folder, figures["rows"])
+        write, figures = self._write(name, *self._stamped(rows, name), aggregates)
+        self._attach(name, write, figures["rows"])
         return figures
 
     def append_either(
         self, rows: DataFrame, condition: Column, if_true: str, if_false: str
     ) -> tuple[int, int]:
         """Divide rows between two declared tables of one schema in one pass; returns the counts."""
-        folder = self._new_folder(if_true)
         stamped, columns = self._stamped(rows, if_true, if_false)
         routed = stamped.withColumn("_route", condition)
         key = self.tables[if_true].bucket_key
         if key and self._keyed_by(if_false, key).bucket_key != key:
             raise StoreError(f"{if_true!r} and {if_false!r} are bucketed by different keys")
         counted = {"matching": F.count_if("_route")}
-        figures = self._write(if_true, folder, routed, columns, counted, ["_route"])
+        write, figures = self._write(if_true, routed, columns, counted, ["_route"])
         n_true, n_false = figures["matching"], figures["rows"] - figures["matching"]
-        self._attach(if_true, f"{folder}/_route=true", n_true)
-        self._attach(if_false, f"{folder}/_route=false", n_false)
+        self._attach(if_true, write._replace(path=f"{write.path}/_route=true"), n_true)
+        self._attach(if_false, write._replace(path=f"{write.path}/_route=false"), n_false)
         return n_true, n_false
 
     def rewrite(
@@ -209,7 +235,7 @@ class Draft(Snapshot):
         )
         old = self.read(name, near=keys if change else None).select("*", _key(names))
         old = lookup(old, keys.select(_key(names)), "_key", "left_semi").drop("_key")
-        if table.files:
+        if table.writes:
             self._bury(name, keys)
         if change is not None:
             self.append(name, change(old))
@@ -277,26 +303,27 @@ class Draft(Snapshot):
     def _write(
         self,
         name: str,
-        folder: str,
         rows: DataFrame,
         columns: Sequence[str],
         aggregates: dict[str, Column],
         routes: Sequence[str] = (),
-    ) -> dict[str, Any]:
-        """Write ``columns`` in folders by ``routes`` and by bucket, and return the figures."""
-        key = self.tables[name].bucket_key
-        if key in columns and (n_buckets := buckets.count_for(rows)) > 1:
+    ) -> tuple[Write, dict[str, Any]]:
+        """Write ``columns`` in folders by ``routes`` and by bucket; also returns the figures."""
+        folder, key = self._new_folder(name), self.tables[name].bucket_key
+        n_buckets = buckets.count_for(rows) if key in columns else 1
+        if n_buckets > 1:
             rows, routes = buckets.arranged(rows, key, n_buckets), [*routes, buckets.LABEL]
         write = MeasuredWrite(rows, [*columns, *routes], **aggregates)
         write.writer.partitionBy(*routes).parquet(str(self.path / folder))
-        return write.figures
+        return Write(folder, n_buckets), write.figures
 
     def _bury(self, name: str, keys: DataFrame) -> None:
-        folder, table, listed = self._new_folder(name), self.tables[name], json.dumps(keys.columns)
+        table, listed = self.tables[name], json.dumps(keys.columns)
         stamped = keys.withColumn(_STAMP, F.lit(next(self._stamps)).cast("long"))
-        if n_keys := self._write(name, folder, stamped, stamped.columns, {})["rows"]:
-            files = [*table.tombstones.get(listed, ()), *self._files_in(folder)]
-            tombstones = {**table.tombstones, listed: files}
+        write, figures = self._write(name, stamped, stamped.columns, {})
+        if n_keys := figures["rows"]:
+            writes = [*table.tombstones.get(listed, ()), self._sized(write)]
+            tombstones = {**table.tombstones, listed: writes}
             n_tombstones = table.n_tombstones + n_keys
             self.tables[name] = replace(table, tombstones=tombstones, n_tombstones=n_tombstones)
 
@@ -321,16 +348,16 @@ class Draft(Snapshot):
             raise PlanError(f"{name!r} cannot be the name of a stored table")
         return f"{_DATA}/{name}/{uuid.uuid4().hex}"
 
-    def _files_in(self, folder: str) -> list[str]:
-        written = self.path / folder
-        files = written.glob(_PARQUET_FILES) or written.glob(f"{buckets.LABEL}=*/{_PARQUET_FILES}")
-        return [folder + str(file).removeprefix(str(written)) for file in files]
+    def _sized(self, write: Write) -> Write:
+        """The write with its bytes, as a later reader will find them. No file is opened."""
+        scan = self._read_writes([write], StructType([StructField(_STAMP, LongType())]))
+        return write._replace(n_bytes=listed_bytes(scan))
 
-    def _attach(self, name: str, folder: str, n_rows: int) -> None:
+    def _attach(self, name: str, write: Write, n_rows: int) -> None:
         if n_rows:
             table = self.tables[name]
-            files = table.files + self._files_in(folder)
-            self.tables[name] = replace(table, files=files, n_written=table.n_written + n_rows)
+            writes = [*table.writes, self._sized(write)]
+            self.tables[name] = replace(table, writes=writes, n_written=table.n_written + n_rows)
 
 
 class GraphStore:
@@ -348,7 +375,7 @@ class GraphStore:
         if not manifests:
             return Snapshot(self.path)
         manifest = manifests[-1].read_json()
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        tables = {name: StoredTable.from_manifest(t) for name, t in manifest["tables"].items()}
         version = int(manifests[-1].name.removesuffix(".json"))
         return Snapshot(self.path, version, tables, manifest["progress"])
 
@@ -366,8 +393,9 @@ class GraphStore:
 
     def unused_files(self) -> list[str]:
         """Data files outside the current version, which can go once no job is using the store."""
-        used = {file for table in self.current().tables.values() for file in table.all_files}
+        tables = self.current().tables.values()
+        used = {PurePosixPath(write.path) for table in tables for write in table.all_writes}
         with scratch_scope():
             listed = list_tree(self.path / _DATA).where(F.col("path").endswith(".parquet"))
-            written = (f"{_DATA}/{file.path}" for file in listed.toLocalIterator())
-            return sorted(file for file in written if file not in used)
+            written = (PurePosixPath(_DATA, file.path) for file in listed.toLocalIterator())
+            return sorted(str(file) for file in written if used.isdisjoint([file, *file.parents]))

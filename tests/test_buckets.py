@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from tablegraph import GraphStore, load_import_set
+from tablegraph import GraphStore, StoreError, load_import_set
 from tablegraph.incremental import jobs
 from tablegraph.session import session_settings
 from tablegraph.settings import BUCKET_BYTES
@@ -30,7 +31,7 @@ def totals(rows):
 def test_a_small_merge_reads_only_the_buckets_of_its_keys(spark, store):
     draft, scanned = store.edit(), []
     draft.merge("t", spark.range(4_000).selectExpr("id", "1L AS n"), ["id"], totals)
-    assert draft.tables["t"].n_buckets == len(draft.tables["t"].files) == 32
+    assert draft.tables["t"].n_buckets == len(draft.read("t").inputFiles()) == 32
 
     def watched(rows):
         scanned.extend(file for file in rows.inputFiles() if "/store/" in file)
@@ -61,6 +62,54 @@ def test_writes_of_any_size_mix(spark, table, store):
     assert_rows(draft.read("t"), expected.items())
 
 
+def test_the_manifest_does_not_grow_with_the_files(spark, store, tmp_path):
+    for n_rows in (10, 8_000):
+        draft = store.replace_all()
+        draft.put("t", spark.range(n_rows, numPartitions=1), key="id")
+        draft.commit()
+    small, large = (file.stat().st_size for file in sorted(tmp_path.glob("store/versions/0*")))
+    assert len(store.read("t").inputFiles()) == 64 and large < small + 10
+    assert store.read("t").count() == 8_000 and len(store.unused_files()) == 1
+
+
+@pytest.mark.parametrize("accident", ["emptied", "copied"])
+def test_a_table_whose_files_have_changed_is_refused(spark, store, accident):
+    draft = store.edit()
+    draft.put("t", spark.range(500), key="id")
+    file = draft.commit().path.glob("data/t/*/*/*.parquet")[0]
+    if accident == "emptied":
+        file.write_bytes(b"")
+    else:
+        file.copy_to(file.parent / "again.parquet")
+    with pytest.raises(StoreError, match="were stored"):
+        store.read("t")
+
+
+def test_a_manifest_that_names_single_files_is_still_read(spark, table, store, tmp_path):
+    def add(rows):
+        draft = store.edit()
+        draft.merge("t", rows, ["id"], totals)
+        draft.commit()
+
+    def files(writes):
+        found = (file for path, *_ in writes for file in (root / path).rglob("*.parquet"))
+        return [str(file.relative_to(root)) for file in found]
+
+    root, change = tmp_path / "store", table([(3, 1)], "id bigint, n bigint")
+    add(spark.range(500).selectExpr("id", "1L AS n"))
+    add(change)
+    manifest = json.loads((root / f"versions/{2:012}.json").read_text())
+    entry = manifest["tables"]["t"]
+    entry["files"] = files(entry.pop("writes"))
+    entry["tombstones"] = {key: files(writes) for key, writes in entry["tombstones"].items()}
+    (root / f"versions/{3:012}.json").write_text(json.dumps(manifest))
+
+    add(change)
+
+    assert_rows(store.read("t"), [(n, 3 if n == 3 else 1) for n in range(500)])
+    assert store.unused_files() == []
+
+
 def test_a_load_buckets_nodes_and_edges(spark, store, tmp_path):
     with session_settings(spark, {BUCKET_BYTES.name: 100}):
         graph = load_import_set(lay_out(spark, tmp_path / "s", SHOP), store, quarantine=True).graph

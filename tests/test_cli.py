@@ -112,7 +112,8 @@ def test_stream_catches_up_and_its_store_can_be_compacted(spark, tmp_path, capsy
     store = GraphStore(spark, str(tmp_path / "store"))
     before = store.current()
     assert main(["compact", str(store.path)]) == 0
-    unused = [str(store.path / file) for file in before.tables["person_degrees"].files]
+    folders = [store.path / write.path for write in before.tables["person_degrees"].writes]
+    unused = [str(file) for folder in folders for file in folder.glob("*.parquet")]
     assert capsys.readouterr().out.split() == unused
     assert_rows(store.read("person_degrees"), before.read("person_degrees").collect())
     assert store.current().progress == before.progress

@@ -74,7 +74,7 @@ def test_scattered_changes_rewrite_no_stored_file(spark, store, either_size):
         draft.rewrite("t", spark.range(20, 22))
         after = draft.commit()
 
-    assert set(before.tables["t"].files) <= set(after.tables["t"].files)
+    assert set(before.read("t").inputFiles()) <= set(after.read("t").inputFiles())
     assert after.tables["t"].n_written == 4_000 + 200 + 199
     assert store.unused_files() == []
     expected = [(n, 0 if n % 20 else 2) for n in range(4_000) if n not in (20, 21)]

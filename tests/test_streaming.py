@@ -199,7 +199,7 @@ def test_waiting_edges_are_not_rewritten(deliver, store):
     def arrive(path: str, *texts: str) -> set[str]:
         rows = [(path, number, text) for number, text in enumerate(texts, 1)]
         deliver(lambda s: jobs.load_arriving_set(s, headers, store), sources.LINE_SCHEMA, rows)
-        return set(store.current().tables["dangling_rel_R"].files)
+        return set(store.current().tables["dangling_rel_R"].writes)
 
     first = arrive("rel_R/1.csv", *(f"1,{n}" for n in range(20)))
     second = arrive("rel_R/2.csv", "1,2")
