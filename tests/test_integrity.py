@@ -141,6 +141,16 @@ def test_checksums_outlast_slices_cuts_repacks_and_buckets(spark, table, store,
     assert graph.read(nodes.folder).columns == rows.columns
 
 
+@pytest.mark.parametrize("settings", [{}, IN_RANGES], ids=["whole", "ranges"])
+def test_a_zone_offset_keeps_its_seconds(spark, store, tmp_path, settings):
+    writer = ImportSetWriter(spark, str(tmp_path), "set")
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Chicago", **settings}):
+        rows = spark.sql(r"SELECT 1 AS id, '\n' AS note, timestamp_seconds(-3786825600) AS at")
+        writer.write_nodes(rows.withColumn("all", F.array("at")), "A", "id")
+        stored = load_import_set(writer.import_set, store).graph.read("node_A")
+    assert_rows(stored.selectExpr("unix_seconds(at)", "unix_seconds(all[0])"), [[-3786825600] * 2])
+
+
 def test_tables_exported_by_type_have_checksums(spark, table, tmp_path):
     writer = ImportSetWriter(spark, str(tmp_path), "set")
     rows = table([(1, "note1", "X"), (2, "note2", "Y")], SCHEMA)
