@@ -36,7 +36,7 @@ def report(text: str | None) -> tuple:
         ("hex", "[0-9a-f]+", 0, 0, 32),
     ]
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, flags, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", flags | re.ASCII)
         if len(match[group]) >= shortest
@@ -65,6 +65,13 @@ def test_known_forms_in_tricky_and_repeated_rows(spark, tmp_path, either_size):
     check_report(spark, write_documents(tmp_path, rows * 2))
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    rows = [(1, f"😀 Token: '{HEX}' password=short", None, None, 0)]
+    (row,) = jobs.secret_report(spark, write_documents(tmp_path, rows)).collect()
+    assert row.spans == "assign:2:50,hex:10:50"
+    assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
+
+
 def test_ownership_separates_examples_from_live_keys(table):
     manuals = [(n, f"manual {n}: token={HEX} or {SAMPLE}", f"owner{n % 3}") for n in range(6)]
     own = [
