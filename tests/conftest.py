@@ -72,6 +72,12 @@ def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
     started += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that lies on this machine's disk."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for root in disk.localDirsString() for file in Path(root).glob("*/shuffle_*.data")}
+
+
 def write_parquet(path: Path, rows: Sequence[Sequence], schema: str) -> None:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
