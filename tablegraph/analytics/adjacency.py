@@ -48,9 +48,13 @@ class Adjacency:
     A hub's edges are dealt out over lanes and its value is copied to each lane, so that no task
     handles all of them. Use it in a ``with`` block, and save results before leaving that, since
     the edges are then freed.
+
+    Lanes cost each step another shuffle. With ``few_hubs`` they are kept for the nodes whose edges
+    alone would fill a task.
     """
 
-    def __init__(self, edges: DataFrame | Saved):
+    def __init__(self, edges: DataFrame | Saved, few_hubs: bool = False):
+        self._few_hubs = few_hubs
         self._prepare(edges if isinstance(edges, Saved) else save(edges))
 
     def __enter__(self) -> Adjacency:
@@ -108,10 +112,22 @@ class Adjacency:
             )
         )
 
+    def gather(self, delivered: DataFrame) -> DataFrame:
+        """Partition rows by their receiver, ``id``, as the edges are; a hub's go by ``sender``.
+
+        Nothing is added up before this shuffle, which suits rows that are narrower than their sums.
+        """
+        keys = [F.col("id")]
+        if self._hubs:
+            keys.append(F.pmod(F.hash("sender"), self._hubs.last_lane(["id"]) + 1))
+        if fits_broadcast(self.edges):
+            return delivered.repartition(*keys)
+        return delivered.repartition(partitions_for(self.edges.sparkSession, self.n_edges), *keys)
+
     def _prepare(self, saved: Saved) -> None:
         self._saved, self.edges, self.n_edges = saved, saved.rows, saved.count
-        shuffled = not fits_broadcast(self.edges)
-        self._hubs = find_hot_keys(self.edges, ["src"], self.n_edges if shuffled else None)
+        n_shuffled = None if fits_broadcast(self.edges) else self.n_edges
+        self._hubs = find_hot_keys(self.edges, ["src"], n_shuffled, self._few_hubs)
         self._keys = ["id", "_lane"] if self._hubs else ["id"]
         self._lanes = self.edges.withColumnRenamed("src", "id")
         if self._hubs:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from tablegraph.analytics.adjacency import (
     Adjacency,
     Step,
-    advance,
     repeat,
     with_group_totals,
     with_node_values,
 )
+from tablegraph.analytics.choices import choose_at_once, choose_in_steps
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
 from tablegraph.scratch import Saved, materialize, save
@@ -129,14 +130,20 @@ def _move_nodes(level: _Level, resolution: float, tolerance: float, seed: int) -
     terms = {"gain": "gain", "worth": "worth", "moved": "if(moved, strength, 0)"}
     sums = {name: F.expr(f"coalesce(sum({term}), 0D) / {total}D") for name, term in terms.items()}
     state = strengths.selectExpr("id", "strength", "id AS community", "0D AS links", "0 AS sweep")
-    with Adjacency(with_node_values(edges, strengths, "dst").where("src != dst")) as graph:
+    between = with_node_values(edges, strengths, "dst").where("src != dst")
+    with Adjacency(between, few_hubs=True) as graph:
+        choose = choose_in_steps if graph.has_hubs else partial(choose_at_once, graph)
         previous, done, worths = None, 0, {}
         while True:
             calm = previous and previous.figures["moved"] < _CALM_SHARE
             hear, n_sweeps = (_hear_near_moves, 1) if calm else (_hear_everywhere, 2)
-            # Hot communities are sought in the saved state, which does not repeat a sweep.
-            sweep = partial(_sweep, partial(hear, graph, state), resolution / total, seed)
-            saved = advance(state, sweep, n_sweeps, **sums)
+            # A sweep reads the state more than once, so each is saved rather than computed again.
+            for _ in range(n_sweeps):
+                swept = _sweep(partial(hear, graph, state), resolution / total, seed, state, choose)
+                saved = save(swept, **sums)
+                if previous:
+                    previous.discard()
+                previous, state = saved, saved.rows
             # Moves made at once can undo each other, so what they achieved counts as well as what
             # is on offer. Modularity is the nodes' worth at home plus a constant. It is compared
             # over two sweeps or more, since in one it may be that no willing node is let move.
@@ -144,9 +151,6 @@ def _move_nodes(level: _Level, resolution: float, tolerance: float, seed: int) -
             earlier = [worth for at, worth in worths.items() if at <= done - 2]
             worths[done] = saved.figures["worth"]
             achieved = worths[done] - earlier[-1] if earlier else tolerance
-            if previous:
-                previous.discard()
-            previous, state = saved, saved.rows
             if min(2 * saved.figures["gain"], achieved) < tolerance:
                 break
     return state.select("id", "community")
@@ -176,38 +180,26 @@ def _hear_near_moves(graph: Adjacency, last_saved: DataFrame, state: DataFrame)
     return placed.withColumn("own", F.lit(True)).unionByName(answers, allowMissingColumns=True)
 
 
-def _sweep(hear: Step, price: float, seed: int, state: DataFrame) -> DataFrame:
+def _sweep(
+    hear: Step,
+    price: float,
+    seed: int,
+    state: DataFrame,
+    choose: Callable[[DataFrame, float], DataFrame] = choose_in_steps,
+) -> DataFrame:
     """Move most nodes to their best community; ``gain`` is how much better that is than home.
 
     A node that hears of no neighbour stays, and its ``links`` to its home are still what they were.
     """
-    options = (
-        hear(state)
-        .groupBy("id", "community")
-        .agg(
-            F.expr("sum(weight) AS heard"),
-            F.expr("bool_or(own) AS home"),
-            F.expr("max(if(own, links, NULL)) AS links"),
-            *(F.max(name).alias(name) for name in ("volume", "strength", "sweep")),
-        )
-    )
-    cost = f"{price}D * strength * (volume - if(home, strength, 0))"
     may_move = f"pmod(xxhash64({seed}, sweep, id), 100) < {_MOVING_PERCENT}"
     return (
-        options.groupBy("id")
-        .agg(
-            F.expr(f"max(if(home, NULL, struct(heard - {cost} AS worth, community))) AS best"),
-            F.expr("if(count(heard) > 0, sum(if(home, nvl(heard, 0), 0)), max(links)) AS links"),
-            F.expr(f"max(if(home, {cost}, NULL)) AS cost"),
-            F.expr("max(if(home, community, NULL)) AS home"),
-            *(F.max(name).alias(name) for name in ("strength", "sweep")),
-        )
+        choose(hear(state), price)
         .withColumn("worth", F.expr("links - cost"))
-        .withColumn("gain", F.expr("greatest(best.worth - worth, 0D)"))
+        .withColumn("gain", F.expr("greatest(offer - worth, 0D)"))
         .withColumn("moved", F.expr(f"gain > 0 AND {may_move}"))
         .selectExpr(
             *("id", "strength", "links", "gain", "worth", "moved"),
-            "if(moved, best.community, home) AS community",
+            "if(moved, best, home) AS community",
             "sweep + 1 AS sweep",
         )
     )

@@ -95,19 +95,23 @@ class HotKeys:
         return F.when(self.contains(keys), self.lanes - 1).otherwise(0)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, only_filling: bool = False
+) -> HotKeys:
     """Sample the key columns for values too frequent for one task.
 
     A key is hot if it is frequent both in rows and as a share of a task, so the number of hashes
     that leave the cluster follows the shuffle's width. Results never depend on what is found.
-    Given the table's ``n_rows``, a key is also hot, at any size, if it alone would fill a task.
+    Given the table's ``n_rows``, a key is also hot, at any size, if it alone would fill a task,
+    and with ``only_filling`` no other key is.
     """
     if n_rows is None and is_small(rows):
         return HotKeys()
     spark = rows.sparkSession
     threshold = HOT_KEY_ROWS.get(spark)
     if n_rows is not None:
-        threshold = min(threshold, max(n_rows // partitions_for(spark, n_rows), _FEWEST_ROWS))
+        filling = max(n_rows // partitions_for(spark, n_rows), _FEWEST_ROWS)
+        threshold = filling if only_filling else min(threshold, filling)
     fraction = min(1.0, _SIGHTINGS / threshold)
     frequent = (
         rows.select(*map(quoted, keys))

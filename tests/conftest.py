@@ -78,6 +78,17 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return {file for root in disk.localDirsString() for file in Path(root).glob("*/shuffle_*.data")}
 
 
+@contextmanager
+def count_shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the bytes that each of its stages shuffled."""
+    context, sizes = spark.sparkContext, []
+    with count_jobs(spark) as started:
+        yield sizes
+    stages = {n for job in started for n in context.statusTracker().getJobInfo(job).stageIds}
+    status = context._jsc.sc().statusStore()
+    sizes += (status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def write_parquet(path: Path, rows: Sequence[Sequence], schema: str) -> None:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

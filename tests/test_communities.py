@@ -10,6 +10,9 @@ import pytest
 
 from tablegraph.analytics import communities
 from tablegraph.analytics.adjacency import Adjacency
+from tablegraph.analytics.choices import choose_at_once
+from tablegraph.session import session_settings
+from tests.conftest import count_shuffled_bytes
 
 STATE = (
     "id bigint, strength double, community bigint, links double, sweep int, gain double,"
@@ -66,3 +69,33 @@ def test_cliques_are_found_with_and_without_calm_sweeps(table, monkeypatch, calm
     edges = table(rows, "src bigint, dst bigint, weight double")
     levels = communities.modularity_communities(edges).orderBy("level").collect()
     assert {row.id: row.community_id for row in levels} == {n: n - n % 5 for n in range(40)}
+
+
+@pytest.mark.parametrize("hear", [communities._hear_everywhere, communities._hear_near_moves])
+@pytest.mark.parametrize("kind, name", [("bigint", int), ("string", str)])
+def test_a_sweep_without_hubs_decides_the_same_and_shuffles_less(spark, table, hear, kind, name):
+    rng = random.Random(1)
+    pairs = {pair for _ in range(400) for pair in [tuple(rng.sample(range(100), 2))]}
+    pairs |= {(b, a) for a, b in pairs}
+    # Equal weights make many ties, and node 100 has no neighbour.
+    strength = {n: float(sum(a == n for a, _ in pairs)) for n in range(101)}
+    rows = [
+        (name(n), strength[n], name(n % 70), 1.0, 2, float(n % 9 == 0), n % 30 == 0)
+        for n in strength
+    ]
+    state = table(rows, STATE.replace("bigint", kind))
+    edges = table(
+        [(name(a), name(b), 1.0, strength[b]) for a, b in pairs],
+        f"src {kind}, dst {kind}, weight double, dst_strength double",
+    )
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+
+    with Adjacency(edges, few_hubs=True) as graph, session_settings(spark, tiny_batches):
+        sweep = partial(communities._sweep, partial(hear, graph, state), 1 / len(pairs), 0, state)
+        with count_shuffled_bytes(spark) as in_steps:
+            expected = sorted(sweep().collect())
+        with count_shuffled_bytes(spark) as at_once:
+            assert sorted(sweep(partial(choose_at_once, graph)).collect()) == expected
+
+    assert len(expected) == 101 and any(row.moved for row in expected)
+    assert sum(at_once) < sum(in_steps)
