@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import with_node_values
+from tablegraph.analytics.adjacency import Adjacency
 from tablegraph.analytics.communities import modularity_communities
 from tablegraph.errors import PlanError
 from tablegraph.operators.joins import lookup
@@ -38,26 +38,31 @@ def balanced_parts(
     parts = materialize(with_position(nodes.rows, ["lineage", "id"], "position").select("id", part))
 
     capacity = math.floor((1 + slack) * nodes.count / n_parts) + 1
-    between = weighted.rows.where("src != dst")
     best, least_cut = parts, math.inf
-    while True:
-        options = _options(between, parts)
-        cut = options.agg(F.expr("coalesce(sum(cut), 0)")).first()[0]
-        if cut < least_cut:
-            best = parts
-        if least_cut - cut <= tolerance * (weighted.figures["total"] or 0):
-            return best
-        least_cut, parts = cut, _moved(parts, options, capacity, seed=cut)
+    with Adjacency(weighted.rows.where("src != dst"), few_hubs=True) as graph:
+        while True:
+            options = _options(graph, parts)
+            cut = options.agg(F.expr("coalesce(sum(cut), 0)")).first()[0]
+            if cut < least_cut:
+                best = parts
+            if least_cut - cut <= tolerance * (weighted.figures["total"] or 0):
+                return best
+            least_cut, parts = cut, _moved(parts, options, capacity, seed=cut)
 
 
-def _options(edges: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each ``id``'s ``cut`` weight, and the ``target`` part with what it would ``gain`` there."""
+def _options(graph: Adjacency, parts: DataFrame) -> DataFrame:
+    """Each ``id``'s ``cut`` weight, and the ``target`` part with what it would ``gain`` there.
+
+    Edges go both ways, so a node learns where its own lead from what its neighbours send.
+    """
+    heard = graph.spread(parts)
     towards = (
-        with_node_values(edges, parts, "src", "dst")
-        .groupBy(F.col("src").alias("id"), "src_part", F.col("dst_part").alias("target"))
-        .agg(F.sum("weight").alias("weight"))
+        (heard if graph.has_hubs else graph.gather(heard))
+        .groupBy("id", F.col("part").alias("target"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("home"))
+        .where("weight IS NOT NULL")
     )
-    at_home = "sum(if(target = src_part, weight, 0))"
+    at_home = "sum(if(home, weight, 0))"
     return materialize(
         towards.groupBy("id").agg(
             F.expr("max(struct(weight, target)).target AS target"),
