@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import column, quoted
+from tablegraph.functions.keys import packed, unpacked
 from tablegraph.operators.skew import estimated_bytes, input_bytes
+from tablegraph.plans.specs import END
 from tablegraph.settings import BUCKET_BYTES
 from tablegraph.storage import StoragePath
 
@@ -46,7 +48,9 @@ def count_for(rows: DataFrame) -> int:
 def arranged(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """The rows with their label, gathered by it. A bucket with a hot key goes to several tasks."""
     labelled = rows.withColumn(LABEL, n_buckets + bucket(column(key), n_buckets))
-    return labelled.hint("rebalance", LABEL).sortWithinPartitions(LABEL, column(key))
+    ends = {END} - {key}
+    gathered = packed(labelled, ends).hint("rebalance", LABEL)
+    return unpacked(gathered.sortWithinPartitions(LABEL, column(key)), ends, rows)
 
 
 def folders_of(write: StoragePath, n_buckets: int, wanted: Sequence[int]) -> list[StoragePath]:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablegraph.functions.columns import column
 
+# The first byte of a packed text says which of the two it holds.
+_DIGEST, _TEXT = b"\0", b"\1"
+
 
 def _as_text(part: str | Column) -> Column:
     return (column(part) if isinstance(part, str) else part).cast("string")
@@ -34,6 +40,42 @@ def framed_key(*parts: str | Column) -> Column:
     return F.sha2(F.concat_ws(",", *frames), 256)
 
 
+def packed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``rows`` with the texts among ``names`` as bytes, in which a hash key takes half the room.
+
+    Shuffles do not compress hex digits. Packed texts are equal exactly if the texts are, but they
+    sort in another order.
+    """
+
+    def pack(text: Column) -> Column:
+        is_digest = (F.octet_length(text) == 64) & text.rlike(r"\A[0-9a-f]*+\z")
+        as_text = F.concat(F.lit(_TEXT), text.cast("binary"))
+        return F.when(is_digest, F.concat(F.lit(_DIGEST), F.unhex(text))).otherwise(as_text)
+
+    return _with_texts(rows, names, rows, pack)
+
+
+def unpacked(rows: DataFrame, names: Iterable[str], like: DataFrame) -> DataFrame:
+    """Undo :func:`packed` of the table ``like``."""
+
+    def unpack(value: Column) -> Column:
+        body, is_digest = F.substr(value, F.lit(2)), F.substring(value, 1, 1) == F.lit(_DIGEST)
+        return F.when(is_digest, F.lower(F.hex(body))).otherwise(body.cast("string"))
+
+    return _with_texts(rows, names, like, unpack)
+
+
+def _with_texts(
+    rows: DataFrame, names: Iterable[str], like: DataFrame, change: Callable[[Column], Column]
+) -> DataFrame:
+    texts = {field.name for field in like.schema if field.dataType == StringType()} & set(names)
+    if not texts:
+        return rows
+    return rows.select(
+        *(change(column(n)).alias(n) if n in texts else column(n) for n in rows.columns)
+    )
+
+
 def fingerprint(*values: Column) -> Column:
     """A 64-bit hash for telling rows apart. Unlike a plain hash, it sees which values are null."""
     return F.xxhash64(*values, *(value.isNull() for value in values))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tablegraph.errors import DataError, LayoutError, PlanError
 from tablegraph.files import tasks_can_open
 from tablegraph.functions.columns import column, require_columns
+from tablegraph.functions.keys import packed, unpacked
 from tablegraph.importset import layout, sizing
 from tablegraph.importset.checksums import checksum, checksums, record_digest
 from tablegraph.importset.dialect import LOSSLESS, Dialect, encode
@@ -286,7 +287,8 @@ class ImportSetWriter:
         table = PreparedTable.of(spec.folder, spec.name, header, rows)
         if spec.distinct:
             return table
-        return replace(table, records=smallest_per_key(table.records, spec.key))
+        once = smallest_per_key(packed(table.records, [spec.key]), spec.key)
+        return replace(table, records=unpacked(once, [spec.key], table.records))
 
     def csv_writer(self, writer: DataFrameWriter, like: DataFrame) -> DataFrameWriter:
         """``writer`` set up for headerless files of rows as wide as those of ``like``.

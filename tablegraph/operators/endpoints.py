@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, StringType
 
 from tablegraph.functions.columns import any_null, column
+from tablegraph.functions.keys import packed, unpacked
 from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import lookup
 from tablegraph.operators.skew import fits_broadcast, is_small
@@ -26,14 +27,16 @@ def unknown_ids(edges: DataFrame, ends: list[str], ids: DataFrame) -> DataFrame:
     key_type = _common_type(edges, ends, ids)
     named = F.explode(F.array(*(column(end).cast(key_type) for end in ends)))
     known = column(ids.columns[0]).cast(key_type)
-    return (
-        edges.select(named.alias("id"), F.lit(False).alias("known"))
-        .union(ids.select(known, F.lit(True)))
+    mentions = edges.select(named.alias("id"), F.lit(False).alias("known"))
+    mentions = mentions.union(ids.select(known, F.lit(True)))
+    unknown = (
+        packed(mentions, ["id"])
         .groupBy("id")
         .agg(F.bool_or("known").alias("known"))
         .where("id IS NOT NULL AND NOT known")
         .select("id")
     )
+    return unpacked(unknown, ["id"], mentions)
 
 
 def flag_missing_ends(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.functions.keys import packed
 from tablegraph.operators.joins import lookup
 from tablegraph.operators.ordering import with_position
 
@@ -26,7 +27,7 @@ def count_reached(categories: DataFrame, members: DataFrame, onward: DataFrame)
         .agg(F.bit_or(bit).alias("bits"))
     )
     of_targets = (
-        lookup(onward, of_members, "member")
+        lookup(packed(onward, ["target"]), of_members, "member")
         .groupBy("target", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )

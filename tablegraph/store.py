@@ -50,6 +50,9 @@ _VERSIONS = "versions"
 _STAMP = "_stamp"
 _WRITE_BITS = 24
 
+# Unless the session names a codec. Spark's default leaves hash keys at twice their size.
+_CODEC = "zstd"
+
 
 class Write(NamedTuple):
     """The files that one job has put at ``path``, which is relative to the store."""
@@ -314,7 +317,8 @@ class Draft(Snapshot):
         if n_buckets > 1:
             rows, routes = buckets.arranged(rows, key, n_buckets), [*routes, buckets.LABEL]
         write = MeasuredWrite(rows, [*columns, *routes], **aggregates)
-        write.writer.partitionBy(*routes).parquet(str(self.path / folder))
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        write.writer.partitionBy(*routes).parquet(str(self.path / folder), compression=codec)
         return Write(folder, n_buckets), write.figures
 
     def _bury(self, name: str, keys: DataFrame) -> None:
