@@ -26,6 +26,11 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BROADCAST_LIMITS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 # Otherwise a query's shuffle files stay on disk until the driver happens to collect its garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -62,6 +67,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def sharing_broadcasts(spark: SparkSession, n_joins: int) -> SparkSession:
+    """A session like ``spark``, in which ``n_joins`` together may broadcast what one may there."""
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() // n_joins
+    own = spark.newSession()
+    defaults = own.conf.getAll
+    changed = {k: v for k, v in spark.conf.getAll.items() if defaults.get(k) != v}
+    # As options, since ``conf.set`` refuses some settings that a builder gives a running session.
+    options = changed | dict.fromkeys(_BROADCAST_LIMITS, str(limit))
+    return SparkSession(spark.sparkContext, own._jsparkSession, options)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -24,7 +24,7 @@ from tablegraph.operators.frames import union_all
 from tablegraph.operators.joins import narrow_to
 from tablegraph.plans import crime, people
 from tablegraph.scratch import Saved, save
-from tablegraph.session import run_concurrently, run_steps
+from tablegraph.session import run_concurrently, run_steps, sharing_broadcasts
 from tablegraph.store import Draft, GraphStore, Snapshot
 from tablegraph.streaming.sinks import append_to_import_set, write_to_store
 from tablegraph.streaming.sources import first_sightings
@@ -34,6 +34,9 @@ DAILY_LINKS = "daily_link_counts"
 
 _ENDS = list(people.LINKED.source_keys)
 
+# The most joins that one batch of an import set runs for a node table and for an edge table.
+_NODE_JOINS, _REL_JOINS = 2, 12
+
 
 def export_links(
     links: DataFrame, writer: ImportSetWriter, interval: str | None = None
@@ -142,9 +145,14 @@ def load_arriving_set(
     Waiting edges are a stored table that is committed with the nodes, so they outlast a stop and
     no reader ever sees an edge without its nodes. A batch looks at them only if it brings new
     nodes, and then moves only those that it completes. The first line of a repeated id is kept.
+
+    The joins of a batch share the session's broadcast limit, so what passes through the driver does
+    not grow with the batch or the store. The ids of a small batch are still broadcast.
     """
     nodes = [folder for folder in headers if layout.folder_kind(folder) == layout.NODE]
     rels = [folder for folder in headers if layout.folder_kind(folder) == layout.REL]
+    n_joins = max(1, _NODE_JOINS * len(nodes) + _REL_JOINS * len(rels))
+    store = GraphStore(sharing_broadcasts(store.spark, n_joins), str(store.path))
 
     def load(draft: Draft, batch: DataFrame) -> None:
         arrived = {

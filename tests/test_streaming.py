@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tablegraph import GraphStore, ImportSetWriter, LayoutError
 from tablegraph.importset.headers import Header
 from tablegraph.plans import people
-from tablegraph.session import session_settings
+from tablegraph.session import session_settings, sharing_broadcasts
 from tablegraph.storage import StoragePath
 from tablegraph.streaming import jobs, sources
 from tests.comparison import assert_rows
@@ -192,6 +193,32 @@ def test_edges_wait_for_their_nodes(deliver, crash_after, store):
     assert_rows(store.read("bad_lines").select("reason"), [("field_count",), ("no_header",)])
 
 
+def test_the_joins_of_a_batch_share_the_broadcast_limit(spark, deliver, store, monkeypatch):
+    lines = {"node_A": "id:ID(A)", "rel_R": ":START_ID(A),:END_ID(A)"}
+    headers = {folder: Header.parse(folder, line) for folder, line in lines.items()}
+    limit, own, seen = "spark.sql.autoBroadcastJoinThreshold", "spark.tablegraph.tileRows", []
+    resolve = jobs.resolve_edges
+
+    def watched(draft, folder, edges):
+        for rows in (edges, draft.read("node_A")):
+            seen.append([rows.sparkSession.conf.get(name) for name in (limit, own)])
+        return resolve(draft, folder, edges)
+
+    monkeypatch.setattr(jobs, "resolve_edges", watched)
+    rows = [("node_A/1.csv", 1, "1"), ("rel_R/1.csv", 1, "1,1"), ("rel_R/1.csv", 2, "1,2")]
+    with session_settings(spark, {limit: 14_000, own: 9}):
+        deliver(lambda s: jobs.load_arriving_set(s, headers, store), sources.LINE_SCHEMA, rows)
+        assert spark.conf.get(limit) == "14000"
+    assert seen == [["1000", "9"]] * 2
+    assert_rows(jobs.edge_progress(store.current()), [("rel_R", 1, 1)])
+
+
+def test_a_sharing_session_keeps_the_callers_checkpoint_folder(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path)}
+    joined = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    assert sharing_broadcasts(joined, 2).conf.get("spark.checkpoint.dir") == str(tmp_path)
+
+
 def test_waiting_edges_are_not_rewritten(deliver, store):
     lines = {"node_A": "id:ID(A)", "rel_R": ":START_ID(A),:END_ID(A)"}
     headers = {folder: Header.parse(folder, line) for folder, line in lines.items()}
