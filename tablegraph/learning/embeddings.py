@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.analytics.adjacency import Adjacency, degrees, repeat
+from tablegraph.analytics.adjacency import STEPS_PER_SAVE, Adjacency, degrees
+from tablegraph.scratch import materialize
 
 
 def embed_nodes(
@@ -17,20 +18,31 @@ def embed_nodes(
     neighbours', so nodes with the same surroundings converge (Chen et al., "Fast and accurate
     network embeddings via very sparse random projection", 2019). A vector is scaled down by its
     node's degree, so that a hub does not pull the whole graph to one point. Each dimension is a
-    column, which lets Spark sum them before the shuffle.
+    column, which lets Spark sum them before the shuffle. A starting vector follows from its node's
+    id, so the first step sends only ids and degrees, and the receivers work the vectors out.
     """
     axes = [f"x{i}" for i in range(dimensions)]
     length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
 
-    def normalised(state: DataFrame) -> DataFrame:
-        measured = state.selectExpr("*", f"{length} AS length")
-        return measured.selectExpr("id", "degree", *(f"{x} / length AS {x}" for x in axes))
+    def normalised(rows: DataFrame, *kept: str) -> DataFrame:
+        measured = rows.selectExpr("*", f"{length} AS length")
+        return measured.selectExpr("id", "degree", *kept, *(f"{x} / length AS {x}" for x in axes))
 
-    def step(state: DataFrame) -> DataFrame:
-        sums = [F.expr(f"sum({x} * weight) AS {x}") for x in axes]
-        shared = graph.spread(state.withColumn("weight", 1 / F.sqrt("degree")))
-        return normalised(shared.groupBy("id").agg(F.expr("count_if(NOT own) AS degree"), *sums))
+    def started(rows: DataFrame, node: str, *kept: str) -> DataFrame:
+        noise = [f"double(xxhash64({seed}, {i}, {node})) AS {x}" for i, x in enumerate(axes)]
+        return normalised(rows.selectExpr("*", *noise), *kept)
 
-    noise = [f"double(xxhash64({seed}, {i}, id)) AS {x}" for i, x in enumerate(axes)]
-    vectors = repeat(normalised(degrees(graph.edges).selectExpr("*", *noise)), step, n_steps)
-    return vectors.select("id", "degree", F.array(*axes).cast("array<float>").alias("embedding"))
+    def summed(shared: DataFrame) -> DataFrame:
+        sums = [F.expr(f"sum({x} * weight) AS {x}") for x in axes]
+        by_node = shared.withColumn("weight", 1 / F.sqrt("degree")).groupBy("id")
+        return normalised(by_node.agg(F.expr("count_if(NOT own) AS degree"), *sums))
+
+    nodes = degrees(graph.edges)
+    if n_steps > 0:
+        vectors = summed(started(graph.gather(graph.spread(nodes)), "sender", "own"))
+    else:
+        vectors = started(nodes, "id")
+    for done in range(1, n_steps):
+        vectors = summed(graph.spread(vectors if done % STEPS_PER_SAVE else materialize(vectors)))
+    embedding = F.array(*axes).cast("array<float>").alias("embedding")
+    return materialize(vectors.select("id", "degree", embedding))

@@ -111,7 +111,7 @@ def case_type_imputation(
 
 def node_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each linked person with a 32-value vector that is close to those of their contacts."""
-    with Adjacency(people.read_neighbours(spark, data_dir)) as graph:
+    with Adjacency(people.read_neighbours(spark, data_dir), few_hubs=True) as graph:
         vectors = embed_nodes(graph).withColumnRenamed("id", people.PERSON.key)
     export_table(EMBEDDED_PERSON, vectors, output)
     return vectors
