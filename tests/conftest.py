@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,9 +85,15 @@ def count_shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
     context, sizes = spark.sparkContext, []
     with count_jobs(spark) as started:
         yield sizes
-    stages = {n for job in started for n in context.statusTracker().getJobInfo(job).stageIds}
-    status = context._jsc.sc().statusStore()
-    sizes += (status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    status, written = context._jsc.sc().statusStore(), {}
+    for job in started:
+        stages = set(context.statusTracker().getJobInfo(job).stageIds)
+        for stage in stages:
+            with suppress(Py4JJavaError):
+                written[stage] = status.lastStageAttempt(stage).shuffleWriteBytes()
+        # A long session forgets stages, and first the skipped ones, which shuffled nothing.
+        assert len(stages - written.keys()) <= status.job(job).numSkippedStages()
+    sizes += written.values()
 
 
 def write_parquet(path: Path, rows: Sequence[Sequence], schema: str) -> None:
